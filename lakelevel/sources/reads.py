@@ -1,0 +1,141 @@
+"""One way to read a source, whether it is a database table, a catalog table or a DataFrame.
+
+Spark already reads files in parallel, so only a database needs a plan. What is read from one is
+stored in the shared folder at once: later passes and retries after a lost executor then neither
+load the database again nor see it in another state.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from lakelevel.functions.equality import any_of
+from lakelevel.functions.names import column
+from lakelevel.functions.times import Moment
+from lakelevel.functions.types import TEXT_TYPES
+from lakelevel.operators.ranges import split_field
+from lakelevel.operators.windows import DaySlices, TimeWindow, filter_window
+from lakelevel.plans.boundaries import boundary_values, plan_boundaries
+from lakelevel.plans.sizing import Sizing, check_splits
+from lakelevel.sources.jdbc import (
+    JdbcSource,
+    scan_jdbc,
+    scan_jdbc_key_probe,
+    scan_jdbc_ranges,
+    scan_jdbc_window,
+    scan_jdbc_windows,
+)
+from lakelevel.sources.scratch import materialize, materialize_counted
+from lakelevel.sources.tables import Table, scan_lake
+
+Source = JdbcSource | Table
+
+
+def open_source(spark: SparkSession, source: Source) -> DataFrame:
+    """The source as a frame, to learn its schema. No rows are read yet."""
+    return scan_jdbc(spark, source) if isinstance(source, JdbcSource) else scan_lake(spark, source)
+
+
+def read_window(
+    spark: SparkSession, source: Source, date_column: str, start: Moment, end: Moment
+) -> DataFrame:
+    """The source rows of a closed window."""
+    if isinstance(source, JdbcSource):
+        return materialize(scan_jdbc_window(spark, source, date_column, start, end))
+    return filter_window(scan_lake(spark, source), date_column, start, end)
+
+
+def read_slices(
+    spark: SparkSession,
+    source: Source,
+    date_column: str,
+    slices: DaySlices,
+    slice_ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """The source rows of all day slices, or of those listed; from a database, one task for each."""
+    if isinstance(source, JdbcSource):
+        chosen = range(len(slices)) if slice_ids is None else slice_ids
+        return materialize(
+            scan_jdbc_windows(spark, source, date_column, map(slices.window_of, chosen))
+        )
+    rows = scan_lake(spark, source)
+    windows = [slices.window] if slice_ids is None else _merged(map(slices.window_of, slice_ids))
+    return rows.where(any_of(window.holds(rows, date_column) for window in windows))
+
+
+def read_like_lake(
+    spark: SparkSession,
+    source: Source,
+    lake: DataFrame,
+    split_column: str,
+    max_splits: int,
+    sizing: Sizing,
+) -> DataFrame:
+    """The whole source; from a database, in ranges that would divide its lake copy evenly."""
+    rows = open_source(spark, source)
+    split_field(rows, split_column)
+    check_splits(max_splits)
+    if not isinstance(source, JdbcSource):
+        return rows
+    boundaries = boundaries_from_lake(rows, lake, split_column, max_splits, sizing)
+    return materialize(scan_jdbc_ranges(spark, source, split_column, boundaries))
+
+
+def boundaries_from_lake(
+    source: DataFrame, lake: DataFrame, split_column: str, max_splits: int, sizing: Sizing
+) -> list:
+    """Boundaries for the source's split column, from the lake column at the same position."""
+    split = split_field(source, split_column)
+    paired = lake.columns[source.columns.index(split.name)]
+    values = lake.select(column(paired).try_cast(split.dataType).alias("value"))
+    return plan_boundaries(values, "value", max_splits, sizing)
+
+
+def boundaries_from_probe(
+    spark: SparkSession, source: JdbcSource, split_column: str, max_splits: int, sizing: Sizing
+) -> list:
+    """Boundaries for a source that has no lake copy yet.
+
+    A probe that does not fill up has seen the whole table. A full one is a biased sample, so the
+    entire split column is then fetched, in parallel, and measured.
+    """
+    split = split_field(scan_jdbc(spark, source), split_column)
+    values, n_probed = materialize_counted(
+        scan_jdbc_key_probe(spark, source, split.name, sizing.probe_rows)
+    )
+    if n_probed >= sizing.probe_rows:
+        if isinstance(split.dataType, TEXT_TYPES):
+            rough = boundary_values(values, split.name, max_splits)
+        else:
+            rough = _equal_width_cuts(spark, source, split, max_splits)
+        whole_column = scan_jdbc_ranges(spark, source, split.name, rough).select(column(split.name))
+        values = materialize(whole_column)
+    return plan_boundaries(values, split.name, max_splits, sizing)
+
+
+def _equal_width_cuts(
+    spark: SparkSession, source: JdbcSource, split: T.StructField, n_parts: int
+) -> list:
+    name = source.dialect.name(split.name)
+    query = f"SELECT MIN({name}) AS lowest, MAX({name}) AS highest FROM {source.table}"
+    lowest, highest = scan_jdbc(spark, source.with_query(query)).collect()[0]
+    if lowest is None:
+        return []
+    if isinstance(lowest, (int, date)):
+        return [lowest + (highest - lowest) // n_parts * part for part in range(1, n_parts)]
+    width = (float(highest) - float(lowest)) / n_parts
+    return [float(lowest) + width * part for part in range(1, n_parts)]
+
+
+def _merged(windows: Iterable[TimeWindow]) -> list[TimeWindow]:
+    """Ascending half-open windows with those that touch joined into one."""
+    merged: list[TimeWindow] = []
+    for window in windows:
+        if merged and merged[-1].end == window.start:
+            window = TimeWindow(merged.pop().start, window.end, closed=False)
+        merged.append(window)
+    return merged

@@ -1,0 +1,67 @@
+"""Intermediate data, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+Whatever is written there survives the loss of any executor. Nothing is removed afterwards,
+because the frames that jobs return may still read it: each application writes below one folder of
+its own, which the site's retention policy can expire as a whole.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def unique_name(label: str) -> str:
+    """``label`` with a suffix that no other run uses."""
+    return f"{label}_{uuid.uuid4().hex[:16]}"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new, unused folder that every executor can reach."""
+    application = spark.conf.get("spark.app.id")
+    return f"{_shared_folder(spark).rstrip('/')}/lakelevel/{application}/{unique_name(label)}"
+
+
+def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once and return a frame that reads the stored rows, in the ``reader`` session.
+
+    This cuts the lineage, pins rows that would differ between two evaluations, and shows the
+    planner their true size, so that it broadcasts them only if they really are small.
+    """
+    folder = scratch_folder(df.sparkSession, "rows")
+    df.write.parquet(folder)
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(folder)
+
+
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the number of rows, counted while they are written."""
+    observation = Observation()
+    stored = materialize(df.observe(observation, F.count("*").alias("rows")))
+    return stored, observation.get["rows"]
+
+
+def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
+    """A handful of control rows as a frame, without starting Python workers."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lakelevel-"))
+    return context.getCheckpointDir()
