@@ -1,0 +1,51 @@
+"""Running a streaming job over files, and rehearsing one on stored tables."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+_PART = "replay_part"
+
+
+def read_inbox(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int
+) -> DataFrame:
+    """The Parquet files that land anywhere below ``folder``, as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def run_available(job: DataStreamWriter, checkpoint: str) -> None:
+    """Process, batch by batch, everything that arrived since ``checkpoint``, and stop."""
+    job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def replay(
+    tables: Sequence[DataFrame],
+    job: Callable[..., DataStreamWriter],
+    folder: str,
+    runs: int = 2,
+    batches_per_run: int = 2,
+    seed: int = 0,
+) -> None:
+    """Feed stored tables to ``job`` as streams, in random order, with a restart between runs.
+
+    Each run receives its share of every table as files in an inbox below the new ``folder``. The
+    job is built anew for each run and knows of the earlier ones only through its checkpoint.
+    """
+    part = F.floor(F.rand(seed) * runs * batches_per_run)
+    for run in range(runs):
+        streams = []
+        for number, table in enumerate(tables):
+            spark, inbox = table.sparkSession, f"{folder}/inbox{number}"
+            share = table.withColumn(_PART, part).where(F.floor(F.col(_PART) / batches_per_run) == run)
+            share.write.partitionBy(_PART).parquet(f"{inbox}/run{run}")
+            n_files = len(spark.read.schema(table.schema).parquet(f"{inbox}/run{run}").inputFiles())
+            files_per_batch = max(1, -(-n_files // batches_per_run))
+            streams.append(read_inbox(spark, inbox, table.schema, files_per_batch))
+        run_available(job(*streams), f"{folder}/checkpoint")
