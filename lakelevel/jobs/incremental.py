@@ -11,7 +11,7 @@ from lakelevel.functions.names import Keys, column, resolve, resolve_keys
 from lakelevel.operators.compare import anti_join_full_row
 from lakelevel.operators.skew import lookup_join
 from lakelevel.operators.windows import day_of, on_days
-from lakelevel.sources.scratch import local_frame, materialize_counted
+from lakelevel.sources.scratch import local_frame, materialize_counted, scratch_scope
 from lakelevel.sources.tables import (
     Table,
     check_append,
@@ -26,6 +26,7 @@ _LOG_SCHEMA = (
 )
 
 
+@scratch_scope()
 def sync_from_high_water_mark(
     spark: SparkSession,
     source: Table,
@@ -64,6 +65,7 @@ def sync_from_high_water_mark(
     return n_fresh
 
 
+@scratch_scope()
 def catch_up_in_rounds(
     spark: SparkSession,
     source: Table,

@@ -13,7 +13,7 @@ from lakelevel.functions.names import Keys, column, columns, resolve, resolve_ke
 from lakelevel.operators.compare import anti_join_full_row
 from lakelevel.operators.skew import flag_matches, possible_matches
 from lakelevel.sources.dumps import DumpFormat
-from lakelevel.sources.scratch import materialize
+from lakelevel.sources.scratch import materialize, scratch_scope
 from lakelevel.sources.tables import check_absent, check_append, ensure_table, sink_append, sink_create
 
 OK = "ok"
@@ -54,6 +54,7 @@ def judge_rows(
     return judged.select(*columns(rows.columns), verdict.otherwise(OK).alias("verdict"))
 
 
+@scratch_scope()
 def sync_with_quarantine(
     source: DataFrame,
     lake: DataFrame,
@@ -76,6 +77,7 @@ def sync_with_quarantine(
     return sink_append(judged.where(is_ok).drop("verdict"), staging), n_quarantined
 
 
+@scratch_scope()
 def load_dump(lines: DataFrame, layout: DumpFormat, target: str, quarantine: str) -> tuple[int, int]:
     """Create ``target`` from an export's good lines and quarantine the bad; returns both counts."""
     check_absent(lines.sparkSession, target)

@@ -14,6 +14,7 @@ from lakelevel.operators.skew import lookup_join
 from lakelevel.operators.windows import day_of, on_days
 from lakelevel.reports.fingerprints import day_fingerprints
 from lakelevel.sources.publish import partition_column, partition_values, replace_partitions
+from lakelevel.sources.scratch import scratch_scope
 from lakelevel.sources.tables import check_absent, check_append, ensure_table, sink_create
 
 
@@ -71,6 +72,7 @@ def repair_days(
     return days
 
 
+@scratch_scope()
 def backfill_added_columns(source: DataFrame, lake: DataFrame, target: str, keys: Keys) -> list[str]:
     """Create ``target``: the lake with the columns that the source has gained; returns their names.
 

@@ -27,6 +27,7 @@ from lakelevel.sources.reads import (
     read_slices,
     read_window,
 )
+from lakelevel.sources.scratch import scratch_scope
 from lakelevel.sources.tables import (
     Table,
     check_absent,
@@ -39,6 +40,7 @@ from lakelevel.sources.tables import (
 )
 
 
+@scratch_scope()
 def sync_window(
     spark: SparkSession,
     source: Source,
@@ -60,6 +62,7 @@ def sync_window(
     return sink_append(anti_join_keys(rows, lake_keys, keys), staging)
 
 
+@scratch_scope()
 def sync_day_sliced(
     spark: SparkSession,
     source: Source,
@@ -83,6 +86,7 @@ def sync_day_sliced(
     return sink_append(anti_join_keys_null_safe(rows, lake_keys, keys), staging)
 
 
+@scratch_scope()
 def sync_full_table(
     spark: SparkSession,
     source: Source,
@@ -107,6 +111,7 @@ def sync_full_table(
     return sink_append(anti_join_full_row(rows, lake_rows).withColumns(stamp), staging)
 
 
+@scratch_scope()
 def initial_load(
     spark: SparkSession,
     source: Source,
@@ -130,6 +135,7 @@ def initial_load(
     return sink_create(rows, target)
 
 
+@scratch_scope()
 def extract_window(
     spark: SparkSession,
     source: Source,

@@ -16,6 +16,7 @@ from lakelevel.operators.ranges import split_field
 from lakelevel.operators.sampling import sample_adaptive
 from lakelevel.operators.sketches import sketch_shard
 from lakelevel.plans.sizing import MAX_SPLITS, Sizing, check_splits, size_profile
+from lakelevel.sources.scratch import scratch_scope
 
 # Size of the quantile sketch; its rank error is about 0.04% of the rows.
 _QUANTILE_SKETCH_K = 8192
@@ -51,6 +52,7 @@ def equi_depth_boundaries(df: DataFrame, name: str, n_splits: int) -> DataFrame:
     return composite_boundaries(values, "boundary", n_splits).drop("rows_below")
 
 
+@scratch_scope()
 def boundary_values(df: DataFrame, name: str, n_splits: int) -> list:
     """The fewer than ``n_splits`` exact boundaries of one column, ascending."""
     if n_splits == 1:

@@ -11,7 +11,7 @@ from lakelevel.functions.times import from_micros, to_micros
 from lakelevel.operators.ranges import range_number
 from lakelevel.operators.windows import time_column
 from lakelevel.plans.sizing import check_splits
-from lakelevel.sources.scratch import local_frame, materialize
+from lakelevel.sources.scratch import local_frame, materialize, scratch_scope
 
 
 class _Part(NamedTuple):
@@ -21,6 +21,7 @@ class _Part(NamedTuple):
     depth: int
 
 
+@scratch_scope()
 def refine_ranges(df: DataFrame, name: str, n_splits: int) -> DataFrame:
     """Halve the span of a time column until no part holds more than one split's share of rows.
 

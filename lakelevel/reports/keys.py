@@ -14,7 +14,7 @@ from lakelevel.functions.times import Moment
 from lakelevel.operators.compare import align_tables, anti_join_keys_null_safe, union_all
 from lakelevel.operators.components import connected_components
 from lakelevel.operators.ordering import RunningTotal
-from lakelevel.operators.skew import flag_matches, lookup_join
+from lakelevel.operators.skew import flag_matches, lookup_join, possible_matches
 from lakelevel.operators.subsets import aggregate_by_each, with_every_label
 from lakelevel.operators.windows import TimeWindow, time_column
 from lakelevel.sources.scratch import materialize
@@ -66,7 +66,7 @@ def deleted_at_source(source: DataFrame, lake: DataFrame, keys: Keys, number: st
     gone = materialize(anti_join_keys_null_safe(lake, source, keys))
     name = resolve(lake, number)
     numbers = source.select(column(resolve(source, number)).alias(name))
-    return flag_matches(gone, numbers, [name], "number_still_used")
+    return flag_matches(gone, possible_matches(numbers, gone, [name]), [name], "number_still_used")
 
 
 def window_false_alarms(
@@ -191,7 +191,8 @@ def link_renumbered(source: DataFrame, lake: DataFrame, number: str, identity: K
     )
     grouped = lookup_join(members, groups, ["component"], "inner")
     source_numbers = source.select(column(number).alias("node"), F.lit(True).alias("in_source"))
-    return grouped.join(source_numbers.distinct(), "node", "left").select(
+    known = possible_matches(source_numbers, members, ["node"]).distinct()
+    return grouped.join(known, "node", "left").select(
         F.col("node").alias(number),
         "group_no",
         "group_size",

@@ -2,7 +2,8 @@
 
 New rows are written to a fresh folder beside the table, and only then is the catalog pointed at
 them. A job that fails leaves the table as it was, readers in flight keep their files, and a job
-may read the very table that it replaces. Earlier versions stay until the site expires them.
+may read the very table that it replaces. Earlier versions stay; :func:`superseded_files` lists
+them for whoever enforces retention.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakelevel.functions.names import column, quoted
-from lakelevel.sources.scratch import unique_name
+from lakelevel.sources.scratch import local_frame, unique_name
 from lakelevel.sources.tables import check_append, clustered
 
 _VERSIONS = ".versions/"
@@ -34,9 +35,13 @@ class _Layout:
             raise ValueError(f"{self.table} must be partitioned by one date or integer column")
         return next(iter(self.partition_columns))
 
+    @property
+    def root(self) -> str:
+        """Where the table was created; versions of it lie beside that folder."""
+        return self.location.rstrip("/").partition(_VERSIONS)[0]
+
     def new_version(self) -> str:
-        root = self.location.rstrip("/").partition(_VERSIONS)[0]
-        return root + _VERSIONS + unique_name("v")
+        return self.root + _VERSIONS + unique_name("v")
 
 
 def replace_table(df: DataFrame, table: str) -> None:
@@ -103,6 +108,20 @@ def replace_partition(df: DataFrame, table: str, value: int) -> None:
     _point_partitions(spark, table, name, {str(value): folder}, set(partition_values(spark, table)))
 
 
+def superseded_files(spark: SparkSession, table: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the data files that ``table`` has left.
+
+    The files of a replacement that is still being written are among them, so expire only old ones.
+    """
+    root_and_versions = f"{_layout(spark, table).root}{{,{_VERSIONS.rstrip('/')}}}"
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    stored = reader.load(root_and_versions).drop("content")
+    in_use = local_frame(spark, [(path,) for path in spark.table(table).inputFiles()], "live string")
+    # Spark puts the id of a write in every file name, so a name and its folder identify a file.
+    same_file = F.substring_index("path", "/", -2) == F.substring_index("live", "/", -2)
+    return stored.join(in_use, same_file, "left_anti")
+
+
 def partition_column(spark: SparkSession, table: str) -> str:
     """The one date or integer column by which ``table`` is partitioned."""
     return _layout(spark, table).partition_column()

@@ -1,8 +1,8 @@
 """Intermediate data, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
-Whatever is written there survives the loss of any executor. Nothing is removed afterwards,
-because the frames that jobs return may still read it: each application writes below one folder of
-its own, which the site's retention policy can expire as a whole.
+Whatever is written there survives the loss of any executor. A job removes the intermediates it
+made when it ends. Those behind a DataFrame handed to the caller have to stay; each application
+writes below one folder of its own, which can be expired as a whole once it has ended.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_made_in_scope: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("made", default=None)
+
 
 def unique_name(label: str) -> str:
     """``label`` with a suffix that no other run uses."""
@@ -36,9 +40,13 @@ def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     This cuts the lineage, pins rows that would differ between two evaluations, and shows the
     planner their true size, so that it broadcasts them only if they really are small.
     """
-    folder = scratch_folder(df.sparkSession, "rows")
-    df.write.parquet(folder)
-    return (reader or df.sparkSession).read.schema(df.schema).parquet(folder)
+    spark = reader or df.sparkSession
+    folder = scratch_folder(spark, "rows")
+    df.write.mode("errorifexists").parquet(folder)
+    made = _made_in_scope.get()
+    if made is not None:
+        made.append((spark, folder))
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
@@ -48,6 +56,23 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, observation.get["rows"]
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the folders that :func:`materialize` made inside; also a decorator.
+
+    No frame that reads them may be used afterwards.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for spark, folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
     """A handful of control rows as a frame, without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -10,6 +10,7 @@ from lakelevel.functions.names import Keys, column, columns, other_columns, reso
 from lakelevel.operators.compare import anti_join_keys_null_safe
 from lakelevel.operators.skew import possible_matches
 from lakelevel.sources.dumps import BAD_SHAPE, BAD_VALUE, HEADER, OK, DumpFormat
+from lakelevel.sources.scratch import scratch_scope
 from lakelevel.sources.tables import Table, scan_lake
 from lakelevel.streaming.sinks import AppendSink, SummarySink, UpsertSink
 
@@ -25,6 +26,7 @@ def stage_missing(source: DataFrame, lake: Table, staging: str, keys: Keys) -> D
     keys = resolve_keys(source, keys)
     sink = AppendSink(source.sparkSession, staging, source.schema)
 
+    @scratch_scope()
     def stage(batch: DataFrame, batch_no: int) -> None:
         held = scan_lake(batch.sparkSession, lake)
         lake_keys = held.select(*columns(resolve_keys(held, keys))).toDF(*keys)

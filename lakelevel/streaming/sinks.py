@@ -16,7 +16,7 @@ from lakelevel.functions.equality import all_of
 from lakelevel.functions.names import column, columns
 from lakelevel.functions.numbers import floor_div
 from lakelevel.sources.publish import replace_partition, replace_partitions, replace_table
-from lakelevel.sources.scratch import materialize
+from lakelevel.sources.scratch import materialize, scratch_scope
 from lakelevel.sources.tables import ensure_table
 
 BATCH_NO = "batch_no"
@@ -84,6 +84,7 @@ class UpsertSink:
         self._range = F.coalesce(F.pmod(position, F.lit(MAX_KEY_RANGES)), F.lit(0))
         ensure_table(spark, table, _extended(schema, KEY_RANGE), partition_by=KEY_RANGE)
 
+    @scratch_scope()
     def write(self, states: DataFrame, keep: Column | None = None) -> None:
         """Store the complete new state of each key; keys that fail ``keep`` are removed instead."""
         # A stateful stream's own session plans without adaptive execution; the caller's has it.
