@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from lakelevel.functions.names import column, columns
 from lakelevel.functions.types import common_type, nested_types
 
+_DIGEST_COLUMNS = ("__digest1", "__digest2")
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions."""
@@ -96,13 +98,22 @@ def digest(df: DataFrame, names: Sequence[str] | None = None, seed: int = 0) ->
     return F.xxhash64(F.lit(seed), *inputs)
 
 
-def fingerprint_terms(df: DataFrame, names: Sequence[str] | None = None) -> list[Column]:
-    """Two independent digests of a row, wide enough to be summed over any number of rows.
+def fingerprint_digests(df: DataFrame, names: Sequence[str] | None = None) -> dict[str, Column]:
+    """Two independent digests of a row, as columns to add for :func:`fingerprint_terms`."""
+    return {name: digest(df, names, seed) for seed, name in enumerate(_DIGEST_COLUMNS, start=1)}
+
+
+def fingerprint_terms() -> list[Column]:
+    """The digests of a row in pieces of 16 bits, whose sums overflow only beyond 10^14 rows.
 
-    The two sums are a 128-bit fingerprint of a bag of rows: it ignores order, counts every copy,
-    and the fingerprints of two bags add up to that of their union.
+    The sums are a 128-bit fingerprint of a bag of rows: it ignores order, counts every copy, and
+    the fingerprints of two bags add up to that of their union.
     """
-    return [digest(df, names, seed).cast("decimal(28,0)") for seed in (1, 2)]
+    return [
+        F.shiftrightunsigned(name, shift).bitwiseAND(0xFFFF)
+        for name in _DIGEST_COLUMNS
+        for shift in range(0, 64, 16)
+    ]
 
 
 def _hash_inputs(value: Column, data_type: T.DataType) -> list[Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ Moment = datetime | date | str
 
 MICROS_PER_SECOND = 1_000_000
 
+_EPOCH = "1970-01-01"
+
 
 def to_datetime(moment: Moment | None) -> datetime:
     """A wall-clock time from a datetime, a date (its midnight) or ISO 8601 text."""
@@ -50,13 +52,17 @@ def wall_clock(moment: Moment) -> Column:
 
 
 def to_micros(value: Column) -> Column:
-    """Microseconds on the wall clock since 1970 began, for a date or timestamp column."""
-    return F.timestamp_diff("MICROSECOND", wall_clock("1970-01-01"), value.cast("timestamp_ntz"))
+    """Microseconds on the wall clock since 1970 began, for a date or timestamp column.
+
+    ``timestampdiff`` would pass through the session's zone and skip its daylight-saving gaps.
+    """
+    elapsed = value.cast("timestamp_ntz") - wall_clock(_EPOCH)
+    return F.call_function("div", elapsed, F.lit(timedelta(microseconds=1)))
 
 
 def from_micros(micros: Column) -> Column:
     """The inverse of :func:`to_micros`."""
-    return F.timestamp_add("MICROSECOND", micros, wall_clock("1970-01-01"))
+    return wall_clock(_EPOCH) + F.lit(timedelta(microseconds=1)) * micros
 
 
 def month_of(value: Column) -> Column:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakelevel.functions.equality import any_of, fingerprint_terms, none_null
+from lakelevel.functions.equality import any_of, fingerprint_digests, fingerprint_terms, none_null
 from lakelevel.functions.names import Keys, column, columns, other_columns, resolve, resolve_keys
 from lakelevel.operators.skew import lookup_join
 from lakelevel.operators.windows import day_of, on_days
@@ -40,8 +40,8 @@ def compact_lake(
     )
 
     def fingerprint(rows: DataFrame, copies: Column) -> Row:
-        terms = [F.lit(1), *fingerprint_terms(rows, names)]
-        return rows.agg(*[F.sum(term * copies) for term in terms]).collect()[0]
+        sums = [F.sum(term * copies) for term in (F.lit(1), *fingerprint_terms())]
+        return rows.withColumns(fingerprint_digests(rows, names)).agg(*sums).collect()[0]
 
     def verify(written: DataFrame) -> None:
         if fingerprint(written, F.col("n_copies")) != fingerprint(lake, F.lit(1)):

@@ -8,6 +8,9 @@ the lake is.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -16,85 +19,114 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakelevel.functions.equality import none_null
-from lakelevel.functions.names import Keys, column, columns, resolve, resolve_keys
+from lakelevel.functions.equality import digest, none_null
+from lakelevel.functions.names import Keys, column, columns, other_columns, resolve, resolve_keys
+from lakelevel.operators.compare import align_tables, union_all
+from lakelevel.operators.sketches import hot_values
 from lakelevel.operators.skew import lookup_join
 from lakelevel.reports.reconcile import row_copies
-from lakelevel.sources.scratch import materialize
+from lakelevel.sources.scratch import materialize, scratch_scope
+
+LABEL = "is_stale"
+VERSION_COLUMNS = ["has_other_versions", "is_superseded"]
 
-_MIN_TRAIT_SHARE = 0.002
-_MAX_TRAITS = 4096
+# A text becomes a trait of its own if this share of the training rows has it.
+_COMMON_TEXT_SHARE = 0.002
 
 
 def labelled_examples(source: DataFrame, lake: DataFrame, keys: Keys, change_column: str) -> DataFrame:
-    """Each distinct lake row whose complete key the source has, with ``is_stale`` and ``traits``.
+    """Each distinct lake row whose complete key the source has, and whether it ``is_stale``.
 
-    A row is stale if the source has no equal row. The traits come from the lake alone.
+    A row is stale if the source has no equal row. ``has_other_versions`` and ``is_superseded``
+    describe the other rows of its key, and come from the lake alone.
     """
     keys, changed = resolve_keys(source, keys), column(resolve(source, change_column))
-    in_lake = F.col("lake_copies") > 0
-    copies = materialize(row_copies(source, lake).where(none_null(keys)))
+    source, lake = (df.where(none_null(keys)) for df in align_tables(source, lake))
+    sightings = [
+        source.select(*columns(keys), F.lit(True).alias("__in_source")),
+        lake.select(*columns(keys), digest(lake).alias("__digest"), changed.alias("__changed")),
+    ]
     per_key = (
-        copies.groupBy(*columns(keys))
+        union_all(sightings)
+        .groupBy(*columns(keys))
         .agg(
-            F.max("source_copies").alias("__in_source"),
-            F.count_if(in_lake).alias("__versions"),
-            F.max(F.when(in_lake, changed)).alias("__newest"),
+            F.bool_or("__in_source").alias("__in_source"),
+            (F.min("__digest") != F.max("__digest")).alias("has_other_versions"),
+            F.max("__changed").alias("__newest"),
         )
-        .where(F.col("__in_source") > 0)
+        .where("__in_source")
     )
-    traits = [
-        _trait("versions", F.least("__versions", F.lit(3))),
-        _trait("superseded", changed < F.col("__newest")),
-        *[
-            trait
-            for field in source.schema
-            if field.name not in keys
-            for trait in _value_traits(field)
-        ],
-    ]
-    return lookup_join(copies.where(in_lake), per_key, keys, "inner").select(
+    lake_rows = row_copies(source, lake).where(F.col("lake_copies") > 0)
+    return lookup_join(lake_rows, per_key, keys, "inner", sample_from=lake).select(
         *columns(source.columns),
-        (F.col("source_copies") == 0).alias("is_stale"),
-        F.array(*traits).alias("traits"),
+        "has_other_versions",
+        (changed < F.col("__newest")).alias("is_superseded"),
+        (F.col("source_copies") == 0).alias(LABEL),
     )
 
 
-def train_staleness_model(examples: DataFrame, path: str) -> None:
+@scratch_scope()
+def train_staleness_model(examples: DataFrame, keys: Keys, path: str) -> None:
     """Fit a logistic regression to labelled examples and save it in the new folder ``path``."""
+    described = other_columns(examples, [*resolve_keys(examples, keys), LABEL])
+    traits = _traits(examples, described, _common_texts(examples, described))
+    slots = [f"trait{position}" for position in range(len(traits))]
+    patterns = (
+        examples.select(column(LABEL).cast("double"), *traits.values())
+        .toDF("label", *slots)
+        .groupBy("label", *slots)
+        .count()
+        .select(_spelled(dict(zip(traits, columns(slots)))).alias("traits"), "label", "count")
+    )
     # One blank example of each class keeps the fit defined when the real ones lack a class.
-    blanks = examples.sparkSession.range(2).select(
-        F.array(F.lit("blank")).alias("traits"), F.col("id").cast("double").alias("label")
+    blanks = examples.sparkSession.range(2, numPartitions=1).select(
+        F.array(F.lit("blank")), F.col("id").cast("double"), F.lit(1)
     )
-    rows = examples.select("traits", F.col("is_stale").cast("double").alias("label")).union(blanks)
-    vocabulary = CountVectorizer(
-        inputCol="traits", outputCol="features", minDF=_MIN_TRAIT_SHARE, vocabSize=_MAX_TRAITS
-    ).fit(rows)
-    patterns = vocabulary.transform(rows).groupBy("features", "label").count()
+    weighted = materialize(patterns.union(blanks))
+    vocabulary = CountVectorizer(inputCol="traits", outputCol="features").fit(weighted)
     regression = LogisticRegression(
         weightCol="count", regParam=1e-4, standardization=False, maxIter=25, tol=1e-4
-    ).fit(patterns)
+    ).fit(vocabulary.transform(weighted))
     PipelineModel([vocabulary, regression]).save(path)
 
 
 def score_staleness(examples: DataFrame, path: str) -> DataFrame:
-    """Replace ``traits`` by ``score``, the saved model's probability that the row is stale."""
-    scored = PipelineModel.load(path).transform(examples)
-    kept = columns(name for name in examples.columns if name != "traits")
-    return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias("score"))
-
-
-def _value_traits(field: T.StructField) -> list[Column]:
-    name, value = field.name, column(field.name)
-    if isinstance(field.dataType, T.NumericType):
-        number = value.cast("double")
-        return [_trait(name, F.signum(number) * F.ceil(F.log(4.0, F.abs(number) + 1)))]
-    if isinstance(field.dataType, T.StringType):
-        return [_trait(name, value), _trait(f"{name} padded", value != F.trim(value))]
-    if isinstance(field.dataType, T.BooleanType):
-        return [_trait(name, value)]
-    return [_trait(f"{name} missing", value.isNull())]
-
-
-def _trait(name: str, value: Column) -> Column:
-    return F.coalesce(F.concat(F.lit(f"{name}="), value.cast("string")), F.lit(f"{name} is null"))
+    """Add ``score``, the saved model's probability that a row is stale. No label is looked at."""
+    traits = _spelled(_traits(examples, other_columns(examples, [LABEL])))
+    scored = PipelineModel.load(path).transform(examples.withColumn("traits", traits))
+    score = vector_to_array(F.col("probability"))[1]
+    return scored.select(*columns(examples.columns), score.alias("score"))
+
+
+def _common_texts(examples: DataFrame, names: Sequence[str]) -> Mapping[str, list[str]]:
+    texts = [name for name in names if isinstance(examples.schema[name].dataType, T.StringType)]
+    common = defaultdict(list)
+    for row in hot_values(examples, texts, _COMMON_TEXT_SHARE).collect() if texts else []:
+        common[row.column_name].append(row.value_text)
+    return common
+
+
+def _traits(
+    examples: DataFrame, names: Sequence[str], common_texts: Mapping[str, list[str]] | None = None
+) -> dict[str, Column]:
+    """Coarse values by label. Training keeps only common texts; the model ignores all others."""
+    traits = {}
+    for name in names:
+        value, data_type = column(name), examples.schema[name].dataType
+        traits[f"{name} missing"] = F.when(value.isNull(), True)
+        if isinstance(data_type, T.NumericType):
+            number = value.cast("double")
+            traits[f"{name} magnitude"] = F.signum(number) * F.ceil(F.log(4.0, F.abs(number) + 1))
+        elif isinstance(data_type, T.BooleanType):
+            traits[name] = value
+        elif isinstance(data_type, T.StringType):
+            traits[f"{name} padded"] = value != F.trim(value)
+            traits[name] = value if common_texts is None else F.when(value.isin(common_texts[name]), value)
+    return traits
+
+
+def _spelled(traits: Mapping[str, Column]) -> Column:
+    """The traits that have a value, as a list of ``label=value`` texts."""
+    return F.array_compact(
+        F.array(*[F.concat(F.lit(f"{label}="), value.cast("string")) for label, value in traits.items()])
+    )

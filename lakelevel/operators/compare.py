@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakelevel.functions.equality import converted, paired_types
 from lakelevel.functions.names import Keys, column, columns, resolve, resolve_keys
 from lakelevel.functions.types import survives_grouping
-from lakelevel.operators.skew import lookup_join, possible_matches, repeat_rows
+from lakelevel.operators.skew import distinct_rows, lookup_join, possible_matches, repeat_rows
 
 
 def align_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -114,4 +114,4 @@ def restore_types(df: DataFrame, like: DataFrame) -> DataFrame:
 def _anti_join(source: DataFrame, lake: DataFrame, keys: list[str], null_safe: bool) -> DataFrame:
     lake_keys = lake.select(*[column(resolve(lake, key)).alias(key) for key in keys])
     paired_types(source.select(*columns(keys)).schema, lake_keys.schema)
-    return lookup_join(source, lake_keys.distinct(), keys, "left_anti", null_safe=null_safe)
+    return lookup_join(source, distinct_rows(lake_keys), keys, "left_anti", null_safe=null_safe)

@@ -28,6 +28,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """``df.distinct()``, but for any table: that method refuses maps, while grouping takes them."""
+    return df.groupBy(*columns(df.columns)).agg(F.lit(None).alias("__nothing")).drop("__nothing")
+
+
 def hot_key_hashes(rows: DataFrame, key: Sequence[Column]) -> list[int]:
     """The hashes of the heaviest keys that have about ``HOT_KEY_ROWS`` rows or more.
 
@@ -98,7 +103,7 @@ def flag_matches(
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the boolean column ``flag``: whether ``other`` has a row with the same keys."""
-    lookup = other.select(*columns(keys)).distinct().withColumn(flag, F.lit(True))
+    lookup = distinct_rows(other.select(*columns(keys))).withColumn(flag, F.lit(True))
     joined = lookup_join(rows, lookup, keys, "left", null_safe=null_safe, sample_from=sample_from)
     return joined.withColumn(flag, column(flag).isNotNull())
 

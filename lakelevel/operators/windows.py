@@ -107,7 +107,7 @@ def day_of(df: DataFrame, name: str) -> Column:
 
 def on_days(day: Column, days: Collection[date | None]) -> Column:
     """True where ``day`` is one of ``days``, among which None stands for the undated rows."""
-    listed = day.isin([value for value in days if value is not None])
+    listed = day.isin([literal(value, T.DateType()) for value in days if value is not None])
     return listed | day.isNull() if None in days else listed
 
 

@@ -1,6 +1,6 @@
 """Finding where source and lake differ by comparing fingerprints instead of rows.
 
-A fingerprint is a pair of sums of row digests. Every task sums its own rows, so only a few numbers
+A fingerprint is made of sums of row digests. Every task sums its own rows, so only a few numbers
 per day or block are ever shuffled. Unequal bags of rows look equal with a chance of about 2^-128.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from lakelevel.functions.equality import fingerprint_terms
+from lakelevel.functions.equality import any_of, fingerprint_digests, fingerprint_terms
 from lakelevel.functions.names import column, resolve, type_of
 from lakelevel.functions.numbers import floor_div, total
 from lakelevel.operators.compare import align_tables, union_all
@@ -18,14 +18,16 @@ from lakelevel.operators.windows import day_of
 from lakelevel.sources.scratch import materialize
 
 _TOP_SCALE = 18
-_FIRST_PASS_SCALE = 3
-_SUMS = ["source_rows", "lake_rows", "gap1", "gap2"]
+_REPORTED = ["block_scale", "block_no", "source_rows", "lake_rows"]
+_GAPS = [f"gap{number}" for number in range(8)]
+_SUMS = ["source_rows", "lake_rows", *_GAPS]
 
 
 def fingerprint_days(df: DataFrame, date_column: str) -> DataFrame:
     """One table on its own: per ``op_day``, its ``n_rows`` and a 32-digit ``fingerprint``."""
-    sums = [F.count("*"), *[F.sum(term) for term in fingerprint_terms(df)]]
-    return df.groupBy(day_of(df, date_column).alias("op_day")).agg(
+    sums = [F.count("*"), *[F.sum(term) for term in fingerprint_terms()]]
+    digested = df.withColumns(fingerprint_digests(df))
+    return digested.groupBy(day_of(df, date_column).alias("op_day")).agg(
         F.count("*").alias("n_rows"),
         F.md5(F.concat_ws(":", *[value.cast("string") for value in sums])).alias("fingerprint"),
     )
@@ -55,31 +57,31 @@ def drill_down_differences(
 
     A block of ``block_scale`` j holds the rows that share ``block_no``, the number divided by 10^j.
     A differing block is reported if both sides together have at most ``max_rows`` rows in it, or at
-    scale 0; otherwise its ten sub-blocks are examined. One pass sums blocks of a thousand numbers,
-    from which all coarser ones follow. A second looks into just those that differ and are too full.
+    scale 0; otherwise its ten sub-blocks are examined.
+
+    One pass sums the widest blocks that only repeated numbers can overfill; all coarser ones follow
+    from those. A second pass looks into just the ones that differ and are too full.
     """
     if not isinstance(type_of(source, number), IntegralType):
         raise ValueError(f"column {number!r} is not an integer")
+    first_scale = min(max(1, len(str(max_rows // 2)) - 1), _TOP_SCALE)
     rows = _signed_rows(source, lake, resolve(source, number))
-    thousand = floor_div(F.col("block_no"), 10**_FIRST_PASS_SCALE)
-    coarse = materialize(_summed(rows, thousand.alias("block_no")))
+    first_block = floor_div(F.col("block_no"), 10**first_scale)
+    coarse = materialize(_summed(rows, first_block.alias("block_no")))
     too_full = coarse.where(_differs() & (_n_rows() > max_rows))
     opened = materialize(too_full.select(F.col("block_no").alias("opened")))
-    fine = _summed(rows, F.col("block_no")).join(opened, thousand == F.col("opened"), "left_semi")
+    fine = _summed(rows, F.col("block_no")).join(opened, first_block == F.col("opened"), "left_semi")
 
     blocks = union_all(
-        [
-            _blocks(coarse, range(_FIRST_PASS_SCALE, _TOP_SCALE + 1)),
-            _blocks(fine, range(_FIRST_PASS_SCALE)),
-        ]
-    )
+        [_blocks(coarse, range(first_scale, _TOP_SCALE + 1)), _blocks(fine, range(first_scale))]
+    ).select(*_REPORTED, _differs().alias("differs"))
     scale = F.col("block_scale")
     siblings = Window.partitionBy(scale, floor_div(F.col("block_no"), 10))
     return (
         blocks.withColumn("parent_rows", F.sum(_n_rows()).over(siblings))
         .where((scale == _TOP_SCALE) | (F.col("parent_rows") > max_rows))
-        .where(_differs() & ((_n_rows() <= max_rows) | (scale == 0)))
-        .select("block_scale", "block_no", "source_rows", "lake_rows")
+        .where(F.col("differs") & ((_n_rows() <= max_rows) | (scale == 0)))
+        .select(*_REPORTED)
     )
 
 
@@ -87,11 +89,12 @@ def _signed_rows(source: DataFrame, lake: DataFrame, number: str) -> DataFrame:
     """Each row as a block of scale 0, with terms that cancel where both sides hold the same."""
     sides = [
         df.where(column(number).isNotNull())
+        .withColumns(fingerprint_digests(df))
         .select(
             column(number).cast("long"),
             F.lit(int(in_source)),
             F.lit(int(not in_source)),
-            *[term if in_source else -term for term in fingerprint_terms(df)],
+            *[term if in_source else -term for term in fingerprint_terms()],
         )
         .toDF("block_no", *_SUMS)
         for df, in_source in zip(align_tables(source, lake), (True, False))
@@ -122,4 +125,4 @@ def _n_rows() -> Column:
 
 def _differs() -> Column:
     uneven = F.col("source_rows") != F.col("lake_rows")
-    return uneven | (F.col("gap1") != 0) | (F.col("gap2") != 0)
+    return uneven | any_of(F.col(gap) != 0 for gap in _GAPS)

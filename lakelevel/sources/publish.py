@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakelevel.functions.names import column, quoted
-from lakelevel.sources.scratch import local_frame, unique_name
+from lakelevel.sources.scratch import local_frame, make_folder, unique_name
 from lakelevel.sources.tables import check_append, clustered
 
 _VERSIONS = ".versions/"
@@ -88,13 +88,11 @@ def replace_partitions(
     if verify is not None:
         verify(spark.read.format(layout.file_format).schema(rows.schema).load(folder))
 
-    locations = {value: f"{folder}/{name}={value}" for value in seen.get["values"]}
-    existing = set(map(_partition_text, partition_values(spark, table)))
-    emptied = existing.intersection(map(_partition_text, also_replace)).difference(locations)
-    if emptied:
-        empty_folder = layout.new_version()
-        rows.drop(name).limit(0).write.format(layout.file_format).save(empty_folder)
-        locations.update(dict.fromkeys(emptied, empty_folder))
+    filled, existing = set(seen.get["values"]), set(map(_partition_text, partition_values(spark, table)))
+    emptied = existing.intersection(map(_partition_text, also_replace)) - filled
+    locations = {value: f"{folder}/{name}={value}" for value in filled | emptied}
+    for value in emptied:
+        make_folder(spark, locations[value])
     _point_partitions(spark, table, name, locations, existing)
 
 

@@ -69,8 +69,14 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for spark, folder in made:
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+            file_system, path = _locate(spark, folder)
+            file_system.delete(path, True)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create an empty folder on whatever file system its path names."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
 
 
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
@@ -80,6 +86,11 @@ def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | Struct
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def _locate(spark: SparkSession, folder: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:

@@ -1,6 +1,6 @@
 """The syncs and checks as streams.
 
-Each job returns a ``DataStreamWriter``; the caller adds a checkpoint location and a trigger, and
-starts it. No job has a watermark, so no row is ever dropped for being late. A job's tables belong
-to its checkpoint: start a new checkpoint with new tables.
+Each job returns a ``DataStreamWriter``, to which the caller may add a trigger before handing it to
+``running.start`` or ``running.run_available``. No job has a watermark, so no row is ever dropped for
+being late. A job's tables belong to its checkpoint: start a new checkpoint with new tables.
 """

@@ -45,7 +45,9 @@ def flag_late_arrivals(
         union_all(sides)
         .where(none_null(change))
         .groupBy(*columns(change))
-        .agg(F.bool_or("__arrived").alias("__arrived"))
+        .agg(F.bool_or("__arrived").alias("__arrived"), F.bool_or(~F.col("__arrived")).alias("__seen"))
+        .where("__seen")
+        .drop("__seen")
         .withColumn("deadline", column(change[-1]) + F.lit(allowed))
     )
     sink = UpsertSink(source.sparkSession, table, states.drop("__arrived").schema, change)

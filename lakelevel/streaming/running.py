@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 _PART = "replay_part"
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = threading.Lock()
+
 
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int
@@ -20,9 +30,26 @@ def read_inbox(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def run_available(job: DataStreamWriter, checkpoint: str) -> None:
+def run_available(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
     """Process, batch by batch, everything that arrived since ``checkpoint``, and stop."""
-    job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    start(spark, job.trigger(availableNow=True), checkpoint).awaitTermination()
+
+
+def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a job, with its state on disk unless the session has chosen otherwise.
+
+    Spark's default keeps state on the executors' heaps, which state that never expires outgrows.
+    A query copies the settings as it starts, so the session is left as it was.
+    """
+    with _STARTING:
+        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_ON_DISK[name])
+        try:
+            return job.option("checkpointLocation", checkpoint).start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def replay(
@@ -38,14 +65,14 @@ def replay(
     Each run receives its share of every table as files in an inbox below the new ``folder``. The
     job is built anew for each run and knows of the earlier ones only through its checkpoint.
     """
-    part = F.floor(F.rand(seed) * runs * batches_per_run)
+    spark, part = tables[0].sparkSession, F.floor(F.rand(seed) * runs * batches_per_run)
     for run in range(runs):
         streams = []
         for number, table in enumerate(tables):
-            spark, inbox = table.sparkSession, f"{folder}/inbox{number}"
+            inbox = f"{folder}/inbox{number}"
             share = table.withColumn(_PART, part).where(F.floor(F.col(_PART) / batches_per_run) == run)
             share.write.partitionBy(_PART).parquet(f"{inbox}/run{run}")
             n_files = len(spark.read.schema(table.schema).parquet(f"{inbox}/run{run}").inputFiles())
             files_per_batch = max(1, -(-n_files // batches_per_run))
             streams.append(read_inbox(spark, inbox, table.schema, files_per_batch))
-        run_available(job(*streams), f"{folder}/checkpoint")
+        run_available(spark, job(*streams), f"{folder}/checkpoint")

@@ -47,5 +47,5 @@ def predict_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         staleness.labelled_examples(*stops_and_lake(spark, data_dir), STOP_KEY, "modified_at")
     )
     model, is_earlier = Workspace(spark).path("model"), F.col("opd_date") < wall_clock(FIRST_UNSEEN_DAY)
-    staleness.train_staleness_model(examples.where(is_earlier), model)
-    return staleness.score_staleness(examples.where(~is_earlier), model)
+    staleness.train_staleness_model(examples.where(is_earlier), STOP_KEY, model)
+    return staleness.score_staleness(examples.where(~is_earlier), model).drop(*staleness.VERSION_COLUMNS)

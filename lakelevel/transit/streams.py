@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from lakelevel.sources.dumps import DumpFormat
 from lakelevel.sources.workspace import Workspace
 from lakelevel.streaming import ingest, monitor
-from lakelevel.streaming.replay import replay
+from lakelevel.streaming.running import replay
 from lakelevel.streaming.sinks import read_output
 from lakelevel.transit.fragments import KEY_IN_LAKE, LATEST_TRIPS, PARSED_DUMP, ROW_IN_LAKE
 from lakelevel.transit.tables import DUMP_FIELDS, STOP_KEY, load, stops_and_lake
