@@ -1,4 +1,4 @@
-"""Syncs that choose their own scope: from high-water marks, or in bounded rounds."""
+"""Syncs that choose their own scope: by high-water marks, by fingerprints, or in bounded rounds."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelevel.functions.names import Keys, column, resolve, resolve_keys
-from lakelevel.operators.compare import anti_join_full_row
+from lakelevel.operators.compare import align_tables, anti_join_full_row
 from lakelevel.operators.skew import lookup_join
 from lakelevel.operators.windows import day_of, on_days
-from lakelevel.sources.scratch import local_frame, materialize_counted, scratch_scope
+from lakelevel.reports.fingerprints import fingerprint_days
+from lakelevel.sources.publish import replace_table
+from lakelevel.sources.scratch import local_frame, materialize, materialize_counted, scratch_scope
 from lakelevel.sources.tables import (
     Table,
     check_append,
@@ -65,6 +67,31 @@ def sync_from_high_water_mark(
     return n_fresh
 
 
+@scratch_scope()
+def sync_changed_days(
+    spark: SparkSession, source: Table, lake: Table, staging: str, fingerprints: str, date_column: str
+) -> int:
+    """The full-table sync, for just the days on which the source has changed since the last run.
+
+    The table ``fingerprints`` remembers each source day; the first run fills it from the lake. Days
+    that still have their fingerprint cost a scan of the source, but no shuffle and no look at the
+    lake. The table is renewed only after the append, so a stop in between loses nothing.
+    """
+    rows, lake_rows = scan_lake(spark, source), scan_lake(spark, lake)
+    check_append(rows, staging)
+    wide_source, wide_lake = align_tables(rows, lake_rows)
+    if not spark.catalog.tableExists(fingerprints):
+        sink_create(fingerprint_days(wide_lake, date_column), fingerprints)
+    current = materialize(fingerprint_days(wide_source, date_column))
+    days = [row.op_day for row in current.subtract(spark.table(fingerprints)).collect()]
+    if not days:
+        return 0
+    changed = on_days(day_of(rows, date_column), days)
+    staged = sink_append(anti_join_full_row(rows.where(changed), wide_lake.where(changed)), staging)
+    replace_table(current, fingerprints)
+    return staged
+
+
 @scratch_scope()
 def catch_up_in_rounds(
     spark: SparkSession,
@@ -86,12 +113,13 @@ def catch_up_in_rounds(
     check_append(rows, target)
     ensure_table(spark, log, _LOG_SCHEMA)
     round_no = spark.table(log).agg(F.max("round_no")).collect()[0][0] or 0
-    day = day_of(rows, date_column)
+    day = F.col("__day")
 
     previous_backlog = None
     while True:
         unmatched = anti_join_full_row(scan_lake(spark, source), spark.table(target))
-        backlog, rows_left = materialize_counted(unmatched)
+        by_day = unmatched.withColumn("__day", day_of(rows, date_column)).sortWithinPartitions(day)
+        backlog, rows_left = materialize_counted(by_day)
         if rows_left == 0:
             return
         if previous_backlog is not None and rows_left >= previous_backlog:
@@ -102,7 +130,7 @@ def catch_up_in_rounds(
         days = sorted(found, key=lambda value: (value is None, value or date.min))
         for first in range(0, len(days), days_per_round):
             chosen = days[first : first + days_per_round]
-            appended = sink_append(backlog.where(on_days(day, chosen)), target)
+            appended = sink_append(backlog.where(on_days(day, chosen)).drop(day), target)
             round_no, rows_left = round_no + 1, rows_left - appended
             dated = [value for value in chosen if value is not None] or [None]
             entry = round_no, len(chosen), dated[0], dated[-1], appended, rows_left

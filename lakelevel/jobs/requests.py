@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from lakelevel.functions.names import resolve_keys
@@ -34,7 +35,8 @@ def run_sync_requests(
     ``requests`` has ``request_no``, ``job`` (window, sliced, full or initial), ``start_date``,
     ``end_date``, ``key_cols`` and ``days_per_task``. All are validated before any rows are read.
     An invalid one is reported as ``rejected`` with the reason, writes nothing, and does not stop
-    the others. Request 7 writes to ``<output_prefix>7``.
+    the others. Request 7 writes to ``<output_prefix>7``. A valid request that breaks down is
+    reported as ``failed``, and its error is raised once the report is written.
     """
     check_absent(spark, report)
     shape = open_source(spark, source)
@@ -50,9 +52,19 @@ def run_sync_requests(
             accepted.append((request.request_no, output, job))
 
     with ThreadPoolExecutor(parallel_runs) as pool:
-        runs = [(number, output, pool.submit(job)) for number, output, job in accepted]
-    done = [(number, "done", run.result(), output, None) for number, output, run in runs]
-    sink_create(local_frame(spark, [*done, *rejected], _REPORT_SCHEMA).coalesce(1), report)
+        in_this_job_group = inheritable_thread_target(spark)
+        runs = [(number, output, pool.submit(in_this_job_group(job))) for number, output, job in accepted]
+    outcomes = [_outcome(*run) for run in runs] + rejected
+    sink_create(local_frame(spark, outcomes, _REPORT_SCHEMA).coalesce(1), report)
+    failures = [run.exception() for _, _, run in runs if run.exception()]
+    if failures:
+        raise ExceptionGroup(f"{len(failures)} valid requests failed; see {report}", failures)
+
+
+def _outcome(number: int, output: str, run: Future) -> tuple:
+    if run.exception():
+        return number, "failed", None, output, str(run.exception())
+    return number, "done", run.result(), output, None
 
 
 def _plan(

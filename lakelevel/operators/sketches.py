@@ -13,6 +13,7 @@ from lakelevel.operators.compare import align_tables, union_all
 from lakelevel.operators.windows import day_of
 
 _SHARDS = 256
+_SIDES = ("source", "lake")
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _HLL_PRECISION = 14
@@ -78,15 +79,15 @@ def daily_key_sketches(source: DataFrame, lake: DataFrame, keys: Keys, date_colu
 
     sides = [
         df.select(F.col("__day").alias("op_day"), digest(df, keys).alias(name))
-        for df, name in zip(align_tables(dated_keys(source), dated_keys(lake)), ("source", "lake"))
+        for df, name in zip(align_tables(dated_keys(source), dated_keys(lake)), _SIDES)
     ]
     return (
         union_all(sides)
+        .withColumn("shard", sketch_shard())
+        .groupBy("op_day", "shard")
+        .agg(*[F.hll_sketch_agg(side, _HLL_PRECISION).alias(side) for side in _SIDES])
         .groupBy("op_day")
-        .agg(
-            F.hll_sketch_agg("source", _HLL_PRECISION).alias("source_sketch"),
-            F.hll_sketch_agg("lake", _HLL_PRECISION).alias("lake_sketch"),
-        )
+        .agg(*[F.hll_union_agg(side).alias(f"{side}_sketch") for side in _SIDES])
     )
 
 

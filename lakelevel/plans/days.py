@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from lakelevel.functions.numbers import total
 from lakelevel.functions.times import Moment, literal
 from lakelevel.operators.compare import union_all
 from lakelevel.operators.skew import flag_matches
-from lakelevel.operators.windows import DaySlices, day_of
+from lakelevel.operators.windows import DaySlices, TimeWindow, day_of
 from lakelevel.plans.sizing import check_splits
 from lakelevel.sources.scratch import local_frame
 from lakelevel.sources.tables import scan_lake_window_keys
@@ -61,6 +62,14 @@ def pack_days_into_slices(
     return local_frame(df.sparkSession, slices, schema)
 
 
+def slice_windows(packed: DataFrame) -> list[TimeWindow]:
+    """The slices of :func:`pack_days_into_slices` as windows, for ``scan_jdbc_windows`` to read."""
+    return [
+        TimeWindow.between(row.first_day, row.last_day + timedelta(1), closed=False)
+        for row in sorted(packed.collect())
+    ]
+
+
 def day_slice_backlog(
     source: DataFrame,
     lake: DataFrame,

@@ -50,7 +50,7 @@ def refine_ranges(df: DataFrame, name: str, n_splits: int) -> DataFrame:
 
 
 def _halve(times: DataFrame, parts: list[_Part]) -> list[_Part]:
-    """Both halves of each part. Three cuts per part leave every third range outside all parts."""
+    """Both halves of each part. A part has three cuts; the ranges between parts are passed over."""
     cuts = [
         F.lit(cut)
         for part in parts
@@ -59,7 +59,7 @@ def _halve(times: DataFrame, parts: list[_Part]) -> list[_Part]:
     halves = (
         times.where(F.col("micros").between(parts[0].first, parts[-1].last))
         .withColumn("part", range_number(F.col("micros"), cuts))
-        .where(F.col("part") % 3 != 0)
+        .where(~F.col("part").isin(list(range(0, len(cuts), 3))))
     )
     return _measure(halves, depth=parts[0].depth + 1)
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lakelevel.functions.names import resolve
+from lakelevel.functions.names import Keys, resolve, resolve_keys
 from lakelevel.functions.times import Moment
 from lakelevel.functions.types import TEXT_TYPES, TIME_TYPES
 from lakelevel.operators.ranges import sorted_boundaries, split_field
@@ -135,6 +135,18 @@ def scan_jdbc_ranges(
     return scan_jdbc_where(spark, source, range_conditions(source.dialect, split, boundaries))
 
 
+def scan_jdbc_composite_ranges(
+    spark: SparkSession, source: JdbcSource, names: Keys, boundaries: Iterable[tuple]
+) -> DataFrame:
+    """The whole table in ranges of several columns, so that a heavy value of the first is divided.
+
+    Rows with a null in any of the columns are read by one last task.
+    """
+    table = scan_jdbc(spark, source)
+    splits = [split_field(table, name) for name in resolve_keys(table, names)]
+    return scan_jdbc_where(spark, source, composite_conditions(source.dialect, splits, boundaries))
+
+
 def scan_jdbc_key_probe(
     spark: SparkSession, source: JdbcSource, name: str, limit: int = PROBE_ROWS
 ) -> DataFrame:
@@ -162,24 +174,43 @@ def window_condition(dialect: Dialect, when: T.StructField, window: TimeWindow)
 
 
 def range_conditions(dialect: Dialect, split: T.StructField, boundaries: Iterable) -> list[str]:
-    """SQL for each range that the boundaries make of the column ``split``, the nulls last.
+    """SQL for each range that the boundaries make of the column ``split``, the nulls last."""
+    values = sorted_boundaries(boundaries, split.dataType)
+    return composite_conditions(dialect, [split], [(value,) for value in values])
+
+
+def composite_conditions(
+    dialect: Dialect, splits: Sequence[T.StructField], boundaries: Iterable[tuple]
+) -> list[str]:
+    """SQL for each range between boundaries on one or more columns, the nulls last.
 
     Spark orders the boundaries but the database evaluates them, and its collation may order text
-    differently. A text range therefore lies at or above all earlier boundaries, not just the one
-    before it, which keeps the ranges disjoint under any collation.
+    differently. A range on text therefore lies at or above all earlier boundaries, not just the
+    one before it, which keeps the ranges disjoint under any collation.
     """
-    usable = filter(_is_portable, sorted_boundaries(boundaries, split.dataType))
-    name, cuts = dialect.name(split.name), [dialect.literal(value) for value in usable]
+    names = [dialect.name(split.name) for split in splits]
+    usable = sorted({tuple(cut) for cut in boundaries if all(map(_is_portable, cut))})
+    cuts = [list(zip(names, map(dialect.literal, cut), strict=True)) for cut in usable]
     if not cuts:
         return [_ALL_ROWS]
-    is_text = isinstance(split.dataType, TEXT_TYPES)
+    has_text = any(isinstance(split.dataType, TEXT_TYPES) for split in splits)
     ranges = []
     for number in range(len(cuts) + 1):
-        lower = cuts[:number] if is_text else cuts[:number][-1:]
-        terms = [f"{name} >= {cut}" for cut in lower]
-        terms += [f"{name} < {cut}" for cut in cuts[number : number + 1]]
+        lower = cuts[:number] if has_text else cuts[:number][-1:]
+        terms = [_compared(cut, ">=") for cut in lower]
+        terms += [_compared(cut, "<") for cut in cuts[number : number + 1]]
+        terms += [f"{name} IS NOT NULL" for name in names[1:]]
         ranges.append(" AND ".join(terms))
-    return [*ranges, f"{name} IS NULL"]
+    return [*ranges, " OR ".join(f"{name} IS NULL" for name in names)]
+
+
+def _compared(cut: Sequence[tuple[str, str]], operator: str) -> str:
+    """``(a, b) < (x, y)`` or ``>=``, spelled out with a plain bound on ``a`` for an index to use."""
+    (name, value), *rest = cut
+    if not rest:
+        return f"{name} {operator} {value}"
+    side = operator[0]
+    return f"{name} {side}= {value} AND ({name} {side} {value} OR {_compared(rest, operator)})"
 
 
 def _is_portable(boundary: object) -> bool:
@@ -189,4 +220,4 @@ def _is_portable(boundary: object) -> bool:
     """
     if isinstance(boundary, str):
         return boundary != "" and "\0" not in boundary
-    return not isinstance(boundary, float) or math.isfinite(boundary)
+    return math.isfinite(boundary) if isinstance(boundary, float) else boundary is not None

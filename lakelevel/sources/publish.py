@@ -88,7 +88,8 @@ def replace_partitions(
     if verify is not None:
         verify(spark.read.format(layout.file_format).schema(rows.schema).load(folder))
 
-    filled, existing = set(seen.get["values"]), set(map(_partition_text, partition_values(spark, table)))
+    filled = set(seen.get["values"])
+    existing = set(map(_partition_text, partition_values(spark, table)))
     emptied = existing.intersection(map(_partition_text, also_replace)) - filled
     locations = {value: f"{folder}/{name}={value}" for value in filled | emptied}
     for value in emptied:
@@ -111,10 +112,14 @@ def superseded_files(spark: SparkSession, table: str) -> DataFrame:
 
     The files of a replacement that is still being written are among them, so expire only old ones.
     """
-    root_and_versions = f"{_layout(spark, table).root}{{,{_VERSIONS.rstrip('/')}}}"
+    spark.catalog.refreshTable(table)
+    root_and_versions = _layout(spark, table).root + "{," + _VERSIONS.rstrip("/") + "}"
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     stored = reader.load(root_and_versions).drop("content")
-    in_use = local_frame(spark, [(path,) for path in spark.table(table).inputFiles()], "live string")
+    live_files = spark.table(table).inputFiles()
+    if not set(live_files) <= set(stored.inputFiles()):
+        raise ValueError(f"cannot tell which files {table} uses: some lie outside its folders")
+    in_use = local_frame(spark, [(path,) for path in live_files], "live string")
     # Spark puts the id of a write in every file name, so a name and its folder identify a file.
     same_file = F.substring_index("path", "/", -2) == F.substring_index("live", "/", -2)
     return stored.join(in_use, same_file, "left_anti")

@@ -243,6 +243,19 @@ SYNC_FROM_HIGH_WATER_MARK_SQL = """
     WHERE s.modified_at IS NOT NULL AND (mark IS NULL OR s.modified_at > mark)"""
 
 
+def sync_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging after two runs that compare rows only on the days whose fingerprint is new."""
+    stops, lake = stops_and_lake(spark, data_dir)
+    workspace = Workspace(spark)
+    staging, prints = workspace.empty(stops.schema, "staging"), workspace.table("fingerprints")
+    for _ in range(2):
+        incremental.sync_changed_days(spark, stops, lake, staging, prints, "opd_date")
+    return spark.table(staging)
+
+
+SYNC_CHANGED_DAYS_SQL = UNMATCHED_STOPS
+
+
 def catch_up_in_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of bringing the lake level fourteen days at a time."""
     stops, lake = stops_and_lake(spark, data_dir)

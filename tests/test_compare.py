@@ -133,4 +133,5 @@ def test_copies_are_counted_per_table(frame):
 
 def test_new_rows_of_a_batch_come_once(frame):
     batch = frame([(1, "a"), (None, None), (None, None), (2, None)], PAIRS)
-    assert bag(distinct_new_rows(batch, frame([(1, "a"), (None, "")], PAIRS))) == bag([(None, None), (2, None)])
+    table = frame([(1, "a"), (None, "")], PAIRS)
+    assert bag(distinct_new_rows(batch, table)) == bag([(None, None), (2, None)])

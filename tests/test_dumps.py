@@ -24,7 +24,8 @@ def test_lines_are_numbered_across_the_pieces_of_a_large_file(spark, tmp_path):
 
 
 def test_good_lines_are_typed_and_bad_ones_keep_their_text(spark, frame, workspace):
-    layout = DumpFormat(StructType.fromDDL("d date, price decimal(4,2), x double, ok boolean"), separator=".;")
+    fields = StructType.fromDDL("d date, price decimal(4,2), x double, ok boolean")
+    layout = DumpFormat(fields, separator=".;")
     bad = ["2019-02-29.;.;.;", ".;1.005.;.;", ".;100.00.;.;", ".;.;NaN.;", ".;.;.;yes", "D.;X.;Y.;Z"]
     lines = ["D.;PRICE.;X.;OK", "2020-02-29.;-1.5.;2e3.;true", ".;.;.;", "a;b;c;d", *bad]
     numbered = frame([("f", number, line) for number, line in enumerate(lines, start=1)], LINE_SCHEMA)

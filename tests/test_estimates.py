@@ -56,7 +56,7 @@ def test_key_counts_are_within_five_percent(spark, data_dirs, data):
 
 
 def test_saved_sketches_answer_for_any_choice_of_days(spark, workspace):
-    rows = spark.range(30).select((F.col("id") / 2).cast("int").alias("k"), F.expr("date '2018-10-01' + int(id % 3)"))
+    rows = spark.range(30).selectExpr("id div 2", "date '2018-10-01' + int(id % 3)")
     daily = sketches.daily_key_sketches(rows.toDF("k", "d"), rows.toDF("K", "D").limit(0), "k", "d")
     chosen = spark.table(workspace.copy_of(daily, "sketches")).where("op_day < date '2018-10-03'")
     assert ("total", None, 15, 0, 15) in rows_of(sketches.estimate_key_counts(chosen))

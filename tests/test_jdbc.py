@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 from lakelevel import JdbcSource, Sizing
 from lakelevel.operators.ranges import assign_key_ranges
 from lakelevel.operators.windows import TimeWindow, assign_day_slices, filter_window
+from lakelevel.plans.boundaries import composite_boundaries
+from lakelevel.plans.days import pack_days_into_slices, slice_windows
 from lakelevel.sources import jdbc
 from lakelevel.sources.dialects import dialect_of
 from lakelevel.sources.reads import boundaries_from_probe
@@ -47,7 +49,8 @@ def with_task(df):
 
 def test_a_whole_table_arrives_unchanged_with_its_schema(table):
     assert bag(table) == bag(ROWS + ROWS[:3])
-    assert [t for _, t in table.dtypes] == ["bigint", "string", "timestamp_ntz", "date", "double", "decimal(9,3)"]
+    types = [data_type for _, data_type in table.dtypes]
+    assert types == ["bigint", "string", "timestamp_ntz", "date", "double", "decimal(9,3)"]
 
 
 @pytest.mark.parametrize("name", ["t", "d"])
@@ -96,6 +99,23 @@ def test_each_range_is_read_by_its_own_task(spark, source, table, name, boundari
     assert bag(with_task(rows)) == bag(assign_key_ranges(table, name, boundaries))
 
 
+@pytest.mark.parametrize("names", [["line", "n"], ["code", "line", "n"]])
+def test_ranges_on_several_columns_divide_a_heavy_value(spark, in_database, names):
+    rows = [("x", 7 if n % 3 else n, n) for n in range(120)] + [("x", 7, None), ("x", None, 1), (None, 7, 1)]
+    heavy = in_database("code VARCHAR(5), line INT, n INT", rows)
+    found = composite_boundaries(jdbc.scan_jdbc(spark, heavy), names, 6)
+    cuts = rows_of(found.drop("boundary_no", "rows_below"))
+    read = with_task(jdbc.scan_jdbc_composite_ranges(spark, heavy, names, cuts[::-1]))
+    assert bag(read.drop("task")) == bag(rows)
+    assert max(bag(read.select("task")).values()) <= 22
+
+
+def test_packed_slices_are_read_by_one_task_each(spark, source, table):
+    packed = pack_days_into_slices(table, "t", "2018-11-01", "2018-11-11", 3)
+    read = with_task(jdbc.scan_jdbc_windows(spark, source, "t", slice_windows(packed)))
+    assert bag(read.groupBy("task").count()) == bag(packed.select("slice_id", "n_rows"))
+
+
 def test_text_ranges_stay_disjoint_under_a_collation_that_ignores_case(spark):
     url = "jdbc:derby:memory:case_blind;create=true;territory=en_US;collation=TERRITORY_BASED:PRIMARY"
     statement = spark._jvm.java.sql.DriverManager.getConnection(url).createStatement()
@@ -153,7 +173,8 @@ def test_vendor_sql(vendor, name, text, time, limited):
     assert dialect.literal("O'B\\") == text
     assert dialect.first_rows("c", "t", 9) == limited
     window = TimeWindow.between("2018-10-01", "2018-10-02 06:30", closed=False)
-    low, high, when = time.format("2018-10-01 00:00:00"), time.format("2018-10-02 06:30:00"), dialect.name("t")
+    low, high = time.format("2018-10-01 00:00:00"), time.format("2018-10-02 06:30:00")
+    when = dialect.name("t")
     condition = jdbc.window_condition(dialect, T.StructField("t", T.TimestampNTZType()), window)
     assert condition == f"{when} >= {low} AND {when} < {high}"
 
@@ -162,4 +183,5 @@ def test_boundaries_that_a_database_cannot_compare_are_left_out():
     oracle = dialect_of("jdbc:oracle:thin:@host")
     texts = jdbc.range_conditions(oracle, T.StructField("c", T.StringType()), ["", "a\0", "m"])
     assert texts == ["\"c\" < 'm'", "\"c\" >= 'm'", '"c" IS NULL']
-    assert jdbc.range_conditions(oracle, T.StructField("c", T.DoubleType()), [math.nan, math.inf]) == ["1 = 1"]
+    numbers = jdbc.range_conditions(oracle, T.StructField("c", T.DoubleType()), [math.nan, math.inf])
+    assert numbers == ["1 = 1"]

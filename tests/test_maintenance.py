@@ -46,9 +46,8 @@ def test_the_latest_change_wins_and_merging_twice_changes_nothing(
     merge.create_current_state(frame(lake, schema), table, "k", "t")
     for _ in range(2):
         merge.upsert_staging(frame(staged, schema), table, "k", "t")
-        assert bag(spark.table(table)) == bag(
-            [(*row, "lake") for row in (lake[1], lake[3], lake[5])] + [(*row, "staging") for row in staged[2:]]
-        )
+        from_lake = [(*row, "lake") for row in (lake[1], lake[3], lake[5])]
+        assert bag(spark.table(table)) == bag(from_lake + [(*row, "staging") for row in staged[2:]])
 
 
 def test_a_deleted_row_stays_marked_until_the_source_has_it_again(spark, frame, workspace):
@@ -56,7 +55,10 @@ def test_a_deleted_row_stays_marked_until_the_source_has_it_again(spark, frame,
     loads = frame([(1, "a", 1), (1, "b", 2), (2, "c", 1)], "id long, name string, loaded int")
     merge.create_mirror(loads, table, "id", "loaded")
     steps = [
-        ([(1, None), (3, "d")], [(1, None, "update", False), (2, "c", "delete", True), (3, "d", "insert", False)]),
+        (
+            [(1, None), (3, "d")],
+            [(1, None, "update", False), (2, "c", "delete", True), (3, "d", "insert", False)],
+        ),
         ([(1, None)], [(1, None, "keep", False), (2, "c", "delete", True), (3, "d", "delete", True)]),
         ([(2, "c")], [(1, None, "delete", True), (2, "c", "insert", False), (3, "d", "delete", True)]),
     ]
@@ -120,7 +122,8 @@ def test_each_changed_row_is_staged_or_quarantined_with_its_first_fault(spark, f
     held = frame([(3, "known")], "k int, stop string")
     source = frame(good + [row[:2] for row in bad], held.schema).union(held)
     staging, quarantine = workspace.empty(held.schema, "staging"), workspace.table("quarantine")
-    stops = ForeignKey("stop", frame([("known",), ("known",), (None,)], "code string"), "unknown_stop", "code")
+    codes = frame([("known",), ("known",), (None,)], "code string")
+    stops = ForeignKey("stop", codes, "unknown_stop", parent_column="code")
     assert sync_with_quarantine(source, held, staging, quarantine, "k", [stops]) == (3, 3)
     assert bag(spark.table(staging)) == bag(good)
     assert bag(spark.table(quarantine)) == bag(bad)

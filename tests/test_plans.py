@@ -52,7 +52,14 @@ def test_a_hundred_values_in_four_splits(spark):
 
 @pytest.mark.parametrize(
     ("values", "n_splits", "expected"),
-    [([7] * 100, 4, [7]), ([None] * 9, 4, []), ([], 4, []), ([1], 4, []), ([1, 2, 3], 1, []), ([2, 1], 50, [1])],
+    [
+        ([7] * 100, 4, [7]),
+        ([None] * 9, 4, []),
+        ([], 4, []),
+        ([1], 4, []),
+        ([1, 2, 3], 1, []),
+        ([2, 1], 50, [1]),
+    ],
 )
 def test_boundaries_of_degenerate_columns(frame, values, n_splits, expected):
     assert boundary_values(frame([(v,) for v in values], "v int"), "v", n_splits) == expected

@@ -35,7 +35,8 @@ def test_fingerprints_agree_exactly_on_the_days_that_hold_the_same_rows(spark, d
     expected = run_sql(data_dirs[data], reconciliation.DAYS_IN_STEP_SQL)[1]
     assert bag(found.drop("source_print", "lake_print")) == bag(expected)
     for row in found.collect():
-        assert (row.source_print is None, row.lake_print is None) == (row.source_rows == 0, row.lake_rows == 0)
+        assert (row.source_print is None) == (row.source_rows == 0)
+        assert (row.lake_print is None) == (row.lake_rows == 0)
 
 
 def test_a_fingerprint_ignores_order_but_nothing_else(frame):

@@ -128,7 +128,8 @@ def test_failed_and_retried_tasks_neither_lose_nor_double_rows(spark, workspace)
             raise ConnectionError("made to fail for the test")
 
     numbers = spark.range(2_000, numPartitions=2)
-    flaky, staging = numbers.mapInArrow(fail_the_first_attempt, "id long"), workspace.empty(numbers.schema, "s")
+    flaky = numbers.mapInArrow(fail_the_first_attempt, "id long")
+    staging = workspace.empty(numbers.schema, "staging")
     assert sync_full_table(spark, flaky, spark.range(500), staging, "id") == 1_500
     assert bag(spark.table(staging)) == bag((n,) for n in range(500, 2_000))
 
@@ -153,7 +154,7 @@ def test_a_resumed_sync_stages_each_slice_once(spark, source, lake, workspace, m
         attempt(days=2)
 
 
-def test_requests_write_tables_of_their_own_and_rejections_have_reasons(spark, frame, source, lake, workspace):
+def test_requests_have_their_own_tables_and_rejections_a_reason(spark, frame, source, lake, workspace):
     dates = START.date(), END.date()
     rows = [(1, "Sliced", *dates, " K ", 2), (2, "window", *dates, "k,x", None), (3, "full", *[None] * 4)]
     requests, report = frame(rows, SCHEMAS["sync_request"]), workspace.table("report")
@@ -165,6 +166,28 @@ def test_requests_write_tables_of_their_own_and_rejections_have_reasons(spark, f
     assert not spark.catalog.tableExists(workspace.table("out_2"))
 
 
+def test_a_request_that_breaks_down_is_reported_and_then_raised(spark, frame, lake, workspace):
+    requests = frame([(1, "full", *[None] * 4), (2, "initial", *[None] * 4)], SCHEMAS["sync_request"])
+    source, narrow, report = frame(SOURCE, SCHEMA), spark.table(lake).drop("v"), workspace.table("report")
+    with pytest.raises(ExceptionGroup):
+        run_sync_requests(spark, requests, source, narrow, "t", "k", workspace.table("out_"), report)
+    assert bag(spark.table(report).select("request_no", "status")) == bag([(1, "failed"), (2, "done")])
+
+
+def test_only_days_that_changed_are_compared_again(spark, frame, lake, staging, workspace, monkeypatch):
+    def run(rows):
+        prints = workspace.table("fingerprints")
+        return incremental.sync_changed_days(spark, frame(rows, SCHEMA), lake, staging, prints, "t")
+
+    stop_at_call(monkeypatch, incremental, "sink_append", 1)
+    with pytest.raises(InterruptedError):
+        run(SOURCE)
+    assert [run(SOURCE), run(SOURCE[::-1])] == [len(UNMATCHED), 0]
+    corrected = (9, None, "corrected")
+    assert run([*SOURCE[:-1], corrected]) == 1
+    assert bag(spark.table(staging)) == bag([*UNMATCHED, corrected])
+
+
 def test_marks_rise_only_after_the_append(spark, frame, staging, workspace, monkeypatch):
     fresh = [(1, END, "later"), (None, START, "a group without a mark")]
     rows = [*fresh, (1, INSIDE, "at the mark"), (2, None, "never")]
@@ -197,8 +220,8 @@ def test_catching_up_continues_from_what_the_target_holds(spark, frame, lake, wo
 def test_a_row_that_moves_between_ranges_during_a_read_is_not_missed(
     spark, in_database, run_in_database, frame, staging, monkeypatch
 ):
-    moving = in_database("k BIGINT, t TIMESTAMP, v VARCHAR(9)", [(1, START, "a"), (5, None, "b"), (9, START, "c")])
-    scan = live.scan_jdbc_where
+    rows = [(1, START, "a"), (5, None, "b"), (9, START, "c")]
+    moving, scan = in_database("k BIGINT, t TIMESTAMP, v VARCHAR(9)", rows), live.scan_jdbc_where
 
     def read_with_an_update_midway(session, source, conditions):
         first = scan(session, source, conditions[:1]).collect()

@@ -111,7 +111,8 @@ def test_unsuitable_split_columns_and_boundaries_are_refused(frame, name, bounda
 
 def test_a_small_table_is_taken_whole(frame):
     rows = [(1, "x"), (1, "y"), (None, "z")]
-    assert bag(sample_adaptive(frame(rows, "k int, v string"), "K", threshold=4)) == bag([(1,), (1,), (None,)])
+    taken = sample_adaptive(frame(rows, "k int, v string"), "K", threshold=4)
+    assert bag(taken) == bag([(1,), (1,), (None,)])
 
 
 def test_a_million_rows_are_sampled_evenly_and_without_replacement(spark):
