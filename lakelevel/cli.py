@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import os
 from collections.abc import Sequence
 
@@ -40,6 +41,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job in a session that uses the Hive metastore, and print how many rows it wrote."""
     parser = build_parser()
     options = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("lakelevel").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"lakelevel {options.job}").enableHiveSupport().getOrCreate()
     try:
         print(f"{run(spark, options)} rows written")

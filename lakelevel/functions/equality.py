@@ -58,14 +58,6 @@ def paired_types(first: T.StructType, *others: T.StructType) -> list[T.DataType]
     return types
 
 
-def converted(schema: T.StructType, types: Sequence[T.DataType]) -> list[Column]:
-    """The leading columns of ``schema`` as ``types``, cast only where the type differs."""
-    return [
-        column(field.name) if field.dataType == wanted else column(field.name).cast(wanted)
-        for field, wanted in zip(schema, types)
-    ]
-
-
 def comparable(value: Column, data_type: T.DataType) -> Column:
     """``value`` in a form that Spark can compare and hash: maps become sorted entry lists."""
     if not _holds_map(data_type):

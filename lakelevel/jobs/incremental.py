@@ -16,7 +16,9 @@ from lakelevel.sources.publish import replace_table
 from lakelevel.sources.scratch import local_frame, materialize, materialize_counted, scratch_scope
 from lakelevel.sources.tables import (
     Table,
+    append_delta,
     check_append,
+    clustered,
     ensure_table,
     scan_lake,
     sink_append,
@@ -87,7 +89,7 @@ def sync_changed_days(
     if not days:
         return 0
     changed = on_days(day_of(rows, date_column), days)
-    staged = sink_append(anti_join_full_row(rows.where(changed), wide_lake.where(changed)), staging)
+    staged = append_delta(anti_join_full_row(rows.where(changed), wide_lake.where(changed)), staging)
     replace_table(current, fingerprints)
     return staged
 
@@ -118,8 +120,8 @@ def catch_up_in_rounds(
     previous_backlog = None
     while True:
         unmatched = anti_join_full_row(scan_lake(spark, source), spark.table(target))
-        by_day = unmatched.withColumn("__day", day_of(rows, date_column)).sortWithinPartitions(day)
-        backlog, rows_left = materialize_counted(by_day)
+        dated = unmatched.withColumn("__day", day_of(rows, date_column))
+        backlog, rows_left = materialize_counted(clustered(dated, ["__day"]).sortWithinPartitions(day))
         if rows_left == 0:
             return
         if previous_backlog is not None and rows_left >= previous_backlog:
@@ -132,6 +134,6 @@ def catch_up_in_rounds(
             chosen = days[first : first + days_per_round]
             appended = sink_append(backlog.where(on_days(day, chosen)).drop(day), target)
             round_no, rows_left = round_no + 1, rows_left - appended
-            dated = [value for value in chosen if value is not None] or [None]
-            entry = round_no, len(chosen), dated[0], dated[-1], appended, rows_left
+            span = [value for value in chosen if value is not None] or [None]
+            entry = round_no, len(chosen), span[0], span[-1], appended, rows_left
             sink_append(local_frame(spark, [entry], _LOG_SCHEMA), log)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from lakelevel.functions.equality import differs, none_null
 from lakelevel.functions.names import Keys, column, columns, other_columns, resolve, resolve_keys
-from lakelevel.operators.compare import align_columns, distinct_new_rows, restore_types
+from lakelevel.operators.compare import align_columns, distinct_new_rows, with_types_of
 from lakelevel.operators.skew import split_by_keys_of
 from lakelevel.operators.versions import latest_versions
 from lakelevel.sources.publish import clear_table, replace_table
-from lakelevel.sources.tables import check_append, sink_append, sink_create
+from lakelevel.sources.tables import append_delta, check_append, sink_create
 
 _MIRROR_COLUMNS = ["last_action", "is_deleted"]
 
@@ -27,7 +27,7 @@ def promote_staging(
     two steps, a rerun finds nothing left to append. No sync may write to staging meanwhile.
     """
     new_rows = distinct_new_rows(spark.table(staging), spark.table(lake))
-    appended = sink_append(new_rows.withColumns(dict(stamp or {})), lake)
+    appended = append_delta(new_rows.withColumns(dict(stamp or {})), lake)
     clear_table(spark, staging)
     return appended
 
@@ -47,7 +47,7 @@ def upsert_staging(staging: DataFrame, table: str, keys: Keys, change_column: st
     current = staging.sparkSession.table(table)
     staged = staging.withColumn("origin", F.lit("staging"))
     check_append(staged, table)
-    staged = restore_types(staged, current).toDF(*current.columns)
+    staged = with_types_of(staged, current).toDF(*current.columns)
     touched, untouched = split_by_keys_of(current, staged, resolve_keys(current, keys))
     merged = _winners(touched.unionByName(staged), keys, change_column)
     replace_table(untouched.unionByName(merged), table)
@@ -72,7 +72,7 @@ def mirror_source(source: DataFrame, table: str, keys: Keys) -> None:
     names, keys = other_columns(mirror, _MIRROR_COLUMNS), resolve_keys(mirror, keys)
     check_append(source.withColumns({"__action": F.lit(""), "__deleted": F.lit(False)}), table)
     stored = mirror.select(*columns(names))
-    incoming = restore_types(align_columns(source, names), stored)
+    incoming = with_types_of(align_columns(source, names), stored)
 
     key, row = F.struct(*columns(keys)).alias("key"), F.struct(*columns(names))
     paired = incoming.select(key, row.alias("new")).join(

@@ -69,7 +69,7 @@ def sync_with_quarantine(
     quarantine table is created on first use.
     """
     check_append(source, staging)
-    changed = materialize(anti_join_full_row(source, lake))
+    changed = materialize(anti_join_full_row(source, lake).hint("rebalance"))
     judged = materialize(judge_rows(changed, source, keys, foreign_keys))
     ensure_table(source.sparkSession, quarantine, judged.schema)
     is_ok = F.col("verdict") == OK

@@ -30,12 +30,12 @@ from lakelevel.sources.reads import (
 from lakelevel.sources.scratch import scratch_scope
 from lakelevel.sources.tables import (
     Table,
+    append_delta,
     check_absent,
     check_append,
     clustered,
     scan_lake,
     scan_lake_window_keys,
-    sink_append,
     sink_create,
 )
 
@@ -59,7 +59,7 @@ def sync_window(
     check_append(shape, staging)
     lake_keys = lake_keys_for(shape, lake, keys, date_column, start, end)
     rows = read_window(spark, source, date_column, start, end)
-    return sink_append(anti_join_keys(rows, lake_keys, keys), staging)
+    return append_delta(anti_join_keys(rows, lake_keys, keys), staging)
 
 
 @scratch_scope()
@@ -83,7 +83,7 @@ def sync_day_sliced(
     check_append(shape, staging)
     lake_keys = lake_keys_for(shape, lake, keys, date_column, start, end)
     rows = read_slices(spark, source, date_column, slices)
-    return sink_append(anti_join_keys_null_safe(rows, lake_keys, keys), staging)
+    return append_delta(anti_join_keys_null_safe(rows, lake_keys, keys), staging)
 
 
 @scratch_scope()
@@ -108,7 +108,7 @@ def sync_full_table(
     paired_types(shape.schema, lake_rows.schema)
     check_append(shape.withColumns(stamp), staging)
     rows = read_like_lake(spark, source, lake_rows, split_column, max_splits, sizing)
-    return sink_append(anti_join_full_row(rows, lake_rows).withColumns(stamp), staging)
+    return append_delta(anti_join_full_row(rows, lake_rows).withColumns(stamp), staging)
 
 
 @scratch_scope()

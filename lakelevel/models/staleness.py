@@ -82,7 +82,7 @@ def train_staleness_model(examples: DataFrame, keys: Keys, path: str) -> None:
     blanks = examples.sparkSession.range(2, numPartitions=1).select(
         F.array(F.lit("blank")), F.col("id").cast("double"), F.lit(1)
     )
-    weighted = materialize(patterns.union(blanks))
+    weighted = materialize(patterns.union(blanks).sortWithinPartitions("label", "traits"))
     vocabulary = CountVectorizer(inputCol="traits", outputCol="features").fit(weighted)
     regression = LogisticRegression(
         weightCol="count", regParam=1e-4, standardization=False, maxIter=25, tol=1e-4

@@ -13,9 +13,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from lakelevel.functions.equality import converted, paired_types
-from lakelevel.functions.names import Keys, column, columns, resolve, resolve_keys
+from lakelevel.functions.equality import paired_types
+from lakelevel.functions.names import Keys, column, columns, quoted, resolve, resolve_keys
 from lakelevel.functions.types import survives_grouping
 from lakelevel.operators.skew import distinct_rows, lookup_join, possible_matches, repeat_rows
 
@@ -28,14 +29,20 @@ def align_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
         )
     leading = df.columns[: len(names)]
     warn_if_reordered(names, leading)
-    return df.select(*[column(old).alias(new) for old, new in zip(leading, names)])
+    return df.select(*map(quoted, leading)).toDF(*names)
 
 
 def align_tables(source: DataFrame, *others: DataFrame) -> list[DataFrame]:
     """All tables under the source's column names, in types that hold every side's values."""
     types = paired_types(source.schema, *[other.schema for other in others])
     renamed = [source, *[align_columns(other, source.columns) for other in others]]
-    return [df.select(*converted(df.schema, types)).toDF(*source.columns) for df in renamed]
+    return [with_types(df, types) for df in renamed]
+
+
+def with_types(df: DataFrame, types: Sequence[DataType]) -> DataFrame:
+    """Cast the leading columns of ``df`` to ``types``, where they differ."""
+    changed = [(field.name, wanted) for field, wanted in zip(df.schema, types) if field.dataType != wanted]
+    return df.withColumns({name: column(name).cast(wanted) for name, wanted in changed})
 
 
 def warn_if_reordered(names: Sequence[str], other_names: Sequence[str]) -> None:
@@ -89,7 +96,7 @@ def anti_join_full_row(source: DataFrame, lake: DataFrame) -> DataFrame:
         return _anti_join(source, aligned_lake, source.columns, null_safe=True)
     counted = count_copies(__in_source=source, __in_lake=lake)
     unmatched = counted.where(F.col("__in_lake") == 0).drop("__in_lake")
-    return restore_types(repeat_rows(unmatched, "__in_source"), source)
+    return with_types_of(repeat_rows(unmatched, "__in_source"), source)
 
 
 def relevant_rows(table: DataFrame, few: DataFrame) -> DataFrame:
@@ -102,13 +109,12 @@ def distinct_new_rows(batch: DataFrame, table: DataFrame) -> DataFrame:
     """One copy of each row of ``batch`` that no row of a much larger ``table`` equals."""
     counted = count_copies(__in_batch=batch, __in_table=relevant_rows(table, batch))
     new_rows = counted.where(F.col("__in_table") == 0).drop("__in_batch", "__in_table")
-    return restore_types(new_rows, batch)
+    return with_types_of(new_rows, batch)
 
 
-def restore_types(df: DataFrame, like: DataFrame) -> DataFrame:
+def with_types_of(df: DataFrame, like: DataFrame) -> DataFrame:
     """Give the leading columns of ``df`` the types that they have, by position, in ``like``."""
-    leading = converted(df.schema, [field.dataType for field in like.schema.toNullable()])
-    return df.select(*leading, *columns(df.columns[len(leading) :])).toDF(*df.columns)
+    return with_types(df, [field.dataType for field in like.schema.toNullable()])
 
 
 def _anti_join(source: DataFrame, lake: DataFrame, keys: list[str], null_safe: bool) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakelevel.functions.equality import all_of, any_of
 from lakelevel.functions.names import column, columns
 from lakelevel.functions.numbers import total
-from lakelevel.operators.skew import hot_key_hashes, shuffle_tasks
+from lakelevel.operators.skew import hot_key_hashes
 from lakelevel.sources.scratch import local_frame, materialize
 
 BLOCK = "__block"
@@ -34,7 +34,7 @@ def into_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
     Rows with equal values share a block, so merge them first. The cuts come from a sample, hence
     the result is stored: every later pass must see the same blocks.
     """
-    ranged = df.repartitionByRange(shuffle_tasks(df.sparkSession), *columns(order))
+    ranged = df.repartitionByRange(*columns(order))
     return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakelevel.functions.equality import all_of, comparable, converted, paired_types
+from lakelevel.functions.equality import all_of, comparable, paired_types
 from lakelevel.functions.names import column, columns, other_columns
 from lakelevel.functions.numbers import ceil_div, floor_div
 from lakelevel.sources.scratch import materialize
@@ -153,7 +153,10 @@ def _paired_keys(
     """The key columns of both frames in common types, so that equal keys hash alike."""
     schemas = [df.select(*columns(keys)).schema for df in (first, second)]
     types = paired_types(*schemas)
-    left, right = (list(map(comparable, converted(schema, types), types)) for schema in schemas)
+    left, right = (
+        [comparable(column(field.name).cast(common), common) for field, common in zip(schema, types)]
+        for schema in schemas
+    )
     return left, right
 
 

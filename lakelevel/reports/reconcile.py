@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakelevel.functions.equality import none_null
 from lakelevel.functions.names import Keys, column, columns, resolve, resolve_keys
 from lakelevel.functions.numbers import total
-from lakelevel.operators.compare import count_copies, relevant_rows, restore_types
+from lakelevel.operators.compare import count_copies, relevant_rows, with_types_of
 from lakelevel.operators.windows import day_of
 
 
@@ -127,7 +127,7 @@ def copy_count_mismatch(source: DataFrame, lake: DataFrame) -> DataFrame:
     """Rows that both sides hold, but not equally often. No sync can see these."""
     ours, theirs = F.col("source_copies"), F.col("lake_copies")
     uneven = row_copies(source, lake).where((ours > 0) & (theirs > 0) & (ours != theirs))
-    return restore_types(uneven, source)
+    return with_types_of(uneven, source)
 
 
 def compare_match_rules(source: DataFrame, lake: DataFrame, keys: Keys) -> DataFrame:
@@ -168,4 +168,4 @@ def staging_audit(staging: DataFrame, source: DataFrame, lake: DataFrame) -> Dat
         .otherwise("obsolete")
     )
     staged = counted.where(F.col("n_copies") > 0).withColumn("status", status)
-    return restore_types(staged.drop("__in_source", "__in_lake"), staging)
+    return with_types_of(staged.drop("__in_source", "__in_lake"), staging)

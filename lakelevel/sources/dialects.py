@@ -17,6 +17,7 @@ class Dialect:
     text_literal: str = "'{}'"
     date_literal: str = "DATE '{}'"
     timestamp_literal: str = "TIMESTAMP '{}'"
+    whole_second_literal: str | None = None
     backslash_escapes: bool = False
 
     def name(self, name: str) -> str:
@@ -30,7 +31,8 @@ class Dialect:
             text = value.replace("\\", "\\\\") if self.backslash_escapes else value
             return self.text_literal.format(text.replace("'", "''"))
         if isinstance(value, datetime):
-            return self.timestamp_literal.format(value.isoformat(" "))
+            preferred = None if value.microsecond else self.whole_second_literal
+            return (preferred or self.timestamp_literal).format(value.isoformat(" "))
         if isinstance(value, date):
             return self.date_literal.format(value.isoformat())
         if isinstance(value, float):
@@ -55,7 +57,11 @@ _MYSQL = Dialect(_LIMIT, name_quotes="``", backslash_escapes=True)
 
 # Dialects by the part of a JDBC URL that follows "jdbc:".
 _DIALECTS = {
-    "oracle": Dialect("SELECT {columns} FROM {table} WHERE ROWNUM <= {limit}"),
+    "oracle": Dialect(
+        "SELECT {columns} FROM {table} WHERE ROWNUM <= {limit}",
+        # A DATE column compared with a TIMESTAMP would be converted, and could lose its index.
+        whole_second_literal="TO_DATE('{}', 'YYYY-MM-DD HH24:MI:SS')",
+    ),
     "mysql": _MYSQL,
     "mariadb": _MYSQL,
     "sqlserver": Dialect(

@@ -6,6 +6,7 @@ conditions of a read are disjoint and complete, so a table that holds still is r
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -24,6 +25,8 @@ FETCH_SIZE = 1_000
 PROBE_ROWS = 1_000_000
 WINDOW_SPLITS = 8
 
+_log = logging.getLogger(__name__)
+
 _NO_ROWS = "1 = 0"
 _ALL_ROWS = "1 = 1"
 
@@ -78,6 +81,8 @@ def scan_jdbc(spark: SparkSession, source: JdbcSource) -> DataFrame:
 
 def scan_jdbc_where(spark: SparkSession, source: JdbcSource, conditions: Sequence[str]) -> DataFrame:
     """The rows that meet each SQL condition, read by one task per condition and in that order."""
+    _log.info("reading %s in %d parts", source.table, len(conditions))
+    _log.debug("conditions: %s", conditions)
     rows = spark.read.jdbc(
         source.url,
         source.table,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakelevel.functions.names import column, quoted
+from lakelevel.operators.compare import with_types_of
 from lakelevel.sources.scratch import local_frame, make_folder, unique_name
 from lakelevel.sources.tables import check_append, clustered
 
@@ -162,10 +163,8 @@ def _partition_text(value: object) -> str:
 def _as_table_rows(df: DataFrame, table: str) -> DataFrame:
     """``df`` under the table's own names and types, as its files must hold them."""
     check_append(df, table)
-    target = df.sparkSession.table(table).schema.toNullable()
-    return df.select(
-        *[column(name).cast(f.dataType).alias(f.name) for name, f in zip(df.columns, target)]
-    )
+    target = df.sparkSession.table(table)
+    return with_types_of(df, target).toDF(*target.columns)
 
 
 def _layout(spark: SparkSession, table: str) -> _Layout:

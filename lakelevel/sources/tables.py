@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +17,8 @@ from lakelevel.operators.windows import filter_window
 
 Table = DataFrame | str
 
+_log = logging.getLogger(__name__)
+
 
 def scan_lake(spark: SparkSession, table: Table) -> DataFrame:
     """Every row and column of a catalog table; a DataFrame stands for itself."""
@@ -52,7 +55,15 @@ def check_append(df: DataFrame, table: str) -> None:
 def sink_append(df: DataFrame, table: str) -> int:
     """Append to an existing table by column position, and return the number of rows written."""
     check_append(df, table)
-    return _count_while(df, lambda rows: rows.write.insertInto(table))
+    return _write_counted(df, table, lambda rows: rows.write.insertInto(table))
+
+
+def append_delta(df: DataFrame, table: str) -> int:
+    """:func:`sink_append` for the few rows that comparing large tables leaves in each task.
+
+    They are brought together first, or each of those tasks would write a tiny file of its own.
+    """
+    return sink_append(df.hint("rebalance"), table)
 
 
 def check_absent(spark: SparkSession, table: str) -> None:
@@ -64,8 +75,9 @@ def check_absent(spark: SparkSession, table: str) -> None:
 def sink_create(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> int:
     """Create a table of these rows and return their number. An existing table is left untouched."""
     check_absent(df.sparkSession, table)
-    return _count_while(
+    return _write_counted(
         clustered(df, partition_by),
+        table,
         lambda rows: rows.write.partitionBy(*partition_by).saveAsTable(table),
     )
 
@@ -84,7 +96,9 @@ def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *columns(partition_by)) if partition_by else df
 
 
-def _count_while(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+def _write_counted(df: DataFrame, table: str, write: Callable[[DataFrame], None]) -> int:
     observation = Observation()
     write(df.observe(observation, F.count("*").alias("rows")))
-    return observation.get["rows"]
+    n_rows = observation.get["rows"]
+    _log.info("wrote %d rows to %s", n_rows, table)
+    return n_rows

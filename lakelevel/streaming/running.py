@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from lakelevel.operators.skew import shuffle_tasks
+
 _PART = "replay_part"
 
 _STATE_ON_DISK = {
@@ -30,26 +33,28 @@ def read_inbox(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def run_available(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
-    """Process, batch by batch, everything that arrived since ``checkpoint``, and stop."""
-    start(spark, job.trigger(availableNow=True), checkpoint).awaitTermination()
-
-
-def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+def start(
+    spark: SparkSession, job: DataStreamWriter, checkpoint: str, partitions: int | None = None
+) -> StreamingQuery:
     """Start a job, with its state on disk unless the session has chosen otherwise.
 
     Spark's default keeps state on the executors' heaps, which state that never expires outgrows.
-    A query copies the settings as it starts, so the session is left as it was.
+    ``partitions`` is the number of state stores, which is fixed for the life of the checkpoint; by
+    default there is one per shuffle partition. A query copies its settings as it starts, so the
+    session is left as it was.
     """
     with _STARTING:
-        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_ON_DISK[name])
-        try:
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+        settings["spark.sql.shuffle.partitions"] = partitions or shuffle_tasks(spark)
+        with session_settings(spark, settings):
             return job.option("checkpointLocation", checkpoint).start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+
+
+def run_available(
+    spark: SparkSession, job: DataStreamWriter, checkpoint: str, partitions: int | None = None
+) -> None:
+    """Process, batch by batch, everything that arrived since ``checkpoint``, and stop."""
+    start(spark, job.trigger(availableNow=True), checkpoint, partitions).awaitTermination()
 
 
 def replay(
@@ -63,11 +68,12 @@ def replay(
     """Feed stored tables to ``job`` as streams, in random order, with a restart between runs.
 
     Each run receives its share of every table as files in an inbox below the new ``folder``. The
-    job is built anew for each run and knows of the earlier ones only through its checkpoint.
+    job is built anew for each run and knows of the earlier ones only through its checkpoint. It
+    gets about one state store per file of a batch, and at least one per core.
     """
     spark, part = tables[0].sparkSession, F.floor(F.rand(seed) * runs * batches_per_run)
     for run in range(runs):
-        streams = []
+        streams, batch_files = [], 0
         for number, table in enumerate(tables):
             inbox = f"{folder}/inbox{number}"
             share = table.withColumn(_PART, part).where(F.floor(F.col(_PART) / batches_per_run) == run)
@@ -75,4 +81,22 @@ def replay(
             n_files = len(spark.read.schema(table.schema).parquet(f"{inbox}/run{run}").inputFiles())
             files_per_batch = max(1, -(-n_files // batches_per_run))
             streams.append(read_inbox(spark, inbox, table.schema, files_per_batch))
-        run_available(spark, job(*streams), f"{folder}/checkpoint")
+            batch_files += files_per_batch
+        partitions = min(shuffle_tasks(spark), max(batch_files, spark.sparkContext.defaultParallelism))
+        run_available(spark, job(*streams), f"{folder}/checkpoint", partitions)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the duration of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,4 +1,8 @@
-"""One Spark session for all tests, in a time zone with daylight saving, so that none relies on UTC."""
+"""One Spark session for all tests.
+
+Its time zone has daylight saving, so that nothing relies on UTC; even tiny shuffles keep several
+partitions, so that nothing relies on a single one; and a failed task is tried again.
+"""
 
 from __future__ import annotations
 
@@ -27,6 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder}")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.sql.maxMetadataStringLength", "1000")

@@ -9,14 +9,16 @@ from pyspark.sql.types import StructType
 
 from lakelevel.jobs.quarantine import load_dump
 from lakelevel.sources.dumps import LINE_SCHEMA, DumpFormat, read_dump_lines
-from tests.support import bag, configured, rows_of
+from lakelevel.streaming.running import session_settings
+from tests.support import bag, rows_of
 
 
 def test_lines_are_numbered_across_the_pieces_of_a_large_file(spark, tmp_path):
     files = {"big.txt": [f"{n}|x" if n % 9 else "" for n in range(1, 2001)], "small.txt": ["only"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.files.openCostInBytes": 1}):
+    small_pieces = {"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.files.openCostInBytes": 1}
+    with session_settings(spark, small_pieces):
         found = rows_of(read_dump_lines(spark, str(tmp_path)))
     assert bag((path.rpartition("/")[2], number, line) for path, number, line in found) == bag(
         (name, number, line) for name, lines in files.items() for number, line in enumerate(lines, start=1)

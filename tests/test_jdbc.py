@@ -25,6 +25,7 @@ DEFINITIONS = (
     'n BIGINT, "Odd ""name""" VARCHAR(20), t TIMESTAMP, d DATE, x DOUBLE, amount DECIMAL(9,3)'
 )
 TEXT = 'Odd "name"'
+ORACLE_DATE = "TO_DATE('{}', 'YYYY-MM-DD HH24:MI:SS')"
 WORDS = ["O'Brien", "a\\b", "Zed", "apple", "é", "", "%_"]
 START = at("2018-11-01")
 ROWS = [
@@ -160,7 +161,7 @@ def test_only_the_scheme_decides_the_dialect():
 @pytest.mark.parametrize(
     ("vendor", "name", "text", "time", "limited"),
     [
-        ("oracle", '"a""]`"', r"'O''B\'", "TIMESTAMP '{}'", "SELECT c FROM t WHERE ROWNUM <= 9"),
+        ("oracle", '"a""]`"', r"'O''B\'", ORACLE_DATE, "SELECT c FROM t WHERE ROWNUM <= 9"),
         ("mysql", '`a"]```', r"'O''B\\'", "TIMESTAMP '{}'", "SELECT c FROM t LIMIT 9"),
         ("sqlserver", '[a"]]`]', r"N'O''B\'", "CAST('{}' AS DATETIME2)", "SELECT TOP 9 c FROM t"),
         ("postgresql", '"a""]`"', r"E'O''B\\'", "TIMESTAMP '{}'", "SELECT c FROM t LIMIT 9"),
@@ -179,6 +180,12 @@ def test_vendor_sql(vendor, name, text, time, limited):
     assert condition == f"{when} >= {low} AND {when} < {high}"
 
 
+def test_a_fraction_of_a_second_is_never_cut_off():
+    assert dialect_of("jdbc:oracle:x").literal(at("2018-10-01 06:30:00.25")) == (
+        "TIMESTAMP '2018-10-01 06:30:00.250000'"
+    )
+
+
 def test_boundaries_that_a_database_cannot_compare_are_left_out():
     oracle = dialect_of("jdbc:oracle:thin:@host")
     texts = jdbc.range_conditions(oracle, T.StructField("c", T.StringType()), ["", "a\0", "m"])

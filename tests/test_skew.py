@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lakelevel import anti_join_full_row, anti_join_keys, anti_join_keys_null_safe
 from lakelevel.operators import skew
-from tests.support import bag, configured, final_plan
+from lakelevel.streaming.running import session_settings
+from tests.support import bag, final_plan
 
 N = 150_000
 SHUFFLED = {
@@ -39,14 +40,14 @@ def test_only_heavy_keys_are_hot(spark, rows):
 def test_a_salted_join_equals_a_plain_one(spark, frame, rows, how, null_safe):
     lookup = frame([(-1, "hot"), (None, "null"), (4, "cold"), (2**40, "unused")], "k long, label string")
     same = rows.k.eqNullSafe(lookup.k) if null_safe else rows.k == lookup.k
-    with configured(spark, SHUFFLED):
+    with session_settings(spark, SHUFFLED):
         joined = skew.lookup_join(rows, lookup, ["k"], how, null_safe=null_safe)
         assert bag(joined) == bag(rows.join(lookup, same, how).drop(lookup.k))
 
 
 @pytest.mark.parametrize("anti_join", [anti_join_keys, anti_join_keys_null_safe])
 def test_hot_keys_are_spread_over_tasks(spark, frame, rows, anti_join):
-    with configured(spark, SHUFFLED):
+    with session_settings(spark, SHUFFLED):
         delta = anti_join(rows, frame([(1,)], "k int"), "k")
         assert delta.count() == N - 1
         assert largest_task_share(delta) < 0.2
@@ -55,7 +56,7 @@ def test_hot_keys_are_spread_over_tasks(spark, frame, rows, anti_join):
 @pytest.mark.parametrize("value_type", ["bigint", "double"])
 def test_the_copies_of_one_unmatched_row_are_spread_over_tasks(spark, value_type):
     source = spark.range(4 * N, numPartitions=32).select(F.lit(7).cast(value_type).alias("v"))
-    with configured(spark, SHUFFLED):
+    with session_settings(spark, SHUFFLED):
         delta = anti_join_full_row(source, source.select(F.col("v") + 1))
         assert delta.count() == 4 * N
         assert largest_task_share(delta) < 1 / 3
@@ -68,14 +69,14 @@ def test_adaptive_execution_can_split_what_salting_leaves(spark, frame, rows, mo
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with configured(spark, {**SHUFFLED, **eager}):
+    with session_settings(spark, {**SHUFFLED, **eager}):
         assert "skew=true" in final_plan(anti_join_keys(rows, frame([(1,)], "k int"), "k"))
 
 
 def test_a_heavy_partition_is_written_by_several_tasks(spark, workspace):
     day = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 20).alias("day")
     dated = spark.range(N, numPartitions=16).select(F.xxhash64("id").alias("v"), day)
-    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k"}):
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k"}):
         table = workspace.copy_of(dated, "dated", partition_by=["day"])
     files = spark.table(table).groupBy("_metadata.file_path").count().collect()
     assert max(file["count"] for file in files) < N / 8

@@ -179,7 +179,7 @@ def test_only_days_that_changed_are_compared_again(spark, frame, lake, staging,
         prints = workspace.table("fingerprints")
         return incremental.sync_changed_days(spark, frame(rows, SCHEMA), lake, staging, prints, "t")
 
-    stop_at_call(monkeypatch, incremental, "sink_append", 1)
+    stop_at_call(monkeypatch, incremental, "append_delta", 1)
     with pytest.raises(InterruptedError):
         run(SOURCE)
     assert [run(SOURCE), run(SOURCE[::-1])] == [len(UNMATCHED), 0]

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from lakelevel.operators.ranges import assign_case_blind_ranges, assign_key_ranges
 from lakelevel.operators.sampling import preview, sample_adaptive, sample_by_key
 from lakelevel.operators.windows import DaySlices, assign_day_slices, filter_window
-from tests.support import at, bag, configured, few_examples, final_plan, rows_of
+from lakelevel.streaming.running import session_settings
+from tests.support import at, bag, few_examples, final_plan, rows_of
 
 EDGES = ["2018-09-30 23:59:59.999999", "2018-10-01", "2018-10-06", "2018-10-06 00:00:00.000001"]
 
@@ -23,7 +24,7 @@ EDGES = ["2018-09-30 23:59:59.999999", "2018-10-01", "2018-10-06", "2018-10-06 0
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Kathmandu", "America/Los_Angeles"])
 @pytest.mark.parametrize("column_type", ["timestamp_ntz", "timestamp", "string"])
 def test_a_closed_window_keeps_both_edges_in_any_zone(spark, frame, zone, column_type):
-    with configured(spark, {"spark.sql.session.timeZone": zone}):
+    with session_settings(spark, {"spark.sql.session.timeZone": zone}):
         df = frame([*enumerate(EDGES), (9, None)], "n int, T string")
         kept = filter_window(df.withColumn("T", F.col("T").cast(column_type)), "t", EDGES[1], EDGES[2])
         assert bag(kept.select("n")) == bag([(1,), (2,)])
