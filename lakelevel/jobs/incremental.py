@@ -18,7 +18,6 @@ from lakelevel.sources.tables import (
     Table,
     append_delta,
     check_append,
-    clustered,
     ensure_table,
     scan_lake,
     sink_append,
@@ -120,8 +119,8 @@ def catch_up_in_rounds(
     previous_backlog = None
     while True:
         unmatched = anti_join_full_row(scan_lake(spark, source), spark.table(target))
-        dated = unmatched.withColumn("__day", day_of(rows, date_column))
-        backlog, rows_left = materialize_counted(clustered(dated, ["__day"]).sortWithinPartitions(day))
+        dated = unmatched.hint("rebalance").withColumn("__day", day_of(rows, date_column))
+        backlog, rows_left = materialize_counted(dated.sortWithinPartitions(day))
         if rows_left == 0:
             return
         if previous_backlog is not None and rows_left >= previous_backlog:

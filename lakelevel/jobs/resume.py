@@ -59,9 +59,9 @@ def sync_day_sliced_resumable(
         lake_start, lake_end = (entries[0][1], entries[-1][2]) if dated_key else (start, end)
         lake_keys = lake_keys_for(shape, lake, keys, date_column, lake_start, lake_end)
         rows = read_slices(spark, source, date_column, slices, batch)
-        missing = anti_join_keys_null_safe(rows, lake_keys, keys)
-        labelled = missing.withColumn("slice_id", slices.slice_of(day_of(missing, date_column)))
-        replace_partitions(labelled, staging, also_replace=batch)
+        labelled = rows.withColumn("slice_id", slices.slice_of(day_of(rows, date_column)))
+        missing = anti_join_keys_null_safe(labelled, lake_keys, keys)
+        replace_partitions(missing, staging, also_replace=batch, sample_from=labelled)
         sink_append(local_frame(spark, entries, _LEDGER_SCHEMA).coalesce(1), ledger)
     return pending
 

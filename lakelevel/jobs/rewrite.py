@@ -29,6 +29,7 @@ def compact_lake(
     """
     spark, loaded = lake.sparkSession, column(resolve(lake, load_column))
     names = other_columns(lake, [resolve(lake, load_column)])
+    day = day_of(lake, date_column).alias(day_column)
     compacted = (
         lake.groupBy(*columns(names))
         .agg(
@@ -36,7 +37,7 @@ def compact_lake(
             F.max(loaded).alias("last_loaded_at"),
             F.count("*").alias("n_copies"),
         )
-        .withColumn(day_column, day_of(lake, date_column))
+        .select("*", day)
     )
 
     def fingerprint(rows: DataFrame, copies: Column) -> Row:
@@ -48,7 +49,7 @@ def compact_lake(
             raise RuntimeError(f"the compacted rows differ from the lake; {target} is unchanged")
 
     ensure_table(spark, target, compacted.schema, partition_by=day_column)
-    replace_partitions(compacted, target, partition_values(spark, target), verify)
+    replace_partitions(compacted, target, partition_values(spark, target), verify, lake.select(day))
 
 
 def repair_days(

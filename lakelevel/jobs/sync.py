@@ -16,6 +16,7 @@ from lakelevel.functions.names import Keys, columns, resolve_keys
 from lakelevel.functions.times import Moment
 from lakelevel.operators.compare import anti_join_full_row, anti_join_keys, anti_join_keys_null_safe
 from lakelevel.operators.ranges import split_field
+from lakelevel.operators.skew import clustered
 from lakelevel.operators.windows import DaySlices, day_of
 from lakelevel.plans.sizing import MAX_SPLITS, Sizing, check_splits
 from lakelevel.sources.jdbc import JdbcSource, scan_jdbc_ranges
@@ -33,7 +34,6 @@ from lakelevel.sources.tables import (
     append_delta,
     check_absent,
     check_append,
-    clustered,
     scan_lake,
     scan_lake_window_keys,
     sink_create,

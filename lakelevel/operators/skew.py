@@ -1,4 +1,4 @@
-"""Joins and expansions that stay parallel when one key holds a large share of all rows."""
+"""Joins, writes and expansions that stay parallel when one key holds a large share of all rows."""
 
 from __future__ import annotations
 
@@ -13,12 +13,16 @@ from lakelevel.functions.names import column, columns, other_columns
 from lakelevel.functions.numbers import ceil_div, floor_div
 from lakelevel.sources.scratch import materialize
 
+# Salting adds at most MAX_HOT_KEYS * SALTS rows to a lookup; lighter keys are joined as they are.
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 SALTS = 256
-MAX_BROADCAST_HASHES = 4_000_000
+
+# About 100 MB as a hash table.
+MAX_BROADCAST_HASHES = 2_000_000
 
 _SAMPLE_FRACTION = 0.01
+_HOT_PARTITION_SHARE = 0.1
 _COPIES_PER_PIECE = 10_000
 _MAX_PIECES = 100_000
 
@@ -33,8 +37,8 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.groupBy(*columns(df.columns)).agg(F.lit(None).alias("__nothing")).drop("__nothing")
 
 
-def hot_key_hashes(rows: DataFrame, key: Sequence[Column]) -> list[int]:
-    """The hashes of the heaviest keys that have about ``HOT_KEY_ROWS`` rows or more.
+def hot_key_hashes(rows: DataFrame, key: Sequence[Column], min_share: float = 0.0) -> list[int]:
+    """The hashes of the heaviest keys with about ``HOT_KEY_ROWS`` rows and ``min_share`` or more.
 
     They are found in a sample of the key columns alone. Results never depend on the answer; it
     only decides how work is spread.
@@ -42,13 +46,30 @@ def hot_key_hashes(rows: DataFrame, key: Sequence[Column]) -> list[int]:
     heaviest = (
         rows.select(F.xxhash64(*key).alias("hash"))
         .sample(_SAMPLE_FRACTION, seed=0)
-        .groupBy("hash")
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
-        .orderBy(F.desc("count"))
+        .rollup("hash")
+        .agg(F.count("*").alias("rows"))
+        .where(F.col("rows") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
+        .orderBy(F.desc("rows"))
         .limit(MAX_HOT_KEYS)
+        .collect()
     )
-    return [row.hash for row in heaviest.collect()]
+    # The rollup's total comes first, and has no hash.
+    return [row.hash for row in heaviest if row.hash is not None and row.rows >= min_share * heaviest[0].rows]
+
+
+def clustered(df: DataFrame, partition_by: Sequence[str], sample_from: DataFrame | None = None) -> DataFrame:
+    """Bring the rows of each partition together, so that it is written as few files.
+
+    A partition with a tenth of all rows is salted over many tasks instead, and adaptive execution
+    splits any other that is too large for one. ``sample_from`` is as for :func:`lookup_join`.
+    """
+    if not partition_by:
+        return df
+    key = columns(partition_by)
+    hot = hot_key_hashes(df if sample_from is None else sample_from, key, _HOT_PARTITION_SHARE)
+    if not hot:
+        return df.hint("rebalance", *key)
+    return df.withColumn("__salt", _salt(df, key, hot)).hint("rebalance", *key, "__salt").drop("__salt")
 
 
 def lookup_join(
@@ -87,8 +108,7 @@ def lookup_join(
         lookup = materialize(lookup).withColumn(
             "__lookup_salt", F.explode(F.sequence(F.lit(0), every_salt))
         )
-        one_salt = F.when(F.xxhash64(*row_key).isin(hot), _salt(rows)).otherwise(0)
-        rows = rows.withColumn("__row_salt", one_salt)
+        rows = rows.withColumn("__row_salt", _salt(rows, row_key, hot))
         condition &= F.col("__row_salt") == F.col("__lookup_salt")
     return rows.join(lookup, condition, how).drop(*slots, "__row_salt", "__lookup_salt")
 
@@ -160,13 +180,14 @@ def _paired_keys(
     return left, right
 
 
-def _salt(rows: DataFrame) -> Column:
-    """A salt that a retried task computes again exactly, which a random one would not be.
+def _salt(rows: DataFrame, key: Sequence[Column], hot: list[int]) -> Column:
+    """0, or for a hot key a salt that a retried task computes again exactly, unlike a random one.
 
     Content separates the different rows of one key, and the partition separates its copies.
     """
     content = [column(f.name) for f in rows.schema if _is_plain(f.dataType)]
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.lit(SALTS)).cast("int")
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.lit(SALTS)).cast("int")
+    return F.when(F.xxhash64(*key).isin(hot), salt).otherwise(0)
 
 
 def _is_plain(data_type: T.DataType) -> bool:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from lakelevel.functions.names import column, quoted
 from lakelevel.operators.compare import with_types_of
+from lakelevel.operators.skew import clustered
 from lakelevel.sources.scratch import local_frame, make_folder, unique_name
-from lakelevel.sources.tables import check_append, clustered
+from lakelevel.sources.tables import check_append
 
 _VERSIONS = ".versions/"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -70,12 +71,14 @@ def replace_partitions(
     table: str,
     also_replace: Iterable[object] = (),
     verify: Callable[[DataFrame], None] | None = None,
+    sample_from: DataFrame | None = None,
 ) -> None:
     """Replace the partitions for which ``df`` has rows, each in one step; others are not touched.
 
     The table has one date or integer partition column. Partitions in ``also_replace`` end up empty
     if ``df`` has nothing for them. ``verify`` sees the rows as written and may raise to keep them
-    from being published. Doing the same replacement twice is harmless.
+    from being published. If ``df`` is costly, ``sample_from`` names a cheaper frame in which to look
+    for heavy partitions. Doing the same replacement twice is harmless.
     """
     spark = df.sparkSession
     layout = _layout(spark, table)
@@ -84,7 +87,7 @@ def replace_partitions(
 
     seen = Observation()
     value = F.coalesce(column(name).cast("string"), F.lit(_NULL_PARTITION))
-    observed = clustered(rows, [name]).observe(seen, F.collect_set(value).alias("values"))
+    observed = clustered(rows, [name], sample_from).observe(seen, F.collect_set(value).alias("values"))
     observed.write.format(layout.file_format).partitionBy(name).save(folder)
     if verify is not None:
         verify(spark.read.format(layout.file_format).schema(rows.schema).load(folder))

@@ -13,6 +13,7 @@ from lakelevel.functions.names import Keys, columns, resolve_keys
 from lakelevel.functions.times import Moment
 from lakelevel.functions.types import fits
 from lakelevel.operators.compare import warn_if_reordered
+from lakelevel.operators.skew import clustered
 from lakelevel.operators.windows import filter_window
 
 Table = DataFrame | str
@@ -91,11 +92,6 @@ def ensure_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({fields}) USING parquet {partitioning}")
 
 
-def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together for writing; one that is too large is split again."""
-    return df.hint("rebalance", *columns(partition_by)) if partition_by else df
-
-
 def _write_counted(df: DataFrame, table: str, write: Callable[[DataFrame], None]) -> int:
     observation = Observation()
     write(df.observe(observation, F.count("*").alias("rows")))

@@ -99,7 +99,7 @@ class UpsertSink:
         merged = stored.join(changed, same_key, "left_anti").unionByName(
             kept.select(*columns(self._names), KEY_RANGE)
         )
-        replace_partitions(merged, self._table, also_replace=touched)
+        replace_partitions(merged, self._table, also_replace=touched, sample_from=states)
 
 
 def _extended(schema: StructType, name: str) -> StructType:

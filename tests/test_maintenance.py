@@ -70,7 +70,7 @@ def test_a_deleted_row_stays_marked_until_the_source_has_it_again(spark, frame,
 def test_a_compaction_that_lost_a_row_is_not_published(spark, frame, workspace, monkeypatch):
     lake = frame([("a", MONDAY, 1), ("a", MONDAY, 2), ("b", None, 1)], f"{DATED}, loaded int")
     table = workspace.table("compact")
-    monkeypatch.setattr(publish, "clustered", lambda rows, _: rows.where("v = 'a'"))
+    monkeypatch.setattr(publish, "clustered", lambda rows, *_: rows.where("v = 'a'"))
     with pytest.raises(RuntimeError, match="unchanged"):
         rewrite.compact_lake(lake, table, "t", "loaded")
     assert spark.table(table).isEmpty()

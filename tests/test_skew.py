@@ -73,14 +73,13 @@ def test_adaptive_execution_can_split_what_salting_leaves(spark, frame, rows, mo
         assert "skew=true" in final_plan(anti_join_keys(rows, frame([(1,)], "k int"), "k"))
 
 
-def test_a_heavy_partition_is_written_by_several_tasks(spark, workspace):
-    day = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 20).alias("day")
+def test_a_heavy_partition_is_written_by_several_tasks_and_the_others_by_one(spark, workspace):
+    day = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 20 + 1).alias("day")
     dated = spark.range(N, numPartitions=16).select(F.xxhash64("id").alias("v"), day)
-    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k"}):
-        table = workspace.copy_of(dated, "dated", partition_by=["day"])
-    files = spark.table(table).groupBy("_metadata.file_path").count().collect()
+    table = workspace.copy_of(dated, "dated", partition_by=["day"])
+    files = spark.table(table).groupBy("day", "_metadata.file_path").count().collect()
     assert max(file["count"] for file in files) < N / 8
-    assert len(files) < 60
+    assert len([file for file in files if file.day != 0]) == 20
 
 
 def test_rows_are_repeated_exactly(frame):
