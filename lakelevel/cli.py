@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from lakelevel.jobs.sync import initial_load, sync_day_sliced, sync_full_table, sync_window
 from lakelevel.plans.sizing import MAX_SPLITS
-from lakelevel.sources.jdbc import FETCH_SIZE, JdbcSource
+from lakelevel.sources.jdbc import FETCH_SIZE, JdbcSource, typed_like
 from lakelevel.sources.reads import Source
 
 PASSWORD_VARIABLE = "LAKELEVEL_PASSWORD"
@@ -53,7 +53,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the job that parsed ``options`` describe; returns the number of rows written."""
     job, names = _JOBS[options.job]
-    return job(spark, _source(options), **{name: getattr(options, name) for name in names})
+    source = _source(options)
+    if getattr(options, "types_from_lake", False) and isinstance(source, JdbcSource):
+        source = typed_like(source, spark.table(options.lake))
+    return job(spark, source, **{name: getattr(options, name) for name in names})
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -68,6 +71,12 @@ def build_parser() -> argparse.ArgumentParser:
             settings = _ARGUMENTS[name]
             flag = "--" + name.replace("_", "-")
             subparser.add_argument(flag, required="default" not in settings, **settings)
+        if "lake" in names:
+            subparser.add_argument(
+                "--types-from-lake",
+                action="store_true",
+                help="let the database convert columns that the lake's types could not store",
+            )
     return parser
 
 

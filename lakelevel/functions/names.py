@@ -50,6 +50,11 @@ def resolve_keys(df: DataFrame, keys: Keys | None) -> list[str]:
     return list(dict.fromkeys(resolve(df, name) for name in names))
 
 
+def select_as(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named columns of ``df``, spelled as in ``names`` whatever their case in ``df``."""
+    return df.select(*[quoted(resolve(df, name)) for name in names]).toDF(*names)
+
+
 def other_columns(df: DataFrame, names: Sequence[str]) -> list[str]:
     """The columns of ``df`` that are not in ``names``, in table order."""
     return [name for name in df.columns if name not in names]

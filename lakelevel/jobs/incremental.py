@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelevel.functions.names import Keys, column, resolve, resolve_keys
+from lakelevel.functions.names import Keys, column, columns, resolve, resolve_keys, select_as
 from lakelevel.operators.compare import align_tables, anti_join_full_row
 from lakelevel.operators.skew import lookup_join
 from lakelevel.operators.windows import day_of, on_days
@@ -51,8 +51,8 @@ def sync_from_high_water_mark(
     check_append(rows, staging)
 
     def latest_change(df: DataFrame, name: str) -> DataFrame:
-        by_group = df.groupBy(*[column(resolve(df, group)).alias(group) for group in groups])
-        return by_group.agg(F.max(column(resolve(df, name))).alias("mark"))
+        by_group = select_as(df, [*groups, name]).groupBy(*columns(groups))
+        return by_group.agg(F.max(column(name)).alias("mark"))
 
     if not spark.catalog.tableExists(marks):
         sink_create(latest_change(scan_lake(spark, lake), changed), marks)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakelevel.functions.equality import any_of, fingerprint_digests, fingerprint_terms, none_null
-from lakelevel.functions.names import Keys, column, columns, other_columns, resolve, resolve_keys
+from lakelevel.functions.names import Keys, column, columns, other_columns, resolve, resolve_keys, select_as
 from lakelevel.operators.skew import lookup_join
 from lakelevel.operators.windows import day_of, on_days
 from lakelevel.reports.fingerprints import day_fingerprints
@@ -97,7 +97,7 @@ def backfill_added_columns(source: DataFrame, lake: DataFrame, target: str, keys
         .alias("fill_status")
     )
     offers = (
-        source.select(*[column(resolve(source, key)).alias(key) for key in keys], *columns(added))
+        select_as(source, [*keys, *added])
         .where(none_null(keys))
         .groupBy(*columns(keys))
         .agg(*[F.when(low[name] == high[name], low[name]).alias(name) for name in added], status)

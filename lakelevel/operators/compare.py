@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from lakelevel.functions.equality import paired_types
-from lakelevel.functions.names import Keys, column, columns, quoted, resolve, resolve_keys
+from lakelevel.functions.equality import digest, paired_types
+from lakelevel.functions.names import Keys, column, columns, quoted, resolve_keys, select_as
 from lakelevel.functions.types import survives_grouping
-from lakelevel.operators.skew import distinct_rows, lookup_join, possible_matches, repeat_rows
+from lakelevel.operators.skew import distinct_rows, hot_key_hashes, lookup_join, possible_matches, repeat_rows
 
 
 def align_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -92,8 +92,7 @@ def anti_join_full_row(source: DataFrame, lake: DataFrame) -> DataFrame:
     would rewrite negative zeros and maps, so tables that may hold those are joined instead.
     """
     if not all(survives_grouping(field.dataType) for field in source.schema):
-        _, aligned_lake = align_tables(source, lake)
-        return _anti_join(source, aligned_lake, source.columns, null_safe=True)
+        return _join_whole_rows(source, lake)
     counted = count_copies(__in_source=source, __in_lake=lake)
     unmatched = counted.where(F.col("__in_lake") == 0).drop("__in_lake")
     return with_types_of(repeat_rows(unmatched, "__in_source"), source)
@@ -118,6 +117,13 @@ def with_types_of(df: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def _anti_join(source: DataFrame, lake: DataFrame, keys: list[str], null_safe: bool) -> DataFrame:
-    lake_keys = lake.select(*[column(resolve(lake, key)).alias(key) for key in keys])
-    paired_types(source.select(*columns(keys)).schema, lake_keys.schema)
+    _, lake_keys = align_tables(source.select(*columns(keys)), select_as(lake, keys))
     return lookup_join(source, distinct_rows(lake_keys), keys, "left_anti", null_safe=null_safe)
+
+
+def _join_whole_rows(source: DataFrame, lake: DataFrame) -> DataFrame:
+    """Whole rows are mostly distinct already, so only a hot one is worth another shuffle of them."""
+    _, lake_rows = align_tables(source, lake)
+    if hot_key_hashes(lake_rows, [digest(lake_rows)]):
+        lake_rows = distinct_rows(lake_rows)
+    return lookup_join(source, lake_rows, source.columns, "left_anti", null_safe=True)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelevel.functions.equality import digest, none_null
-from lakelevel.functions.names import Keys, column, resolve, resolve_keys
+from lakelevel.functions.names import Keys, column, resolve_keys, select_as
 from lakelevel.operators.compare import align_tables, union_all
 from lakelevel.operators.windows import day_of
 
@@ -73,8 +73,7 @@ def daily_key_sketches(source: DataFrame, lake: DataFrame, keys: Keys, date_colu
     keys = resolve_keys(source, keys)
 
     def dated_keys(df: DataFrame) -> DataFrame:
-        renamed = [column(resolve(df, key)).alias(key) for key in keys]
-        picked = df.select(*renamed, day_of(df, date_column).alias("__day"))
+        picked = select_as(df.withColumn("__day", day_of(df, date_column)), [*keys, "__day"])
         return picked.where(none_null(picked.columns))
 
     sides = [

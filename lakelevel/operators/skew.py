@@ -84,7 +84,7 @@ def lookup_join(
     """Join ``rows`` to a ``lookup`` that has one row per key, whatever the skew of ``rows``.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The rows keep their columns and
-    types; the first two add the lookup's other columns.
+    types. The first two add the lookup's other columns; the last two also take one with repeats.
 
     The rows of each hot key are dealt out over ``SALTS`` tasks, and its one lookup row is copied
     to each. Both sides then enter the join as plain shuffles, which lets adaptive execution split

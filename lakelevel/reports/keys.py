@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakelevel.functions.equality import digest, none_null
-from lakelevel.functions.names import Keys, column, columns, resolve, resolve_keys
+from lakelevel.functions.names import Keys, column, columns, resolve, resolve_keys, select_as
 from lakelevel.functions.numbers import total
 from lakelevel.functions.times import Moment
 from lakelevel.operators.compare import align_tables, anti_join_keys_null_safe, union_all
@@ -65,8 +65,8 @@ def deleted_at_source(source: DataFrame, lake: DataFrame, keys: Keys, number: st
     """
     gone = materialize(anti_join_keys_null_safe(lake, source, keys))
     name = resolve(lake, number)
-    numbers = source.select(column(resolve(source, number)).alias(name))
-    return flag_matches(gone, possible_matches(numbers, gone, [name]), [name], "number_still_used")
+    numbers = possible_matches(select_as(source, [name]), gone, [name])
+    return flag_matches(gone, numbers, [name], "number_still_used")
 
 
 def window_false_alarms(
@@ -174,9 +174,8 @@ def link_renumbered(source: DataFrame, lake: DataFrame, number: str, identity: K
     """
     number, identity = resolve(source, number), resolve_keys(source, identity)
     names = [number, *identity]
-    pooled = union_all(
-        align_tables(*[df.select(*columns(resolve_keys(df, names))) for df in (source, lake)])
-    ).where(none_null(names))
+    sides = align_tables(select_as(source, names), select_as(lake, names))
+    pooled = union_all(sides).where(none_null(names))
     least = F.min(column(number))
     shared = materialize(
         pooled.groupBy(*columns(identity))

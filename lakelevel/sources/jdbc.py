@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from lakelevel.functions.names import Keys, resolve, resolve_keys
 from lakelevel.functions.times import Moment
-from lakelevel.functions.types import TEXT_TYPES, TIME_TYPES
+from lakelevel.functions.types import TEXT_TYPES, TIME_TYPES, fits
 from lakelevel.operators.ranges import sorted_boundaries, split_field
 from lakelevel.operators.windows import DaySlices, TimeWindow
 from lakelevel.sources.dialects import Dialect, dialect_of
@@ -79,6 +79,23 @@ def scan_jdbc(spark: SparkSession, source: JdbcSource) -> DataFrame:
     return spark.read.jdbc(source.url, source.table, properties=source.properties)
 
 
+def typed_like(source: JdbcSource, table: DataFrame) -> JdbcSource:
+    """``source``, with each column that ``table`` could not store read in that table's type.
+
+    An Oracle ``NUMBER`` arrives as ``decimal(38,10)`` whatever it holds, while its lake copy is
+    often ``bigint`` or ``double``. The database then converts, and may round, as it is read.
+    """
+    pairs = zip(scan_jdbc(table.sparkSession, source).schema, table.schema)
+    narrowed = [
+        T.StructField(ours.name, theirs.dataType)
+        for ours, theirs in pairs
+        if not fits(ours.dataType, theirs.dataType)
+    ]
+    if not narrowed:
+        return source
+    return replace(source, options={**source.options, "customSchema": T.StructType(narrowed).toDDL()})
+
+
 def scan_jdbc_where(spark: SparkSession, source: JdbcSource, conditions: Sequence[str]) -> DataFrame:
     """The rows that meet each SQL condition, read by one task per condition and in that order."""
     _log.info("reading %s in %d parts", source.table, len(conditions))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakelevel.functions.names import Keys, column, columns, other_columns, resolve, resolve_keys
+from lakelevel.functions.names import Keys, column, columns, other_columns, resolve, resolve_keys, select_as
 from lakelevel.operators.compare import anti_join_keys_null_safe
 from lakelevel.operators.skew import possible_matches
 from lakelevel.sources.dumps import BAD_SHAPE, BAD_VALUE, HEADER, OK, DumpFormat
@@ -28,8 +28,7 @@ def stage_missing(source: DataFrame, lake: Table, staging: str, keys: Keys) -> D
 
     @scratch_scope()
     def stage(batch: DataFrame, batch_no: int) -> None:
-        held = scan_lake(batch.sparkSession, lake)
-        lake_keys = held.select(*columns(resolve_keys(held, keys))).toDF(*keys)
+        lake_keys = select_as(scan_lake(batch.sparkSession, lake), keys)
         candidates = possible_matches(lake_keys, batch, keys)
         sink.write(anti_join_keys_null_safe(batch, candidates, keys), batch_no)
 

@@ -105,8 +105,9 @@ def test_text_compares_exactly_whatever_its_collation(frame):
     def case_blind(rows):
         return frame(rows, "v string").select(F.collate("v", "UTF8_LCASE").alias("v"))
 
-    delta = anti_join_full_row(case_blind([("a",), ("A",)]), case_blind([("a",)]))
-    assert [row.v for row in delta.collect()] == ["A"]
+    source, lake = case_blind([("a",), ("A",), ("b",), ("B",)]), case_blind([("a",), ("b",), ("B",)])
+    for delta in (anti_join_full_row(source, lake), anti_join_keys(source, lake, "v")):
+        assert [row.v for row in delta.collect()] == ["A"]
 
 
 def test_a_source_wider_than_the_lake_is_refused(frame):

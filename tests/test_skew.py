@@ -62,6 +62,14 @@ def test_the_copies_of_one_unmatched_row_are_spread_over_tasks(spark, value_type
         assert largest_task_share(delta) < 1 / 3
 
 
+def test_whole_lake_rows_are_merged_before_a_join_only_if_one_is_hot(spark, rows):
+    floats = rows.select(F.col("k").cast("double"), "v")
+    with session_settings(spark, SHUFFLED):
+        assert "Aggregate" not in final_plan(anti_join_full_row(floats.limit(1), floats))
+        hot_lake = floats.select("k").where("k < 0")
+        assert anti_join_full_row(floats.select("k"), hot_lake).count() == N - N // 3
+
+
 def test_adaptive_execution_can_split_what_salting_leaves(spark, frame, rows, monkeypatch):
     monkeypatch.setattr(skew, "SALTS", 1)
     eager = {

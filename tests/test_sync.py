@@ -249,6 +249,15 @@ def test_syncs_from_the_command_line(spark, database, lake, staging, job, argume
     assert bag(spark.table(staging)) == bag(expected)
 
 
+def test_wide_database_numbers_are_narrowed_only_on_request(spark, in_database, lake, staging):
+    wide = in_database("k DECIMAL(31,10), t TIMESTAMP, v VARCHAR(60)", SOURCE)
+    words = ["full", "--url", wide.url, "--source", wide.table, "--lake", lake, "--staging", staging]
+    with pytest.raises(ValueError, match=r"K \(decimal\(31,10\)\) into k \(bigint\)"):
+        cli.run(spark, cli.build_parser().parse_args([*words, "--split-column", "k"]))
+    cli.run(spark, cli.build_parser().parse_args([*words, "--split-column", "k", "--types-from-lake"]))
+    assert bag(spark.table(staging)) == bag(UNMATCHED)
+
+
 def test_an_initial_load_of_a_catalog_table_from_the_command_line(spark, lake, workspace):
     words = ["initial", "--source", lake, "--target", workspace.table("copy"), "--split-column", "k"]
     assert cli.run(spark, cli.build_parser().parse_args(words)) == len(LAKE)
