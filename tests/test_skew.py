@@ -53,6 +53,17 @@ def test_hot_keys_are_spread_over_tasks(spark, frame, rows, anti_join):
         assert largest_task_share(delta) < 0.2
 
 
+def test_a_recomputed_task_sends_each_row_where_it_went_before(spark, frame, rows):
+    """After a lost executor the same rows are computed again, but perhaps in another order."""
+
+    def placement(source):
+        delta = anti_join_keys(source, frame([(1,)], "k int"), "k")
+        return bag(delta.select("v", F.spark_partition_id()))
+
+    with session_settings(spark, SHUFFLED):
+        assert placement(rows) == placement(rows.sortWithinPartitions(F.desc("v")))
+
+
 @pytest.mark.parametrize("value_type", ["bigint", "double"])
 def test_the_copies_of_one_unmatched_row_are_spread_over_tasks(spark, value_type):
     source = spark.range(4 * N, numPartitions=32).select(F.lit(7).cast(value_type).alias("v"))
