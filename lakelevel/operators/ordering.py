@@ -7,7 +7,7 @@ other blocks contribute is carried in from one summary row per block.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
@@ -41,12 +41,17 @@ def into_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
 class RunningTotal:
     """The running total of the count column ``weight`` over a whole table, ordered by ``order``."""
 
-    def __init__(self, df: DataFrame, order: Sequence[str], weight: str):
-        self._order, self._weight = list(order), weight
-        self._rows = into_blocks(df, order)
-        sizes = sorted(self._rows.groupBy(BLOCK).agg(total(column(weight))).collect())
-        self._blocks = [block for block, _ in sizes]
-        self._offsets = [0, *accumulate(size for _, size in sizes)]
+    def __init__(self, blocks: DataFrame, sizes: Mapping[int, int], order: Sequence[str], weight: str):
+        """``blocks`` is numbered as by :func:`into_blocks`; ``sizes`` has each block's total weight."""
+        self._rows, self._order, self._weight = blocks, list(order), weight
+        self._blocks = sorted(sizes)
+        self._offsets = [0, *accumulate(sizes[block] for block in self._blocks)]
+
+    @classmethod
+    def of(cls, df: DataFrame, order: Sequence[str], weight: str) -> RunningTotal:
+        """Order a table in which ``order`` is unique."""
+        blocks = into_blocks(df, order)
+        return cls(blocks, dict(blocks.groupBy(BLOCK).agg(total(column(weight))).collect()), order, weight)
 
     @property
     def total(self) -> int:
@@ -89,7 +94,7 @@ class RunningTotal:
         return F.coalesce(F.sum(column(self._weight)).over(earlier), F.lit(0))
 
     def _frame(self, per_block: list[tuple], schema: str) -> DataFrame:
-        return local_frame(self._rows.sparkSession, per_block, f"{BLOCK} int, {schema}")
+        return local_frame(self._rows.sparkSession, per_block, f"{BLOCK} long, {schema}")
 
 
 @dataclass(frozen=True)

@@ -11,12 +11,12 @@ from lakelevel.functions.names import Keys, column, columns, resolve_keys
 from lakelevel.functions.times import from_micros, to_micros
 from lakelevel.functions.types import TIME_TYPES
 from lakelevel.operators.compare import union_all
-from lakelevel.operators.ordering import RunningTotal
 from lakelevel.operators.ranges import split_field
+from lakelevel.operators.ranking import rank_values
 from lakelevel.operators.sampling import sample_adaptive
 from lakelevel.operators.sketches import sketch_shard
 from lakelevel.plans.sizing import MAX_SPLITS, Sizing, check_splits, size_profile
-from lakelevel.sources.scratch import scratch_scope
+from lakelevel.sources.scratch import materialize, scratch_scope
 
 # Size of the quantile sketch; its rank error is about 0.04% of the rows.
 _QUANTILE_SKETCH_K = 8192
@@ -31,7 +31,7 @@ def composite_boundaries(df: DataFrame, names: Keys, n_splits: int) -> DataFrame
     """
     check_splits(n_splits)
     names = resolve_keys(df, names)
-    ranking = _rank(df, names)
+    ranking = rank_values(df, names)
     step = max(1, ranking.total // n_splits)
     ranks = range(step, ranking.total - step + 1, step)[: n_splits - 1]
     taken = F.collect_set(F.struct("rows_below", *columns(names)))
@@ -60,6 +60,7 @@ def boundary_values(df: DataFrame, name: str, n_splits: int) -> list:
     return [row.boundary for row in sorted(equi_depth_boundaries(df, name, n_splits).collect())]
 
 
+@scratch_scope()
 def plan_boundaries(
     df: DataFrame, name: str, max_splits: int = MAX_SPLITS, sizing: Sizing = Sizing()
 ) -> list:
@@ -82,9 +83,9 @@ def split_plan(
     if n_splits == 1:
         plan = plan.withColumn("lower_bound", F.lit(None).cast(field.dataType))
     else:
-        ranking = _rank(sample, [field.name])
+        ranking = rank_values(sample, [field.name])
         if ranking.total == 0:
-            ranking = _rank(df, [field.name])
+            ranking = rank_values(df, [field.name])
         ranks = [-(-split * ranking.total // n_splits) for split in range(1, n_splits)]
         bounds = ranking.at_ranks(ranks if ranking.total else []).select(
             F.col("rank_no").alias("split_no"), column(field.name).alias("lower_bound")
@@ -125,12 +126,8 @@ def approx_boundaries(df: DataFrame, name: str, n_splits: int) -> DataFrame:
     )
 
 
-def _rank(df: DataFrame, names: list[str]) -> RunningTotal:
-    counts = df.where(none_null(names)).groupBy(*columns(names)).agg(F.count("*").alias("__rows"))
-    return RunningTotal(counts, names, "__rows")
-
-
 def _measure(df: DataFrame, name: str, max_splits: int, sizing: Sizing) -> tuple[int, int, DataFrame]:
+    """The row count, the number of splits, and the values to rank; a sample is drawn only once."""
     n_rows, n_splits = size_profile(df, max_splits, sizing).collect()[0]
-    sample = sample_adaptive(df, name, sizing.sample_threshold, sizing.sample_fraction, n_rows=n_rows)
-    return n_rows, n_splits, sample
+    values = sample_adaptive(df, name, sizing.sample_threshold, sizing.sample_fraction, n_rows=n_rows)
+    return n_rows, n_splits, values if n_rows < sizing.sample_threshold else materialize(values)

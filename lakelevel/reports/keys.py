@@ -121,7 +121,7 @@ def missing_runs(source: DataFrame, lake: DataFrame, number: str) -> DataFrame:
         .where(F.col("n_rows") > 0)
     )
     return (
-        RunningTotal(numbers, ["number"], "present")
+        RunningTotal.of(numbers, ["number"], "present")
         .rows("present_before")
         .where(F.col("present") == 0)
         .groupBy("present_before")

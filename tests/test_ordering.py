@@ -31,7 +31,7 @@ def every_key_is_hot(monkeypatch):
 def test_running_totals_cross_blocks(frame):
     weights = [0, 0, *random.Random(1).choices([0, 1, 5], k=200)]
     before = [0, *accumulate(weights)]
-    running = RunningTotal(frame(list(enumerate(weights)), "v int, w long"), ["v"], "w")
+    running = RunningTotal.of(frame(list(enumerate(weights)), "v int, w long"), ["v"], "w")
     assert running.total == sum(weights)
     assert bag(running.rows("before")) == bag((v, w, before[v]) for v, w in enumerate(weights))
 

@@ -14,6 +14,7 @@ from lakelevel.operators.ranges import assign_key_ranges
 from lakelevel.plans.boundaries import (
     approx_boundaries,
     boundary_values,
+    composite_boundaries,
     equi_depth_boundaries,
     plan_boundaries,
     split_plan,
@@ -75,8 +76,26 @@ def test_boundaries_equal_a_full_sort(frame, values, n_splits):
     assert boundary_values(frame([(v,) for v in values], "v string"), "v", n_splits) == expected
 
 
-def test_no_task_ranks_the_whole_table(spark):
-    plan = final_plan(equi_depth_boundaries(spark.range(10_000), "id", 4))
+@pytest.mark.parametrize("outlier", [0, -(2**63), 2**63 - 1])
+def test_integer_boundaries_are_exact_with_or_without_an_even_histogram(frame, outlier):
+    values = [outlier, *[7] * 3_000, *range(-40_000, 40_000, 13)]
+    ordered, step = sorted(values), len(values) // 20
+    taken = sorted({ordered[i * step - 1] for i in range(1, 20)})
+    found = composite_boundaries(frame([(v,) for v in values], "v long"), "v", 20)
+    assert bag(found) == bag((n, v, bisect_left(ordered, v)) for n, v in enumerate(taken, start=1))
+    assert bool(found.inputFiles()) is (outlier != 0)
+
+
+def test_zoned_timestamps_are_ranked_as_instants_through_a_repeated_hour(spark):
+    night = spark.range(7_200).select(F.timestamp_seconds(F.col("id") + 1_541_307_600).alias("t"))
+    found = equi_depth_boundaries(night, "t", 4).select(F.unix_seconds("boundary") - 1_541_307_600)
+    assert bag(found) == bag([(1_799,), (3_599,), (5_399,)])
+
+
+@pytest.mark.parametrize("column_type", ["long", "string"])
+def test_no_task_ranks_the_whole_table(spark, column_type):
+    values = spark.range(10_000).select(F.col("id").cast(column_type))
+    plan = final_plan(equi_depth_boundaries(values, "id", 4))
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("windowspecdefinition(__block" in line for line in windows)
 
