@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegralType, StructType
 from lakelevel.functions.equality import all_of
 from lakelevel.functions.names import column, columns
 from lakelevel.functions.numbers import floor_div
-from lakelevel.sources.publish import replace_partition, replace_partitions, replace_table
+from lakelevel.sources.publish import partition_values, replace_partition, replace_partitions, replace_table
 from lakelevel.sources.scratch import materialize, scratch_scope
 from lakelevel.sources.tables import ensure_table
 
@@ -41,6 +41,8 @@ class AppendSink:
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Append ``rows``; a repeated batch takes the place of its first attempt."""
+        written = map(int, partition_values(rows.sparkSession, self._table))
+        _check_not_ahead(self._table, max(written, default=None), batch_no)
         replace_partition(rows, self._table, batch_no)
 
 
@@ -61,7 +63,9 @@ class SummarySink:
     def write(self, summary: DataFrame, batch_no: int) -> None:
         """Add the ``summary`` of one batch, unless the table already contains it."""
         stored = summary.sparkSession.table(self._table)
-        if stored.where(F.col(BATCH_NO) >= batch_no).isEmpty():
+        last_batch = next((row[0] for row in stored.select(BATCH_NO).take(1)), None)
+        _check_not_ahead(self._table, last_batch, batch_no)
+        if last_batch != batch_no:
             combined = self._combine(stored.drop(BATCH_NO).unionByName(summary))
             replace_table(combined.withColumn(BATCH_NO, F.lit(batch_no)), self._table)
 
@@ -102,5 +106,13 @@ class UpsertSink:
         replace_partitions(merged, self._table, also_replace=touched, sample_from=states)
 
 
+def _check_not_ahead(table: str, last_batch: int | None, batch_no: int) -> None:
+    if last_batch is not None and last_batch > batch_no:
+        raise RuntimeError(
+            f"{table} holds batch {last_batch} but the stream is at batch {batch_no}; "
+            "was its checkpoint replaced?"
+        )
+
+
 def _extended(schema: StructType, name: str) -> StructType:
     return StructType([*schema.fields]).add(name, "long")
