@@ -29,7 +29,7 @@ class ForeignKey:
     parent_column: str | None = None
 
 
-def judge_rows(
+def with_verdicts(
     rows: DataFrame, source: DataFrame, keys: Keys, foreign_keys: Sequence[ForeignKey]
 ) -> DataFrame:
     """Add ``verdict``, the first that applies to a row taken from ``source``.
@@ -44,14 +44,14 @@ def judge_rows(
         .agg((F.min(digest(source)) != F.max(digest(source))).alias("__differ"))
         .where("__differ")
     )
-    judged = flag_matches(rows, conflicts, keys, "__conflict")
+    checked = flag_matches(rows, conflicts, keys, "__conflict")
     verdict = F.when(~none_null(keys), "null_key").when(F.col("__conflict"), "conflicting_key")
     for number, rule in enumerate(foreign_keys):
         name, known = resolve(rows, rule.name), f"__known{number}"
         parent_key = column(resolve(rule.parent, rule.parent_column or name)).alias(name)
-        judged = flag_matches(judged, rule.parent.select(parent_key), [name], known, sample_from=rows)
+        checked = flag_matches(checked, rule.parent.select(parent_key), [name], known, sample_from=rows)
         verdict = verdict.when(column(name).isNotNull() & ~F.col(known), rule.verdict)
-    return judged.select(*columns(rows.columns), verdict.otherwise(OK).alias("verdict"))
+    return checked.select(*columns(rows.columns), verdict.otherwise(OK).alias("verdict"))
 
 
 @scratch_scope()
@@ -70,11 +70,11 @@ def sync_with_quarantine(
     """
     check_append(source, staging)
     changed = materialize(anti_join_full_row(source, lake).hint("rebalance"))
-    judged = materialize(judge_rows(changed, source, keys, foreign_keys))
-    ensure_table(source.sparkSession, quarantine, judged.schema)
+    checked = materialize(with_verdicts(changed, source, keys, foreign_keys))
+    ensure_table(source.sparkSession, quarantine, checked.schema)
     is_ok = F.col("verdict") == OK
-    n_quarantined = sink_append(judged.where(~is_ok), quarantine)
-    return sink_append(judged.where(is_ok).drop("verdict"), staging), n_quarantined
+    n_quarantined = sink_append(checked.where(~is_ok), quarantine)
+    return sink_append(checked.where(is_ok).drop("verdict"), staging), n_quarantined
 
 
 @scratch_scope()
