@@ -84,6 +84,14 @@ def preview_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 PREVIEW_EXTRACT_SQL = f"SELECT * FROM veh_trip WHERE {IN_CLOSED_WINDOW} ORDER BY trip_no LIMIT 5"
 
 
+def preview_lake_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five lowest business keys that the lake holds in the window, nulls first."""
+    return sampling.preview(scan_lake_window_keys(spark, data_dir), order_by=STOP_KEY)
+
+
+PREVIEW_LAKE_KEYS_SQL = f"{SCAN_LAKE_WINDOW_KEYS_SQL} ORDER BY event_no NULLS FIRST, opd_date LIMIT 5"
+
+
 def align_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake of trips under the source's column names, without its load time."""
     trips, lake = trips_and_lake(spark, data_dir)
@@ -137,6 +145,16 @@ def create_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
 CREATE_TRIP_TABLE_SQL = "SELECT * FROM veh_trip"
 
 
+def stage_whole_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging after every stop event of the window was appended, without any comparison."""
+    staging = Workspace(spark).copy_of(load(spark, data_dir, "veh_stop_stg"), "staging")
+    tables.sink_append(filter_window(spark, data_dir), staging)
+    return spark.table(staging)
+
+
+STAGE_WHOLE_WINDOW_SQL = f"SELECT * FROM veh_stop_stg UNION ALL {FILTER_WINDOW_SQL}"
+
+
 def append_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake of trips after one more whole load, appended under the source's own names."""
     trips, lake = trips_and_lake(spark, data_dir)

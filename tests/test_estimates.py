@@ -146,11 +146,18 @@ def test_held_out_stale_rows_score_higher(spark, data_dirs, data):
         assert wins / (len(stale) * len(sound)) > 0.85
 
 
-def test_scores_never_look_at_the_label(spark, data_dirs, tmp_path):
-    examples = staleness.labelled_examples(*stops_and_lake(spark, data_dirs["odd"]), STOP_KEY, "modified_at")
-    model = str(tmp_path / "model")
-    staleness.train_staleness_model(examples, STOP_KEY, model)
-    flipped = examples.withColumn("is_stale", ~F.col("is_stale"))
-    assert bag(staleness.score_staleness(examples, model).drop("is_stale")) == bag(
-        staleness.score_staleness(flipped, model).drop("is_stale")
-    )
+def test_correcting_later_source_rows_changes_their_labels_but_no_score(spark, data_dirs, tmp_path):
+    stops, lake = stops_and_lake(spark, data_dirs["given"])
+    is_later = F.col("opd_date") >= estimates.FIRST_UNSEEN_DAY
+
+    def scored(source, name):
+        examples = staleness.labelled_examples(source, lake, STOP_KEY, "modified_at").persist()
+        staleness.train_staleness_model(examples.where(~is_later), STOP_KEY, str(tmp_path / name))
+        rows = staleness.score_staleness(examples.where(is_later), str(tmp_path / name)).collect()
+        examples.unpersist()
+        return {row[: len(stops.columns)]: row.score for row in rows}, {row.is_stale for row in rows}
+
+    corrected = stops.withColumn("remark", F.when(is_later, "corrected").otherwise(F.col("remark")))
+    (before, mixed), (after, all_stale) = scored(stops, "before"), scored(corrected, "after")
+    assert (mixed, all_stale) == ({True, False}, {True})
+    assert after == pytest.approx(before, abs=1e-9)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakelevel import JdbcSource, Sizing
+from lakelevel.jobs.live import read_live_table
 from lakelevel.operators.ranges import assign_key_ranges
 from lakelevel.operators.windows import TimeWindow, assign_day_slices, filter_window
 from lakelevel.plans.boundaries import composite_boundaries
@@ -126,6 +127,11 @@ def test_text_ranges_stay_disjoint_under_a_collation_that_ignores_case(spark):
     assert bag(with_task(rows)) == bag(zip([*"aBcDeYz", None], [0, 1, 1, 1, 1, 4, 4, 5]))
 
 
+@pytest.mark.parametrize("change_column", ["t", "d"])
+def test_a_live_read_of_a_table_at_rest_returns_each_row_once(spark, source, table, change_column):
+    assert bag(read_live_table(spark, source, "n", [20, 60], change_column, "2018-11-05 06:00")) == bag(table)
+
+
 def test_connections_can_be_bounded(spark, source, table):
     rows = jdbc.scan_jdbc_ranges(spark, replace(source, max_connections=2), "n", range(0, 80, 10))
     assert rows.rdd.getNumPartitions() == 2
