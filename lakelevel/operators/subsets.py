@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelevel.functions.equality import none_null
-from lakelevel.functions.names import column, columns
+from lakelevel.functions.names import column, columns, other_columns
 from lakelevel.sources.scratch import local_frame
 
 
@@ -23,18 +23,19 @@ def aggregate_by_each(
     used = list(dict.fromkeys(name for names in groupings.values() for name in names))
     variants = [
         F.struct(
-            F.lit(label).alias("__label"),
-            none_null(names).alias("__complete"),
+            F.lit(number).alias("__grouping"),
+            none_null(names).alias("is_complete"),
             *[F.when(F.lit(name in names), column(name)).alias(name) for name in used],
         )
-        for label, names in groupings.items()
+        for number, names in enumerate(groupings.values())
     ]
-    stacked = df.select(F.inline(F.array(*variants)), *columns(n for n in df.columns if n not in used))
     return (
-        stacked.groupBy("__label", "__complete", *columns(used))
+        df.select(F.inline(F.array(*variants)), *columns(other_columns(df, used)))
+        .groupBy("__grouping", "is_complete", *columns(used))
         .agg(*aggregates)
         .drop(*columns(used))
-        .withColumnsRenamed({"__label": "label", "__complete": "is_complete"})
+        .withColumn("label", F.get(F.lit(list(groupings)), F.col("__grouping")))
+        .drop("__grouping")
     )
 
 
