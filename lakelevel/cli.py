@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from lakelevel.jobs.sync import initial_load, sync_day_sliced, sync_full_table, sync_window
+from lakelevel.plans.reads import Source
 from lakelevel.plans.sizing import MAX_SPLITS
 from lakelevel.sources.jdbc import FETCH_SIZE, JdbcSource, typed_like
-from lakelevel.sources.reads import Source
 
 PASSWORD_VARIABLE = "LAKELEVEL_PASSWORD"
 

@@ -12,8 +12,8 @@ from lakelevel.operators.compare import align_tables, anti_join_full_row
 from lakelevel.operators.skew import lookup_join
 from lakelevel.operators.windows import day_of, on_days
 from lakelevel.reports.fingerprints import fingerprint_days
+from lakelevel.scratch import local_frame, materialize, materialize_counted, scratch_scope
 from lakelevel.sources.publish import replace_table
-from lakelevel.sources.scratch import local_frame, materialize, materialize_counted, scratch_scope
 from lakelevel.sources.tables import (
     Table,
     append_delta,

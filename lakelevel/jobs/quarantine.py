@@ -12,8 +12,8 @@ from lakelevel.functions.equality import digest, none_null
 from lakelevel.functions.names import Keys, column, columns, resolve, resolve_keys
 from lakelevel.operators.compare import anti_join_full_row
 from lakelevel.operators.skew import flag_matches, possible_matches
+from lakelevel.scratch import materialize, scratch_scope
 from lakelevel.sources.dumps import DumpFormat
-from lakelevel.sources.scratch import materialize, scratch_scope
 from lakelevel.sources.tables import check_absent, check_append, ensure_table, sink_append, sink_create
 
 OK = "ok"

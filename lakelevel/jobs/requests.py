@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from lakelevel.functions.names import resolve_keys
 from lakelevel.jobs.sync import initial_load, sync_day_sliced, sync_full_table, sync_window
 from lakelevel.operators.windows import DaySlices, TimeWindow
-from lakelevel.sources.reads import Source, open_source
-from lakelevel.sources.scratch import local_frame
+from lakelevel.plans.reads import Source, open_source
+from lakelevel.scratch import local_frame
 from lakelevel.sources.tables import Table, check_absent, ensure_table, sink_create
 
 _REPORT_SCHEMA = "request_no long, status string, rows_written long, output_table string, reason string"

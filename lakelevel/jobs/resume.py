@@ -10,9 +10,9 @@ from lakelevel.functions.times import Moment
 from lakelevel.jobs.sync import lake_keys_for
 from lakelevel.operators.compare import anti_join_keys_null_safe
 from lakelevel.operators.windows import DaySlices, day_of
+from lakelevel.plans.reads import Source, open_source, read_slices
+from lakelevel.scratch import local_frame, scratch_scope
 from lakelevel.sources.publish import replace_partitions
-from lakelevel.sources.reads import Source, open_source, read_slices
-from lakelevel.sources.scratch import local_frame, scratch_scope
 from lakelevel.sources.tables import Table, ensure_table, sink_append
 
 _LEDGER_SCHEMA = "slice_id int, slice_start date, slice_end date"

@@ -13,8 +13,8 @@ from lakelevel.functions.names import Keys, column, columns, other_columns, reso
 from lakelevel.operators.skew import lookup_join
 from lakelevel.operators.windows import day_of, on_days
 from lakelevel.reports.fingerprints import day_fingerprints
+from lakelevel.scratch import scratch_scope
 from lakelevel.sources.publish import partition_column, partition_values, replace_partitions
-from lakelevel.sources.scratch import scratch_scope
 from lakelevel.sources.tables import check_absent, check_append, ensure_table, sink_create
 
 

@@ -18,9 +18,7 @@ from lakelevel.operators.compare import anti_join_full_row, anti_join_keys, anti
 from lakelevel.operators.ranges import split_field
 from lakelevel.operators.skew import clustered
 from lakelevel.operators.windows import DaySlices, day_of
-from lakelevel.plans.sizing import MAX_SPLITS, Sizing, check_splits
-from lakelevel.sources.jdbc import JdbcSource, scan_jdbc_ranges
-from lakelevel.sources.reads import (
+from lakelevel.plans.reads import (
     Source,
     boundaries_from_probe,
     open_source,
@@ -28,7 +26,9 @@ from lakelevel.sources.reads import (
     read_slices,
     read_window,
 )
-from lakelevel.sources.scratch import scratch_scope
+from lakelevel.plans.sizing import MAX_SPLITS, Sizing, check_splits
+from lakelevel.scratch import scratch_scope
+from lakelevel.sources.jdbc import JdbcSource, scan_jdbc_ranges
 from lakelevel.sources.tables import (
     Table,
     append_delta,

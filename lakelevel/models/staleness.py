@@ -25,7 +25,7 @@ from lakelevel.operators.compare import align_tables, union_all
 from lakelevel.operators.sketches import hot_values
 from lakelevel.operators.skew import lookup_join
 from lakelevel.reports.reconcile import row_copies
-from lakelevel.sources.scratch import materialize, scratch_scope
+from lakelevel.scratch import materialize, scratch_scope
 
 LABEL = "is_stale"
 VERSION_COLUMNS = ["has_other_versions", "is_superseded"]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakelevel.operators.skew import HOT_KEY_ROWS, lookup_join
-from lakelevel.sources.scratch import materialize, materialize_counted
+from lakelevel.scratch import materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from lakelevel.functions.equality import all_of, any_of
 from lakelevel.functions.names import column, columns
 from lakelevel.functions.numbers import total
 from lakelevel.operators.skew import hot_key_hashes
-from lakelevel.sources.scratch import local_frame, materialize
+from lakelevel.scratch import local_frame, materialize
 
 BLOCK = "__block"
 

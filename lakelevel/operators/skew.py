@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from lakelevel.functions.equality import all_of, comparable, paired_types
 from lakelevel.functions.names import column, columns, other_columns
 from lakelevel.functions.numbers import ceil_div, floor_div
-from lakelevel.sources.scratch import materialize
+from lakelevel.scratch import materialize
 
 # Salting adds at most MAX_HOT_KEYS * SALTS rows to a lookup; lighter keys are joined as they are.
 HOT_KEY_ROWS = 20_000

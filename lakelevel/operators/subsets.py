@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakelevel.functions.equality import none_null
 from lakelevel.functions.names import column, columns, other_columns
-from lakelevel.sources.scratch import local_frame
+from lakelevel.scratch import local_frame
 
 
 def aggregate_by_each(

@@ -1 +1 @@
-"""Read plans: how many parallel reads a table deserves, and where to cut it."""
+"""Read plans: how many parallel reads a table deserves, where to cut it, and reading it so."""

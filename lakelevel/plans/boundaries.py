@@ -16,7 +16,7 @@ from lakelevel.operators.ranking import rank_values
 from lakelevel.operators.sampling import sample_adaptive
 from lakelevel.operators.sketches import sketch_shard
 from lakelevel.plans.sizing import MAX_SPLITS, Sizing, check_splits, size_profile
-from lakelevel.sources.scratch import materialize, scratch_scope
+from lakelevel.scratch import materialize, scratch_scope
 
 # Size of the quantile sketch; its rank error is about 0.04% of the rows.
 _QUANTILE_SKETCH_K = 8192

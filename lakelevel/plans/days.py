@@ -16,7 +16,7 @@ from lakelevel.operators.compare import union_all
 from lakelevel.operators.skew import flag_matches
 from lakelevel.operators.windows import DaySlices, TimeWindow, day_of
 from lakelevel.plans.sizing import check_splits
-from lakelevel.sources.scratch import local_frame
+from lakelevel.scratch import local_frame
 from lakelevel.sources.tables import scan_lake_window_keys
 
 

@@ -21,6 +21,7 @@ from lakelevel.operators.ranges import split_field
 from lakelevel.operators.windows import DaySlices, TimeWindow, filter_window
 from lakelevel.plans.boundaries import boundary_values, plan_boundaries
 from lakelevel.plans.sizing import Sizing, check_splits
+from lakelevel.scratch import materialize, materialize_counted
 from lakelevel.sources.jdbc import (
     JdbcSource,
     scan_jdbc,
@@ -29,7 +30,6 @@ from lakelevel.sources.jdbc import (
     scan_jdbc_window,
     scan_jdbc_windows,
 )
-from lakelevel.sources.scratch import materialize, materialize_counted
 from lakelevel.sources.tables import Table, scan_lake
 
 Source = JdbcSource | Table

@@ -11,7 +11,7 @@ from lakelevel.functions.times import from_micros, to_micros
 from lakelevel.operators.ranges import range_number
 from lakelevel.operators.windows import time_column
 from lakelevel.plans.sizing import check_splits
-from lakelevel.sources.scratch import local_frame, materialize, scratch_scope
+from lakelevel.scratch import local_frame, materialize, scratch_scope
 
 
 class _Part(NamedTuple):

@@ -15,7 +15,7 @@ from lakelevel.operators.compare import align_tables, union_all
 from lakelevel.operators.skew import lookup_join
 from lakelevel.operators.versions import latest_versions
 from lakelevel.reports.reconcile import key_counts, row_copies
-from lakelevel.sources.scratch import materialize
+from lakelevel.scratch import materialize
 
 
 def changed_cells(source: DataFrame, lake: DataFrame, keys: Keys, load_column: str) -> DataFrame:
@@ -94,16 +94,17 @@ def cosmetic_differences(
 def column_drift(source: DataFrame, lake: DataFrame, keys: Keys, date_column: str) -> DataFrame:
     """Per month and column: how many shared keys have a source value that the lake never received.
 
-    ``date_column`` is one of the keys. Only a key with an unmatched row can have drifted, so only
-    those are taken apart into cells.
+    ``date_column`` is one of the keys. Rows and values of one key meet as 64-bit digests. Only a key
+    with an unmatched row can have drifted, so only those are taken apart into cells.
     """
     keys, dated = resolve_keys(source, keys), resolve(source, date_column)
     if dated not in keys:
         raise ValueError(f"the date column {dated} must be one of the keys")
     sides = [df.where(none_null(keys)) for df in align_tables(source, lake)]
     names, month = other_columns(source, keys), month_of(column(dated)).alias("op_month")
+    digests = [df.select(*columns(keys), digest(df, names).alias("__row")) for df in sides]
     shared = materialize(
-        key_counts(row_copies(*sides), keys)
+        key_counts(row_copies(*digests), keys)
         .where((F.col("source_rows") > 0) & (F.col("lake_rows") > 0))
         .select(*columns(keys), (F.col("unmatched_rows") > 0).alias("__suspect"))
     )

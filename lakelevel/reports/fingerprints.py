@@ -15,7 +15,7 @@ from lakelevel.functions.names import column, resolve, type_of
 from lakelevel.functions.numbers import floor_div, total
 from lakelevel.operators.compare import align_tables, union_all
 from lakelevel.operators.windows import day_of
-from lakelevel.sources.scratch import materialize
+from lakelevel.scratch import materialize
 
 _TOP_SCALE = 18
 _REPORTED = ["block_scale", "block_no", "source_rows", "lake_rows"]

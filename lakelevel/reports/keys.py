@@ -17,7 +17,7 @@ from lakelevel.operators.ordering import RunningTotal
 from lakelevel.operators.skew import flag_matches, lookup_join, possible_matches
 from lakelevel.operators.subsets import aggregate_by_each, with_every_label
 from lakelevel.operators.windows import TimeWindow, time_column
-from lakelevel.sources.scratch import materialize
+from lakelevel.scratch import materialize
 
 
 def audit_keys(df: DataFrame, candidates: Sequence[str]) -> DataFrame:

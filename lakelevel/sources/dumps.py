@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from lakelevel.functions.equality import all_of
 from lakelevel.functions.names import columns
 from lakelevel.functions.parsing import parse_strictly
-from lakelevel.sources.scratch import materialize
+from lakelevel.scratch import materialize
 
 LINE_SCHEMA = "file_name string, line_no bigint, raw_line string"
 QUARANTINE_COLUMNS = ["file_name", "line_no", "raw_line", "status"]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lakelevel.functions.names import column, quoted
 from lakelevel.operators.compare import with_types_of
 from lakelevel.operators.skew import clustered
-from lakelevel.sources.scratch import local_frame, make_folder, unique_name
+from lakelevel.scratch import local_frame, make_folder, unique_name
 from lakelevel.sources.tables import check_append
 
 _VERSIONS = ".versions/"

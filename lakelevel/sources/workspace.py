@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lakelevel.scratch import scratch_folder, unique_name
 from lakelevel.sources.publish import sql_text
-from lakelevel.sources.scratch import scratch_folder, unique_name
 from lakelevel.sources.tables import ensure_table, sink_create
 
 

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakelevel.functions.names import Keys, column, columns, other_columns, resolve, resolve_keys, select_as
 from lakelevel.operators.compare import anti_join_keys_null_safe
 from lakelevel.operators.skew import possible_matches
+from lakelevel.scratch import scratch_scope
 from lakelevel.sources.dumps import BAD_SHAPE, BAD_VALUE, HEADER, OK, DumpFormat
-from lakelevel.sources.scratch import scratch_scope
 from lakelevel.sources.tables import Table, scan_lake
 from lakelevel.streaming.sinks import AppendSink, SummarySink, UpsertSink
 

@@ -15,8 +15,8 @@ from pyspark.sql.types import IntegralType, StructType
 from lakelevel.functions.equality import all_of
 from lakelevel.functions.names import column, columns
 from lakelevel.functions.numbers import floor_div
+from lakelevel.scratch import materialize, scratch_scope
 from lakelevel.sources.publish import partition_values, replace_partition, replace_partitions, replace_table
-from lakelevel.sources.scratch import materialize, scratch_scope
 from lakelevel.sources.tables import ensure_table
 
 BATCH_NO = "batch_no"

@@ -9,7 +9,7 @@ from lakelevel.functions.times import wall_clock
 from lakelevel.models import staleness, volume
 from lakelevel.operators import key_filter, sketches
 from lakelevel.reports.estimates import estimate_drift
-from lakelevel.sources.scratch import materialize
+from lakelevel.scratch import materialize
 from lakelevel.sources.workspace import Workspace
 from lakelevel.transit.tables import STOP_KEY, stops_and_lake
 

@@ -12,8 +12,8 @@ from collections.abc import Callable, Sequence
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from lakelevel.scratch import local_frame, unique_name
 from lakelevel.sources.jdbc import JdbcSource
-from lakelevel.sources.scratch import local_frame, unique_name
 from lakelevel.sources.workspace import Workspace
 from tests.odd_tables import write_empty_tables, write_odd_tables
 

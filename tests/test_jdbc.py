@@ -17,9 +17,9 @@ from lakelevel.operators.ranges import assign_key_ranges
 from lakelevel.operators.windows import TimeWindow, assign_day_slices, filter_window
 from lakelevel.plans.boundaries import composite_boundaries
 from lakelevel.plans.days import pack_days_into_slices, slice_windows
+from lakelevel.plans.reads import boundaries_from_probe
 from lakelevel.sources import jdbc
 from lakelevel.sources.dialects import dialect_of
-from lakelevel.sources.reads import boundaries_from_probe
 from tests.support import at, bag, rows_of
 
 DEFINITIONS = (
