@@ -119,10 +119,17 @@ def drop_low_quality(
 
 
 def _features(words: Words, n_buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Unigrams and bigrams of the words and of their outlines, as buckets and the texts they are in."""
+    """Unigrams and bigrams of the words and of their outlines, as buckets and the texts they are in.
+
+    A word that repeats the one before it has an outline of its own.
+    """
     has_next = np.flatnonzero(words.words_left > 1)
     text_no = np.concatenate([words.text_no, words.text_no[has_next]])
-    for hashes in (words.hashes(), _outlines(words.vocabulary)[words.ids]):
+    echoes = np.zeros(len(words.ids), bool)
+    echoes[has_next + 1] = words.ids[has_next] == words.ids[has_next + 1]
+    outlines = _outlines(words.vocabulary)[words.ids]
+    outlines[echoes] = mix(outlines[echoes])
+    for hashes in (words.hashes(), outlines):
         grams = np.concatenate([hashes, gram_hashes(hashes, 2)[has_next]])
         yield ((grams >> 32) * n_buckets >> 32).astype(np.int64), text_no
 
