@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelevel.llm import bpe, decontamination, pseudonyms, quality, simhash, suffix_tree, token_store
+from lakelevel.llm import bpe, decontamination, html_text, pseudonyms, quality, secret_scan, simhash, suffix_tree, token_store
 from lakelevel.scratch import scratch_folder
 
 PSEUDONYM_KEY_SETTING = "spark.lakelevel.pseudonyms.secret"
@@ -78,6 +78,23 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewritten.select("doc_id", "text", _count("pii").alias("n_replaced"), _listed(F.col("pii")).alias("spans"))
 
 
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of every document. A ``source`` is a repository, owned by what precedes its first slash."""
+    docs = read_table(spark, data_dir, "documents")
+    scanned = secret_scan.scan_secrets(docs, repository=F.col("source"), owner=F.substring_index("source", "/", 1))
+
+    def having(field: str, value: object) -> Column:
+        return F.filter("secrets", lambda secret: secret[field] == value)
+
+    return scanned.select(
+        "doc_id",
+        *[_count(having("kind", kind)).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(_listed(having("base", True)), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
+        *[_count(having("verdict", verdict)).alias(f"n_{verdict}") for verdict in ("live", "copied", "placeholder")],
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is in the benchmark, and in which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -113,6 +130,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title and the visible text of every page."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "title", "text")
+
+
 def _tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
