@@ -23,6 +23,8 @@ LICENSE_FILE_NAME = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[._-][^/]*)?$"
 # Every notice has one of these, in lower case.
 _CUES = "licen|rights reserved|permission|redistribut|public domain|creative commons"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%|<!--).*+(?:\r?\n)?)++"
+# A title stays with the version below it, without which it would match every version alike.
+_LINE_BREAK = r"(?:\r\n?+|\n)(?![^\w\n]*+version\b)"
 _PARAGRAPH_BREAK = r"\n\W*?\n"
 _WORD = r"[\p{L}\p{N}]++(?:\.\p{N}++)*+"
 
@@ -78,7 +80,7 @@ def scan_licenses(
 
 
 def _notices(text: Column, is_license_file: Column) -> Column:
-    headers = F.concat(F.split(text, r"[\r\n]"), F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0))
+    headers = F.concat(F.split(text, _LINE_BREAK), F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0))
     whole = F.when(is_license_file, F.array_append(F.split(text, _PARAGRAPH_BREAK), text)).otherwise(F.array())
     with_cue = F.filter(F.concat(headers, whole), lambda passage: passage.rlike(_CUES))
     return F.when(text.rlike(_CUES), F.array_distinct(with_cue))
