@@ -79,7 +79,9 @@ class CodeReader:
             bitmap_at = at + -(-count // (64 // width))
             n_ranks = -(-count // (64 * _WORDS_PER_RANK))
             ranks_at = bitmap_at + n_ranks * _WORDS_PER_RANK
-            self._levels.append(_Level(width, count, at, *((bitmap_at, ranks_at) if level < n_levels else (None, None))))
+            self._levels.append(
+                _Level(width, count, at, *((bitmap_at, ranks_at) if level < n_levels else (None, None)))
+            )
             at = ranks_at + n_ranks
 
     def __len__(self) -> int:
@@ -98,7 +100,9 @@ class CodeReader:
             if level.bitmap_at is None:
                 break
             block, bit = divmod(position, 64 * _WORDS_PER_RANK)
-            marks = int.from_bytes(self._read(level.bitmap_at + block * _WORDS_PER_RANK, _WORDS_PER_RANK), "little")
+            marks = int.from_bytes(
+                self._read(level.bitmap_at + block * _WORDS_PER_RANK, _WORDS_PER_RANK), "little"
+            )
             if not marks >> bit & 1:
                 break
             position = int(self._read(level.ranks_at + block, 1)[0]) + (marks & ((1 << bit) - 1)).bit_count()

@@ -64,7 +64,9 @@ def row_key(df: DataFrame, id_column: str, text_column: str) -> Column:
     return F.unhex(F.sha2(F.concat(F.sha2(doc_id, 256), text_of(df, text_column)), 256))
 
 
-def with_computed(df: DataFrame, value: Column, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
+def with_computed(
+    df: DataFrame, value: Column, compute: Callable[[pa.Array], Columns], schema: str
+) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` makes from pieces of the binary ``value``.
 
     Only ``value`` travels to Python. Columns of ``df`` that have the new names are replaced.

@@ -41,7 +41,9 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
-        if len(set(ranks.values())) < len(ranks) or not all(0 <= rank <= MAX_TOKEN_ID for rank in ranks.values()):
+        if len(set(ranks.values())) < len(ranks) or not all(
+            0 <= rank <= MAX_TOKEN_ID for rank in ranks.values()
+        ):
             raise ValueError(f"ranks must be distinct, and from 0 to {MAX_TOKEN_ID}")
         self._pattern = regex.compile(pattern)
         if self._pattern.groups:
@@ -112,7 +114,9 @@ def merge_bytes(data: bytes, ranks: Mapping[bytes, int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
-def encode(docs: DataFrame, codec: BytePairCodec, text_column: str = "text", round_trip: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, codec: BytePairCodec, text_column: str = "text", round_trip: bool = False
+) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` to each row, without special tokens.
 
     With ``round_trip`` the ids are decoded again in the same pass, into the binary ``decoded``.

@@ -84,14 +84,19 @@ def find_contamination(
     the benchmark that share an id are one item; one with a null id hits but is not listed.
     """
     rows, hits = _hits(docs, benchmark, winnowing, id_column, text_column, item_column, item_text_column)
-    covered = F.flatten(F.transform(F.collect_set(F.struct("first", "last")), lambda hit: F.sequence(hit.first, hit.last)))
+    covered = F.flatten(
+        F.transform(F.collect_set(F.struct("first", "last")), lambda hit: F.sequence(hit.first, hit.last))
+    )
     found = hits.groupBy("key").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.sort_array(F.array_distinct(covered)).alias("hit")
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.array_distinct(covered)).alias("hit"),
     )
     hit = F.col("hit")
     starts = F.filter(hit, lambda word, place: ~F.get(hit, place - 1).eqNullSafe(word - 1))
     lasts = F.filter(hit, lambda word, place: ~F.get(hit, place + 1).eqNullSafe(word + 1))
-    spans = F.zip_with(starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end")))
+    spans = F.zip_with(
+        starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end"))
+    )
     found = found.select("key", F.size(hit).cast("long").alias("n_hit"), "item_ids", spans.alias("spans"))
     return lookup_join(rows.drop("picks"), found, ["key"], "left").select(
         "doc_id",
@@ -150,12 +155,18 @@ def _hits(
 
 
 def _item_picks(benchmark: DataFrame, winnowing: Winnowing, item_column: str, text_column: str) -> DataFrame:
-    def of_the_items_own_window(words: Words, window: int, positions: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    def of_the_items_own_window(
+        words: Words, window: int, positions: np.ndarray, hashes: np.ndarray
+    ) -> np.ndarray:
         return np.minimum(words.counts, winnowing.window_words)[words.text_no[positions]] == window
 
-    items = benchmark.select(named(benchmark, item_column).alias("item_id"), utf8_of(benchmark, text_column).alias("text"))
+    items = benchmark.select(
+        named(benchmark, item_column).alias("item_id"), utf8_of(benchmark, text_column).alias("text")
+    )
     picked = _with_picks(items, winnowing, range(1, winnowing.window_words + 1), of_the_items_own_window)
-    picks = picked.select("item_id", F.inline("picks")).drop("position").withColumnRenamed("words", "item_words")
+    picks = (
+        picked.select("item_id", F.inline("picks")).drop("position").withColumnRenamed("words", "item_words")
+    )
     return materialize(picks.distinct())
 
 
@@ -168,18 +179,25 @@ def _with_picks(rows: DataFrame, winnowing: Winnowing, windows: Sequence[int], w
         word_hashes, found = words.hashes(), [np.zeros((3, 0), np.int64)]
         for window in windows:
             positions, hashes = winnowing.pick(words, word_hashes, window)
-            found.append(np.stack([positions, hashes, np.full_like(hashes, window)])[:, wanted(words, window, positions, hashes)])
+            chosen = wanted(words, window, positions, hashes)
+            found.append(np.stack([positions, hashes, np.full_like(hashes, window)])[:, chosen])
         found = np.hstack(found)
         positions, hashes, sizes = found[:, np.argsort(found[0])]
         first, end = (words.offsets[words.text_no[positions] + side] for side in (0, 1))
         nearby = positions[:, None] + around
         outside = (nearby < first[:, None]) | (nearby >= end[:, None])
-        context = words.vocabulary.take(pa.array(words.ids.take(nearby, mode="clip").ravel(), mask=outside.ravel()))
+        context = words.vocabulary.take(
+            pa.array(words.ids.take(nearby, mode="clip").ravel(), mask=outside.ravel())
+        )
         context = pa.ListArray.from_arrays(np.arange(len(positions) + 1) * len(around), context)
         entries = pa.StructArray.from_arrays(
-            [sizes.astype(np.int32), hashes, positions - first, context], ["window", "hash", "position", "words"]
+            [sizes.astype(np.int32), hashes, positions - first, context],
+            ["window", "hash", "position", "words"],
         )
-        return {"n_words": words.counts, "picks": pa.ListArray.from_arrays(np.searchsorted(positions, words.offsets), entries)}
+        return {
+            "n_words": words.counts,
+            "picks": pa.ListArray.from_arrays(np.searchsorted(positions, words.offsets), entries),
+        }
 
     return with_computed(rows, F.col("text"), picks, _PICKS).drop("text")
 

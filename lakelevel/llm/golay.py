@@ -38,7 +38,9 @@ def nearby_codewords(segments: np.ndarray) -> np.ndarray:
 def fuzzy_keys(fingerprints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a key and a signed fingerprint; any two within ``max_distance`` bits share a key."""
     segments = [nearby_codewords(fingerprints >> shift & ((1 << _LENGTH) - 1)) for shift in (0, _LENGTH)]
-    tables = [(segments[0][:, :, None] << _INDEX_BITS | segments[1][:, None, :]).reshape(-1, _MOST_CODEWORDS**2)]
+    tables = [
+        (segments[0][:, :, None] << _INDEX_BITS | segments[1][:, None, :]).reshape(-1, _MOST_CODEWORDS**2)
+    ]
     n_parts = max(max_distance - 2, 0)
     for low, high in pairwise(np.linspace(2 * _LENGTH, 64, n_parts + 1).astype(int).tolist()):
         part = fingerprints >> low & ((1 << (high - low)) - 1)
@@ -62,7 +64,11 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
     errors = {_syndrome(sum(wrong)): sum(wrong) for weight in range(4) for wrong in combinations(bits, weight)}
     flips = [(flip, _syndrome(flip)) for flip in (0, *bits)]
     corrections = [
-        np.resize(sorted({(flip ^ errors[syndrome ^ moved]) >> _CHECK_BITS for flip, moved in flips}), _MOST_CODEWORDS)
+        np.resize(
+            sorted({(flip ^ errors[syndrome ^ moved]) >> _CHECK_BITS for flip, moved in flips}), _MOST_CODEWORDS
+        )
         for syndrome in range(1 << _CHECK_BITS)
     ]
-    return np.array([_syndrome(index << _CHECK_BITS) for index in range(1 << _INDEX_BITS)]), np.array(corrections)
+    return np.array(
+        [_syndrome(index << _CHECK_BITS) for index in range(1 << _INDEX_BITS)]
+    ), np.array(corrections)

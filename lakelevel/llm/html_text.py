@@ -16,7 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lakelevel.llm.batches import as_bytes, utf8_of, with_computed
-from lakelevel.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, PREFORMATTED, ROW_GROUPS, Element, build_tree
+from lakelevel.llm.html_tree import (
+    BLOCKS,
+    CELLS,
+    HEADINGS,
+    LISTS,
+    PREFORMATTED,
+    ROW_GROUPS,
+    Element,
+    build_tree,
+)
 
 # Nothing is padded beyond these widths, or one long cell would inflate every row. No text is cut.
 MAX_COLUMN_WIDTH = 60
@@ -81,7 +90,10 @@ class _Flow:
     def write_lines(self, lines: list[str], marker: str = "") -> None:
         """A block of finished lines; ``marker`` leads the first, and as many spaces the others."""
         self.end_line()
-        self.write("\n".join((" " * len(marker) if number else marker) + line for number, line in enumerate(lines)), True)
+        self.write(
+            "\n".join((" " * len(marker) if number else marker) + line for number, line in enumerate(lines)),
+            True,
+        )
         self.end_line()
 
     def _append(self, text: str) -> None:
@@ -126,7 +138,9 @@ def _lay_out(node: Element | str, flow: _Flow, verbatim: bool, in_item: bool = F
 
 def _lay_out_list(element: Element, flow: _Flow, verbatim: bool) -> None:
     step = -1 if "reversed" in element.attributes else 1
-    number = _number(element, "start", 1 if step == 1 else sum(_is(child, {"li"}) for child in element.children))
+    number = _number(
+        element, "start", 1 if step == 1 else sum(_is(child, {"li"}) for child in element.children)
+    )
     for child in element.children:
         if _is(child, {"li"}):
             number = _number(child, "value", number)
@@ -147,12 +161,16 @@ def _lay_out_table(table: Element, flow: _Flow, verbatim: bool) -> None:
             end = column + max(_number(cell, "colspan", 1), 1)
             reach = row_no + _number(cell, "rowspan", 1)
             taken_until.update(dict.fromkeys(range(column, min(end, MAX_ALIGNED_COLUMNS)), reach))
-            cells.append((min(column, MAX_ALIGNED_COLUMNS), min(end, MAX_ALIGNED_COLUMNS), _lines_of(cell, verbatim)))
+            cells.append(
+                (min(column, MAX_ALIGNED_COLUMNS), min(end, MAX_ALIGNED_COLUMNS), _lines_of(cell, verbatim))
+            )
             column = end
         rows.append(cells)
 
     widths = [0] * MAX_ALIGNED_COLUMNS
-    for first, end, lines in sorted((cell for cells in rows for cell in cells), key=lambda cell: cell[1] - cell[0]):
+    for first, end, lines in sorted(
+        (cell for cells in rows for cell in cells), key=lambda cell: cell[1] - cell[0]
+    ):
         if lines and end > first:
             needed = min(max(map(_width, lines)), MAX_COLUMN_WIDTH) + _GUTTER
             widths[end - 1] += max(needed - sum(widths[first:end]), 0)

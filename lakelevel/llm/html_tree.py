@@ -23,7 +23,9 @@ BLOCKS = HEADINGS | LISTS | PREFORMATTED | frozenset(
 )
 _VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("script style title textarea xmp iframe noembed noframes".split())
-_NEVER_SHOWN = frozenset("script style title template iframe noembed noframes datalist rp desc defs audio video".split())
+_NEVER_SHOWN = frozenset(
+    "script style title template iframe noembed noframes datalist rp desc defs audio video".split()
+)
 _WRAPPERS = frozenset({"html", "head", "body"})
 _SCOPES = CELLS | {"table", "caption", "template", "button", "object", "marquee"}
 _INLINE_BARRIERS = _SCOPES | BLOCKS
@@ -128,13 +130,19 @@ class _Builder:
         attributes = {name.lower(): "".join(value) for name, *value in reversed(found)}
         parent, style = self.open[-1], attributes.get("style", "")
         hidden = tag in _NEVER_SHOWN or "hidden" in attributes or _NOT_DISPLAYED.search(style)
-        hidden = hidden or (tag == "dialog" and "open" not in attributes) or (_is_folded(parent) and tag != "summary")
+        hidden = (
+            hidden or (
+                tag == "dialog" and "open" not in attributes
+            ) or (_is_folded(parent) and tag != "summary")
+        )
         visibility = _VISIBILITY.search(style)
         visible = visibility[1].lower() == "visible" if visibility else parent.visible
         element = Element(tag, attributes, parent.displayed and not hidden, visible)
         if element.displayed:
             parent.children.append(element)
-        empty = tag in _VOID or (attribute_text.endswith("/") and any(above.tag == "svg" for above in (element, *self.open)))
+        empty = tag in _VOID or (
+            attribute_text.endswith("/") and any(above.tag == "svg" for above in (element, *self.open))
+        )
         if not empty and len(self.open) <= MAX_DEPTH:
             self.open.append(element)
 
@@ -144,7 +152,9 @@ class _Builder:
         elif tag in CELLS or tag in ROW_GROUPS or tag in ("table", "tr", "caption", "template"):
             self._close({tag}, {"table", "template"})
         elif tag in BLOCKS or tag in _SCOPES:
-            closed = self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPES | LISTS if tag == "li" else _SCOPES)
+            closed = self._close(
+                HEADINGS if tag in HEADINGS else {tag}, _SCOPES | LISTS if tag == "li" else _SCOPES
+            )
             if tag == "p" and not closed:
                 self.start("p", "")
                 self.end("p")

@@ -87,6 +87,11 @@ def standard_templates(spark: SparkSession) -> DataFrame:
     notices = [
         (identifier, notice)
         for identifier, name, short_name in _NAMES
-        for notice in (name, f"Licensed under the {name}", f"Licensed under {short_name}", f"SPDX-License-Identifier: {identifier}")
+        for notice in (
+            name,
+            f"Licensed under the {name}",
+            f"Licensed under {short_name}",
+            f"SPDX-License-Identifier: {identifier}",
+        )
     ]
     return local_frame(spark, notices + _TEXTS, "license string, text string")

@@ -64,7 +64,11 @@ def scan_licenses(
     matches = _best_templates(notices.select("notice_id", "notice").distinct(), templates, min_similarity)
     matched = materialize(lookup_join(notices.drop("notice"), matches, ["notice_id"], "inner"))
     own = matched.groupBy("row_no").agg(F.min("match").alias("own"))
-    declared = matched.where("is_license_file").groupBy(F.col("directory").alias("ancestor")).agg(F.min("match").alias("match"))
+    declared = (
+        matched.where("is_license_file")
+        .groupBy(F.col("directory").alias("ancestor"))
+        .agg(F.min("match").alias("match"))
+    )
 
     inherited = _nearest_ancestors(rows.select("directory").where("directory IS NOT NULL").distinct(), declared)
     located = rows.select("row_no", "doc_id", "path", "directory")
@@ -89,7 +93,9 @@ def _notices(text: Column, is_license_file: Column) -> Column:
 def _term_frequencies(texts: DataFrame, key: list[str], text: Column) -> DataFrame:
     """The damped frequency ``tf`` of each word and each pair of adjacent words."""
     words = F.col("words")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, following: F.concat(word, F.lit(" "), following))
+    pairs = F.zip_with(
+        words, F.slice(words, 2, F.size(words)), lambda word, following: F.concat(word, F.lit(" "), following)
+    )
     spelled_alike = F.replace(text, F.lit("licence"), F.lit("license"))
     terms = texts.select(*key, F.regexp_extract_all(spelled_alike, F.lit(_WORD), 0).alias("words"))
     terms = terms.select(*key, F.explode(F.concat(words, pairs)).alias("term")).where("term IS NOT NULL")
@@ -103,28 +109,41 @@ def _best_templates(notices: DataFrame, templates: DataFrame, min_similarity: fl
     Terms that no template has weigh as the rarest and lengthen only the notice's vector.
     """
     templates = templates.where(named(templates, "license").isNotNull())
-    templates = templates.select(named(templates, "license").alias("license"), F.lower(text_of(templates, "text")).alias("text"))
+    templates = templates.select(
+        named(templates, "license").alias("license"), F.lower(text_of(templates, "text")).alias("text")
+    )
     n_licenses = templates.select("license").distinct().count()
 
     def idf(holders: Column) -> Column:
         return F.log((1 + n_licenses) / (1 + holders)) + 1
 
     key = ["license", "template_id"]
-    terms = _term_frequencies(templates.distinct().withColumn("template_id", F.sha2("text", 256)), key, F.col("text"))
+    terms = _term_frequencies(
+        templates.distinct().withColumn("template_id", F.sha2("text", 256)), key, F.col("text")
+    )
     rarity = materialize(terms.groupBy("term").agg(idf(F.count_distinct("license")).alias("idf")))
     weighted = terms.join(rarity, "term").select(*key, "term", (F.col("tf") * F.col("idf")).alias("weight"))
     lengths = weighted.groupBy(*key).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    postings = materialize(weighted.join(lengths, key).select(*key, "term", (F.col("weight") / F.col("length")).alias("unit")))
+    postings = materialize(
+        weighted.join(lengths, key).select(*key, "term", (F.col("weight") / F.col("length")).alias("unit"))
+    )
 
     vectors = _term_frequencies(notices, ["notice_id"], F.col("notice")).join(rarity, "term", "left")
-    vectors = materialize(vectors.select("notice_id", "term", (F.col("tf") * F.coalesce("idf", idf(F.lit(1)))).alias("weight")))
+    vectors = materialize(
+        vectors.select("notice_id", "term", (F.col("tf") * F.coalesce("idf", idf(F.lit(1)))).alias("weight"))
+    )
     norms = vectors.groupBy("notice_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    products = vectors.join(postings, "term").groupBy("notice_id", *key).agg(F.sum(F.col("weight") * F.col("unit")).alias("dot"))
+    products = vectors.join(postings, "term").groupBy("notice_id", *key).agg(
+        F.sum(F.col("weight") * F.col("unit")).alias("dot")
+    )
 
     # Rounding keeps ties from depending on the order in which the sums were added up.
     cosine = F.round(F.col("dot") / F.col("norm"), 9)
-    match = F.struct((F.col("license") == PROPRIETARY).alias("last_resort"), (1 - cosine).alias("distance"), "license")
-    return products.join(norms, "notice_id").where(cosine >= min_similarity).groupBy("notice_id").agg(F.min(match).alias("match"))
+    match = F.struct(
+        (F.col("license") == PROPRIETARY).alias("last_resort"), (1 - cosine).alias("distance"), "license"
+    )
+    similar = products.join(norms, "notice_id").where(cosine >= min_similarity)
+    return similar.groupBy("notice_id").agg(F.min(match).alias("match"))
 
 
 def _nearest_ancestors(directories: DataFrame, declared: DataFrame) -> DataFrame:
@@ -133,5 +152,7 @@ def _nearest_ancestors(directories: DataFrame, declared: DataFrame) -> DataFrame
     ancestors = directories.withColumn("depth", F.explode(depths))
     ancestors = ancestors.withColumn("ancestor", F.expr("substring_index(directory, '/', depth)"))
     licensed = lookup_join(ancestors, declared, ["ancestor"], "inner")
-    nearest = licensed.groupBy("directory").agg(F.max_by(F.struct("ancestor", "match"), "depth").alias("nearest"))
+    nearest = licensed.groupBy("directory").agg(
+        F.max_by(F.struct("ancestor", "match"), "depth").alias("nearest")
+    )
     return nearest.select("directory", "nearest.*")

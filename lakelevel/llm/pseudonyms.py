@@ -84,7 +84,8 @@ class Pseudonymiser:
         return "".join(next(moved) if character.isalnum() else character for character in text)
 
     def _email(self, match: re.Match) -> str:
-        return f"{self._scramble('mailbox', match['box'])}@{self._scramble('domain', match['host'])}{match['top']}"
+        mailbox, host = self._scramble("mailbox", match["box"]), self._scramble("domain", match["host"])
+        return f"{mailbox}@{host}{match['top']}"
 
     def _iban(self, match: re.Match) -> str | None:
         country, account = match[0][:2], match[0][4:]
@@ -115,7 +116,9 @@ class Pseudonymiser:
         octets = match[0].split(".")
         if not all(int(octet) in _OCTETS[len(octet)] for octet in octets):
             return None
-        return ".".join(map(str, self._move("ip", list(map(int, octets)), [_OCTETS[len(octet)] for octet in octets])))
+        return ".".join(
+            map(str, self._move("ip", list(map(int, octets)), [_OCTETS[len(octet)] for octet in octets]))
+        )
 
     def _phone(self, match: re.Match) -> str | None:
         if not 7 <= sum(map(str.isdigit, match["number"])) <= 14:
@@ -130,13 +133,21 @@ class Pseudonymiser:
             day = date(int(fields["year"]), month, int(fields["day"]))
         except ValueError:
             return None
-        (ordinal,) = self._move("date", [day.toordinal()], [range(FIRST_DAY.toordinal(), LAST_DAY.toordinal() + 1)])
+        (ordinal,) = self._move(
+            "date", [day.toordinal()], [range(FIRST_DAY.toordinal(), LAST_DAY.toordinal() + 1)]
+        )
         day = date.fromordinal(ordinal)
         width = 1 if "name" in fields else min(len(fields["day"]), len(fields["month"]))
-        new = {"year": day.year, "name": MONTHS[day.month - 1], "month": f"{day.month:0{width}}", "day": f"{day.day:0{width}}"}
+        new = {
+            "year": day.year,
+            "name": MONTHS[day.month - 1],
+            "month": f"{day.month:0{width}}",
+            "day": f"{day.day:0{width}}",
+        }
         text = match[0]
         for name in sorted(fields, key=match.start, reverse=True):
-            text = f"{text[: match.start(name) - match.start()]}{new[name]}{text[match.end(name) - match.start() :]}"
+            start, end = (offset - match.start() for offset in match.span(name))
+            text = f"{text[:start]}{new[name]}{text[end:]}"
         return text
 
 
@@ -148,11 +159,17 @@ def _number(pattern: str) -> re.Pattern:
 _KINDS: list[tuple[str, re.Pattern, Callable[[Pseudonymiser, re.Match], str | None]]] = [
     (
         "email",
-        re.compile(r"(?<![\w.%+-])(?P<box>[\w.%+-]{1,256}+)@(?P<host>\w[\w.-]{0,252})(?P<top>\.[^\W\d_]{2,24})"),
+        re.compile(
+            r"(?<![\w.%+-])(?P<box>[\w.%+-]{1,256}+)@(?P<host>\w[\w.-]{0,252})(?P<top>\.[^\W\d_]{2,24})"
+        ),
         Pseudonymiser._email,
     ),
     ("iban", _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"), Pseudonymiser._iban),
-    ("card", _number(r"(?<!\+)(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))"), Pseudonymiser._card),
+    (
+        "card",
+        _number(r"(?<!\+)(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))"),
+        Pseudonymiser._card,
+    ),
     ("ssn", _number(r"\d{3}-\d\d-\d{4}"), Pseudonymiser._social_security),
     ("ip", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), Pseudonymiser._ip_address),
     ("date", _number(f"{_YEAR}[-/]{_MONTH}[-/]{_DAY}(?:T\\d\\d(?=:))?"), Pseudonymiser._date),
@@ -198,11 +215,15 @@ def _rewritten(docs: DataFrame, pseudonymiser: Pseudonymiser, text_column: str)
             pseudonymiser.rewrite(text.decode(errors="replace")) if _MAY_HOLD_DATA.search(text) else (None, [])
             for text in as_bytes(texts)
         ]
-        return {"__new_text": [text if spans else None for text, spans in results], "pii": [spans for _, spans in results]}
+        return {
+            "__new_text": [text if spans else None for text, spans in results],
+            "pii": [spans for _, spans in results],
+        }
 
     schema = "__new_text string, pii array<struct<kind string, start long, end long>>"
     rewritten = with_computed(docs, utf8_of(docs, text_column), rewrite, schema)
-    return rewritten.withColumn(resolve(docs, text_column), F.coalesce("__new_text", named(docs, text_column))).drop("__new_text")
+    text = F.coalesce("__new_text", named(docs, text_column))
+    return rewritten.withColumn(resolve(docs, text_column), text).drop("__new_text")
 
 
 _permutation = lru_cache(maxsize=4096)(FeistelPermutation)
@@ -212,7 +233,9 @@ _permutation = lru_cache(maxsize=4096)(FeistelPermutation)
 def _alphabet(character: str) -> str:
     """The characters of the same category among its 128 code points: a-z, A-Z or 0-9 in ASCII."""
     first, category = ord(character) & ~127, unicodedata.category(character)
-    return "".join(other for other in map(chr, range(first, first + 128)) if unicodedata.category(other) == category)
+    return "".join(
+        other for other in map(chr, range(first, first + 128)) if unicodedata.category(other) == category
+    )
 
 
 @cache

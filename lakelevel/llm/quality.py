@@ -144,7 +144,9 @@ def _outlines(vocabulary: pa.Array) -> np.ndarray:
     kinds[ord("a") : ord("z") + 1] = kinds[0x80:] = ord("a")
     kinds[ord("A") : ord("Z") + 1], kinds[ord("0") : ord("9") + 1] = ord("A"), ord("0")
     letters, first, last = np.frombuffer(data, np.uint8), offsets[:-1], offsets[1:] - 1
-    return mix(kinds[letters[first]] << 16 | kinds[letters[np.maximum(last - 1, first)]] << 8 | kinds[letters[last]])
+    return mix(
+        kinds[letters[first]] << 16 | kinds[letters[np.maximum(last - 1, first)]] << 8 | kinds[letters[last]]
+    )
 
 
 def _mean_log_ratio(words: Words, log_ratios: np.ndarray) -> np.ndarray:

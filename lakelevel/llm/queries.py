@@ -13,7 +13,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelevel.llm import bpe, decontamination, html_text, pseudonyms, quality, secret_scan, simhash, suffix_tree, token_store
+from lakelevel.llm import (
+    bpe,
+    decontamination,
+    html_text,
+    pseudonyms,
+    quality,
+    secret_scan,
+    simhash,
+    suffix_tree,
+    token_store,
+)
 from lakelevel.scratch import scratch_folder
 
 PSEUDONYM_KEY_SETTING = "spark.lakelevel.pseudonyms.secret"
@@ -51,7 +61,10 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again."""
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), byte_pair_codec(), round_trip=True)
     return encoded.select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -75,13 +88,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced, and where."""
     rewritten = pseudonyms.pseudonymise(read_table(spark, data_dir, "documents"), pseudonym_key(spark))
-    return rewritten.select("doc_id", "text", _count("pii").alias("n_replaced"), _listed(F.col("pii")).alias("spans"))
+    return rewritten.select(
+        "doc_id", "text", _count("pii").alias("n_replaced"), _listed(F.col("pii")).alias("spans")
+    )
 
 
 def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of every document. A ``source`` is a repository, owned by what precedes its first slash."""
     docs = read_table(spark, data_dir, "documents")
-    scanned = secret_scan.scan_secrets(docs, repository=F.col("source"), owner=F.substring_index("source", "/", 1))
+    scanned = secret_scan.scan_secrets(
+        docs, repository=F.col("source"), owner=F.substring_index("source", "/", 1)
+    )
 
     def having(field: str, value: object) -> Column:
         return F.filter("secrets", lambda secret: secret[field] == value)
@@ -91,7 +108,10 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
         *[_count(having("kind", kind)).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
         F.sha2(_listed(having("base", True)), 256).alias("base_sha256"),
         _listed(F.col("secrets")).alias("spans"),
-        *[_count(having("verdict", verdict)).alias(f"n_{verdict}") for verdict in ("live", "copied", "placeholder")],
+        *[
+            _count(having("verdict", verdict)).alias(f"n_{verdict}")
+            for verdict in ("live", "copied", "placeholder")
+        ],
     )
 
 
@@ -127,12 +147,16 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and its group."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
-    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return groups.select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and the visible text of every page."""
-    return html_text.extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "title", "text")
+    return (
+        html_text.extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "title", "text")
+    )
 
 
 def _tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:

@@ -33,11 +33,18 @@ class Rule:
 
 
 RULES = (
-    Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)""", 6, True),
+    Rule(
+        "assign",
+        r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)""",
+        6,
+        True,
+    ),
     Rule("access", r"(AKIA[A-Z0-9]{16,})", 20, True),
     Rule("hex", r"([0-9a-f]{24,})", 24, True),
     # The prefixes by which well-known services mark their tokens.
-    Rule("service", r"\b((?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza|npm_|hf_)[\w-]{16,})", 20),
+    Rule(
+        "service", r"\b((?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|AIza|npm_|hf_)[\w-]{16,})", 20
+    ),
     Rule("web_token", r"(?<![\w-])(eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+)", 29),
     Rule("url_password", r"://[^\s/:@]++:([^\s/@]++)(?=@)", 6),
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])", 64),
@@ -45,7 +52,9 @@ RULES = (
 )
 
 # Words and runs that people type where a secret is to go.
-PLACEHOLDERS = r"(?i)example|sample|dummy|placeholder|change_?me|your_?|redacted|password|x{5}|0{6}|123456|abcdef"
+PLACEHOLDERS = (
+    r"(?i)example|sample|dummy|placeholder|change_?me|your_?|redacted|password|x{5}|0{6}|123456|abcdef"
+)
 
 
 @dataclass(frozen=True)
@@ -79,24 +88,30 @@ def scan_secrets(
     have no secrets. All null owners count as one, as do an owner's null repositories.
     """
     text = text_of(docs, text_column)
+    found = [_matches(text, rule, rule_no, ownership) for rule_no, rule in enumerate(rules)]
     rows = docs.select(
         named(docs, id_column).alias("doc_id"),
         repository.alias("repository"),
         owner.alias("owner"),
-        F.concat(*[_matches(text, rule, rule_no, ownership) for rule_no, rule in enumerate(rules)]).alias("matches"),
+        F.concat(*found).alias("matches"),
     )
     rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
     matches = rows.select("row_no", "repository", "owner", F.inline("matches"))
 
     per_owner = matches.where("long_enough").groupBy("sha256", "owner", "repository").agg(F.lit(1))
     per_owner = per_owner.groupBy("sha256", "owner").agg(F.count("*").alias("n_repositories"))
-    spread = per_owner.groupBy("sha256").agg(F.sum("n_repositories").alias("n_repositories"), F.count("*").alias("n_owners"))
+    spread = per_owner.groupBy("sha256").agg(
+        F.sum("n_repositories").alias("n_repositories"), F.count("*").alias("n_owners")
+    )
 
-    so_far = Window.partitionBy("row_no").orderBy("rule_no", "match_no").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("row_no").orderBy("rule_no", "match_no")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = matches.withColumn("end", F.sum("advance").over(so_far)).where("long_enough")
     judged = lookup_join(placed, spread, ["sha256"], "inner", sample_from=matches.where("long_enough"))
     n_owners = F.col("n_owners")
-    copied = (n_owners >= ownership.many_owners) | ((n_owners > 1) & (F.col("n_repositories") >= ownership.many_repositories))
+    copied = (n_owners >= ownership.many_owners) | (
+        (n_owners > 1) & (F.col("n_repositories") >= ownership.many_repositories)
+    )
     judged = judged.withColumns(
         {
             "start": F.col("end") - F.col("length"),
@@ -105,10 +120,14 @@ def scan_secrets(
             "verdict": F.when(copied, "copied").when(F.col("random"), "live").otherwise("placeholder"),
         }
     )
-    secret = F.struct("start", "rule_no", "end", "kind", "base", "sha256", "n_repositories", "n_owners", "verdict")
-    secrets = F.transform(F.sort_array(F.collect_list(secret)), lambda found: found.dropFields("rule_no"))
+    secret = F.struct(
+        "start", "rule_no", "end", "kind", "base", "sha256", "n_repositories", "n_owners", "verdict"
+    )
+    secrets = F.transform(F.sort_array(F.collect_list(secret)), lambda entry: entry.dropFields("rule_no"))
     reported = judged.where("base OR verdict = 'live'").groupBy("row_no").agg(secrets.alias("secrets"))
-    return rows.join(reported, "row_no", "left").select("doc_id", F.coalesce("secrets", F.array()).alias("secrets"))
+    return rows.join(reported, "row_no", "left").select(
+        "doc_id", F.coalesce("secrets", F.array()).alias("secrets")
+    )
 
 
 def _matches(text: Column, rule: Rule, rule_no: int, ownership: Ownership) -> Column:
@@ -121,6 +140,7 @@ def _matches(text: Column, rule: Rule, rule_no: int, ownership: Ownership) -> Co
     tiles, values = (F.regexp_extract_all(text, tiling, group) for group in (0, 1))
 
     def entry(match_no: Column, advance: Column, value: Column) -> Column:
+        looks_random = ~value.rlike(PLACEHOLDERS) & (_entropy(value) >= ownership.min_bits_per_character)
         return F.struct(
             F.lit(rule_no).alias("rule_no"),
             match_no.alias("match_no"),
@@ -128,14 +148,16 @@ def _matches(text: Column, rule: Rule, rule_no: int, ownership: Ownership) -> Co
             F.length(value).alias("length"),
             (F.length(value) >= max(rule.min_length, 1)).alias("long_enough"),
             F.sha2(value, 256).alias("sha256"),
-            (~value.rlike(PLACEHOLDERS) & (_entropy(value) >= ownership.min_bits_per_character)).alias("random"),
+            looks_random.alias("random"),
         )
 
     def rewound(found: Column) -> Column:
         covered = F.aggregate(found, F.lit(0).cast("long"), lambda total, match: total + match.advance)
         return F.concat(found, F.array(entry(F.size(found), -covered, F.lit(""))))
 
-    pairs = F.zip_with(tiles, values, lambda tile, value: F.struct(F.length(tile).alias("advance"), value.alias("value")))
+    pairs = F.zip_with(
+        tiles, values, lambda tile, value: F.struct(F.length(tile).alias("advance"), value.alias("value"))
+    )
     found = F.transform(pairs, lambda pair, match_no: entry(match_no, pair.advance, pair.value))
     return F.when(text.rlike(rule.pattern), F.transform(F.array(found), rewound)[0]).otherwise(F.array())
 
@@ -147,4 +169,6 @@ def _entropy(value: Column) -> Column:
         return 1 - F.length(F.replace(value, character)) / F.length(value)
 
     characters = F.array_distinct(F.regexp_extract_all(value, F.lit("(?s)."), 0))
-    return F.aggregate(characters, F.lit(0.0), lambda bits, character: bits - share(character) * F.log2(share(character)))
+    return F.aggregate(
+        characters, F.lit(0.0), lambda bits, character: bits - share(character) * F.log2(share(character))
+    )

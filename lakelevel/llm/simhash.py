@@ -52,7 +52,9 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes), bitorder="little"), "little", signed=True)
 
 
-def with_fingerprints(docs: DataFrame, text_column: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def with_fingerprints(
+    docs: DataFrame, text_column: str = "text", shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """Add each row's :func:`simhash` as the long ``fingerprint``."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
@@ -108,7 +110,9 @@ def drop_near_duplicates(
     return distinct.join(keepers, "key", "left_semi").select("row.*")
 
 
-def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
+def fingerprint_links(
+    prints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Edges ``a``, ``b`` that connect distinct values of ``fingerprint`` just as all near pairs do."""
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {golay.MAX_DISTANCE}")
@@ -117,7 +121,9 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, block
     # The sample only decides how work is spread; every fingerprint is compared whatever it says.
     fraction = min(_SAMPLED_PER_BLOCK / block_size, 1.0)
     sizes = _keyed(prints.sample(fraction, seed=0), max_distance).groupBy("key").count()
-    large = sizes.select("key", F.ceil(F.col("count") / (fraction * block_size)).alias("blocks")).where("blocks > 1")
+    large = sizes.select(
+        "key", F.ceil(F.col("count") / (fraction * block_size)).alias("blocks")
+    ).where("blocks > 1")
     large, n_large = materialize_counted(large)
     if n_large:
         blocks = F.coalesce("blocks", F.lit(1))
@@ -125,7 +131,9 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, block
         keyed = lookup_join(keyed, large, ["key"], "left")
         keyed = keyed.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         # Two tiles whose hashes collide are merely verified together.
-        keyed = keyed.select(F.xxhash64("key", F.least(own, other), F.greatest(own, other)).alias("key"), "fingerprint")
+        keyed = keyed.select(
+            F.xxhash64("key", F.least(own, other), F.greatest(own, other)).alias("key"), "fingerprint"
+        )
     buckets = keyed.repartition(shuffle_tasks(prints.sparkSession), "key").sortWithinPartitions("key")
     return map_batches(buckets, partial(_verify_buckets, max_distance=max_distance), "a long, b long")
 
@@ -141,7 +149,9 @@ def _classes(rows: DataFrame, precedence: Column, max_distance: int) -> DataFram
 def _keyed(prints: DataFrame, max_distance: int) -> DataFrame:
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            yield dict(zip(("key", "fingerprint"), golay.fuzzy_keys(batch["fingerprint"].to_numpy(), max_distance)))
+            yield dict(
+                zip(("key", "fingerprint"), golay.fuzzy_keys(batch["fingerprint"].to_numpy(), max_distance))
+            )
 
     return map_batches(prints, keys, "key long, fingerprint long")
 
@@ -167,7 +177,9 @@ def _spanning_forest(keys: np.ndarray, prints: np.ndarray, max_distance: int) ->
     return {"a": distinct[linked], "b": distinct[roots[linked]]}
 
 
-def _near_pairs(keys: np.ndarray, prints: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _near_pairs(
+    keys: np.ndarray, prints: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of near fingerprints under one key, in bounded portions."""
     _, starts, sizes = np.unique(keys, return_index=True, return_counts=True)
     ends = np.repeat(starts + sizes, sizes)

@@ -119,7 +119,9 @@ class SuffixTree:
 
         own = (counts - settings.discount) / totals[contexts]
         backoffs = (1 - per_context(own)) / (1 - per_context(inherited))
-        divergence = per_context(counts * np.log(own / inherited)) + (totals - per_context(counts)) * np.log(backoffs)
+        divergence = (
+            per_context(counts * np.log(own / inherited)) + (totals - per_context(counts)) * np.log(backoffs)
+        )
         retained = divergence > settings.penalty * math.log(self.root_total) * per_context(None)
         probabilities = np.where(retained[contexts], own, inherited)
         self.levels.append(_Level(keys, counts, suffixes, probabilities, np.where(retained, backoffs, 1.0)))
@@ -147,7 +149,9 @@ class LanguageModel:
     n_tokens: int
 
 
-def train_model(docs: DataFrame, settings: TreeSettings = TreeSettings(), text_column: str = "text") -> LanguageModel:
+def train_model(
+    docs: DataFrame, settings: TreeSettings = TreeSettings(), text_column: str = "text"
+) -> LanguageModel:
     """Learn from every row. A-Z are lower-cased, words end at ASCII white space, and ``END`` follows."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -245,7 +249,8 @@ def _frequent_sequences(texts: DataFrame, tree: SuffixTree, least: int, n_shards
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         counted = (
-            np.unique(shared.value.candidates(_tokens(piece["text"])), return_counts=True) for piece in in_pieces(batches)
+            np.unique(shared.value.candidates(_tokens(piece["text"])), return_counts=True)
+            for piece in in_pieces(batches)
         )
         for keys, counts in _in_bounded_sums(counted):
             shards = (mix(keys.view(np.uint64)) % n_shards).astype(np.min_scalar_type(n_shards))

@@ -121,10 +121,17 @@ def write_token_store(
         for shard_no, (doc_ids, ids, counts) in enumerate(_in_shards(encoded, shard_tokens)):
             file = f"shards/{unique_name(f'{part:06}_{shard_no:04}')}.dac"
             _write_shard(f"{folder}/{file}", doc_ids, ids, counts)
-            sizes = {"n_docs": [len(counts)], "n_tokens": [len(ids)], "first_id": doc_ids[:1], "last_id": doc_ids[-1:]}
+            sizes = {
+                "n_docs": [len(counts)],
+                "n_tokens": [len(ids)],
+                "first_id": doc_ids[:1],
+                "last_id": doc_ids[-1:],
+            }
             yield {"part": [part], "shard_no": [shard_no], "file": [file], **sizes}
 
-    rows = docs.select(named(docs, id_column).cast("long").alias("doc_id"), utf8_of(docs, text_column).alias("text"))
+    rows = docs.select(
+        named(docs, id_column).cast("long").alias("doc_id"), utf8_of(docs, text_column).alias("text")
+    )
     order = [F.col("doc_id"), F.xxhash64("text")]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = materialize(map_batches(ordered, write_shards, _SHARD_SCHEMA))
@@ -180,7 +187,9 @@ def tokens_at(positions: DataFrame, folder: str, position_column: str = "positio
     return map_batches(located.sortWithinPartitions("position"), read_tokens, "position long, token_id long")
 
 
-def _in_shards(encoded: Iterator[tuple], shard_tokens: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+def _in_shards(
+    encoded: Iterator[tuple], shard_tokens: int
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Join runs of (document ids, token ids, counts) until they have ``shard_tokens``."""
 
     def joined(runs: list[tuple]) -> tuple[pa.Array, np.ndarray, np.ndarray]:

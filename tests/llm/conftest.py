@@ -38,7 +38,9 @@ ODD_ROWS = [
 @pytest.fixture(scope="session")
 def odd_docs(frame):
     """``ODD_ROWS`` in three partitions, beside columns named like the operators' own."""
-    clashing = "key row row_no n_words n_tokens score fingerprint kept word picks pii secrets license count".split()
+    clashing = (
+        "key row row_no n_words n_tokens score fingerprint kept word picks pii secrets license count".split()
+    )
     extras = {name: F.lit(name) for name in clashing} | {"a.b": F.create_map(F.lit("k"), F.lit(1))}
     return frame(ODD_ROWS, DOCS).repartition(3).withColumns(extras)
 

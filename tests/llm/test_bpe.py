@@ -43,7 +43,11 @@ def test_the_hash_is_minimal_and_perfect():
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text(st.sampled_from("ab e'st1 \n\t\x1c\x85\xa0é中😀!")) | st.text(st.characters(max_codepoint=0x52F))))
+@given(
+    st.lists(
+        st.text(st.sampled_from("ab e'st1 \n\t\x1c\x85\xa0é中😀!")) | st.text(st.characters(max_codepoint=0x52F))
+    )
+)
 def test_any_text_is_encoded_like_the_library_and_comes_back(codec, expected_ids, texts):
     encoded = codec.encode(pa.array(texts, pa.binary()))
     assert encoded.to_pylist() == [expected_ids(text) for text in texts]
@@ -52,9 +56,14 @@ def test_any_text_is_encoded_like_the_library_and_comes_back(codec, expected_ids
 
 def test_odd_rows_keep_their_other_columns(codec, expected_ids, odd_docs):
     decoded = bpe.decode(bpe.encode(odd_docs, codec), codec)
-    assert decoded.columns == [name for name in odd_docs.columns if name != "n_tokens"] + ["token_ids", "n_tokens", "decoded"]
+    assert (
+        decoded.columns == [
+            name for name in odd_docs.columns if name != "n_tokens"
+        ] + ["token_ids", "n_tokens", "decoded"]
+    )
     assert bag(decoded.select("doc_id", "token_ids", "n_tokens", "decoded")) == bag(
-        (doc_id, expected_ids(text), len(expected_ids(text)) // 4, (text or "").encode()) for doc_id, text in ODD_ROWS
+        (doc_id, expected_ids(text), len(expected_ids(text)) // 4, (text or "").encode())
+        for doc_id, text in ODD_ROWS
     )
 
 
@@ -84,19 +93,31 @@ def test_unknown_ids_and_incomplete_vocabularies_are_refused(codec):
 def test_pieces_cover_a_batch_and_give_a_long_text_its_own(monkeypatch):
     monkeypatch.setattr(batches, "PIECE_BYTES", 4)
     texts = pa.array([b"skipped", b"ab", b"", b"cd", b"efghij", b"k"])[1:]
-    assert [texts[rows].to_pylist() for rows in batches.pieces(texts)] == [[b"ab", b"", b"cd"], [b"efghij"], [b"k"]]
+    assert (
+        [
+            texts[rows].to_pylist() for rows in batches.pieces(texts)
+        ] == [[b"ab", b"", b"cd"], [b"efghij"], [b"k"]]
+    )
 
 
 @given(st.lists(st.binary() | st.text("aB \n").map(str.encode), min_size=1))
 def test_words_never_run_from_one_text_into_the_next(texts):
     words = Words.split(pa.array(texts, pa.binary()), lower=True)
     found = words.vocabulary.take(words.ids).to_pylist()
-    assert [found[low:high] for low, high in zip(words.offsets, words.offsets[1:])] == [t.lower().split() for t in texts]
+    assert (
+        [
+            found[low:high] for low, high in zip(words.offsets, words.offsets[1:])
+        ] == [t.lower().split() for t in texts]
+    )
 
 
 def test_the_memo_forgets_but_stays_right():
     memo, computed = Memo(capacity=3), []
     for first in (0, 0, 4, 8, 12, 0):
         words = [bytes([97 + number]) for number in range(first, first + 4)]
-        assert memo.lookup(words, lambda new: computed.extend(new) or [w.upper() for w in new]) == [w.upper() for w in words]
+        assert (
+            memo.lookup(
+                words, lambda new: computed.extend(new) or [w.upper() for w in new]
+            ) == [w.upper() for w in words]
+        )
     assert len(computed) == 20

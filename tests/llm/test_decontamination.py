@@ -35,8 +35,14 @@ def plain_hits(docs, items, size=10):
 
 def found_hits(result):
     rows = result.collect()
-    assert all(row.n_hit == sum(end - start for start, end in row.spans) and row.contaminated == (row.n_hit > 0) for row in rows)
-    return [(row.doc_id, row.n_words, [at for span in row.spans for at in range(*span)], row.item_ids) for row in rows]
+    assert all(
+        row.n_hit == sum(end - start for start, end in row.spans) and row.contaminated == (row.n_hit > 0)
+        for row in rows
+    )
+    return [
+        (row.doc_id, row.n_words, [at for span in row.spans for at in range(*span)], row.item_ids)
+        for row in rows
+    ]
 
 
 @pytest.mark.parametrize("winnowing", [Winnowing(), Winnowing(10, 1), Winnowing(6, 6)])
@@ -50,12 +56,22 @@ def test_nothing_is_missed_among_very_few_different_words(frame, winnowing):
 def test_odd_rows_and_items(frame, odd_docs, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 64)
     passage = prose(6, 80).split()
-    items = [(1, None), (2, "--"), (3, "ONE!"), (None, "go on, and ON"), (4, ", ".join(passage[70:]) + " else"), (4, "中文"), (5, " ".join(passage[:9]) + " x")]
+    items = [
+        (1, None),
+        (2, "--"),
+        (3, "ONE!"),
+        (None, "go on, and ON"),
+        (4, ", ".join(passage[70:]) + " else"),
+        (4, "中文"),
+        (5, " ".join(passage[:9]) + " x"),
+    ]
     expected, benchmark = list(plain_hits(ODD_ROWS, items)), frame(items, ITEMS)
     assert bag(found_hits(decontamination.find_contamination(odd_docs, benchmark))) == bag(expected)
     clean = decontamination.drop_contaminated(odd_docs, benchmark)
     assert clean.columns == odd_docs.columns
-    assert bag(clean.select("doc_id", "text")) == bag(row for row, hits in zip(ODD_ROWS, expected) if not hits[2])
+    assert bag(clean.select("doc_id", "text")) == bag(
+        row for row, hits in zip(ODD_ROWS, expected) if not hits[2]
+    )
 
 
 def test_no_rows_on_either_side(frame, odd_docs, no_docs):
@@ -66,7 +82,16 @@ def test_no_rows_on_either_side(frame, odd_docs, no_docs):
 def test_the_query_equals_looking_up_every_window(spark, corpus_dir):
     docs, items = (rows_of(queries.read_table(spark, corpus_dir, name)) for name in ("documents", "benchmark"))
     expected = [
-        (doc_id, n_words, len(hit), len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), bool(hit))
+        (
+            doc_id,
+            n_words,
+            len(hit),
+            len(ids),
+            hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(),
+            bool(hit),
+        )
         for doc_id, n_words, hit, ids in plain_hits([row[:2] for row in docs], items)
     ]
-    assert any(row[-1] for row in expected) and bag(queries.benchmark_overlap(spark, corpus_dir)) == bag(expected)
+    assert any(row[-1] for row in expected) and bag(
+        queries.benchmark_overlap(spark, corpus_dir)
+    ) == bag(expected)

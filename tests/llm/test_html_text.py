@@ -18,16 +18,33 @@ LAYOUTS = {
     "blocks": ("<h1>T</h1><div>a<div>b</div></div><div></div>c<p>d<p>e</p>f", "T\n\na\nb\nc\n\nd\n\ne\n\nf"),
     "breaks": ("a<br>b<br><br>c<br><p>d", "a\nb\n\nc\n\nd"),
     "preformatted": ("<pre>\n a  b\n\n  <b>c</b></pre>d", " a  b\n\n  c\n\nd"),
-    "lists": ("<ul><li>a<br>b<li>c<ol start=9><li>d<li>e</ol><li>f</ul>g", "* a\n  b\n* c\n  9. d\n  10. e\n* f\n\ng"),
+    "lists": (
+        "<ul><li>a<br>b<li>c<ol start=9><li>d<li>e</ol><li>f</ul>g", "* a\n  b\n* c\n  9. d\n  10. e\n* f\n\ng"
+    ),
     "numbers": ("<ol reversed><li>a<li hidden>x<li>b<li value=7>c</ol>", "3. a\n2. b\n7. c"),
-    "definitions": ("<dl><dt>a<dd>b<dt>c<dd>d</dl><blockquote>e<p>f</blockquote>", "a\n  b\nc\n  d\n\n  e\n\n  f"),
-    "table": ("<table><caption>T<tr><th>name<th>n<tr><td>中文字<td>10<tr><td><td>a<br>b</table>", "T\nname    n\n中文字  10\n        a\n        b"),
-    "spans": ("<table><td rowspan=2>a<td>b<td>c<tr><td colspan=2>wide cell<tr><td>d<td>e<td>f</table>", "a  b  c\n   wide cell\nd  e  f"),
-    "nested tables": ("<table><tr><td>a<td><table><tr><td>b<td>c<tr><td>dd<td>e</table><td>f</table>", "a  b   c  f\n   dd  e"),
-    "never shown": ('<title>t</title><style>p{}</style><script>x="</p>"</script><!-- <p>c --><template><p>t</template>a', "a"),
+    "definitions": (
+        "<dl><dt>a<dd>b<dt>c<dd>d</dl><blockquote>e<p>f</blockquote>", "a\n  b\nc\n  d\n\n  e\n\n  f"
+    ),
+    "table": (
+        "<table><caption>T<tr><th>name<th>n<tr><td>中文字<td>10<tr><td><td>a<br>b</table>",
+        "T\nname    n\n中文字  10\n        a\n        b",
+    ),
+    "spans": (
+        "<table><td rowspan=2>a<td>b<td>c<tr><td colspan=2>wide cell<tr><td>d<td>e<td>f</table>",
+        "a  b  c\n   wide cell\nd  e  f",
+    ),
+    "nested tables": (
+        "<table><tr><td>a<td><table><tr><td>b<td>c<tr><td>dd<td>e</table><td>f</table>", "a  b   c  f\n   dd  e"
+    ),
+    "never shown": (
+        '<title>t</title><style>p{}</style><script>x="</p>"</script><!-- <p>c --><template><p>t</template>a',
+        "a",
+    ),
     "hidden": ('<p hidden>x<p>a<span style="color:red; DISPLAY: none">x<b>x</b></span><dialog>x</dialog>', "a"),
     "visibility": ("<div style='visibility:hidden'>x<b style=visibility:visible>a</b></div>", "a"),
-    "details": ("<details>x<summary>a</summary><p>x</details><details open><summary>b</summary>c</details>", "a\nb\nc"),
+    "details": (
+        "<details>x<summary>a</summary><p>x</details><details open><summary>b</summary>c</details>", "a\nb\nc"
+    ),
     "broken": ('<a title="x>y">a</a></div></span><b>b<p>c</b>d<i href="', "ab\n\ncd"),
 }
 
@@ -39,7 +56,17 @@ def test_layout(name):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([f"<{end}{tag}>" for end in ("", "/") for tag in "p b li ul ol table tr td pre h1 dd br tbody caption".split()] + [None] * 9)))
+@given(
+    st.lists(
+        st.sampled_from(
+            [
+                f"<{end}{tag}>"
+                for end in ("", "/")
+                for tag in "p b li ul ol table tr td pre h1 dd br tbody caption".split()
+            ] + [None] * 9
+        )
+    )
+)
 def test_no_visible_word_is_lost_however_tags_are_mixed(parts):
     html = "".join(part or f" w{number} " for number, part in enumerate(parts))
     assert sorted(re.findall(r"w\d+", render(html)[0])) == sorted(re.findall(r"w\d+", html))

@@ -33,12 +33,22 @@ TREE = [
     ("a/main.c", "int main;", "MIT", "a"),
     ("a/src/deep/x.c", None, "MIT", "a"),
     ("a/src/A.java", APACHE_HEADER, "Apache-2.0", None),
-    ("a/vendor/COPYING.txt", "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\n" + prose(1, 300), "GPL-2.0", None),
+    (
+        "a/vendor/COPYING.txt",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\n" + prose(1, 300),
+        "GPL-2.0",
+        None,
+    ),
     ("a/vendor/lib/y.c", "", "GPL-2.0", "a/vendor"),
     ("a/vendors/z.c", "", "MIT", "a"),
     ("a/docs/LICENSE.md", "Ask us about a licence.", "MIT", "a"),
     ("b/main.c", "He lost his driving licence under odd circumstances.", None, None),
-    ("b/1.txt", prose(2, 20_000) + "\nThis work is licensed under the GNU General Public License, version 3.", "GPL-3.0", None),
+    (
+        "b/1.txt",
+        prose(2, 20_000) + "\nThis work is licensed under the GNU General Public License, version 3.",
+        "GPL-3.0",
+        None,
+    ),
     ("b/2.txt", "Licensed under CC BY-NC 4.0.\n" + prose(3, 50), "CC-BY-NC-4.0", None),
     ("b/3.txt", "Released under the MIT License.\nAll rights reserved.", "MIT", None),
     ("b/4.txt", "ALL RIGHTS RESERVED.", PROPRIETARY, None),
@@ -55,17 +65,34 @@ def test_files_have_their_own_licence_or_the_nearest_above(spark, frame):
 
 
 def test_the_similarity_is_the_cosine_and_ties_go_by_name(frame):
-    templates = [("B", "red license red text"), ("A", "red license red text"), ("C", "blue license"), (None, "x"), ("C", None)]
+    templates = [
+        ("B", "red license red text"),
+        ("A", "red license red text"),
+        ("C", "blue license"),
+        (None, "x"),
+        ("C", None),
+    ]
 
     def vector(text):
         words = text.split()
         terms = Counter(words + [" ".join(pair) for pair in zip(words, words[1:])])
-        holders = {term: sum(f" {term} " in f" {body} " for name, body in templates if name) or 1 for term in terms}
-        return {term: (1 + math.log(count)) * (math.log(4 / (1 + holders[term])) + 1) for term, count in terms.items()}
+        holders = {
+            term: sum(f" {term} " in f" {body} " for name, body in templates if name) or 1 for term in terms
+        }
+        return {
+            term: (1 + math.log(count)) * (math.log(4 / (1 + holders[term])) + 1)
+            for term, count in terms.items()
+        }
 
     notice, best = vector("the red license red"), vector(templates[0][1])
-    cosine = sum(weight * best.get(term, 0) for term, weight in notice.items()) / math.hypot(*notice.values()) / math.hypot(*best.values())
-    found = scan_licenses(frame([(1, "r/f", "The red Licence: red")], FILES), frame(templates, "license string, text string")).first()
+    cosine = (
+        sum(
+            weight * best.get(term, 0) for term, weight in notice.items()
+        ) / math.hypot(*notice.values()) / math.hypot(*best.values())
+    )
+    found = scan_licenses(
+        frame([(1, "r/f", "The red Licence: red")], FILES), frame(templates, "license string, text string")
+    ).first()
     assert (found.license, found.similarity) == ("A", pytest.approx(cosine))
 
 

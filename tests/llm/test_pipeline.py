@@ -28,7 +28,9 @@ def folder(frame, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     docs = frame([(number, prose(number, 400)) for number in range(20)] + PLANTED, DOCS)
     docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
-    frame([(number, 1) for number in range(10)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    frame(
+        [(number, 1) for number in range(10)], "doc_id long, quality int"
+    ).write.parquet(f"{folder}/labels.parquet")
     frame([(1, prose(999, 30))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -39,12 +41,16 @@ def test_each_stage_removes_or_changes_only_its_own_cases(spark, folder):
         before, docs = dict(rows_of(docs.drop("n_chars"))), materialize(stage(spark, docs, folder))
         assert docs.dtypes == [("doc_id", "bigint"), ("text", "string"), ("n_chars", "bigint")]
         after = dict(rows_of(docs.drop("n_chars")))
-        gone.append(sorted(doc_id for doc_id in before if doc_id not in after or after[doc_id] != before[doc_id]))
+        gone.append(
+            sorted(doc_id for doc_id in before if doc_id not in after or after[doc_id] != before[doc_id])
+        )
     assert gone == [[100, 101], [102, 104], [105], [106]]
     assert docs.where(F.length("text") != F.col("n_chars")).count() == 0
 
     result = corpus_pipeline.run(spark, folder).collect()
-    assert {row.doc_id for row in result} == set(after) and all(row.decodes_to_text and row.n_tokens for row in result)
+    assert {row.doc_id for row in result} == set(after) and all(
+        row.decodes_to_text and row.n_tokens for row in result
+    )
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

@@ -67,7 +67,10 @@ def test_check_digits_stay_valid():
 
 def test_one_day_stays_one_day_in_every_spelling():
     spellings = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y", "%d %B %Y", "%Y-%m-%dT08:30:00"]
-    days = {datetime.strptime(FORWARD.rewrite(date(1999, 7, 14).strftime(form))[0], form).date() for form in spellings}
+    days = {
+        datetime.strptime(FORWARD.rewrite(date(1999, 7, 14).strftime(form))[0], form).date()
+        for form in spellings
+    }
     assert len(days) == 1 and date(1999, 7, 14) not in days
 
 
@@ -78,7 +81,14 @@ def test_neighbouring_values_are_told_apart():
 
 @pytest.mark.parametrize(
     "text",
-    ["2021-02-30 and 1789-07-14", "999.1.1.1 v1.2.3.4.5", "666-12-3456", "1700000000001 ms", "3.1415926535897932", "DE00370400440532013000"]
+    [
+        "2021-02-30 and 1789-07-14",
+        "999.1.1.1 v1.2.3.4.5",
+        "666-12-3456",
+        "1700000000001 ms",
+        "3.1415926535897932",
+        "DE00370400440532013000",
+    ]
     + ["ab4111111111111111cd", "Version 2.0, 12 May @ 5", "1" * 50_000, "a" * 50_000 + "@", "+1 " * 20_000],
     ids=lambda text: text[:24],
 )

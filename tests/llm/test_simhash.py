@@ -17,7 +17,10 @@ from tests.support import bag, rows_of
 
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
-    hashes = [xxhash.xxh64_intdigest(b" ".join(words[at : at + 4]), 42) for at in range(max(len(words) - 3, bool(words)))]
+    hashes = [
+        xxhash.xxh64_intdigest(b" ".join(words[at : at + 4]), 42)
+        for at in range(max(len(words) - 3, bool(words)))
+    ]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
@@ -40,7 +43,10 @@ def plain_groups(docs):
     leader, ids = leaders(prints, near_pairs(prints)), defaultdict(list)
     for (doc_id, _), fingerprint in zip(docs, prints):
         ids[leader[fingerprint]] += [doc_id] * (doc_id is not None)
-    return [(doc_id, fingerprint, min(ids[leader[fingerprint]], default=None)) for (doc_id, _), fingerprint in zip(docs, prints)]
+    return [
+        (doc_id, fingerprint, min(ids[leader[fingerprint]], default=None))
+        for (doc_id, _), fingerprint in zip(docs, prints)
+    ]
 
 
 def test_a_segment_and_its_neighbours_reach_one_or_six_codewords():
@@ -55,7 +61,9 @@ def test_near_fingerprints_always_share_a_key(distance):
     for _ in range(distance):
         second = second ^ (1 << draw.integers(0, 64, len(first)))
     keys = defaultdict(set)
-    for key, fingerprint in zip(*(array.tolist() for array in golay.fuzzy_keys(np.append(first, second), distance))):
+    for key, fingerprint in zip(
+        *(array.tolist() for array in golay.fuzzy_keys(np.append(first, second), distance))
+    ):
         keys[fingerprint].add(key)
     assert all(keys[a] & keys[b] for a, b in zip(first.tolist(), second.tolist()))
 
@@ -64,15 +72,26 @@ def test_near_fingerprints_always_share_a_key(distance):
 def test_links_connect_what_all_pairs_connect_but_are_fewer(frame, block_size):
     draw = random.Random(1)
     centres = [0, -1, *(draw.getrandbits(64) - 2**63 for _ in range(20))]
-    prints = {centre ^ sum(1 << bit for bit in draw.sample(range(63), draw.randrange(6))) for centre in centres for _ in range(20)}
+    prints = {
+        centre ^ sum(1 << bit for bit in draw.sample(range(63), draw.randrange(6)))
+        for centre in centres
+        for _ in range(20)
+    }
     prints |= {12345 << 20 ^ draw.getrandbits(9) for _ in range(1500)}
-    links = rows_of(simhash.fingerprint_links(frame([(value,) for value in prints], "fingerprint long"), block_size=block_size))
+    links = rows_of(
+        simhash.fingerprint_links(
+            frame([(value,) for value in prints], "fingerprint long"), block_size=block_size
+        )
+    )
     assert leaders(prints, links) == leaders(prints, near_pairs(prints))
     assert len(set(links)) < len(near_pairs(prints)) / 2
 
 
 def test_odd_rows(odd_docs, no_docs):
-    found = [(doc_id, value % 2**64, group) for doc_id, value, group in rows_of(simhash.near_duplicate_groups(odd_docs))]
+    found = [
+        (doc_id, value % 2**64, group)
+        for doc_id, value, group in rows_of(simhash.near_duplicate_groups(odd_docs))
+    ]
     assert bag(found) == bag(plain_groups(ODD_ROWS))
     assert simhash.near_duplicate_groups(no_docs).count() == simhash.drop_near_duplicates(no_docs).count() == 0
 

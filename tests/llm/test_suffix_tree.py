@@ -22,7 +22,10 @@ class PlainTree:
     def __init__(self, texts, settings):
         self.depth = settings.max_depth
         self.counts = Counter(
-            tokens[at : at + n] for tokens in map(tokens_of, texts) for n in range(1, self.depth + 2) for at in range(len(tokens) - n + 1)
+            tokens[at : at + n]
+            for tokens in map(tokens_of, texts)
+            for n in range(1, self.depth + 2)
+            for at in range(len(tokens) - n + 1)
         )
         words = [count for gram, count in self.counts.items() if len(gram) == 1]
         self.n_tokens, self.total, self.states = sum(words), sum(words) + len(words) + 1, {}
@@ -36,7 +39,9 @@ class PlainTree:
             above = {token: self.probability(context[1:], token) for token in seen}
             backoff = (1 - sum(own.values())) / (1 - sum(above.values()))
             gain = sum(seen[token] * math.log(own[token] / above[token]) for token in seen)
-            if gain + (size - sum(seen.values())) * math.log(backoff) > settings.penalty * math.log(self.total) * len(seen):
+            if gain + (
+                size - sum(seen.values())
+            ) * math.log(backoff) > settings.penalty * math.log(self.total) * len(seen):
                 self.states[context] = own, backoff
 
     def probability(self, context, token):
@@ -48,7 +53,10 @@ class PlainTree:
     def scores(self, text):
         tokens = tokens_of(text)
         logs = [
-            sum(math.log10(self.probability(tokens[max(at - depth, 0) : at], token)) for at, token in enumerate(tokens))
+            sum(
+                math.log10(self.probability(tokens[max(at - depth, 0) : at], token))
+                for at, token in enumerate(tokens)
+            )
             for depth in (0, self.depth)
         ]
         return len(tokens), sum(self.counts[token,] > 0 for token in tokens), *logs
@@ -56,17 +64,29 @@ class PlainTree:
 
 def assert_same_scores(found, expected):
     assert len(found) == len(expected)
-    for row, wanted in zip(sorted(found, key=lambda r: (str(r[:3]), r[3])), sorted(expected, key=lambda r: (str(r[:3]), r[3]))):
+    for row, wanted in zip(
+        sorted(found, key=lambda r: (str(r[:3]), r[3])), sorted(expected, key=lambda r: (str(r[:3]), r[3]))
+    ):
         assert row[:3] == wanted[:3] and row[3:5] == pytest.approx(wanted[3:], rel=1e-9)
 
 
-@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(max_depth=2, min_count=1, min_share=1e-4, penalty=0.1)])
+@pytest.mark.parametrize(
+    "settings", [TreeSettings(), TreeSettings(max_depth=2, min_count=1, min_share=1e-4, penalty=0.1)]
+)
 def test_odd_rows_score_as_in_the_plain_tree(frame, odd_docs, settings):
-    texts = [text for _, text in ODD_ROWS[:-1]] + [f"{prose(n, 150, 60)} to be or not to be {prose(-n, 9)}" for n in range(60)]
-    model, plain = suffix_tree.train_model(frame(list(enumerate(texts)), DOCS).repartition(3), settings), PlainTree(texts, settings)
+    texts = [text for _, text in ODD_ROWS[:-1]] + [
+        f"{prose(n, 150, 60)} to be or not to be {prose(-n, 9)}" for n in range(60)
+    ]
+    model, plain = (
+        suffix_tree.train_model(frame(list(enumerate(texts)), DOCS).repartition(3), settings),
+        PlainTree(texts, settings),
+    )
     assert (model.n_tokens, model.tree.n_states) == (plain.n_tokens, len(plain.states))
     assert max(map(len, plain.states)) > 1
-    assert_same_scores(rows_of(suffix_tree.score_documents(odd_docs, model)), [(n, *plain.scores(text)) for n, text in ODD_ROWS])
+    assert_same_scores(
+        rows_of(suffix_tree.score_documents(odd_docs, model)),
+        [(n, *plain.scores(text)) for n, text in ODD_ROWS],
+    )
 
     vocabulary = [gram[0] for gram in plain.counts if len(gram) == 1] + [b"unseen"]
     assert sum(plain.probability((b"or", b"not", b"to"), token) for token in vocabulary) == pytest.approx(1)
@@ -77,7 +97,11 @@ def test_the_query_is_exact_and_beats_its_base_on_held_out_text(spark, corpus_di
     held_out = {doc_id for doc_id, _ in docs if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     plain = PlainTree([text for doc_id, text in docs if doc_id not in held_out], TreeSettings())
     found = queries.language_model_scores(spark, corpus_dir).collect()
-    assert {row.doc_id for row in found if row.held_out} == held_out and {row.train_tokens for row in found} == {plain.n_tokens}
+    assert (
+        {
+            row.doc_id for row in found if row.held_out
+        } == held_out and {row.train_tokens for row in found} == {plain.n_tokens}
+    )
     assert_same_scores(
         [(row.doc_id, row.n_tokens, row.n_known, row.base_score, row.score) for row in found],
         [(doc_id, *plain.scores(text)) for doc_id, text in docs],
@@ -88,4 +112,6 @@ def test_the_query_is_exact_and_beats_its_base_on_held_out_text(spark, corpus_di
 def test_no_rows_on_either_side(no_docs, odd_docs):
     model = suffix_tree.train_model(no_docs)
     assert suffix_tree.score_documents(no_docs, model).count() == 0
-    assert {(row.n_known, row.score) for row in suffix_tree.score_documents(odd_docs, model).collect()} == {(0, 0.0)}
+    assert {
+        (row.n_known, row.score) for row in suffix_tree.score_documents(odd_docs, model).collect()
+    } == {(0, 0.0)}

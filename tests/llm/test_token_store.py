@@ -25,7 +25,9 @@ def tokenizer_file(tokenizer_dir):
 @pytest.fixture(scope="module")
 def expected_ids(tokenizer_file):
     library = Tokenizer.from_file(tokenizer_file)
-    return lambda text: np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4").tobytes()
+    return lambda text: np.array(
+        [*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4"
+    ).tobytes()
 
 
 def reader_of(words, reads=None):
@@ -59,7 +61,9 @@ def test_odd_rows_are_stored_in_order(spark, tmp_path, odd_docs, tokenizer_file,
     encoder = token_store.TextEncoder(tokenizer_file, 2, by_word)
     token_store.write_token_store(odd_docs, str(tmp_path), encoder, shard_tokens=50)
     stored = sorted(rows_of(token_store.read_token_store(spark, str(tmp_path))), key=lambda row: row[1])
-    assert bag((doc_id, ids) for doc_id, _, _, ids in stored) == bag((doc_id, expected_ids(text)) for doc_id, text in ODD_ROWS)
+    assert bag((doc_id, ids) for doc_id, _, _, ids in stored) == bag(
+        (doc_id, expected_ids(text)) for doc_id, text in ODD_ROWS
+    )
     assert [row[0] for row in stored] == [None, None, -9, 1, 2, 3, 4, 5, 6, 6, 6, 2**62]
     assert [row[1] for row in stored] == np.cumsum([0, *(len(row[3]) // 4 for row in stored)])[:-1].tolist()
 
@@ -71,7 +75,10 @@ def test_any_token_can_be_read_and_strays_are_ignored(spark, frame, tmp_path, od
     with pytest.raises(AnalysisException):
         token_store.write_token_store(odd_docs.limit(1), folder, encoder)
 
-    stream = np.frombuffer(b"".join(row.token_ids for row in token_store.read_token_store(spark, folder).sort("start").collect()), "<u4")
+    stream = np.frombuffer(
+        b"".join(row.token_ids for row in token_store.read_token_store(spark, folder).sort("start").collect()),
+        "<u4",
+    )
     wanted = [*range(0, 400), *range(400, len(stream), 997), len(stream) - 1]
     positions = frame([(place,) for place in [*wanted, 0, -1, None, len(stream)]], "position long")
     assert dict(rows_of(token_store.tokens_at(positions, folder))) == {place: stream[place] for place in wanted}
@@ -84,7 +91,9 @@ def test_an_empty_store(spark, tmp_path, no_docs, tokenizer_file):
 
 def test_the_query_equals_the_library(spark, corpus_dir, expected_ids):
     expected, start = [], 0
-    for doc_id, text in sorted(rows_of(queries.read_table(spark, corpus_dir, "documents").select("doc_id", "text"))):
+    for doc_id, text in sorted(
+        rows_of(queries.read_table(spark, corpus_dir, "documents").select("doc_id", "text"))
+    ):
         ids = expected_ids(text)
         expected.append((doc_id, start, len(ids) // 4, zlib.crc32(ids)))
         start += len(ids) // 4
