@@ -31,10 +31,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in every text; ``n_chars`` follows the texts whose length changes."""
-    rewritten = pseudonyms.pseudonymise(docs.select(F.struct("*").alias("row"), "text"), queries.pseudonym_key(spark))
+    rewritten = pseudonyms.pseudonymise(
+        docs.select(F.struct("*").alias("row"), "text"), queries.pseudonym_key(spark)
+    )
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.col("row.n_chars") + F.coalesce(F.length("text") - F.length("row.text"), F.lit(0)))
+        row = row.withField(
+            "n_chars", F.col("row.n_chars") + F.coalesce(F.length("text") - F.length("row.text"), F.lit(0))
+        )
     return rewritten.select(row.alias("row")).select("row.*")
 
 
