@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakelevel.functions.equality import any_of, fingerprint_digests, fingerprint_terms, none_null
 from lakelevel.functions.names import Keys, column, columns, other_columns, resolve, resolve_keys, select_as
-from lakelevel.operators.skew import lookup_join
+from lakelevel.operators.skew import grouped_exactly, lookup_join
 from lakelevel.operators.windows import day_of, on_days
 from lakelevel.reports.fingerprints import day_fingerprints
 from lakelevel.scratch import scratch_scope
@@ -30,15 +30,13 @@ def compact_lake(
     spark, loaded = lake.sparkSession, column(resolve(lake, load_column))
     names = other_columns(lake, [resolve(lake, load_column)])
     day = day_of(lake, date_column).alias(day_column)
-    compacted = (
-        lake.groupBy(*columns(names))
-        .agg(
-            F.min(loaded).alias("first_loaded_at"),
-            F.max(loaded).alias("last_loaded_at"),
-            F.count("*").alias("n_copies"),
-        )
-        .select("*", day)
-    )
+    compacted = grouped_exactly(
+        lake,
+        names,
+        F.min(loaded).alias("first_loaded_at"),
+        F.max(loaded).alias("last_loaded_at"),
+        F.count("*").alias("n_copies"),
+    ).select("*", day)
 
     def fingerprint(rows: DataFrame, copies: Column) -> Row:
         sums = [F.sum(term * copies) for term in (F.lit(1), *fingerprint_terms())]
@@ -69,7 +67,7 @@ def repair_days(
     compared = day_fingerprints(source, spark.table(lake), date_column)
     days = [row.op_day for row in compared.where(~F.col("in_step")).select("op_day").collect()]
     if days:
-        replace_partitions(replacement.where(on_days(column(day_column), days)), lake, days)
+        replace_partitions(replacement.where(on_days(source, date_column, days)), lake, days)
     return days
 
 

@@ -18,7 +18,14 @@ from pyspark.sql.types import DataType
 from lakelevel.functions.equality import digest, paired_types
 from lakelevel.functions.names import Keys, column, columns, quoted, resolve_keys, select_as
 from lakelevel.functions.types import survives_grouping
-from lakelevel.operators.skew import distinct_rows, hot_key_hashes, lookup_join, possible_matches, repeat_rows
+from lakelevel.operators.skew import (
+    distinct_rows,
+    grouped_exactly,
+    hot_key_hashes,
+    lookup_join,
+    possible_matches,
+    repeat_rows,
+)
 
 
 def align_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -106,7 +113,11 @@ def relevant_rows(table: DataFrame, few: DataFrame) -> DataFrame:
 
 def distinct_new_rows(batch: DataFrame, table: DataFrame) -> DataFrame:
     """One copy of each row of ``batch`` that no row of a much larger ``table`` equals."""
-    counted = count_copies(__in_batch=batch, __in_table=relevant_rows(table, batch))
+    candidates = relevant_rows(table, batch)
+    if not all(survives_grouping(field.dataType) for field in batch.schema):
+        unmatched = _join_whole_rows(batch, candidates)
+        return grouped_exactly(unmatched, batch.columns, F.count("*").alias("__copies")).drop("__copies")
+    counted = count_copies(__in_batch=batch, __in_table=candidates)
     new_rows = counted.where(F.col("__in_table") == 0).drop("__in_batch", "__in_table")
     return with_types_of(new_rows, batch)
 

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakelevel.functions.equality import all_of, comparable, paired_types
-from lakelevel.functions.names import column, columns, other_columns
+from lakelevel.functions.names import column, columns, other_columns, type_of
 from lakelevel.functions.numbers import ceil_div, floor_div
+from lakelevel.functions.types import TIME_TYPES, survives_grouping
+from lakelevel.operators.windows import around_days
 from lakelevel.scratch import materialize
 
-# Salting adds at most MAX_HOT_KEYS * SALTS rows to a lookup; lighter keys are joined as they are.
+# A key is hot if it has this much of one task's share of all rows, so there are at most twice as
+# many hot keys as tasks. Fewer rows than HOT_KEY_ROWS delay no task, whatever their share.
+HOT_TASK_SHARE = 0.5
 HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 1_000
 SALTS = 256
 
 # About 100 MB as a hash table.
@@ -37,24 +40,31 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.groupBy(*columns(df.columns)).agg(F.lit(None).alias("__nothing")).drop("__nothing")
 
 
-def hot_key_hashes(rows: DataFrame, key: Sequence[Column], min_share: float = 0.0) -> list[int]:
-    """The hashes of the heaviest keys with about ``HOT_KEY_ROWS`` rows and ``min_share`` or more.
+def grouped_exactly(df: DataFrame, names: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``df.groupBy(names).agg(*aggregates)``, but each group shows values that one of its rows has.
+
+    Plain grouping would turn -0.0 into 0.0 and reorder the entries of maps.
+    """
+    altered = [name for name in names if not survives_grouping(type_of(df, name))]
+    if not altered:
+        return df.groupBy(*columns(names)).agg(*aggregates)
+    as_read = F.first(F.struct(*columns(altered))).alias("__as_read")
+    grouped = df.groupBy(*columns(names)).agg(*aggregates, as_read)
+    return grouped.withColumns({name: F.col("__as_read")[name] for name in altered}).drop("__as_read")
+
+
+def hot_key_hashes(rows: DataFrame, key: Sequence[Column], min_share: float | None = None) -> list[int]:
+    """The hashes of the keys with about ``min_share`` of all rows; by default, of the hot keys.
 
     They are found in a sample of the key columns alone. Results never depend on the answer; it
     only decides how work is spread.
     """
-    heaviest = (
-        rows.select(F.xxhash64(*key).alias("hash"))
-        .sample(_SAMPLE_FRACTION, seed=0)
-        .rollup("hash")
-        .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
-        .orderBy(F.desc("rows"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
-    # The rollup's total comes first, and has no hash.
-    return [row.hash for row in heaviest if row.hash is not None and row.rows >= min_share * heaviest[0].rows]
+    share = min_share or HOT_TASK_SHARE / shuffle_tasks(rows.sparkSession)
+    sampled = rows.select(F.xxhash64(*key).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
+    counts = sampled.rollup("hash").count().where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
+    # The total comes first, without a hash. No more than 1 / share keys can have that share of it.
+    heaviest = counts.orderBy(F.desc("count"), "hash").take(int(1 / share) + 1)
+    return [row.hash for row in heaviest[1:] if row["count"] >= share * heaviest[0]["count"]]
 
 
 def clustered(df: DataFrame, partition_by: Sequence[str], sample_from: DataFrame | None = None) -> DataFrame:
@@ -133,16 +143,21 @@ def split_by_keys_of(
 ) -> tuple[DataFrame, DataFrame]:
     """Part a large table into rows that may share their keys with ``few`` and rows that cannot.
 
-    Merging one batch with a whole lake then costs a scan of the lake instead of a shuffle. The
-    batch is counted first; beyond ``MAX_BROADCAST_HASHES`` rows nothing is broadcast and all rows
-    count as possible. Hash collisions let extra rows in, so an exact comparison must follow.
+    Merging one batch with a whole lake then costs a pruned scan of the lake instead of a shuffle.
+    At any size, rows must lie on the batch's days and between its least and greatest integer keys.
+    Up to ``MAX_BROADCAST_HASHES`` rows, the hashes of its keys are broadcast too. Both tests let
+    extra rows in, so an exact comparison must follow.
     """
-    if few.count() > MAX_BROADCAST_HASHES:
-        return rows, rows.limit(0)
     few_key, row_key = _paired_keys(few, rows, keys)
+    n_few, within = _extent(few, rows, keys)
+    surely_within = F.coalesce(within, F.lit(False))
+    if n_few > MAX_BROADCAST_HASHES:
+        return rows.where(within), rows.where(~surely_within)
     hashes = F.broadcast(few.select(F.xxhash64(*few_key).alias("__hash")))
     same_hash = F.xxhash64(*row_key) == F.col("__hash")
-    return rows.join(hashes, same_hash, "left_semi"), rows.join(hashes, same_hash, "left_anti")
+    return rows.where(within).join(hashes, same_hash, "left_semi"), rows.join(
+        hashes, same_hash & surely_within, "left_anti"
+    )
 
 
 def possible_matches(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -167,6 +182,25 @@ def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     )
 
 
+def _extent(few: DataFrame, rows: DataFrame, keys: Sequence[str]) -> tuple[int, Column]:
+    """The size of ``few``, and a condition on bare columns that ``rows`` with its keys must meet."""
+
+    def of_kind(kind: type | tuple) -> list[str]:
+        return [name for name in keys if all(isinstance(type_of(df, name), kind) for df in (few, rows))]
+
+    dated, numbered = of_kind(TIME_TYPES), of_kind(T.IntegralType)
+    days = [F.collect_set(F.unix_date(column(name).cast("date"))) for name in dated]
+    bounds = [F.array(F.min(column(name)), F.max(column(name))) for name in numbered]
+    has_null = [F.bool_or(column(name).isNull()) for name in dated + numbered]
+    n_rows, *found = few.agg(F.count("*"), *days, *bounds, *has_null).collect()[0]
+
+    within = F.lit(True)
+    for name, values, nulls in zip(dated + numbered, found, found[len(has_null) :]):
+        inside = around_days(rows, name, values) if name in dated else column(name).between(*values)
+        within &= inside | column(name).isNull() if nulls else inside
+    return n_rows, within
+
+
 def _paired_keys(
     first: DataFrame, second: DataFrame, keys: Sequence[str]
 ) -> tuple[list[Column], list[Column]]:

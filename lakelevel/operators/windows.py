@@ -5,16 +5,22 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakelevel.functions.equality import any_of
 from lakelevel.functions.names import column, resolve, type_of
 from lakelevel.functions.numbers import floor_div
 from lakelevel.functions.times import Moment, literal, to_datetime, to_day
 from lakelevel.functions.types import TEXT_TYPES, TIME_TYPES
 
+MAX_DAY_RANGES = 16
+
+_EPOCH = date(1970, 1, 1)
+
 
 @dataclass(frozen=True)
 class TimeWindow:
@@ -105,10 +111,27 @@ def day_of(df: DataFrame, name: str) -> Column:
     return time_column(df, name)[0].cast("date")
 
 
-def on_days(day: Column, days: Collection[date | None]) -> Column:
-    """True where ``day`` is one of ``days``, among which None stands for the undated rows."""
-    listed = day.isin([literal(value, T.DateType()) for value in days if value is not None])
-    return listed | day.isNull() if None in days else listed
+def on_days(df: DataFrame, name: str, days: Collection[date | None]) -> Column:
+    """True where the column ``name`` falls on one of ``days``, among which None stands for null."""
+    numbers = [(day - _EPOCH).days for day in days if day is not None]
+    listed = around_days(df, name, numbers) & F.unix_date(day_of(df, name)).isin(numbers)
+    return listed | time_column(df, name)[0].isNull() if None in days else listed
+
+
+def around_days(df: DataFrame, name: str, day_numbers: Collection[int]) -> Column:
+    """Half-open ranges on the bare column that cover these days since 1970, so that a scan is pruned.
+
+    Beyond ``MAX_DAY_RANGES`` the narrowest gaps are covered too, which lets other days in.
+    """
+    value, data_type = time_column(df, name)
+    days = sorted(set(day_numbers))
+    if not days:
+        return F.lit(False)
+    gaps = [(before + 1, after) for before, after in pairwise(days) if after > before + 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_DAY_RANGES - 1])
+    edges = [days[0], *(edge for gap in widest for edge in gap), days[-1] + 1]
+    midnights = [F.date_from_unix_date(F.lit(edge)).cast(data_type) for edge in edges]
+    return any_of((value >= low) & (value < high) for low, high in zip(midnights[::2], midnights[1::2]))
 
 
 def filter_window(df: DataFrame, name: str, start: Moment, end: Moment) -> DataFrame:

@@ -115,5 +115,5 @@ def test_a_small_batch_narrows_a_large_table(frame, rows):
 def test_a_batch_beyond_the_bound_is_not_broadcast(frame, rows, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", 1)
     possible, others = skew.split_by_keys_of(rows, frame([(4,), (7,)], "k int"), ["k"])
-    assert possible is rows
-    assert others.isEmpty()
+    assert "Broadcast" not in final_plan(possible)
+    assert (sorted(row.k for row in possible.collect()), others.count()) == ([4, 7], N - 2)
