@@ -8,13 +8,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelevel.functions.equality import digest, none_null
+from lakelevel.functions.equality import comparable, none_null
 from lakelevel.functions.names import Keys, column, columns, resolve, resolve_keys
 from lakelevel.operators.compare import anti_join_full_row
 from lakelevel.operators.skew import flag_matches, possible_matches
 from lakelevel.scratch import materialize, scratch_scope
 from lakelevel.sources.dumps import DumpFormat
-from lakelevel.sources.tables import check_absent, check_append, ensure_table, sink_append, sink_create
+from lakelevel.sources.tables import (
+    append_delta,
+    check_absent,
+    check_append,
+    ensure_table,
+    sink_append,
+    sink_create,
+)
 
 OK = "ok"
 
@@ -38,10 +45,11 @@ def with_verdicts(
     verdict of each foreign key in turn; otherwise ``ok``. ``rows`` is read several times.
     """
     keys = resolve_keys(rows, keys)
+    row = comparable(F.struct(*columns(source.columns)), source.schema)
     conflicts = (
         possible_matches(source.where(none_null(keys)), rows, keys)
         .groupBy(*columns(keys))
-        .agg((F.min(digest(source)) != F.max(digest(source))).alias("__differ"))
+        .agg((F.min(row) != F.max(row)).alias("__differ"))
         .where("__differ")
     )
     checked = flag_matches(rows, conflicts, keys, "__conflict")
@@ -66,14 +74,14 @@ def sync_with_quarantine(
     """Stage the valid new and changed rows and quarantine the others; returns both counts.
 
     The verdicts are stored before either table is written, so each row lands in exactly one. The
-    quarantine table is created on first use.
+    quarantine table is created on first use, is written first, and takes no row that it already
+    holds, so a rerun after a stop between the two writes doubles nothing.
     """
     check_append(source, staging)
     changed = materialize(anti_join_full_row(source, lake).hint("rebalance"))
     checked = materialize(with_verdicts(changed, source, keys, foreign_keys))
-    ensure_table(source.sparkSession, quarantine, checked.schema)
     is_ok = F.col("verdict") == OK
-    n_quarantined = sink_append(checked.where(~is_ok), quarantine)
+    n_quarantined = _set_aside(checked.where(~is_ok), quarantine)
     return sink_append(checked.where(is_ok).drop("verdict"), staging), n_quarantined
 
 
@@ -82,7 +90,12 @@ def load_dump(lines: DataFrame, layout: DumpFormat, target: str, quarantine: str
     """Create ``target`` from an export's good lines and quarantine the bad; returns both counts."""
     check_absent(lines.sparkSession, target)
     parsed = materialize(layout.parse(lines))
-    bad = layout.bad_lines(parsed)
-    ensure_table(lines.sparkSession, quarantine, bad.schema)
-    n_quarantined = sink_append(bad, quarantine)
+    n_quarantined = _set_aside(layout.bad_lines(parsed), quarantine)
     return sink_create(layout.good_rows(parsed), target), n_quarantined
+
+
+def _set_aside(rows: DataFrame, quarantine: str) -> int:
+    """Append the rows that the quarantine lacks; an append brings all copies of a row or none."""
+    spark = rows.sparkSession
+    ensure_table(spark, quarantine, rows.schema)
+    return append_delta(anti_join_full_row(rows, spark.table(quarantine)), quarantine)

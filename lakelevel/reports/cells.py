@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelevel.functions.equality import all_of, differs, digest, none_null
+from lakelevel.functions.equality import all_of, differs, none_null
 from lakelevel.functions.names import Keys, column, columns, other_columns, resolve, resolve_keys
 from lakelevel.functions.numbers import total
 from lakelevel.functions.times import month_of
@@ -94,17 +94,16 @@ def cosmetic_differences(
 def column_drift(source: DataFrame, lake: DataFrame, keys: Keys, date_column: str) -> DataFrame:
     """Per month and column: how many shared keys have a source value that the lake never received.
 
-    ``date_column`` is one of the keys. Rows and values of one key meet as 64-bit digests. Only a key
-    with an unmatched row can have drifted, so only those are taken apart into cells.
+    ``date_column`` is one of the keys. Only a key with an unmatched row can have drifted, so only
+    those are taken apart into cells.
     """
     keys, dated = resolve_keys(source, keys), resolve(source, date_column)
     if dated not in keys:
         raise ValueError(f"the date column {dated} must be one of the keys")
     sides = [df.where(none_null(keys)) for df in align_tables(source, lake)]
     names, month = other_columns(source, keys), month_of(column(dated)).alias("op_month")
-    digests = [df.select(*columns(keys), digest(df, names).alias("__row")) for df in sides]
     shared = materialize(
-        key_counts(row_copies(*digests), keys)
+        key_counts(row_copies(*sides), keys)
         .where((F.col("source_rows") > 0) & (F.col("lake_rows") > 0))
         .select(*columns(keys), (F.col("unmatched_rows") > 0).alias("__suspect"))
     )
@@ -114,7 +113,9 @@ def column_drift(source: DataFrame, lake: DataFrame, keys: Keys, date_column: st
         .withColumn("column_name", F.explode(F.lit(names)))
     )
 
-    values = F.array(*[digest(sides[0], [name]) for name in names])
+    # A cell is its row with all other columns null, so that cells of any type fit in one list.
+    cells = [[F.when(F.lit(name == kept), column(name)).alias(name) for name in names] for kept in names]
+    values = F.array(*[F.struct(*cell) for cell in cells])
     rows = union_all([df.withColumn("__in_lake", F.lit(side == 1)) for side, df in enumerate(sides)])
     suspects = materialize(shared.where("__suspect").drop("__suspect"))
     drifted = (

@@ -7,11 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelevel.functions.equality import digest, none_null
+from lakelevel.functions.equality import none_null
 from lakelevel.functions.names import Keys, column, columns, resolve, resolve_keys, select_as
 from lakelevel.functions.numbers import total
 from lakelevel.functions.times import Moment
-from lakelevel.operators.compare import align_tables, anti_join_keys_null_safe, union_all
+from lakelevel.operators.compare import align_tables, anti_join_keys_null_safe, count_copies, union_all
 from lakelevel.operators.components import connected_components
 from lakelevel.operators.ordering import RunningTotal
 from lakelevel.operators.skew import flag_matches, lookup_join, possible_matches
@@ -24,15 +24,16 @@ def audit_keys(df: DataFrame, candidates: Sequence[str]) -> DataFrame:
     """Test candidate keys, each a comma-separated list of names, for nulls, repeats and conflicts.
 
     Rows with a null in the key count only as ``null_rows``. A key is repeated if it has several
-    rows, and conflicting if they are not all equal. Only keys and row digests are shuffled.
+    rows, and conflicting if they are not all equal. Whole rows are shuffled once, to merge their
+    copies; each candidate then costs only a shuffle of its keys.
     """
     groupings = {candidate: resolve_keys(df, candidate) for candidate in candidates}
     rows, complete = F.col("rows"), F.col("is_complete")
     per_key = aggregate_by_each(
-        df.withColumn("__digest", digest(df)),
+        count_copies(__copies=df),
         groupings,
-        F.count("*").alias("rows"),
-        (F.min("__digest") != F.max("__digest")).alias("conflicts"),
+        F.sum("__copies").alias("rows"),
+        (F.count("*") > 1).alias("conflicts"),
     )
     return (
         with_every_label(per_key, list(groupings))
