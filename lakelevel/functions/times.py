@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,15 @@ def literal(value: object, data_type: T.DataType) -> Column:
     return F.lit(value)
 
 
+def collect_values(df: DataFrame) -> list[tuple]:
+    """A few rows, with zoned timestamps as instants in UTC; ``collect`` would use the machine's zone."""
+
+    def exact(value: object) -> object:
+        return value.astimezone(UTC) if isinstance(value, datetime) and value.tzinfo else value
+
+    return list(zip(*(map(exact, values.to_pylist()) for values in df.toArrow().columns)))
+
+
 def wall_clock(moment: Moment) -> Column:
     """``moment`` as a constant timestamp without a zone."""
     return literal(to_datetime(moment), T.TimestampNTZType())

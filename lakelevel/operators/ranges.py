@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Iterable, Sequence
+from datetime import UTC
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +28,13 @@ def split_field(df: DataFrame, name: str) -> T.StructField:
 
 
 def sorted_boundaries(boundaries: Iterable, data_type: T.DataType) -> list:
-    """Boundaries in Spark's ascending order, each once: text by code point, NaN last."""
+    """Boundaries in Spark's ascending order, each once: text by code point, NaN last.
+
+    Those of a zoned timestamp are either all instants or all times on the session's wall clock.
+    """
     values = [value for value in boundaries if value is not None]
+    if isinstance(data_type, T.TimestampType) and all(getattr(value, "tzinfo", None) for value in values):
+        return sorted({value.astimezone(UTC) for value in values})
     if isinstance(data_type, TIME_TYPES):
         values = map(to_datetime if isinstance(data_type, TIMESTAMP_TYPES) else to_day, values)
         return sorted(set(values))

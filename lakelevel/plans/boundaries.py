@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from lakelevel.functions.equality import none_null
 from lakelevel.functions.names import Keys, column, columns, resolve_keys
-from lakelevel.functions.times import from_micros, to_micros
+from lakelevel.functions.times import collect_values, from_micros, to_micros
 from lakelevel.functions.types import TIME_TYPES
 from lakelevel.operators.compare import union_all
 from lakelevel.operators.ranges import split_field
@@ -54,10 +54,10 @@ def equi_depth_boundaries(df: DataFrame, name: str, n_splits: int) -> DataFrame:
 
 @scratch_scope()
 def boundary_values(df: DataFrame, name: str, n_splits: int) -> list:
-    """The fewer than ``n_splits`` exact boundaries of one column, ascending."""
+    """The fewer than ``n_splits`` exact boundaries of one column, ascending; zoned ones as instants."""
     if n_splits == 1:
         return []
-    return [row.boundary for row in sorted(equi_depth_boundaries(df, name, n_splits).collect())]
+    return [boundary for _, boundary in sorted(collect_values(equi_depth_boundaries(df, name, n_splits)))]
 
 
 @scratch_scope()

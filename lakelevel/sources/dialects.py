@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 
@@ -26,11 +26,12 @@ class Dialect:
         return opening + name.replace(closing, closing * 2) + closing
 
     def literal(self, value: object) -> str:
-        """A constant in which quotes and backslashes are plain characters."""
+        """A constant in which quotes and backslashes are plain characters; an instant is given in UTC."""
         if isinstance(value, str):
             text = value.replace("\\", "\\\\") if self.backslash_escapes else value
             return self.text_literal.format(text.replace("'", "''"))
         if isinstance(value, datetime):
+            value = value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
             preferred = None if value.microsecond else self.whole_second_literal
             return (preferred or self.timestamp_literal).format(value.isoformat(" "))
         if isinstance(value, date):
