@@ -7,7 +7,7 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakelevel.jobs.sync import initial_load, sync_day_sliced, sync_full_table, sync_window
 from lakelevel.plans.reads import Source
@@ -16,6 +16,11 @@ from lakelevel.sources.jdbc import FETCH_SIZE, JdbcSource, typed_like
 
 PASSWORD_VARIABLE = "LAKELEVEL_PASSWORD"
 
+
+def _show(rows: DataFrame) -> None:
+    rows.show(truncate=40)
+
+
 _ARGUMENTS = {
     "lake": {"help": "the catalog table to compare with"},
     "staging": {"help": "the existing catalog table to append to"},
@@ -25,12 +30,14 @@ _ARGUMENTS = {
     "start": {"help": "the start of the window, as 2018-10-01 or '2018-10-01 06:30:00'"},
     "end": {"help": "the end of the window"},
     "days_per_slice": {"help": "how many days one task reads", "type": int},
-    "split_column": {"help": "the column on which a database read is divided"},
+    "split_column": {"help": "the column on which a database read is divided; a,b also divides heavy values"},
+    "splits": {"help": "parts to read, by default from a count; 1 is a snapshot", "type": int, "default": None},
+    "preview": {"help": "show five rows first", "action": "store_const", "const": _show, "default": None},
     "max_splits": {"help": "the most ranges to read", "type": int, "default": MAX_SPLITS},
 }
 _WINDOWED = ["lake", "staging", "keys", "date_column", "start", "end"]
 _JOBS = {
-    "window": (sync_window, _WINDOWED),
+    "window": (sync_window, [*_WINDOWED, "splits", "preview"]),
     "sliced": (sync_day_sliced, [*_WINDOWED, "days_per_slice"]),
     "full": (sync_full_table, ["lake", "staging", "split_column", "max_splits"]),
     "initial": (initial_load, ["target", "split_column", "max_splits"]),

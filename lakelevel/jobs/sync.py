@@ -7,28 +7,29 @@ position and never consulted, so a rerun stages the same rows again until the la
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakelevel.functions.equality import paired_types
 from lakelevel.functions.names import Keys, columns, resolve_keys
 from lakelevel.functions.times import Moment
+from lakelevel.operators import sampling
 from lakelevel.operators.compare import anti_join_full_row, anti_join_keys, anti_join_keys_null_safe
-from lakelevel.operators.ranges import split_field
 from lakelevel.operators.skew import clustered
 from lakelevel.operators.windows import DaySlices, day_of
 from lakelevel.plans.reads import (
     Source,
-    boundaries_from_probe,
+    check_split,
     open_source,
-    read_like_lake,
+    plan_ranges,
     read_slices,
+    read_whole,
     read_window,
 )
-from lakelevel.plans.sizing import MAX_SPLITS, Sizing, check_splits
+from lakelevel.plans.sizing import MAX_SPLITS, Sizing
 from lakelevel.scratch import scratch_scope
-from lakelevel.sources.jdbc import JdbcSource, scan_jdbc_ranges
+from lakelevel.sources.jdbc import JdbcSource, scan_jdbc_where
 from lakelevel.sources.tables import (
     Table,
     append_delta,
@@ -39,6 +40,8 @@ from lakelevel.sources.tables import (
     sink_create,
 )
 
+Preview = Callable[[DataFrame], None]
+
 
 @scratch_scope()
 def sync_window(
@@ -50,16 +53,39 @@ def sync_window(
     date_column: str,
     start: Moment,
     end: Moment,
+    *,
+    splits: int | None = None,
+    sizing: Sizing = Sizing(),
+    preview: Preview | None = None,
 ) -> int:
     """Stage the source rows of a closed window whose key the lake lacks in the same window.
 
-    A null never matches, so rows with a null in their key are staged on every run.
+    A null never matches, so rows with a null in their key are staged on every run. A database read
+    is sized from a count unless ``splits`` is given; 1 makes it a consistent snapshot. ``preview``,
+    for example ``DataFrame.show``, is handed five rows of the window before anything is staged.
     """
-    shape = open_source(spark, source)
-    check_append(shape, staging)
-    lake_keys = lake_keys_for(shape, lake, keys, date_column, start, end)
-    rows = read_window(spark, source, date_column, start, end)
-    return append_delta(anti_join_keys(rows, lake_keys, keys), staging)
+    return _stage_window(
+        spark, source, lake, staging, keys, date_column, start, end, splits, sizing, preview
+    )[1]
+
+
+def sync_window_snapshot(
+    spark: SparkSession,
+    source: Source,
+    lake: Table,
+    staging: str,
+    keys: Keys,
+    date_column: str,
+    start: Moment,
+    end: Moment,
+    preview: Preview | None = None,
+) -> DataFrame:
+    """:func:`sync_window` from one read of the source as of one moment; returns that extract.
+
+    The preview, the comparison and the result all use the stored extract, so nothing that happens
+    to the source meanwhile can lose or double a row.
+    """
+    return _stage_window(spark, source, lake, staging, keys, date_column, start, end, 1, Sizing(), preview)[0]
 
 
 @scratch_scope()
@@ -92,7 +118,7 @@ def sync_full_table(
     source: Source,
     lake: Table,
     staging: str,
-    split_column: str,
+    split_column: Keys,
     max_splits: int = MAX_SPLITS,
     *,
     sizing: Sizing = Sizing(),
@@ -100,14 +126,14 @@ def sync_full_table(
 ) -> int:
     """Stage every new or changed source row, by comparing whole rows with the lake by position.
 
-    A database is read in ranges of ``split_column`` that divide the lake evenly. ``stamp`` adds
-    trailing columns, such as a load time, to the staged rows. The lake may be its own staging
-    table; a second run then appends nothing.
+    A database is read in even ranges of ``split_column``; name a second column to divide a heavy
+    value or the nulls of the first. ``stamp`` adds trailing columns, such as a load time, to the
+    staged rows. The lake may be its own staging table; a second run then appends nothing.
     """
     shape, lake_rows, stamp = open_source(spark, source), scan_lake(spark, lake), dict(stamp or {})
     paired_types(shape.schema, lake_rows.schema)
     check_append(shape.withColumns(stamp), staging)
-    rows = read_like_lake(spark, source, lake_rows, split_column, max_splits, sizing)
+    rows = read_whole(spark, source, split_column, lake_rows, max_splits, sizing)
     return append_delta(anti_join_full_row(rows, lake_rows).withColumns(stamp), staging)
 
 
@@ -116,7 +142,7 @@ def initial_load(
     spark: SparkSession,
     source: Source,
     target: str,
-    split_column: str,
+    split_column: Keys,
     max_splits: int = MAX_SPLITS,
     *,
     sizing: Sizing = Sizing(),
@@ -126,12 +152,12 @@ def initial_load(
     A database is read in ranges of ``split_column`` that hold about equally many rows.
     """
     rows = open_source(spark, source)
-    split_field(rows, split_column)
-    check_splits(max_splits)
+    check_split(rows, split_column, max_splits)
     check_absent(spark, target)
     if isinstance(source, JdbcSource):
-        boundaries = boundaries_from_probe(spark, source, split_column, max_splits, sizing)
-        rows = scan_jdbc_ranges(spark, source, split_column, boundaries)
+        rows = scan_jdbc_where(
+            spark, source, plan_ranges(spark, source, split_column, None, max_splits, sizing)
+        )
     return sink_create(rows, target)
 
 
@@ -144,9 +170,10 @@ def extract_window(
     start: Moment,
     end: Moment,
     day_column: str,
+    splits: int | None = None,
 ) -> DataFrame:
     """Write a closed window to a new Parquet folder, one subfolder per day, and read it back."""
-    rows = read_window(spark, source, date_column, start, end)
+    rows = read_window(spark, source, date_column, start, end, splits)
     dated = rows.withColumn(day_column, day_of(rows, date_column))
     clustered(dated, [day_column]).write.partitionBy(day_column).parquet(folder)
     return spark.read.schema(dated.schema).parquet(folder)
@@ -160,3 +187,25 @@ def lake_keys_for(
     lake_keys = scan_lake_window_keys(source.sparkSession, lake, keys, date_column, start, end)
     paired_types(source.select(*columns(keys)).schema, lake_keys.schema)
     return lake_keys
+
+
+def _stage_window(
+    spark: SparkSession,
+    source: Source,
+    lake: Table,
+    staging: str,
+    keys: Keys,
+    date_column: str,
+    start: Moment,
+    end: Moment,
+    splits: int | None,
+    sizing: Sizing,
+    preview: Preview | None,
+) -> tuple[DataFrame, int]:
+    shape = open_source(spark, source)
+    check_append(shape, staging)
+    lake_keys = lake_keys_for(shape, lake, keys, date_column, start, end)
+    rows = read_window(spark, source, date_column, start, end, splits, sizing)
+    if preview is not None:
+        preview(sampling.preview(rows))
+    return rows, append_delta(anti_join_keys(rows, lake_keys, keys), staging)

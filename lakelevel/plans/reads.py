@@ -7,31 +7,41 @@ load the database again nor see it in another state.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lakelevel.functions.equality import any_of
-from lakelevel.functions.names import column
-from lakelevel.functions.times import Moment
+from lakelevel.functions.equality import any_of, none_null
+from lakelevel.functions.names import Keys, column, columns, resolve, resolve_keys, type_of
+from lakelevel.functions.times import Moment, collect_values, literal
 from lakelevel.functions.types import TEXT_TYPES
 from lakelevel.operators.ranges import split_field
+from lakelevel.operators.skew import distinct_rows
 from lakelevel.operators.windows import DaySlices, TimeWindow, filter_window
-from lakelevel.plans.boundaries import boundary_values, plan_boundaries
-from lakelevel.plans.sizing import Sizing, check_splits
+from lakelevel.plans.boundaries import boundary_values, composite_boundaries, plan_boundaries
+from lakelevel.plans.sizing import MAX_SPLITS, Sizing, check_splits
 from lakelevel.scratch import materialize, materialize_counted
 from lakelevel.sources.jdbc import (
     JdbcSource,
+    composite_conditions,
+    count_jdbc,
+    range_conditions,
     scan_jdbc,
     scan_jdbc_key_probe,
     scan_jdbc_ranges,
+    scan_jdbc_where,
     scan_jdbc_window,
     scan_jdbc_windows,
+    time_field,
+    window_condition,
 )
 from lakelevel.sources.tables import Table, scan_lake
 
+# How much larger than an even share the last range may be before the lake counts as lagging.
+_LAG_TOLERANCE = 1.5
+
 Source = JdbcSource | Table
 
 
@@ -41,12 +51,30 @@ def open_source(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def read_window(
-    spark: SparkSession, source: Source, date_column: str, start: Moment, end: Moment
+    spark: SparkSession,
+    source: Source,
+    date_column: str,
+    start: Moment,
+    end: Moment,
+    splits: int | None = None,
+    sizing: Sizing = Sizing(),
 ) -> DataFrame:
-    """The source rows of a closed window."""
-    if isinstance(source, JdbcSource):
-        return materialize(scan_jdbc_window(spark, source, date_column, start, end))
-    return filter_window(scan_lake(spark, source), date_column, start, end)
+    """The source rows of a closed window; from a database, in as many parts as its count calls for.
+
+    ``splits`` sets that number instead. With 1 the result is a snapshot of any kind of source: one
+    statement or one scan, stored before anything else happens.
+    """
+    if splits is not None:
+        check_splits(splits)
+    if not isinstance(source, JdbcSource):
+        rows = filter_window(scan_lake(spark, source), date_column, start, end)
+        return materialize(rows) if splits == 1 else rows
+    if splits is None:
+        when, window = time_field(scan_jdbc(spark, source), date_column), TimeWindow.between(start, end)
+        splits = sizing.n_splits(
+            count_jdbc(spark, source, window_condition(source.dialect, when, window)), MAX_SPLITS
+        )
+    return materialize(scan_jdbc_window(spark, source, date_column, start, end, splits))
 
 
 def read_slices(
@@ -67,22 +95,87 @@ def read_slices(
     return rows.where(any_of(window.holds(rows, date_column) for window in windows))
 
 
-def read_like_lake(
+def read_whole(
     spark: SparkSession,
     source: Source,
-    lake: DataFrame,
-    split_column: str,
-    max_splits: int,
-    sizing: Sizing,
+    split_columns: Keys,
+    lake: DataFrame | None = None,
+    max_splits: int = MAX_SPLITS,
+    sizing: Sizing = Sizing(),
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """The whole source; from a database, in ranges that would divide its lake copy evenly."""
+    """The whole source; from a database, by :func:`plan_ranges`.
+
+    ``narrow`` is applied before anything is stored, so Spark pushes its filters into the source.
+    """
     rows = open_source(spark, source)
-    split_field(rows, split_column)
-    check_splits(max_splits)
+    check_split(rows, split_columns, max_splits)
+    if not isinstance(source, JdbcSource):
+        return narrow(rows)
+    conditions = plan_ranges(spark, source, split_columns, lake, max_splits, sizing)
+    return materialize(narrow(scan_jdbc_where(spark, source, conditions)))
+
+
+def read_after(spark: SparkSession, source: Source, name: str, mark: object) -> DataFrame:
+    """The source rows whose column ``name`` is above ``mark``; a database read is sized by them alone."""
+    rows = open_source(spark, source)
+    name = resolve(rows, name)
+    above = column(name) > literal(mark, type_of(rows, name))
     if not isinstance(source, JdbcSource):
-        return rows
-    boundaries = boundaries_from_lake(rows, lake, split_column, max_splits, sizing)
-    return materialize(scan_jdbc_ranges(spark, source, split_column, boundaries))
+        return rows.where(above)
+    if isinstance(type_of(rows, name), T.TimestampType):
+        # Only Spark knows how the database spells an instant.
+        return read_whole(spark, source, name, narrow=lambda all_rows: all_rows.where(above))
+    return read_whole(
+        spark, source.where(f"{source.dialect.name(name)} > {source.dialect.literal(mark)}"), name
+    )
+
+
+def read_distinct(spark: SparkSession, source: Source, names: Sequence[str]) -> DataFrame:
+    """The distinct values of some columns; a database finds them itself."""
+    if not isinstance(source, JdbcSource):
+        return distinct_rows(scan_lake(spark, source).select(*columns(names)))
+    listed = ", ".join(map(source.dialect.name, names))
+    return materialize(scan_jdbc(spark, source.with_query(f"SELECT DISTINCT {listed} FROM {source.table}")))
+
+
+def check_split(rows: DataFrame, split_columns: Keys, max_splits: int) -> list[T.StructField]:
+    """The columns on which a read is to be divided, or ``ValueError``."""
+    check_splits(max_splits)
+    return [split_field(rows, name) for name in resolve_keys(rows, split_columns)]
+
+
+def plan_ranges(
+    spark: SparkSession,
+    source: JdbcSource,
+    split_columns: Keys,
+    lake: DataFrame | None,
+    max_splits: int,
+    sizing: Sizing,
+) -> list[str]:
+    """SQL conditions that divide a database table into parts of about equal size.
+
+    The lake's boundaries cost the database two counts. They are used unless the lake is too small
+    to give enough, or lags so far that the last range would be oversized; then the source itself is
+    measured. Further split columns divide a heavy value of the first, and its nulls.
+    """
+    shape = scan_jdbc(spark, source)
+    first, *others = splits = check_split(shape, split_columns, max_splits)
+    if others:
+        return _composite_ranges(spark, source, splits, max_splits, sizing)
+    if lake is not None:
+        n_rows = count_jdbc(spark, source)
+        wanted = sizing.n_splits(n_rows, max_splits)
+        boundaries = boundaries_from_lake(shape, lake, first.name, max_splits, sizing) if wanted > 1 else []
+        conditions = range_conditions(source.dialect, first, boundaries)
+        if wanted == 1 or (
+            len(conditions) > max(wanted / _LAG_TOLERANCE, 2)
+            and count_jdbc(spark, source, conditions[-2]) <= _LAG_TOLERANCE * n_rows / wanted
+        ):
+            return conditions
+    return range_conditions(
+        source.dialect, first, boundaries_from_probe(spark, source, first.name, max_splits, sizing)
+    )
 
 
 def boundaries_from_lake(
@@ -117,6 +210,25 @@ def boundaries_from_probe(
     return plan_boundaries(values, split.name, max_splits, sizing)
 
 
+def _composite_ranges(
+    spark: SparkSession, source: JdbcSource, splits: list[T.StructField], max_splits: int, sizing: Sizing
+) -> list[str]:
+    names, last, dialect = [split.name for split in splits], splits[-1], source.dialect
+    rough = boundaries_from_probe(spark, source, last.name, max_splits, sizing)
+    values, n_rows = materialize_counted(
+        scan_jdbc_ranges(spark, source, last.name, rough).select(*columns(names))
+    )
+    incomplete = values.where(~none_null(names))
+    n_parts = sizing.n_splits(n_rows, max_splits)
+    n_null_parts = round(n_parts * incomplete.count() / max(n_rows, 1))
+
+    cuts = composite_boundaries(values, names, max(n_parts - n_null_parts, 1)).select(*columns(names))
+    conditions = composite_conditions(dialect, splits, collect_values(cuts))
+    has_null = " OR ".join(f"{dialect.name(name)} IS NULL" for name in names)
+    null_ranges = range_conditions(dialect, last, boundary_values(incomplete, last.name, max(n_null_parts, 1)))
+    return (conditions[:-1] or [f"NOT ({has_null})"]) + [f"({has_null}) AND {part}" for part in null_ranges]
+
+
 def _equal_width_cuts(
     spark: SparkSession, source: JdbcSource, split: T.StructField, n_parts: int
 ) -> list:

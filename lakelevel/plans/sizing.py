@@ -38,6 +38,11 @@ class Sizing:
         needed = F.when(n_rows <= self.small_table, 1).otherwise(wanted)
         return F.least(needed, F.lit(max_splits)).cast("int")
 
+    def n_splits(self, n_rows: int, max_splits: int) -> int:
+        """:meth:`splits` for a count that is already known."""
+        check_splits(max_splits)
+        return min(1 if n_rows <= self.small_table else max(-(-n_rows // self.rows_per_split), 2), max_splits)
+
 
 def check_splits(n_splits: int) -> None:
     """Raise ``ValueError`` for fewer than one split."""

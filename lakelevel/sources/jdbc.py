@@ -73,12 +73,22 @@ class JdbcSource:
         options = {k: v for k, v in self.options.items() if k.lower() != "customschema"}
         return replace(self, table=f"({sql}) q", options=options)
 
+    def where(self, condition: str) -> JdbcSource:
+        """The rows of this table that meet a SQL condition."""
+        return replace(self, table=f"(SELECT * FROM {self.table} WHERE {condition}) w")
+
 
 def scan_jdbc(spark: SparkSession, source: JdbcSource) -> DataFrame:
     """The whole table through one connection, with the schema that the database reports."""
     return spark.read.jdbc(source.url, source.table, properties=source.properties)
 
 
+def count_jdbc(spark: SparkSession, source: JdbcSource, condition: str = _ALL_ROWS) -> int:
+    """The number of rows that meet a SQL condition, counted inside the database."""
+    query = f"SELECT COUNT(*) AS n_rows FROM {source.table} WHERE {condition}"
+    return int(scan_jdbc(spark, source.with_query(query)).collect()[0][0])
+
+
 def typed_like(source: JdbcSource, table: DataFrame) -> JdbcSource:
     """``source``, with each column that ``table`` could not store read in that table's type.
 
