@@ -7,14 +7,26 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelevel.functions.equality import differs, none_null
-from lakelevel.functions.names import Keys, column, columns, other_columns, resolve, resolve_keys
+from lakelevel.functions.equality import differs
+from lakelevel.functions.names import Keys, column, columns, other_columns, resolve, resolve_keys, type_of
+from lakelevel.functions.times import month_of
+from lakelevel.functions.types import TIME_TYPES
 from lakelevel.operators.compare import align_columns, distinct_new_rows, with_types_of
-from lakelevel.operators.skew import split_by_keys_of
-from lakelevel.operators.versions import latest_versions
-from lakelevel.sources.publish import clear_table, replace_table
+from lakelevel.operators.versions import latest_versions, winning_rows
+from lakelevel.operators.windows import day_of
+from lakelevel.sources.publish import (
+    clear_table,
+    in_partitions_of,
+    partition_column,
+    replace_partitions,
+    replace_table,
+)
 from lakelevel.sources.tables import append_delta, check_append, sink_create
 
+ROWS_FOR_DAILY_PARTS = 100_000_000
+HASH_PARTS = 256
+
+_BY_DAY, _BY_MONTH, _BY_HASH = "key_day", "key_month", "key_hash"
 _MIRROR_COLUMNS = ["last_action", "is_deleted"]
 
 
@@ -33,24 +45,47 @@ def promote_staging(
 
 
 def create_current_state(lake: DataFrame, table: str, keys: Keys, change_column: str) -> int:
-    """Create a table with the latest row of each key in ``lake``, and a trailing ``origin``."""
-    return sink_create(_winners(lake.withColumn("origin", F.lit("lake")), keys, change_column), table)
+    """Create a table with the latest row of each key in ``lake``, and a trailing ``origin``.
+
+    It is partitioned by the day of its first date key, or by the month below ``ROWS_FOR_DAILY_PARTS``,
+    where days would be tiny files. Without a date key it is partitioned by a hash of the keys.
+    """
+    keys = resolve_keys(lake, keys)
+    part = (
+        _BY_HASH if not _dated_keys(
+            lake, keys
+        ) else _BY_DAY if lake.count() >= ROWS_FOR_DAILY_PARTS else _BY_MONTH
+    )
+    rows = lake.withColumns({"origin": F.lit("lake"), part: _part_of(lake, keys, part)})
+    return sink_create(winning_rows(rows, keys, change_column, "origin"), table, [part], sample_from=rows)
+
+
+def read_current_state(spark: SparkSession, table: str) -> DataFrame:
+    """A current-state table without its partition column."""
+    return spark.table(table).drop(_BY_DAY, _BY_MONTH, _BY_HASH)
 
 
 def upsert_staging(staging: DataFrame, table: str, keys: Keys, change_column: str) -> None:
     """Merge staged rows into a current-state table; the row with the latest change wins.
 
     On a tie staging beats the lake, and then the greater values win, so the outcome does not
-    depend on row order. Rows with a null in their key are not merged, only kept once each. The
-    table changes in one step, or not at all.
+    depend on row order. Rows with a null in their key are not merged, only kept once each.
+
+    Only partitions with a staged row are read and rewritten. All are written before the first is
+    swapped in, so the table stays readable whenever a merge fails, and a rerun completes it.
     """
-    current = staging.sparkSession.table(table)
+    spark = staging.sparkSession
+    current, part = read_current_state(spark, table), partition_column(spark, table)
+    keys = resolve_keys(current, keys)
+    # "staging" sorts after "lake", which is what makes it win a tie.
     staged = staging.withColumn("origin", F.lit("staging"))
-    check_append(staged, table)
+    check_append(staged.withColumn(part, F.lit(None)), table)
     staged = with_types_of(staged, current).toDF(*current.columns)
-    touched, untouched = split_by_keys_of(current, staged, resolve_keys(current, keys))
-    merged = _winners(touched.unionByName(staged), keys, change_column)
-    replace_table(untouched.unionByName(merged), table)
+    staged = staged.withColumn(part, _part_of(staged, keys, part))
+    stored = in_partitions_of(spark.table(table), staged, part)
+    replace_partitions(
+        winning_rows(stored.unionByName(staged), keys, change_column, "origin"), table, sample_from=stored
+    )
 
 
 def create_mirror(loads: DataFrame, table: str, keys: Keys, load_column: str) -> int:
@@ -94,16 +129,13 @@ def mirror_source(source: DataFrame, table: str, keys: Keys) -> None:
     replace_table(merged.select("row.*", *_MIRROR_COLUMNS), table)
 
 
-def _winners(rows: DataFrame, keys: Keys, change_column: str) -> DataFrame:
-    """The greatest row of each key, by change time, then origin, then the other values."""
-    keys, changed = resolve_keys(rows, keys), resolve(rows, change_column)
-    values = other_columns(rows, [*keys, changed, "origin"])
-    # "staging" sorts after "lake", which is what makes it win a tie.
-    ranked = F.struct(*columns([changed, "origin", *values]))
-    unkeyed_row = F.when(~none_null(keys), F.struct(*columns([changed, *values])))
-    return (
-        rows.groupBy(*columns(keys), unkeyed_row.alias("__unkeyed"))
-        .agg(F.max(ranked).alias("__winner"))
-        .select(*columns(keys), "__winner.*")
-        .select(*columns(rows.columns))
-    )
+def _part_of(rows: DataFrame, keys: list[str], name: str) -> Column:
+    """The partition of each row. It depends on the key alone, so a key never moves to another."""
+    if name == _BY_HASH:
+        return F.pmod(F.xxhash64(*columns(keys)), F.lit(HASH_PARTS))
+    day = day_of(rows, _dated_keys(rows, keys)[0])
+    return day if name == _BY_DAY else month_of(day)
+
+
+def _dated_keys(rows: DataFrame, keys: list[str]) -> list[str]:
+    return [name for name in keys if isinstance(type_of(rows, name), TIME_TYPES)]

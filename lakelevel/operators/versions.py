@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakelevel.functions.equality import comparable
+from lakelevel.functions.equality import comparable, none_null
 from lakelevel.functions.names import Keys, column, columns, other_columns, resolve, resolve_keys
+from lakelevel.functions.times import Moment, literal
 from lakelevel.operators.ordering import OrderedGroups
+from lakelevel.operators.windows import TimeWindow, time_column
 
 
 def latest_versions(loads: DataFrame, keys: Keys, load_column: str) -> DataFrame:
@@ -27,6 +29,40 @@ def latest_versions(loads: DataFrame, keys: Keys, load_column: str) -> DataFrame
     )
 
 
+def winning_rows(rows: DataFrame, keys: Keys, change_column: str, tie_column: str) -> DataFrame:
+    """The greatest row of each key: by change time, then ``tie_column``, then the other values.
+
+    Null is lowest. Rows with a null in their key are not merged; each distinct one is kept once,
+    with its greatest ``tie_column``.
+    """
+    keys, changed, tie = resolve_keys(rows, keys), resolve(rows, change_column), resolve(rows, tie_column)
+    values = other_columns(rows, [*keys, changed, tie])
+    unkeyed_row = F.when(~none_null(keys), F.struct(*columns([changed, *values])))
+    return (
+        rows.groupBy(*columns(keys), unkeyed_row.alias("__unkeyed"))
+        .agg(F.max(F.struct(*columns([changed, tie, *values]))).alias("__winner"))
+        .select(*columns(keys), "__winner.*")
+        .select(*columns(rows.columns))
+    )
+
+
+def state_as_of(
+    lake: DataFrame, keys: Keys, change_column: str, load_column: str, instant: Moment
+) -> DataFrame:
+    """The keyed table as it stood at ``instant``: the :func:`winning_rows` of what was loaded by then.
+
+    A version with an earlier change time never wins by being loaded later. An append-only lake
+    records no deletions, so no key that it had by then is left out.
+    """
+    return winning_rows(lake.where(loaded_by(lake, load_column, instant)), keys, change_column, load_column)
+
+
+def loaded_by(lake: DataFrame, load_column: str, instant: Moment) -> Column:
+    """True for the rows loaded at or before ``instant``, in a form that prunes the scan."""
+    loaded, data_type = time_column(lake, load_column)
+    return loaded <= literal(TimeWindow.between(instant, instant).bounds(data_type)[1], data_type)
+
+
 def version_history(loads: DataFrame, keys: Keys, load_column: str) -> DataFrame:
     """One row per stretch of loads in which a key's values stayed the same.
 

@@ -69,8 +69,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for spark, folder in made:
-            file_system, path = _locate(spark, folder)
-            file_system.delete(path, True)
+            remove_own_folder(spark, folder)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -79,6 +78,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def count_files(spark: SparkSession, pattern: str) -> int:
+    """The number of files that match a glob."""
+    file_system, path = _locate(spark, pattern)
+    return len(file_system.globStatus(path) or ())
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run made under a :func:`unique_name`; never pass any other."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
     """A handful of control rows as a frame, without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,29 +1,34 @@
-"""Replacing what a table holds without ever overwriting or deleting a file.
+"""Replacing what a table holds without ever overwriting a file.
 
 New rows are written to a fresh folder beside the table, and only then is the catalog pointed at
 them. A job that fails leaves the table as it was, readers in flight keep their files, and a job
-may read the very table that it replaces. Earlier versions stay; :func:`superseded_files` lists
-them for whoever enforces retention.
+may read the very table that it replaces. Earlier versions stay until :func:`expire_versions` removes
+those that this run wrote; :func:`superseded_files` lists the rest for whoever enforces retention.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakelevel.functions.names import column, quoted
+from lakelevel.functions.names import column, quoted, type_of
 from lakelevel.operators.compare import with_types_of
 from lakelevel.operators.skew import clustered
-from lakelevel.scratch import local_frame, make_folder, unique_name
+from lakelevel.scratch import local_frame, make_folder, remove_own_folder, unique_name
 from lakelevel.sources.tables import check_append
 
 _VERSIONS = ".versions/"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# By table: the folder that this run last published for each partition, and those it has replaced since.
+_published: dict[str, dict[str | None, str]] = defaultdict(dict)
+_replaced: dict[str, list[str]] = defaultdict(list)
+
 
 @dataclass(frozen=True)
 class _Layout:
@@ -42,19 +47,33 @@ class _Layout:
         """Where the table was created; versions of it lie beside that folder."""
         return self.location.rstrip("/").partition(_VERSIONS)[0]
 
-    def new_version(self) -> str:
-        return self.root + _VERSIONS + unique_name("v")
+    def new_version(self, label: str = "v") -> str:
+        return self.root + _VERSIONS + unique_name(label)
+
+    def record(self, folders: Mapping[str | None, str]) -> None:
+        earlier = _published[self.root]
+        _replaced[self.root] += [earlier[value] for value in folders if value in earlier]
+        earlier.update(folders)
+
 
+def replace_table(df: DataFrame, table: str, label: str = "v") -> None:
+    """Make ``df`` the whole content of an unpartitioned table, in one step.
 
-def replace_table(df: DataFrame, table: str) -> None:
-    """Make ``df`` the whole content of an unpartitioned table, in one step."""
+    ``label``, of letters and digits, becomes the table's :func:`version_label` in that same step.
+    """
     spark = df.sparkSession
     layout = _layout(spark, table)
     if layout.partition_columns:
         raise ValueError(f"table {table} is partitioned; replace its partitions instead")
-    folder = layout.new_version()
+    folder = layout.new_version(label)
     _as_table_rows(df, table).write.format(layout.file_format).save(folder)
     spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_text(folder)}")
+    layout.record({None: folder})
+
+
+def version_label(spark: SparkSession, table: str) -> str:
+    """The label under which the table's content was published; empty if it was never replaced."""
+    return _layout(spark, table).location.partition(_VERSIONS)[2].rpartition("_")[0]
 
 
 def clear_table(spark: SparkSession, table: str) -> None:
@@ -99,6 +118,7 @@ def replace_partitions(
     for value in emptied:
         make_folder(spark, locations[value])
     _point_partitions(spark, table, name, locations, existing)
+    layout.record(locations)
 
 
 def replace_partition(df: DataFrame, table: str, value: int) -> None:
@@ -108,7 +128,21 @@ def replace_partition(df: DataFrame, table: str, value: int) -> None:
     name, folder = layout.partition_column(), layout.new_version()
     rows = _as_table_rows(df.withColumn(name, F.lit(value)), table).drop(name)
     rows.write.format(layout.file_format).save(folder)
-    _point_partitions(spark, table, name, {str(value): folder}, set(partition_values(spark, table)))
+    existing = [str(value)] if has_partition(spark, table, name, value) else []
+    _point_partitions(spark, table, name, {str(value): folder}, existing)
+    layout.record({str(value): folder})
+
+
+def expire_versions(spark: SparkSession, table: str, keep: int = 0) -> int:
+    """Remove the folders of ``table`` that this run wrote and has since replaced; returns how many.
+
+    The ``keep`` most recently replaced stay, for readers in flight. Nothing else is ever removed.
+    """
+    replaced = _replaced[_layout(spark, table).root]
+    n_expired = max(len(replaced) - keep, 0)
+    for _ in range(n_expired):
+        remove_own_folder(spark, replaced.pop(0))
+    return n_expired
 
 
 def superseded_files(spark: SparkSession, table: str) -> DataFrame:
@@ -129,6 +163,11 @@ def superseded_files(spark: SparkSession, table: str) -> DataFrame:
     return stored.join(in_use, same_file, "left_anti")
 
 
+def is_partitioned(spark: SparkSession, table: str) -> bool:
+    """Whether ``table`` has partition columns."""
+    return bool(_layout(spark, table).partition_columns)
+
+
 def partition_column(spark: SparkSession, table: str) -> str:
     """The one date or integer column by which ``table`` is partitioned."""
     return _layout(spark, table).partition_column()
@@ -140,6 +179,30 @@ def partition_values(spark: SparkSession, table: str) -> list[str | None]:
     return [None if value == _NULL_PARTITION else value for value in values]
 
 
+def in_partitions_of(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
+    """The rows in those partitions, by the column ``name``, for which ``other`` has any."""
+    values = [row[0] for row in other.select(column(name).cast("string")).distinct().collect()]
+    listed = column(name).isin(
+        [F.lit(value).cast(type_of(rows, name)) for value in values if value is not None]
+    )
+    return rows.where(listed | column(name).isNull() if None in values else listed)
+
+
+def has_partition(spark: SparkSession, table: str, name: str, value: int) -> bool:
+    """Whether ``table`` has one partition, without listing the others."""
+    return bool(spark.sql(f"SHOW PARTITIONS {table} PARTITION ({quoted(name)} = {int(value)})").collect())
+
+
+def table_property(spark: SparkSession, table: str, name: str) -> str | None:
+    """A note kept with the table in the catalog, or None."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(name)
+
+
+def set_property(spark: SparkSession, table: str, name: str, value: str) -> None:
+    """Keep a note with the table in the catalog, in one step."""
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({sql_text(name)} = {sql_text(value)})")
+
+
 def sql_text(text: str) -> str:
     """``text`` as a Spark SQL constant."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -73,11 +73,16 @@ def check_absent(spark: SparkSession, table: str) -> None:
         raise ValueError(f"table {table} already exists")
 
 
-def sink_create(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> int:
-    """Create a table of these rows and return their number. An existing table is left untouched."""
+def sink_create(
+    df: DataFrame, table: str, partition_by: Sequence[str] = (), sample_from: DataFrame | None = None
+) -> int:
+    """Create a table of these rows and return their number. An existing table is left untouched.
+
+    If ``df`` is costly, ``sample_from`` names a cheaper frame in which to look for heavy partitions.
+    """
     check_absent(df.sparkSession, table)
     return _write_counted(
-        clustered(df, partition_by),
+        clustered(df, partition_by, sample_from),
         table,
         lambda rows: rows.write.partitionBy(*partition_by).saveAsTable(table),
     )

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakelevel.jobs import merge, rewrite
+from lakelevel.jobs import merge, quarantine, rewrite
 from lakelevel.jobs.quarantine import ForeignKey, sync_with_quarantine
-from lakelevel.operators import skew
 from lakelevel.sources import publish
+from lakelevel.sources.dumps import LINE_SCHEMA, DumpFormat
 from tests.support import at, bag, stop_at_call
 
 MONDAY, TUESDAY, WEDNESDAY = (at(f"2018-10-0{n} 08:00") for n in (1, 2, 3))
@@ -35,11 +36,7 @@ def test_staging_is_kept_if_the_append_fails(spark, frame, workspace):
     assert spark.table(staging).count() == 1
 
 
-@pytest.mark.parametrize("broadcast_bound", [0, 100])
-def test_the_latest_change_wins_and_merging_twice_changes_nothing(
-    spark, frame, workspace, monkeypatch, broadcast_bound
-):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", broadcast_bound)
+def test_the_latest_change_wins_and_merging_twice_changes_nothing(spark, frame, workspace):
     schema, table = "k int, v string, t int", workspace.table("current")
     lake = [(1, "old", 1), (1, "new", 2), (2, "z", 1), (3, "alone", None), (None, "a", 1), (None, "b", 1)]
     staged = [(1, "late", 1), (2, "a", 1), (2, "b", 1), (4, None, None), (None, "a", 1)]
@@ -47,7 +44,38 @@ def test_the_latest_change_wins_and_merging_twice_changes_nothing(
     for _ in range(2):
         merge.upsert_staging(frame(staged, schema), table, "k", "t")
         from_lake = [(*row, "lake") for row in (lake[1], lake[3], lake[5])]
-        assert bag(spark.table(table)) == bag(from_lake + [(*row, "staging") for row in staged[2:]])
+        assert bag(merge.read_current_state(spark, table)) == bag(
+            from_lake + [(*row, "staging") for row in staged[2:]]
+        )
+
+
+def test_a_merge_rewrites_only_its_days_and_a_failed_one_nothing(spark, frame, workspace, monkeypatch):
+    monkeypatch.setattr(merge, "ROWS_FOR_DAILY_PARTS", 1)
+    schema, table = "k int, t timestamp_ntz, changed int", workspace.table("current")
+    held = [(1, MONDAY, 1), (2, MONDAY, 1), (1, TUESDAY, 1), (1, None, 1)]
+    merge.create_current_state(frame(held, schema), table, "k,t", "changed")
+    others = {path for path in spark.table(table).inputFiles() if "10-01" not in path}
+    stop_at_call(monkeypatch, publish, "_point_partitions", 1)
+    with pytest.raises(InterruptedError):
+        merge.upsert_staging(frame([(1, MONDAY, 2)], schema), table, "k,t", "changed")
+    assert bag(spark.table(table).select("k", "t", "changed")) == bag(held)
+    merge.upsert_staging(frame([(1, MONDAY, 2)], schema), table, "k,t", "changed")
+    assert bag(spark.table(table).select("k", "t", "changed")) == bag([(1, MONDAY, 2), *held[1:]])
+    assert len(others) == 2 and others < set(spark.table(table).inputFiles())
+
+
+def test_negative_zeros_survive_promotion_and_compaction(spark, frame, workspace):
+    schema = "x double, t timestamp_ntz"
+    lake, staging = workspace.copy_of(frame([], schema), "lake"), workspace.copy_of(
+        frame([(-0.0, MONDAY)] * 2, schema), "staging"
+    )
+    merge.promote_staging(spark, staging, lake)
+    rewrite.compact_lake(
+        spark.table(lake).withColumn("loaded", F.lit(1)), workspace.table("compact"), "t", "loaded"
+    )
+    assert bag(spark.table(lake).select("x")) == bag(
+        spark.table(workspace.table("compact")).select("x")
+    ) == bag([(-0.0,)])
 
 
 def test_a_deleted_row_stays_marked_until_the_source_has_it_again(spark, frame, workspace):
@@ -127,3 +155,23 @@ def test_each_changed_row_is_staged_or_quarantined_with_its_first_fault(spark, f
     assert sync_with_quarantine(source, held, staging, quarantine, "k", [stops]) == (3, 3)
     assert bag(spark.table(staging)) == bag(good)
     assert bag(spark.table(quarantine)) == bag(bad)
+
+
+def test_a_stop_between_the_quarantine_and_the_good_rows_doubles_nothing(spark, frame, workspace, monkeypatch):
+    source, staging, aside = (
+        frame([(1,), (None,), (None,)], "k int"), workspace.table("staging"), workspace.table("aside")
+    )
+    workspace.empty(source.schema, "staging")
+    # The damaged line is made up for the test.
+    lines, layout = frame([("f", 1, "1"), ("f", 2, "x")], LINE_SCHEMA), DumpFormat(StructType.fromDDL("a int"))
+    loaded, bad_lines = workspace.table("loaded"), workspace.table("bad_lines")
+    jobs = {
+        "sink_append": lambda: sync_with_quarantine(source, source.limit(0), staging, aside, "k"),
+        "sink_create": lambda: quarantine.load_dump(lines, layout, loaded, bad_lines),
+    }
+    for last_write, job in jobs.items():
+        stop_at_call(monkeypatch, quarantine, last_write, 1)
+        with pytest.raises(InterruptedError):
+            job()
+        job()
+    assert [spark.table(table).count() for table in (staging, aside, loaded, bad_lines)] == [1, 2, 1, 1]
