@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakelevel.functions.names import Keys, column, columns, resolve, resolve_keys, select_as
-from lakelevel.operators.compare import align_tables, anti_join_full_row
-from lakelevel.operators.skew import lookup_join
+from lakelevel.functions.names import Keys, column, columns, resolve, resolve_keys, select_as, type_of
+from lakelevel.functions.times import collect_values, literal
+from lakelevel.operators.compare import align_tables, anti_join_full_row, anti_join_keys_null_safe
+from lakelevel.operators.skew import lookup_join, possible_matches
 from lakelevel.operators.windows import day_of, on_days
+from lakelevel.plans.reads import Source, open_source, read_after, read_distinct, read_whole
 from lakelevel.reports.fingerprints import fingerprint_days
 from lakelevel.scratch import local_frame, materialize, materialize_counted, scratch_scope
-from lakelevel.sources.publish import replace_table
+from lakelevel.sources.publish import replace_table, set_property, table_property
 from lakelevel.sources.tables import (
     Table,
     append_delta,
@@ -24,6 +27,7 @@ from lakelevel.sources.tables import (
     sink_create,
 )
 
+_ROUND_UNDER_WAY = "lakelevel.round_under_way"
 _LOG_SCHEMA = (
     "round_no int, n_days int, first_day date, last_day date, rows_appended long, rows_left long"
 )
@@ -32,7 +36,7 @@ _LOG_SCHEMA = (
 @scratch_scope()
 def sync_from_high_water_mark(
     spark: SparkSession,
-    source: Table,
+    source: Source,
     lake: Table,
     staging: str,
     marks: str,
@@ -45,8 +49,10 @@ def sync_from_high_water_mark(
     do not read the lake at all. A group without a mark is staged whole, and rows without a change
     time never are. Marks are appended, the greatest one counting, and only after the rows are
     safely staged: a stop in between stages rows twice but loses none.
+
+    Only rows above the lowest mark are read. Older ones are fetched just for groups without a mark.
     """
-    rows = scan_lake(spark, source)
+    rows = open_source(spark, source)
     groups, changed = resolve_keys(rows, groups), resolve(rows, change_column)
     check_append(rows, staging)
 
@@ -57,7 +63,7 @@ def sync_from_high_water_mark(
     if not spark.catalog.tableExists(marks):
         sink_create(latest_change(scan_lake(spark, lake), changed), marks)
     current = latest_change(spark.table(marks), "mark").withColumnRenamed("mark", "__mark")
-    dated = rows.where(column(changed).isNotNull())
+    dated = _possibly_fresh(spark, source, current.where(F.col("__mark").isNotNull()), groups, changed)
     is_fresh = F.col("__mark").isNull() | (column(changed) > F.col("__mark"))
     fresh, n_fresh = materialize_counted(
         lookup_join(dated, current, groups, "left", null_safe=True).where(is_fresh).drop("__mark")
@@ -70,7 +76,7 @@ def sync_from_high_water_mark(
 
 @scratch_scope()
 def sync_changed_days(
-    spark: SparkSession, source: Table, lake: Table, staging: str, fingerprints: str, date_column: str
+    spark: SparkSession, source: Source, lake: Table, staging: str, fingerprints: str, date_column: str
 ) -> int:
     """The full-table sync, for just the days on which the source has changed since the last run.
 
@@ -78,8 +84,8 @@ def sync_changed_days(
     that still have their fingerprint cost a scan of the source, but no shuffle and no look at the
     lake. The table is renewed only after the append, so a stop in between loses nothing.
     """
-    rows, lake_rows = scan_lake(spark, source), scan_lake(spark, lake)
-    check_append(rows, staging)
+    check_append(open_source(spark, source), staging)
+    rows, lake_rows = read_whole(spark, source, date_column), scan_lake(spark, lake)
     wide_source, wide_lake = align_tables(rows, lake_rows)
     if not spark.catalog.tableExists(fingerprints):
         sink_create(fingerprint_days(wide_lake, date_column), fingerprints)
@@ -87,8 +93,8 @@ def sync_changed_days(
     days = [row.op_day for row in current.subtract(spark.table(fingerprints)).collect()]
     if not days:
         return 0
-    changed = on_days(day_of(rows, date_column), days)
-    staged = append_delta(anti_join_full_row(rows.where(changed), wide_lake.where(changed)), staging)
+    sides = [df.where(on_days(df, date_column, days)) for df in (rows, wide_lake)]
+    staged = append_delta(anti_join_full_row(*sides), staging)
     replace_table(current, fingerprints)
     return staged
 
@@ -96,7 +102,7 @@ def sync_changed_days(
 @scratch_scope()
 def catch_up_in_rounds(
     spark: SparkSession,
-    source: Table,
+    source: Source,
     target: str,
     log: str,
     date_column: str,
@@ -106,19 +112,21 @@ def catch_up_in_rounds(
 
     Every round is one commit and one row in the table ``log``. The tables are compared once to
     find the backlog, not once per round, and again when it is used up, until nothing is left. A
-    restart compares afresh, so it continues from whatever the target holds.
+    restart compares afresh, so it continues from whatever the target holds. A round is announced
+    before its append, so one that was stopped just short of its log row gets it on the restart.
     """
     if days_per_round < 1:
         raise ValueError(f"a round must cover at least one day, got {days_per_round}")
-    rows = scan_lake(spark, source)
+    rows = open_source(spark, source)
     check_append(rows, target)
     ensure_table(spark, log, _LOG_SCHEMA)
-    round_no = spark.table(log).agg(F.max("round_no")).collect()[0][0] or 0
+    n_held = spark.table(target).count()
+    round_no = _complete_log(spark, log, n_held)
     day = F.col("__day")
 
     previous_backlog = None
     while True:
-        unmatched = anti_join_full_row(scan_lake(spark, source), spark.table(target))
+        unmatched = anti_join_full_row(read_whole(spark, source, date_column), spark.table(target))
         dated = unmatched.hint("rebalance").withColumn("__day", day_of(rows, date_column))
         backlog, rows_left = materialize_counted(dated.sortWithinPartitions(day))
         if rows_left == 0:
@@ -127,12 +135,49 @@ def catch_up_in_rounds(
             raise RuntimeError(f"{target} is not catching up: {rows_left} rows are still unmatched")
         previous_backlog = rows_left
 
-        found = [row[0] for row in backlog.select(day).distinct().collect()]
-        days = sorted(found, key=lambda value: (value is None, value or date.min))
+        sizes = dict(backlog.groupBy(day).count().collect())
+        days = sorted(sizes, key=lambda value: (value is None, value or date.min))
         for first in range(0, len(days), days_per_round):
             chosen = days[first : first + days_per_round]
-            appended = sink_append(backlog.where(on_days(day, chosen)).drop(day), target)
-            round_no, rows_left = round_no + 1, rows_left - appended
+            n_rows = sum(sizes[value] for value in chosen)
+            round_no, rows_left, n_held = round_no + 1, rows_left - n_rows, n_held + n_rows
             span = [value for value in chosen if value is not None] or [None]
-            entry = round_no, len(chosen), span[0], span[-1], appended, rows_left
+            entry = round_no, len(chosen), span[0], span[-1], n_rows, rows_left
+            set_property(spark, log, _ROUND_UNDER_WAY, json.dumps([n_held, *entry], default=str))
+            sink_append(backlog.where(on_days(backlog, "__day", chosen)).drop(day), target)
             sink_append(local_frame(spark, [entry], _LOG_SCHEMA), log)
+
+
+def _possibly_fresh(
+    spark: SparkSession, source: Source, marks: DataFrame, groups: list[str], changed: str
+) -> DataFrame:
+    """The rows with a change time above the lowest mark, and perhaps all of groups without one."""
+    data_type = type_of(open_source(spark, source), changed)
+    [(lowest,)] = collect_values(marks.agg(F.min("__mark").cast(data_type)))
+    if lowest is None:
+        return read_whole(spark, source, changed, narrow=lambda rows: rows.where(column(changed).isNotNull()))
+    recent = read_after(spark, source, changed, lowest)
+    unmarked, n_unmarked = materialize_counted(
+        anti_join_keys_null_safe(read_distinct(spark, source, groups), marks, groups)
+    )
+    if not n_unmarked:
+        return recent
+    earlier = column(changed) <= literal(lowest, data_type)
+    older = read_whole(
+        spark, source, changed, narrow=lambda rows: possible_matches(rows.where(earlier), unmarked, groups)
+    )
+    return recent.unionByName(older)
+
+
+def _complete_log(spark: SparkSession, log: str, n_held: int) -> int:
+    """Log the announced round if the target has its rows but the log does not; returns the last round."""
+    last = spark.table(log).agg(F.max("round_no")).collect()[0][0] or 0
+    announced = table_property(spark, log, _ROUND_UNDER_WAY)
+    if announced is None:
+        return last
+    n_after, round_no, n_days, *span, n_rows, rows_left = json.loads(announced)
+    if round_no <= last or n_held < n_after:
+        return last
+    span = [value and date.fromisoformat(value) for value in span]
+    sink_append(local_frame(spark, [(round_no, n_days, *span, n_rows, rows_left)], _LOG_SCHEMA), log)
+    return round_no

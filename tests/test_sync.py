@@ -205,9 +205,29 @@ def test_marks_rise_only_after_the_append(spark, frame, staging, workspace, monk
     assert bag(spark.table(staging)) == bag([*fresh, (None, END, "newer")])
 
 
-def test_catching_up_continues_from_what_the_target_holds(spark, frame, lake, workspace, monkeypatch):
-    source, log = frame(SOURCE, SCHEMA), workspace.table("log")
-    stop_at_call(monkeypatch, incremental, "sink_append", 3)
+def test_marks_spare_old_rows_but_a_group_without_one_is_staged_whole(spark, frame, source, staging, workspace):
+    held = frame([(k, INSIDE, "") for k in (1, 2, 3, 5, 7, None)] + [(8, TOO_LATE[1], "")], SCHEMA)
+    runs = [
+        incremental.sync_from_high_water_mark(spark, source, held, staging, workspace.table("marks"), "k", "t")
+        for _ in range(2)
+    ]
+    assert runs == [2, 0] and bag(spark.table(staging)) == bag([NEW_AT_THE_END, HELD_TOO_EARLY])
+
+
+def test_changed_days_are_found_in_a_database(spark, database, lake, staging, workspace):
+    runs = [
+        incremental.sync_changed_days(spark, database, lake, staging, workspace.table("prints"), "t")
+        for _ in range(2)
+    ]
+    assert runs == [len(UNMATCHED), 0] and bag(spark.table(staging)) == bag(UNMATCHED)
+
+
+@pytest.mark.parametrize("stopped_write", [2, 3])
+def test_catching_up_continues_from_what_the_target_holds(
+    spark, source, lake, workspace, monkeypatch, stopped_write
+):
+    log = workspace.table("log")
+    stop_at_call(monkeypatch, incremental, "sink_append", stopped_write)
     with pytest.raises(InterruptedError):
         incremental.catch_up_in_rounds(spark, source, lake, log, "t", days_per_round=2)
     incremental.catch_up_in_rounds(spark, source, lake, log, "t", days_per_round=2)
