@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakelevel.functions.names import Keys, column, columns, other_columns, resolve, resolve_keys, select_as
-from lakelevel.operators.compare import anti_join_keys_null_safe
+from lakelevel.operators.compare import anti_join_keys_null_safe, distinct_new_rows
 from lakelevel.operators.skew import possible_matches
 from lakelevel.scratch import scratch_scope
 from lakelevel.sources.dumps import BAD_SHAPE, BAD_VALUE, HEADER, OK, DumpFormat
 from lakelevel.sources.tables import Table, scan_lake
-from lakelevel.streaming.sinks import AppendSink, SummarySink, UpsertSink
+from lakelevel.streaming.sinks import BATCH_NO, AppendSink, SummarySink, UpsertSink
 
 _TALLIES = {"header_lines": [HEADER], "good_lines": [OK], "bad_lines": [BAD_SHAPE, BAD_VALUE]}
 
@@ -20,8 +20,9 @@ _TALLIES = {"header_lines": [HEADER], "good_lines": [OK], "bad_lines": [BAD_SHAP
 def stage_missing(source: DataFrame, lake: Table, staging: str, keys: Keys) -> DataStreamWriter:
     """Append every arriving row whose key the lake lacks to ``staging``; null matches null.
 
-    A plain stream-to-table join would shuffle all the lake's keys for every batch. Here they are
-    first narrowed to those that the batch may contain.
+    A plain stream-to-table join would shuffle all the lake's keys for every batch. Here only the
+    batch's days are read, and narrowed to the keys that it may contain. ``staging`` is the stream's
+    own table, as :class:`AppendSink` makes it; any other is refused before the stream starts.
     """
     keys = resolve_keys(source, keys)
     sink = AppendSink(source.sparkSession, staging, source.schema)
@@ -38,18 +39,18 @@ def stage_missing(source: DataFrame, lake: Table, staging: str, keys: Keys) -> D
 def drop_repeats(staged: DataFrame, output: str) -> DataStreamWriter:
     """Append each distinct row to ``output`` once, however far apart its copies arrive.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them where
-    they are read; a row is new if the first and the last batch to have seen it are the same one.
+    ``dropDuplicates`` would send all copies of a row to one task and keep every row in a state store
+    for ever. Here copies are merged where they are read, and the output is its own memory: a batch
+    is compared with what earlier batches wrote on its days.
     """
     sink = AppendSink(staged.sparkSession, output, staged.schema)
-    first_copies = (
-        staged.withColumn("__batch_time", F.current_timestamp())
-        .groupBy(*columns(staged.columns))
-        .agg(F.min("__batch_time").alias("__first"), F.max("__batch_time").alias("__last"))
-        .where(F.col("__first") == F.col("__last"))
-        .select(*columns(staged.columns))
-    )
-    return first_copies.writeStream.outputMode("update").foreachBatch(sink.write)
+
+    @scratch_scope()
+    def pass_on(batch: DataFrame, batch_no: int) -> None:
+        earlier = batch.sparkSession.table(output).where(F.col(BATCH_NO) < batch_no)
+        sink.write(distinct_new_rows(batch, earlier), batch_no)
+
+    return staged.writeStream.foreachBatch(pass_on)
 
 
 def keep_latest(loads: DataFrame, table: str, keys: Keys, load_column: str) -> DataStreamWriter:
@@ -69,7 +70,7 @@ def keep_latest(loads: DataFrame, table: str, keys: Keys, load_column: str) -> D
         .select(*columns(loads.columns), "first_loaded_at", "n_rows")
     )
     sink = UpsertSink(loads.sparkSession, table, states.schema, keys)
-    return states.writeStream.outputMode("update").foreachBatch(lambda batch, _: sink.write(batch))
+    return states.writeStream.outputMode("update").foreachBatch(sink.write)
 
 
 def ingest_dumps(

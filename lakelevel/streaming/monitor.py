@@ -52,7 +52,7 @@ def flag_late_arrivals(
     )
     sink = UpsertSink(source.sparkSession, table, states.drop("__arrived").schema, change)
     return states.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _: sink.write(batch, keep=~F.col("__arrived"))
+        lambda batch, batch_no: sink.write(batch, batch_no, keep=~F.col("__arrived"))
     )
 
 

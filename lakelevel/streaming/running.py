@@ -12,8 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakelevel.operators.skew import shuffle_tasks
+from lakelevel.scratch import count_files
 
-_PART = "replay_part"
+_RUN, _PART = "replay_run", "replay_part"
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -67,20 +68,22 @@ def replay(
 ) -> None:
     """Feed stored tables to ``job`` as streams, in random order, with a restart between runs.
 
-    Each run receives its share of every table as files in an inbox below the new ``folder``. The
-    job is built anew for each run and knows of the earlier ones only through its checkpoint. It
+    Every table is dealt out once into files below the new ``folder``, and each run sees one more
+    share of them. The job is built anew for each run and knows of the earlier ones only through its checkpoint. It
     gets about one state store per file of a batch, and at least one per core.
     """
     spark, part = tables[0].sparkSession, F.floor(F.rand(seed) * runs * batches_per_run)
+    inboxes = [f"{folder}/inbox{number}" for number in range(len(tables))]
+    for table, inbox in zip(tables, inboxes):
+        dealt = table.withColumn(_PART, part).withColumn(_RUN, F.floor(F.col(_PART) / batches_per_run))
+        dealt.write.partitionBy(_RUN, _PART).parquet(inbox)
     for run in range(runs):
         streams, batch_files = [], 0
-        for number, table in enumerate(tables):
-            inbox = f"{folder}/inbox{number}"
-            share = table.withColumn(_PART, part).where(F.floor(F.col(_PART) / batches_per_run) == run)
-            share.write.partitionBy(_PART).parquet(f"{inbox}/run{run}")
-            n_files = len(spark.read.schema(table.schema).parquet(f"{inbox}/run{run}").inputFiles())
+        for table, inbox in zip(tables, inboxes):
+            n_files = count_files(spark, f"{inbox}/{_RUN}={run}/*/*.parquet")
             files_per_batch = max(1, -(-n_files // batches_per_run))
-            streams.append(read_inbox(spark, inbox, table.schema, files_per_batch))
+            arrived = f"{inbox}/{_RUN}={{{','.join(map(str, range(run + 1)))}}}"
+            streams.append(read_inbox(spark, arrived, table.schema, files_per_batch))
             batch_files += files_per_batch
         partitions = min(shuffle_tasks(spark), max(batch_files, spark.sparkContext.defaultParallelism))
         run_available(spark, job(*streams), f"{folder}/checkpoint", partitions)

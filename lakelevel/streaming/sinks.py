@@ -6,43 +6,65 @@ neither loses nor doubles a row.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
-from lakelevel.functions.equality import all_of
-from lakelevel.functions.names import column, columns
-from lakelevel.functions.numbers import floor_div
+from lakelevel.functions.names import columns
+from lakelevel.operators.versions import latest_versions
 from lakelevel.scratch import materialize, scratch_scope
-from lakelevel.sources.publish import partition_values, replace_partition, replace_partitions, replace_table
+from lakelevel.sources.publish import (
+    expire_versions,
+    has_partition,
+    is_partitioned,
+    partition_column,
+    replace_partition,
+    replace_table,
+    set_property,
+    table_property,
+)
 from lakelevel.sources.tables import ensure_table
 
 BATCH_NO = "batch_no"
-KEY_RANGE = "key_range"
+IS_REMOVED = "is_removed"
 
-KEYS_PER_RANGE = 10_000_000
-MAX_KEY_RANGES = 1_024
+BATCHES_PER_COMPACTION = 50
+SUMMARIES_KEPT = 10
+
+_KEYS = "lakelevel.keys"
+_LAST_COMPACTION = "lakelevel.last_compaction"
 
 
 def read_output(spark: SparkSession, table: str) -> DataFrame:
-    """What a stream has written to ``table`` so far, without the sink's own column."""
+    """What a stream has written to ``table`` so far, without the sink's own columns."""
     spark.catalog.refreshTable(table)
-    return spark.table(table).drop(BATCH_NO, KEY_RANGE)
+    keys = table_property(spark, table, _KEYS)
+    if keys is None:
+        return spark.table(table).drop(BATCH_NO)
+    latest = latest_versions(_since_compaction(spark, table), json.loads(keys), BATCH_NO)
+    return latest.where(~F.col(IS_REMOVED)).drop(BATCH_NO, IS_REMOVED)
 
 
 class AppendSink:
     """An ever-growing table in which each batch is one partition."""
 
     def __init__(self, spark: SparkSession, table: str, schema: StructType):
+        """Creates ``table``, and refuses an existing one in which a batch could not be replaced."""
         self._table = table
         ensure_table(spark, table, _extended(schema, BATCH_NO), partition_by=BATCH_NO)
+        if not is_partitioned(spark, table) or partition_column(spark, table) != BATCH_NO:
+            raise ValueError(
+                f"a stream cannot append to {table} exactly once, as it is not partitioned by "
+                f"{BATCH_NO}; name a new table, which will be created"
+            )
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Append ``rows``; a repeated batch takes the place of its first attempt."""
-        written = map(int, partition_values(rows.sparkSession, self._table))
-        _check_not_ahead(self._table, max(written, default=None), batch_no)
+        if has_partition(rows.sparkSession, self._table, BATCH_NO, batch_no + 1):
+            _check_not_ahead(self._table, batch_no + 1, batch_no)
         replace_partition(rows, self._table, batch_no)
 
 
@@ -68,42 +90,45 @@ class SummarySink:
         if last_batch != batch_no:
             combined = self._combine(stored.drop(BATCH_NO).unionByName(summary))
             replace_table(combined.withColumn(BATCH_NO, F.lit(batch_no)), self._table)
+            expire_versions(summary.sparkSession, self._table, keep=SUMMARIES_KEPT)
 
 
 class UpsertSink:
-    """A table of any size with one row per key, of which a batch rewrites only what it touches.
+    """A table of any size with one row per key, to which a batch only appends its changed keys.
 
-    It is partitioned by ranges of the first key. Sequence numbers that arrive together lie close
-    together, so a batch usually touches few ranges.
+    :func:`read_output` resolves each key's latest state. Every ``BATCHES_PER_COMPACTION`` batches
+    the whole state is written as that batch's partition, and readers skip the earlier ones.
     """
 
     def __init__(self, spark: SparkSession, table: str, schema: StructType, keys: Sequence[str]):
-        self._spark, self._table, self._keys = spark, table, list(keys)
-        self._names = schema.names
-        position = column(keys[0])
-        if isinstance(schema[keys[0]].dataType, IntegralType):
-            position = floor_div(position, KEYS_PER_RANGE)
-        else:
-            position = F.xxhash64(position)
-        self._range = F.coalesce(F.pmod(position, F.lit(MAX_KEY_RANGES)), F.lit(0))
-        ensure_table(spark, table, _extended(schema, KEY_RANGE), partition_by=KEY_RANGE)
+        self._spark, self._table, self._keys, self._names = spark, table, list(keys), schema.names
+        self._log = AppendSink(spark, table, StructType([*schema.fields]).add(IS_REMOVED, "boolean"))
+        set_property(spark, table, _KEYS, json.dumps(self._keys))
 
     @scratch_scope()
-    def write(self, states: DataFrame, keep: Column | None = None) -> None:
+    def write(self, states: DataFrame, batch_no: int, keep: Column | None = None) -> None:
         """Store the complete new state of each key; keys that fail ``keep`` are removed instead."""
-        # A stateful stream's own session plans without adaptive execution; the caller's has it.
-        states = materialize(states.withColumn(KEY_RANGE, self._range), self._spark)
-        touched = [row[0] for row in states.select(KEY_RANGE).distinct().collect()]
-        if not touched:
+        changes = states.select(
+            *columns(self._names), (F.lit(False) if keep is None else ~keep).alias(IS_REMOVED)
+        )
+        if (batch_no + 1) % BATCHES_PER_COMPACTION:
+            self._log.write(changes, batch_no)
             return
-        stored = self._spark.table(self._table).where(F.col(KEY_RANGE).isin(touched))
-        changed = states.select(F.struct(*columns(self._keys)).alias("__key"))
-        same_key = all_of(column(key).eqNullSafe(F.col("__key")[key]) for key in self._keys)
-        kept = states if keep is None else states.where(keep)
-        merged = stored.join(changed, same_key, "left_anti").unionByName(
-            kept.select(*columns(self._names), KEY_RANGE)
+        # A stateful stream's own session plans without adaptive execution; the caller's has it.
+        changes = materialize(changes, self._spark).withColumn(BATCH_NO, F.lit(batch_no).cast("long"))
+        self._spark.catalog.refreshTable(self._table)
+        latest = latest_versions(
+            _since_compaction(self._spark, self._table).unionByName(changes), self._keys, BATCH_NO
         )
-        replace_partitions(merged, self._table, also_replace=touched, sample_from=states)
+        # This batch's own removals stay, as they must hide earlier rows until those are skipped.
+        self._log.write(
+            latest.where(~F.col(IS_REMOVED) | (F.col(BATCH_NO) == batch_no)).drop(BATCH_NO), batch_no
+        )
+        set_property(self._spark, self._table, _LAST_COMPACTION, str(batch_no))
+
+
+def _since_compaction(spark: SparkSession, table: str) -> DataFrame:
+    return spark.table(table).where(F.col(BATCH_NO) >= int(table_property(spark, table, _LAST_COMPACTION) or 0))
 
 
 def _check_not_ahead(table: str, last_batch: int | None, batch_no: int) -> None:
