@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakelevel.jobs import merge, rewrite
-from lakelevel.operators.versions import version_history
+from lakelevel.jobs import feed, merge, retention, rewrite, table_set
+from lakelevel.operators.compare import union_all
+from lakelevel.operators.versions import state_as_of, version_history
 from lakelevel.operators.windows import day_of
+from lakelevel.scratch import local_frame
+from lakelevel.sources.publish import replace_table
 from lakelevel.sources.workspace import Workspace
 from lakelevel.transit.fragments import (
     LAKE_TRIP_COLUMNS,
@@ -15,12 +19,22 @@ from lakelevel.transit.fragments import (
     LOADED_NOW,
     ROW_COPIES,
     ROW_IN_LAKE,
+    SAME_STOP,
     SAME_TRIP,
     STOP_COLUMNS,
     STOP_NAMES,
     TRIP_NAMES,
+    same,
+)
+from lakelevel.transit.tables import (
+    CUTOFF,
+    STOP_KEY,
+    column_names,
+    load,
+    load_stamp,
+    stops_and_lake,
+    trips_and_lake,
 )
-from lakelevel.transit.tables import STOP_KEY, load, load_stamp, stops_and_lake, trips_and_lake
 
 
 def promote_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +57,7 @@ def upsert_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = load(spark, data_dir, "veh_stop_raw").drop("loaded_at")
     merge.create_current_state(lake, table, STOP_KEY, "modified_at")
     merge.upsert_staging(load(spark, data_dir, "veh_stop_stg"), table, STOP_KEY, "modified_at")
-    return spark.table(table)
+    return merge.read_current_state(spark, table)
 
 
 _PRECEDENCE = ", ".join(f"{name} DESC NULLS LAST" for name in ["modified_at", "origin", *STOP_NAMES])
@@ -129,3 +143,110 @@ REPAIR_DAYS_SQL = f"""
     SELECT * FROM veh_stop_raw ANTI JOIN differing ON day IS NOT DISTINCT FROM opd_date::DATE
     UNION ALL
     SELECT *, {LOADED_NOW} FROM veh_stop SEMI JOIN differing ON day IS NOT DISTINCT FROM opd_date::DATE"""
+
+
+def lake_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stop events as the lake knew them after the load of 13 January."""
+    return state_as_of(load(spark, data_dir, "veh_stop_raw"), STOP_KEY, "modified_at", "loaded_at", CUTOFF)
+
+
+_AS_OF_PRECEDENCE = ", ".join(f"{name} DESC NULLS LAST" for name in ["modified_at", "loaded_at", *STOP_NAMES])
+LAKE_AS_OF_SQL = f"""
+    WITH counted AS (SELECT * FROM veh_stop_raw WHERE loaded_at <= TIMESTAMP '{CUTOFF}')
+    SELECT * FROM counted WHERE event_no IS NOT NULL AND opd_date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY event_no, opd_date ORDER BY {_AS_OF_PRECEDENCE}) = 1
+    UNION ALL
+    SELECT {STOP_COLUMNS}, max(loaded_at) FROM counted WHERE event_no IS NULL OR opd_date IS NULL GROUP BY ALL"""
+
+
+def expire_lake_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lake row and where it is ``kept_in`` after the versions superseded by 13 January were archived."""
+    (stops, raw), workspace = stops_and_lake(spark, data_dir), Workspace(spark)
+    lake, archive = workspace.empty(raw.schema, "lake"), workspace.table("archive")
+    replace_table(raw, lake)
+    retention.expire_lake_history(spark, stops, lake, archive, STOP_KEY, "modified_at", CUTOFF)
+    return union_all(
+        [spark.table(workspace.table(name)).withColumn("kept_in", F.lit(name)) for name in ("lake", "archive")]
+    )
+
+
+EXPIRE_LAKE_HISTORY_SQL = f"""
+    SELECT *, CASE WHEN loaded_at <= TIMESTAMP '{CUTOFF}'
+                    AND EXISTS (SELECT 1 FROM veh_stop_raw n
+                                WHERE n.event_no = l.event_no AND n.opd_date = l.opd_date
+                                  AND n.loaded_at <= TIMESTAMP '{CUTOFF}'
+                                  AND n.modified_at > coalesce(l.modified_at, TIMESTAMP '-infinity'))
+                    AND NOT EXISTS (SELECT 1 FROM veh_stop s WHERE {SAME_STOP})
+                   THEN 'archive' ELSE 'lake' END AS kept_in
+    FROM veh_stop_raw l"""
+
+
+def replicate_by_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three days of changes to the stop events, after they brought a replica level; sent twice."""
+    earlier, later, workspace = load(spark, data_dir, "veh_stop"), load(
+        spark, data_dir, "veh_stop_next"
+    ), Workspace(spark)
+    changes, replica = workspace.table("feed"), workspace.copy_of(earlier, "replica")
+    feed.publish_changes(earlier, later, changes, STOP_KEY)
+    for _ in range(2):
+        feed.apply_changes(spark, changes, replica)
+    feed.check_level(spark.table(replica), later)
+    return spark.table(changes)
+
+
+REPLICATE_BY_CHANGE_FEED_SQL = f"""
+    SELECT * EXCLUDE (updated),
+           CASE WHEN updated AND copy_change < 0 THEN 'update_before' WHEN updated THEN 'update_after'
+                WHEN copy_change < 0 THEN 'delete' ELSE 'insert' END AS change_type
+    FROM (SELECT *, event_no IS NOT NULL AND opd_date IS NOT NULL
+                    AND min(copy_change) OVER w < 0 AND max(copy_change) OVER w > 0 AS updated
+          FROM (SELECT {STOP_COLUMNS}, sum(sign)::BIGINT AS copy_change
+                FROM (SELECT *, -1 AS sign FROM veh_stop UNION ALL SELECT *, 1 FROM veh_stop_next)
+                GROUP BY ALL HAVING copy_change <> 0)
+          WINDOW w AS (PARTITION BY event_no, opd_date))"""
+
+
+_WITH_LAKE, _WITHOUT_LAKE = ("veh_stop", "veh_trip", "veh_diag"), ("transit_line", "stop_point")
+
+
+def sync_table_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of syncing five tables as one, with what readers saw before, at a stop and after."""
+    workspace = Workspace(spark)
+    for name in _WITH_LAKE:
+        workspace.copy_of(load(spark, data_dir, f"{name}_raw"), name)
+    pairs = [
+        table_set.TablePair(name, load(spark, data_dir, name), workspace.table(name), column_names(name)[0])
+        for name in _WITH_LAKE + _WITHOUT_LAKE
+    ]
+    release, report = workspace.table("release"), workspace.table("report")
+
+    def visible() -> list[int]:
+        return [table_set.count_published(spark, release, pair.lake) for pair in pairs]
+
+    before = visible()
+    finished = table_set.sync_table_set(spark, pairs, release, report, load_stamp(), max_writes=2)
+    at_stop = visible()
+    if not finished:
+        table_set.sync_table_set(spark, pairs, release, report, load_stamp())
+    seen = list(zip([pair.name for pair in pairs], before, at_stop, visible()))
+    return spark.table(report).join(
+        local_frame(spark, seen, "table_name string, rows_before long, rows_at_stop long, rows_after long"),
+        "table_name",
+    )
+
+
+_SAME_ROW = {
+    "veh_stop": SAME_STOP,
+    "veh_trip": SAME_TRIP,
+    "veh_diag": same(["vehicle_id", "logged_at", "fault_code", "readings", "unit", "frame"], "s", "l"),
+}
+_TABLE_COUNTS = [
+    f"""SELECT '{name}' AS table_name, 'full' AS job, count(*) AS source_rows,
+               count(*) FILTER (NOT EXISTS (SELECT 1 FROM {name}_raw l WHERE {_SAME_ROW[name]})) AS rows_appended,
+               (SELECT count(*) FROM {name}_raw) AS rows_before
+        FROM {name} s"""
+    for name in _WITH_LAKE
+] + [f"SELECT '{name}', 'initial', count(*), count(*), 0 FROM {name}" for name in _WITHOUT_LAKE]
+SYNC_TABLE_SET_SQL = f"""
+    SELECT *, rows_before AS rows_at_stop, rows_before + rows_appended AS rows_after
+    FROM ({" UNION ALL ".join(_TABLE_COUNTS)})"""

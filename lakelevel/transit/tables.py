@@ -25,6 +25,7 @@ SCHEMAS = {
     "veh_stop": _STOP,
     "veh_stop_raw": _STOP + _LOADED,
     "veh_stop_stg": _STOP,
+    "veh_stop_next": _STOP,
     "veh_stop_dump": "file_name string, line_no bigint, raw_line string",
     "veh_trip": (
         "trip_no bigint, opd_date date, line_id bigint, vehicle_id bigint, direction smallint, "
@@ -55,6 +56,7 @@ DUMP_FIELDS = (
 STOP_KEY = ("event_no", "opd_date")
 WINDOW_START, WINDOW_END = "2018-10-01", "2019-01-13"
 DAYS_PER_SLICE = 2
+CUTOFF = "2019-01-13 00:30:00"
 LOAD_TIME = "2019-03-01 06:00:00"
 
 

@@ -82,7 +82,9 @@ def in_database(run_in_database: Callable[[str], None]) -> Callable[..., JdbcSou
 @pytest.fixture(scope="session")
 def data_dirs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Folders of transit tables: two given sizes, small odd rows built here, and no rows at all."""
-    given = os.environ["TEST_DATA_DIR"]
+    given = os.environ.get("TEST_DATA_DIR")
+    if not given:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return {
         "given": os.path.join(given, "sf0.01"),
         "large": os.path.join(given, "sf0.1"),

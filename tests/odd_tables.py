@@ -171,6 +171,7 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
             "transit_line": [(1, "One", "bus", "North"), (2, None, None, None), (2**63 - 1, "", "", "north")],
             "stop_point": [(code, code, None) for code in _TEXTS[1:9]],
             "sync_request": _REQUESTS,
+            "veh_stop_next": [*stops[100:-7], *drifted(events[:120], stop, list(range(12)))],
         },
     )
 
