@@ -87,6 +87,12 @@ class Pseudonymiser:
         mailbox, host = self._scramble("mailbox", match["box"]), self._scramble("domain", match["host"])
         return f"{mailbox}@{host}{match['top']}"
 
+    def _credential(self, match: re.Match) -> str:
+        """A key that is assigned in the text stands for an account, like a card number."""
+        digits = match["digits"]
+        alphabet = "0123456789" + ("ABCDEF" if digits.isupper() else "abcdef")
+        return match["label"] + "".join(self._move("credential", digits, [alphabet] * len(digits)))
+
     def _iban(self, match: re.Match) -> str | None:
         country, account = match[0][:2], match[0][4:]
         if _iban_check(country, account) != match[0][2:4]:
@@ -157,6 +163,14 @@ def _number(pattern: str) -> re.Pattern:
 
 # What an earlier kind takes is not offered to the later ones.
 _KINDS: list[tuple[str, re.Pattern, Callable[[Pseudonymiser, re.Match], str | None]]] = [
+    (
+        "credential",
+        re.compile(
+            r"""(?P<label>(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?)"""
+            r"(?P<digits>[0-9a-f]{24,256}+|[0-9A-F]{24,256}+)(?![0-9A-Za-z])"
+        ),
+        Pseudonymiser._credential,
+    ),
     (
         "email",
         re.compile(
@@ -193,8 +207,10 @@ _KINDS: list[tuple[str, re.Pattern, Callable[[Pseudonymiser, re.Match], str | No
 def pseudonymise(docs: DataFrame, key: bytes, text_column: str = "text") -> DataFrame:
     """Rewrite the text column in place, and add ``pii``: the kind, start and end of each pseudonym.
 
-    The kinds are ``email``, ``iban``, ``card``, ``ssn``, ``ip``, ``date`` (1900 to 2099; with slashes
-    the month is first where it can be) and ``phone``. Offsets count code points of the new text.
+    The kinds are ``credential`` (a labelled hexadecimal key), ``email``, ``iban``, ``card``, ``ssn``,
+    ``ip``, ``date`` (1900 to 2099; with slashes the month is first where it can be) and ``phone``.
+    Offsets count code points of the new text.
+
     Everything else stays as it is, and null stays null. Malformed UTF-8 in a text that has a
     pseudonym becomes U+FFFD. Whoever has ``key`` can :func:`reidentify`, so keep it secret.
     """

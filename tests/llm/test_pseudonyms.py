@@ -58,6 +58,14 @@ def test_a_value_changes_within_its_format_and_comes_back(kind, value):
     assert BACK.rewrite(rewritten) == (text, spans) and Pseudonymiser(b"another").rewrite(text)[0] != rewritten
 
 
+def test_an_assigned_key_stays_hexadecimal_and_a_bare_digest_is_left_alone():
+    digits = "0f3a9c1be27d" * 3
+    text = f'API_KEY = "{digits}", commit {digits}'
+    rewritten, spans = FORWARD.rewrite(text)
+    assert re.fullmatch(f'API_KEY = "(?!{digits})[0-9a-f]{{36}}", commit {digits}', rewritten)
+    assert [span["kind"] for span in spans] == ["credential"] and BACK.rewrite(rewritten)[0] == text
+
+
 def test_check_digits_stay_valid():
     card = FORWARD.rewrite("4111111111111111")[0]
     assert card[0] == "4" and sum(sum(divmod(int(d) * (2 - at % 2), 10)) for at, d in enumerate(card)) % 10 == 0
@@ -111,9 +119,12 @@ def test_documents_in_different_tasks_stay_linked_and_can_be_restored(frame):
 
 
 def test_the_query_leaves_no_personal_value_and_changes_nothing_else(spark, corpus_dir):
-    personal = re.compile(r"\S+@\S+\.com|\b\d{16}\b|\d+\.\d+\.\d+\.\d+|\(\d{3}\) \d{3}-\d{4}", re.IGNORECASE)
+    shapes = [r"\S+@\S+\.com", r"\b\d{16}\b", r"\d+\.\d+\.\d+\.\d+", r"\(\d{3}\) \d{3}-\d{4}", r'token = "\w+"']
+    personal = re.compile("|".join(shapes), re.IGNORECASE)
     before = dict(rows_of(queries.read_table(spark, corpus_dir, "documents").select("doc_id", "text")))
     for row in queries.pseudonymised_documents(spark, corpus_dir).collect():
-        values = personal.findall(before.pop(row.doc_id))
+        text = before.pop(row.doc_id)
+        values = personal.findall(text)
+        assert values or row.text == text
         assert row.n_replaced == len(values) and not any(value in row.text for value in values)
     assert not before
