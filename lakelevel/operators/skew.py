@@ -13,7 +13,6 @@ from lakelevel.functions.names import column, columns, other_columns, type_of
 from lakelevel.functions.numbers import ceil_div, floor_div
 from lakelevel.functions.types import TIME_TYPES, survives_grouping
 from lakelevel.operators.windows import around_days
-from lakelevel.scratch import materialize
 
 # A key is hot if it has this much of one task's share of all rows, so there are at most twice as
 # many hot keys as tasks. Fewer rows than HOT_KEY_ROWS delay no task, whatever their share.
@@ -115,9 +114,7 @@ def lookup_join(
     hot = hot_key_hashes(rows if sample_from is None else sample_from, row_key)
     if hot:
         every_salt = F.when(F.xxhash64(*slots).isin(hot), SALTS - 1).otherwise(0)
-        lookup = materialize(lookup).withColumn(
-            "__lookup_salt", F.explode(F.sequence(F.lit(0), every_salt))
-        )
+        lookup = lookup.withColumn("__lookup_salt", F.explode(F.sequence(F.lit(0), every_salt)))
         rows = rows.withColumn("__row_salt", _salt(rows, row_key, hot))
         condition &= F.col("__row_salt") == F.col("__lookup_salt")
     return rows.join(lookup, condition, how).drop(*slots, "__row_salt", "__lookup_salt")

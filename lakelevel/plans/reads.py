@@ -155,27 +155,39 @@ def plan_ranges(
 ) -> list[str]:
     """SQL conditions that divide a database table into parts of about equal size.
 
-    The lake's boundaries cost the database two counts. They are used unless the lake is too small
-    to give enough, or lags so far that the last range would be oversized; then the source itself is
-    measured. Further split columns divide a heavy value of the first, and its nulls.
+    Further split columns divide a heavy value of the first, and its nulls.
     """
-    shape = scan_jdbc(spark, source)
-    first, *others = splits = check_split(shape, split_columns, max_splits)
+    first, *others = splits = check_split(scan_jdbc(spark, source), split_columns, max_splits)
     if others:
         return _composite_ranges(spark, source, splits, max_splits, sizing)
+    boundaries = even_boundaries(spark, source, first.name, lake, max_splits, sizing)
+    return range_conditions(source.dialect, first, boundaries)
+
+
+def even_boundaries(
+    spark: SparkSession,
+    source: JdbcSource,
+    split_column: str,
+    lake: DataFrame | None,
+    max_splits: int,
+    sizing: Sizing,
+) -> list:
+    """Boundaries that divide a database table evenly, from its lake copy where that will do.
+
+    The lake's cost the database only two counts. If it is too small to give enough of them, or lags
+    so far that the last range would be oversized, the source itself is measured.
+    """
     if lake is not None:
-        n_rows = count_jdbc(spark, source)
+        shape, n_rows = scan_jdbc(spark, source), count_jdbc(spark, source)
         wanted = sizing.n_splits(n_rows, max_splits)
-        boundaries = boundaries_from_lake(shape, lake, first.name, max_splits, sizing) if wanted > 1 else []
-        conditions = range_conditions(source.dialect, first, boundaries)
-        if wanted == 1 or (
-            len(conditions) > max(wanted / _LAG_TOLERANCE, 2)
-            and count_jdbc(spark, source, conditions[-2]) <= _LAG_TOLERANCE * n_rows / wanted
-        ):
-            return conditions
-    return range_conditions(
-        source.dialect, first, boundaries_from_probe(spark, source, first.name, max_splits, sizing)
-    )
+        if wanted == 1:
+            return []
+        boundaries = boundaries_from_lake(shape, lake, split_column, max_splits, sizing)
+        *ranges, _nulls = range_conditions(source.dialect, split_field(shape, split_column), boundaries)
+        enough = len(ranges) >= max(wanted / _LAG_TOLERANCE, 2)
+        if enough and count_jdbc(spark, source, ranges[-1]) <= _LAG_TOLERANCE * n_rows / wanted:
+            return boundaries
+    return boundaries_from_probe(spark, source, split_column, max_splits, sizing)
 
 
 def boundaries_from_lake(
