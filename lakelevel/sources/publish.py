@@ -145,6 +145,19 @@ def expire_versions(spark: SparkSession, table: str, keep: int = 0) -> int:
     return n_expired
 
 
+def expire_partitions(spark: SparkSession, table: str, below: int) -> None:
+    """Drop and remove the numbered partitions ``below`` one, as far as this run wrote them."""
+    layout = _layout(spark, table)
+    name, own = quoted(layout.partition_column()), _published[layout.root]
+    expired = [value for value in own if int(value) < below]
+    if expired:
+        spark.sql(
+            f"ALTER TABLE {table} DROP " + ", ".join(f"PARTITION ({name} = {value})" for value in expired)
+        )
+    for value in expired:
+        remove_own_folder(spark, own.pop(value))
+
+
 def superseded_files(spark: SparkSession, table: str) -> DataFrame:
     """The ``path``, ``length`` and ``modificationTime`` of the data files that ``table`` has left.
 

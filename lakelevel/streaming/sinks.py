@@ -17,6 +17,7 @@ from lakelevel.functions.names import columns
 from lakelevel.operators.versions import latest_versions
 from lakelevel.scratch import materialize, scratch_scope
 from lakelevel.sources.publish import (
+    expire_partitions,
     expire_versions,
     has_partition,
     is_partitioned,
@@ -97,7 +98,8 @@ class UpsertSink:
     """A table of any size with one row per key, to which a batch only appends its changed keys.
 
     :func:`read_output` resolves each key's latest state. Every ``BATCHES_PER_COMPACTION`` batches
-    the whole state is written as that batch's partition, and readers skip the earlier ones.
+    the whole state is written as that batch's partition, and readers skip the earlier ones. Those are
+    removed one compaction later, if the running application wrote them.
     """
 
     def __init__(self, spark: SparkSession, table: str, schema: StructType, keys: Sequence[str]):
@@ -111,6 +113,8 @@ class UpsertSink:
         changes = states.select(
             *columns(self._names), (F.lit(False) if keep is None else ~keep).alias(IS_REMOVED)
         )
+        previous = _last_compaction(self._spark, self._table)
+        _check_not_ahead(self._table, previous, batch_no)
         if (batch_no + 1) % BATCHES_PER_COMPACTION:
             self._log.write(changes, batch_no)
             return
@@ -125,10 +129,16 @@ class UpsertSink:
             latest.where(~F.col(IS_REMOVED) | (F.col(BATCH_NO) == batch_no)).drop(BATCH_NO), batch_no
         )
         set_property(self._spark, self._table, _LAST_COMPACTION, str(batch_no))
+        if previous < batch_no:
+            expire_partitions(self._spark, self._table, below=previous)
+
+
+def _last_compaction(spark: SparkSession, table: str) -> int:
+    return int(table_property(spark, table, _LAST_COMPACTION) or 0)
 
 
 def _since_compaction(spark: SparkSession, table: str) -> DataFrame:
-    return spark.table(table).where(F.col(BATCH_NO) >= int(table_property(spark, table, _LAST_COMPACTION) or 0))
+    return spark.table(table).where(F.col(BATCH_NO) >= _last_compaction(spark, table))
 
 
 def _check_not_ahead(table: str, last_batch: int | None, batch_no: int) -> None:
