@@ -56,7 +56,7 @@ def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 
 def render(html: str) -> tuple[str, str | None]:
     """The visible text and the title of one page."""
-    root, title = build_tree(html.removeprefix("﻿"))
+    root, title = build_tree(html.removeprefix("\ufeff"))
     return "\n".join(_lines_of(root)), title
 
 

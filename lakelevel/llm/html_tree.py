@@ -100,7 +100,7 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
 
 
 def _unescaped(text: str) -> str:
-    return unescape(_ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 class _Builder:

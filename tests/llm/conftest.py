@@ -24,7 +24,7 @@ ODD_ROWS = [
     (2, ""),
     (3, " \t\n\v\f\r"),
     (4, "One"),
-    (5, "Émile's  CAFÉ naïve ΟΔΟΣ 😀😀 é 中文 \x00\x1c\x85 1234567 <|endoftext|>\r\n\r\nend  "),
+    (5, "Émile's  CAFÉ\u00a0naïve\u2003ΟΔΟΣ 😀😀 e\u0301 中文 \x00\x1c\x85 1234567 <|endoftext|>\r\n\r\nend  "),
     (6, prose(6, 80)),
     (6, prose(6, 80)),
     (6, prose(7, 40)),

@@ -80,7 +80,7 @@ def test_no_rows_and_malformed_text(spark, codec, no_docs):
     assert bpe.encode(no_docs, codec).count() == 0
     # Deliberately corrupted for the test.
     malformed = spark.sql("SELECT cast(x'61ff62' AS string) AS text")
-    assert bpe.encode(malformed, codec, round_trip=True).first().decoded == "a�b".encode()
+    assert bpe.encode(malformed, codec, round_trip=True).first().decoded == "a\ufffdb".encode()
 
 
 def test_unknown_ids_and_incomplete_vocabularies_are_refused(codec):
