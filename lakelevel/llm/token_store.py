@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from lakelevel.functions.numbers import floor_div
 from lakelevel.llm import addressable_codes
@@ -40,6 +40,7 @@ SHARD_TOKENS = 4_000_000
 _MAGIC = np.frombuffer(b"LLDAC001", WORD)
 _SHARD_SCHEMA = "part int, shard_no int, file string, n_docs long, n_tokens long, first_id long, last_id long"
 _POSITIONS_PER_PAGE = 1 << 20
+_WORDS_PER_CALL = 200
 
 
 class TextEncoder:
@@ -61,6 +62,8 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if self._words is not None:
+            tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
         return tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,10 +72,20 @@ class TextEncoder:
             packed = self._encode_each(as_bytes(texts))
         else:
             words = Words.split(texts)
-            packed = as_bytes(words.joined(self._words.lookup(as_bytes(words.vocabulary), self._encode_each)))
+            packed = as_bytes(words.joined(self._words.lookup(as_bytes(words.vocabulary), self._encode_words)))
         counts = np.array([len(ids) // ID_TYPE.itemsize + 1 for ids in packed])
         return np.frombuffer(self._end.join([*packed, b""]), ID_TYPE), counts
 
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Words go to the library in runs, which is cheaper; a line break, made a token, parts them."""
+        runs = [
+            b"\n".join([*words[at : at + _WORDS_PER_CALL], b""]) for at in range(0, len(words), _WORDS_PER_CALL)
+        ]
+        ids = np.frombuffer(b"".join(self._encode_each(runs)), ID_TYPE)
+        is_break = ids == self._tokenizer.token_to_id("\n")
+        ends = np.flatnonzero(is_break) - np.arange(len(words))
+        return as_bytes(pack_binary(ids[~is_break], np.append(0, ends) * ID_TYPE.itemsize))
+
     def _encode_each(self, texts: list[bytes]) -> list[bytes]:
         strings = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)

@@ -6,6 +6,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -56,6 +57,18 @@ def test_skewed_values_take_several_levels_and_few_reads():
         assert reader[place] == values[place] and sum(reads) <= 10 * n_levels
 
 
+@pytest.fixture(scope="module")
+def word_encoder(tokenizer_file):
+    return token_store.TextEncoder(tokenizer_file, 2, by_word=True)
+
+
+@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.text(st.sampled_from("aeΣ's1, \n\x1c\x85\xa0\u0301中")) | st.text(), min_size=1))
+def test_encoding_by_word_equals_encoding_whole_texts(word_encoder, expected_ids, texts):
+    ids, counts = word_encoder.encode(pa.array(texts, pa.binary()))
+    assert [part.tobytes() for part in np.split(ids, np.cumsum(counts)[:-1])] == list(map(expected_ids, texts))
+
+
 @pytest.mark.parametrize("by_word", [False, True])
 def test_odd_rows_are_stored_in_order(spark, tmp_path, odd_docs, tokenizer_file, expected_ids, by_word):
     encoder = token_store.TextEncoder(tokenizer_file, 2, by_word)
