@@ -114,11 +114,14 @@ def drop_contaminated(
     winnowing: Winnowing = Winnowing(),
     id_column: str = "doc_id",
     text_column: str = "text",
-    item_column: str = "item_id",
     item_text_column: str = "text",
 ) -> DataFrame:
-    """The rows in which :func:`find_contamination` hits no word, with all their columns."""
-    rows, hits = _hits(docs, benchmark, winnowing, id_column, text_column, item_column, item_text_column)
+    """The rows in which :func:`find_contamination` hits no word, with all their columns.
+
+    The benchmark counts as one item here, so a passage that many items share is joined only once.
+    """
+    unnamed = benchmark.select(F.lit(0).alias("item_id"), named(benchmark, item_text_column).alias("text"))
+    rows, hits = _hits(docs, unnamed, winnowing, id_column, text_column, "item_id", "text")
     packed = docs.select(row_key(docs, id_column, text_column).alias("key"), F.struct("*").alias("row"))
     contaminated = materialize(hits.select("key").distinct())
     return lookup_join(packed, contaminated, ["key"], "left_anti", sample_from=rows).select("row.*")
@@ -176,9 +179,9 @@ def _with_picks(rows: DataFrame, winnowing: Winnowing, windows: Sequence[int], w
 
     def picks(texts: pa.Array) -> dict:
         words = Words.split(texts, SEPARATORS, lower=True)
-        word_hashes, found = words.hashes(), [np.zeros((3, 0), np.int64)]
+        found = [np.zeros((3, 0), np.int64)]
         for window in windows:
-            positions, hashes = winnowing.pick(words, word_hashes, window)
+            positions, hashes = winnowing.pick(words, words.hashes, window)
             chosen = wanted(words, window, positions, hashes)
             found.append(np.stack([positions, hashes, np.full_like(hashes, window)])[:, chosen])
         found = np.hstack(found)

@@ -5,7 +5,8 @@ the whole raw corpus. A document's score is the mean log ratio of its features,
 matter: text like the trusted sample scores about zero, and junk far below. See Xie and others,
 "Data selection for language models via importance resampling" (2023).
 
-Fitting is one scan that shuffles a histogram per task; judging is another that shuffles nothing.
+Fitting is two scans: one weighs down much-copied texts, which would otherwise look like junk for
+being common, and one shuffles a histogram per task. Judging is a third that shuffles nothing.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakelevel.llm.batches import as_bytes, in_pieces, map_batches, named, unpack_binary, utf8_of, with_computed
+from lakelevel.llm.copy_weights import FULL_WEIGHT, fit_copy_weights
 from lakelevel.llm.words import WHITE_SPACE, Words, gram_hashes, mix
 
 SYMBOLS = b"#*$%&|<>"
@@ -46,6 +48,7 @@ def fit_log_ratios(
     n_buckets: int = 16_384,
     max_trusted: int = 500_000,
     prior: float = 2.0,
+    copy_share: float = 1e-4,
 ) -> np.ndarray:
     """For each feature bucket, ln(trusted probability / raw probability).
 
@@ -53,14 +56,19 @@ def fit_log_ratios(
     of ``trusted_ids``; of more than ``max_trusted`` ids, those with the lowest hashes are used,
     which bounds their broadcast. Both multinomials are smoothed by ``prior`` trusted occurrences
     per bucket, so a rare feature is weak evidence. Without trusted words all ratios are zero.
+
+    In both, the exact and near copies of a text together weigh as ``copy_share`` of the corpus at
+    most, or as one of them if that is more; 1 gives every row the same weight.
     """
+    copies = docs.sparkSession.sparkContext.broadcast(fit_copy_weights(docs, copy_share, text_column))
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         counts = np.zeros(2 * n_buckets, np.int64)
         for piece in in_pieces(batches):
-            trusted = piece["trusted"].to_numpy(zero_copy_only=False)
-            for buckets, text_no in _features(Words.split(piece["text"]), n_buckets):
-                counts += np.bincount(buckets + n_buckets * trusted[text_no], minlength=len(counts))
+            words, trusted = Words.split(piece["text"]), piece["trusted"].to_numpy(zero_copy_only=False)
+            weights = copies.value.of(words)
+            for buckets, text_no in _features(words, n_buckets):
+                np.add.at(counts, buckets + n_buckets * trusted[text_no], weights[text_no])
         others, trusted = counts.reshape(2, -1)
         used = np.flatnonzero(others + trusted)
         yield {"bucket": used, "raw": (others + trusted)[used], "trusted": trusted[used]}
@@ -72,7 +80,8 @@ def fit_log_ratios(
     partial = map_batches(flagged, count_features, "bucket long, raw long, trusted long")
     totals = partial.groupBy("bucket").agg(F.sum("raw"), F.sum("trusted")).toArrow()
 
-    buckets, raw, trusted = (values.to_numpy() for values in totals.columns)
+    buckets = totals["bucket"].to_numpy()
+    raw, trusted = (values.to_numpy() / FULL_WEIGHT for values in totals.columns[1:])
     log_ratios = np.zeros(n_buckets)
     expected = raw * (trusted.sum() / max(raw.sum(), 1))
     log_ratios[buckets] = np.log((trusted + prior) / (expected + prior))
@@ -129,7 +138,7 @@ def _features(words: Words, n_buckets: int) -> Iterator[tuple[np.ndarray, np.nda
     echoes[has_next + 1] = words.ids[has_next] == words.ids[has_next + 1]
     outlines = _outlines(words.vocabulary)[words.ids]
     outlines[echoes] = mix(outlines[echoes])
-    for hashes in (words.hashes(), outlines):
+    for hashes in (words.hashes, outlines):
         grams = np.concatenate([hashes, gram_hashes(hashes, 2)[has_next]])
         yield ((grams >> 32) * n_buckets >> 32).astype(np.int64), text_no
 

@@ -57,6 +57,7 @@ class Words:
         """For each word, the number of words from it to the end of its text."""
         return self.offsets[1:][self.text_no] - np.arange(len(self.ids))
 
+    @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         return hash_each(as_bytes(self.vocabulary))[self.ids]
