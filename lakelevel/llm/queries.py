@@ -22,6 +22,7 @@ from lakelevel.llm import (
     secret_scan,
     simhash,
     suffix_tree,
+    text_encoders,
     token_store,
 )
 from lakelevel.scratch import scratch_folder
@@ -131,7 +132,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as a token store in the shared folder, and report what it gives back."""
-    encoder = token_store.TextEncoder(_tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT, by_word=True)
+    encoder = text_encoders.WordEncoder(_tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT)
     folder = scratch_folder(spark, "tokens")
     token_store.write_token_store(read_table(spark, data_dir, "documents"), folder, encoder)
     stored = token_store.read_token_store(spark, folder)

@@ -11,11 +11,8 @@ out by :mod:`lakelevel.llm.addressable_codes`.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import groupby
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +20,13 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
 
 from lakelevel.functions.numbers import floor_div
 from lakelevel.llm import addressable_codes
 from lakelevel.llm.addressable_codes import WORD, CodeReader
-from lakelevel.llm.batches import as_bytes, in_pieces, map_batches, named, pack_binary, utf8_of
+from lakelevel.llm.batches import in_pieces, map_batches, named, pack_binary, utf8_of
 from lakelevel.llm.bpe import ID_TYPE
-from lakelevel.llm.words import Memo, Words
+from lakelevel.llm.text_encoders import TextEncoder
 from lakelevel.operators.ordering import RunningTotal
 from lakelevel.operators.skew import shuffle_tasks
 from lakelevel.scratch import materialize, scratch_scope, unique_name
@@ -40,56 +36,6 @@ SHARD_TOKENS = 4_000_000
 _MAGIC = np.frombuffer(b"LLDAC001", WORD)
 _SHARD_SCHEMA = "part int, shard_no int, file string, n_docs long, n_tokens long, first_id long, last_id long"
 _POSITIONS_PER_PAGE = 1 << 20
-_WORDS_PER_CALL = 200
-
-
-class TextEncoder:
-    """A ``tokenizers`` file, and the id that ends each document.
-
-    Set ``by_word`` if the tokenizer drops white space and never looks across it. Each distinct
-    word is then encoded once and remembered, which gives the same ids several times faster.
-    """
-
-    def __init__(self, tokenizer_file: str, end_id: int, by_word: bool = False):
-        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._end = np.array([end_id], ID_TYPE).tobytes()
-        self._words = Memo() if by_word else None
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        if self._words is not None:
-            tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
-        return tokenizer
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all binary texts in a row, each followed by the end id, and their numbers."""
-        if self._words is None:
-            packed = self._encode_each(as_bytes(texts))
-        else:
-            words = Words.split(texts)
-            packed = as_bytes(words.joined(self._words.lookup(as_bytes(words.vocabulary), self._encode_words)))
-        counts = np.array([len(ids) // ID_TYPE.itemsize + 1 for ids in packed])
-        return np.frombuffer(self._end.join([*packed, b""]), ID_TYPE), counts
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Words go to the library in runs, which is cheaper; a line break, made a token, parts them."""
-        runs = [
-            b"\n".join([*words[at : at + _WORDS_PER_CALL], b""]) for at in range(0, len(words), _WORDS_PER_CALL)
-        ]
-        ids = np.frombuffer(b"".join(self._encode_each(runs)), ID_TYPE)
-        is_break = ids == self._tokenizer.token_to_id("\n")
-        ends = np.flatnonzero(is_break) - np.arange(len(words))
-        return as_bytes(pack_binary(ids[~is_break], np.append(0, ends) * ID_TYPE.itemsize))
-
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        strings = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
 
 class Shard:

@@ -66,7 +66,7 @@ class Words:
         """The sum of one value per word over each text."""
         return np.bincount(self.text_no, values, len(self.offsets) - 1).astype(np.float64)
 
-    def joined(self, replacements: Sequence[bytes]) -> pa.Array:
+    def joined(self, replacements: Sequence[bytes] | pa.Array) -> pa.Array:
         """Each text as the concatenation of what replaces its words, given in vocabulary order."""
         data, bounds = unpack_binary(pa.array(replacements, pa.binary()).take(self.ids))
         return pack_binary(data, bounds[self.offsets])

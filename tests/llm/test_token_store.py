@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from lakelevel.llm import addressable_codes, queries, token_store
+from lakelevel.llm.text_encoders import TextEncoder, WordEncoder
 from tests.llm.conftest import ODD_ROWS
 from tests.support import bag, rows_of
 
@@ -59,7 +60,7 @@ def test_skewed_values_take_several_levels_and_few_reads():
 
 @pytest.fixture(scope="module")
 def word_encoder(tokenizer_file):
-    return token_store.TextEncoder(tokenizer_file, 2, by_word=True)
+    return WordEncoder(tokenizer_file, 2)
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
@@ -69,9 +70,28 @@ def test_encoding_by_word_equals_encoding_whole_texts(word_encoder, expected_ids
     assert [part.tobytes() for part in np.split(ids, np.cumsum(counts)[:-1])] == list(map(expected_ids, texts))
 
 
-@pytest.mark.parametrize("by_word", [False, True])
-def test_odd_rows_are_stored_in_order(spark, tmp_path, odd_docs, tokenizer_file, expected_ids, by_word):
-    encoder = token_store.TextEncoder(tokenizer_file, 2, by_word)
+def test_capitals_signs_and_divided_words_keep_their_ids(word_encoder, expected_ids):
+    # Made up for the test: U+030C combines with j but not with J; U+0130 and U+0958 gain a mark.
+    stems = ["", "J", "j", "Word", "WORD", "J\u030c", "\u0130z", "\u0958", "É", "It's", "'S", "7", "<|ENDOFTEXT|>"]
+    tails = ["", ".", ",", "..", "?!", ".\u0301", "<|endoftext|>", "\xa0"]
+    texts = [first + tail + second for first in stems for tail in tails for second in ("", " a", *stems)]
+    ids, counts = word_encoder.encode(pa.array(texts, pa.binary()))
+    assert [part.tobytes() for part in np.split(ids, np.cumsum(counts)[:-1])] == list(map(expected_ids, texts))
+
+
+def test_malformed_bytes_are_replaced_alike(word_encoder, tokenizer_file):
+    texts = pa.array([b"A\xff. b\xc3, \xc3 Ab\xe2\x82", b"\x80a."], pa.binary())
+    assert word_encoder.encode(texts)[0].tolist() == TextEncoder(tokenizer_file, 2).encode(texts)[0].tolist()
+
+
+def test_a_vocabulary_without_word_ends_is_not_encoded_by_word(tokenizer_dir):
+    with pytest.raises(ValueError, match="ends of words"):
+        WordEncoder(f"{tokenizer_dir}/byte_bpe_50k.json", 2)
+
+
+@pytest.mark.parametrize("kind", [TextEncoder, WordEncoder])
+def test_odd_rows_are_stored_in_order(spark, tmp_path, odd_docs, tokenizer_file, expected_ids, kind):
+    encoder = kind(tokenizer_file, 2)
     token_store.write_token_store(odd_docs, str(tmp_path), encoder, shard_tokens=50)
     stored = sorted(rows_of(token_store.read_token_store(spark, str(tmp_path))), key=lambda row: row[1])
     assert bag((doc_id, ids) for doc_id, _, _, ids in stored) == bag(
@@ -82,7 +102,7 @@ def test_odd_rows_are_stored_in_order(spark, tmp_path, odd_docs, tokenizer_file,
 
 
 def test_any_token_can_be_read_and_strays_are_ignored(spark, frame, tmp_path, odd_docs, tokenizer_file):
-    encoder, folder = token_store.TextEncoder(tokenizer_file, 2, by_word=True), str(tmp_path)
+    encoder, folder = WordEncoder(tokenizer_file, 2), str(tmp_path)
     token_store.write_token_store(odd_docs, folder, encoder)
     Path(folder, "shards", "000000_0000_lost.dac").write_bytes(b"half a file, as a lost executor leaves it")
     with pytest.raises(AnalysisException):
@@ -98,7 +118,7 @@ def test_any_token_can_be_read_and_strays_are_ignored(spark, frame, tmp_path, od
 
 
 def test_an_empty_store(spark, tmp_path, no_docs, tokenizer_file):
-    token_store.write_token_store(no_docs, str(tmp_path), token_store.TextEncoder(tokenizer_file, 2))
+    token_store.write_token_store(no_docs, str(tmp_path), TextEncoder(tokenizer_file, 2))
     assert token_store.read_token_store(spark, str(tmp_path)).count() == 0
 
 
