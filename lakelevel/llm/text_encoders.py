@@ -79,7 +79,8 @@ class WordEncoder(TextEncoder):
     def _encode_texts(self, texts: pa.Array) -> list[bytes]:
         words = Words.split(texts)
         parts = _stems_and_signs(words.vocabulary)
-        return as_bytes(words.joined(parts.joined(self._known.lookup(as_bytes(parts.vocabulary), self._encode))))
+        part_ids = self._known.lookup(as_bytes(parts.vocabulary), self._encode)
+        return as_bytes(words.joined(parts.joined(part_ids)))
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
         strings = np.array([word.decode(errors="replace") for word in words], object)
@@ -90,11 +91,12 @@ class WordEncoder(TextEncoder):
             for first in range(0, len(places), _WORDS_PER_CALL):
                 run = places[first : first + _WORDS_PER_CALL]
                 ids, ends = encode(strings[run].tolist())
-                packed[run] = pack_binary(ids, np.append(0, ends) * ID_TYPE.itemsize).to_numpy(False)
+                each = pack_binary(ids, np.append(0, ends) * ID_TYPE.itemsize)
+                packed[run] = each.to_numpy(zero_copy_only=False)
         return packed.tolist()
 
     def _by_word_ends(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of words of letters, and where each word's end.
+        """The ids of words made of letters, and the offset after each word.
 
         Each has at least one word-end token, so as many of those as words means one each. There are
         more only where normalising divides a word.

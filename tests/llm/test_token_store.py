@@ -72,7 +72,7 @@ def test_encoding_by_word_equals_encoding_whole_texts(word_encoder, expected_ids
 
 def test_capitals_signs_and_divided_words_keep_their_ids(word_encoder, expected_ids):
     # Made up for the test: U+030C combines with j but not with J; U+0130 and U+0958 gain a mark.
-    stems = ["", "J", "j", "Word", "WORD", "J\u030c", "\u0130z", "\u0958", "É", "It's", "'S", "7", "<|ENDOFTEXT|>"]
+    stems = ["", *"J j Word WORD J\u030c \u0130z \u0958 É It's 'S 7 <|ENDOFTEXT|>".split()]
     tails = ["", ".", ",", "..", "?!", ".\u0301", "<|endoftext|>", "\xa0"]
     texts = [first + tail + second for first in stems for tail in tails for second in ("", " a", *stems)]
     ids, counts = word_encoder.encode(pa.array(texts, pa.binary()))
