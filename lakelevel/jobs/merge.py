@@ -51,11 +51,10 @@ def create_current_state(lake: DataFrame, table: str, keys: Keys, change_column:
     where days would be tiny files. Without a date key it is partitioned by a hash of the keys.
     """
     keys = resolve_keys(lake, keys)
-    part = (
-        _BY_HASH if not _dated_keys(
-            lake, keys
-        ) else _BY_DAY if lake.count() >= ROWS_FOR_DAILY_PARTS else _BY_MONTH
-    )
+    if not _dated_keys(lake, keys):
+        part = _BY_HASH
+    else:
+        part = _BY_DAY if lake.count() >= ROWS_FOR_DAILY_PARTS else _BY_MONTH
     rows = lake.withColumns({"origin": F.lit("lake"), part: _part_of(lake, keys, part)})
     return sink_create(winning_rows(rows, keys, change_column, "origin"), table, [part], sample_from=rows)
 
