@@ -5,175 +5,202 @@ becomes a state only if the tokens that follow it diverge from what its suffix p
 than storing them costs. A state discounts its frequent followers and leaves the remaining mass to
 its suffix, so every distribution sums to one. A token is scored from the longest matching state.
 
-The root's vocabulary grows with the corpus; it stays a table, and rare words are joined to it. The
-deeper levels hold only sequences with a ``min_share`` of all tokens, so none can exceed
-``1 / min_share`` entries, and they are broadcast. Counts are exact and cover all training text:
-each level is one scan that counts the sequences whose two shorter parts are frequent.
+Every level grows with the corpus, so all are tables. Counts are exact and cover all training text:
+each level is one scan that counts the sequences whose two shorter parts may be frequent.
+
+In logarithms a text's score is a sum of weights over the sequences in it. A state weighs its
+backoff, and a stored follower whatever turns that backoff into its own probability. The most
+frequent sequences are broadcast and all others are joined; no result depends on which are which.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+import string
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import copy_context
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelevel.llm.batches import in_pieces, map_batches, named, utf8_of, with_computed
-from lakelevel.llm.words import Words, mix
-from lakelevel.operators.skew import lookup_join, shuffle_tasks
-from lakelevel.scratch import materialize
+from lakelevel.llm.words import Words, gram_hashes
+from lakelevel.operators.skew import lookup_join
+from lakelevel.scratch import materialize, materialize_counted, scratch_scope
 
 # Ends every text; no word can be white space.
 END = b"\n"
 
-# Bounds the tree at five million entries a level, some 200 MB.
-LEAST_MIN_SHARE = 2e-7
-
-_KEYS_IN_MEMORY = 2_000_000
-_SCORE_PARTS = "n_tokens long, n_common long, common_log double, lift double, rare array<binary>"
+# These bound what is broadcast, to some 50 MB. They decide how much is shuffled, never a score.
+CODED_WORDS = 100_000
+HEAD_SEQUENCES = 500_000
+FILTER_SLOTS = 1 << 21
 
-Counts = tuple[np.ndarray, np.ndarray]
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """A sequence is considered if it has both ``min_count`` and ``min_share`` of the training tokens.
+    """A sequence is considered if it occurs ``min_count`` times, whatever the size of the corpus.
 
     A context is retained if its count times its divergence from its suffix, in nats, reaches
     ``penalty`` times ln(tokens) for each follower stored; 0.5 is the Bayesian information criterion.
+    A caller who wants a smaller model can also ask for a ``min_share`` of the training tokens.
     """
 
     max_depth: int = 3
     min_count: int = 3
-    min_share: float = 5e-7
+    min_share: float = 0.0
     discount: float = 0.5
     penalty: float = 0.5
 
     def __post_init__(self):
-        if self.min_share < LEAST_MIN_SHARE or self.min_count < 1 or not 0 < self.discount < 1:
-            raise ValueError(f"need min_share >= {LEAST_MIN_SHARE}, min_count >= 1 and 0 < discount < 1")
+        if self.min_share < 0 or self.min_count < 1 or not 0 < self.discount < 1:
+            raise ValueError("need min_share >= 0, min_count >= 1 and 0 < discount < 1")
 
 
 @dataclass(frozen=True)
-class _Level:
-    """The frequent sequences of one length, each a context (a sequence one shorter) and a token."""
+class Alphabet:
+    """Short codes for frequent words. Each begins with one of A-Z, so it is never a word itself.
 
-    keys: np.ndarray
-    counts: np.ndarray
-    suffixes: np.ndarray
-    probabilities: np.ndarray
-    backoffs: np.ndarray
+    A ``sequence`` is spelled as the codes of its words, or the words that have none, with spaces between.
+    """
 
+    words: pa.Array
+    codes: pa.Array
 
-@dataclass
-class SuffixTree:
-    """The frequent tokens, and on each level the sequences and states made of them."""
+    @classmethod
+    def of(cls, words: pa.Array) -> Alphabet:
+        """The earlier a word, the shorter its code."""
+        signs = [string.digits + string.ascii_letters + string.punctuation]
+        spellings = (itertools.product(string.ascii_uppercase, *signs * more) for more in itertools.count())
+        codes = itertools.islice(itertools.chain.from_iterable(spellings), len(words))
+        return cls(words, pa.array(["".join(code).encode() for code in codes], pa.binary()))
 
-    alphabet: pa.Array
-    counts: np.ndarray
-    root_total: int
-    levels: list[_Level] = field(default_factory=list)
-    n_states: int = 0
-
-    def symbols(self, tokens: Words) -> np.ndarray:
-        """Each token's position in the alphabet, or -1."""
-        return _positions(tokens.vocabulary, self.alphabet)[tokens.ids]
-
-    def candidates(self, tokens: Words) -> np.ndarray:
-        """The key of every occurrence of a sequence that the next level may hold."""
-        symbols = sequences = self.symbols(tokens)
-        for level in self.levels:
-            sequences = self._extended(level, self._keys(_contexts(tokens, sequences), sequences, symbols))
-        keys = self._keys(_contexts(tokens, sequences), sequences, symbols)
-        return keys[keys >= 0]
-
-    def lifts(self, tokens: Words, symbols: np.ndarray) -> np.ndarray:
-        """For each token, log10 of its probability in its longest state over that at the root."""
-        lifts, sequences = np.zeros(len(symbols)), symbols
-        for level in self.levels:
-            contexts = _contexts(tokens, sequences)
-            lifts[contexts >= 0] += np.log10(level.backoffs[contexts[contexts >= 0]])
-            sequences = self._extended(level, self._keys(contexts, sequences, symbols))
-            stored = np.flatnonzero(sequences >= 0)
-            lifts[stored] = np.log10(level.probabilities[sequences[stored]] / self._at_root(symbols[stored]))
-        return lifts
-
-    def grow(self, keys: np.ndarray, counts: np.ndarray, settings: TreeSettings) -> None:
-        """Add a level from the counts of its frequent sequences, and test each of their contexts."""
-        contexts, symbols = np.divmod(keys, len(self.alphabet))
-        if self.levels:
-            shorter = self.levels[-1]
-            suffixes = self._extended(shorter, shorter.suffixes[contexts] * len(self.alphabet) + symbols)
-            totals, inherited = shorter.counts, shorter.probabilities[suffixes]
-        else:
-            suffixes, totals, inherited = symbols, self.counts, self._at_root(symbols)
-
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(contexts, values, len(totals))
-
-        own = (counts - settings.discount) / totals[contexts]
-        backoffs = (1 - per_context(own)) / (1 - per_context(inherited))
-        divergence = (
-            per_context(counts * np.log(own / inherited)) + (totals - per_context(counts)) * np.log(backoffs)
-        )
-        retained = divergence > settings.penalty * math.log(self.root_total) * per_context(None)
-        probabilities = np.where(retained[contexts], own, inherited)
-        self.levels.append(_Level(keys, counts, suffixes, probabilities, np.where(retained, backoffs, 1.0)))
-        self.n_states += int(retained.sum())
+    def spell(self, words: pa.Array) -> pa.Array:
+        return pc.coalesce(self.codes.take(pc.index_in(words, self.words)), words)
 
-    def _at_root(self, symbols: np.ndarray) -> np.ndarray:
-        return (self.counts[symbols] + 1) / self.root_total
+    def tokens(self, texts: pa.Array) -> Words:
+        tokens = _tokens(texts)
+        return Words(self.spell(tokens.vocabulary), tokens.ids, tokens.offsets)
 
-    def _keys(self, contexts: np.ndarray, suffixes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        return np.where((contexts >= 0) & (suffixes >= 0), contexts * len(self.alphabet) + symbols, -1)
 
-    @staticmethod
-    def _extended(level: _Level, keys: np.ndarray) -> np.ndarray:
-        sequences = np.full(len(keys), -1)
-        sequences[keys >= 0] = _positions(pa.array(keys[keys >= 0]), pa.array(level.keys))
-        return sequences
+@dataclass(frozen=True)
+class SuffixTree:
+    """The ``weights`` of every word, state and stored follower, as log10 terms of a score.
+
+    A row has a ``sequence``, its ``length`` and ``count``, its term at the ``root`` (zero unless it is
+    one word) and its ``lift`` over the root.
+    """
+
+    alphabet: Alphabet
+    weights: DataFrame
+    root_total: int
+    depth: int
+    n_states: int
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tree, the table of the ``word`` and ``count`` of all rarer tokens, and the tokens trained on."""
+    """A tree, the ``count`` of every word and frequent ``sequence``, and the tokens trained on."""
 
     tree: SuffixTree
-    rare_words: DataFrame
+    counts: DataFrame
     n_tokens: int
 
 
+@dataclass(frozen=True)
+class _Head:
+    """Frequent weights, found by hash and confirmed by spelling. One that loses its slot is joined instead."""
+
+    rows: pa.RecordBatch
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, weights: DataFrame) -> _Head:
+        table = _most_frequent(weights, HEAD_SEQUENCES).sort_by("count")
+        rows = pa.record_batch({name: table[name].combine_chunks() for name in ("sequence", "root", "lift")})
+        places = np.full(8 * len(rows) + 1, -1, np.int32)
+        if len(rows):
+            slots, _ = _slot_and_bits(_hashes_of(rows["sequence"]), len(places))
+            np.maximum.at(places, slots, np.arange(len(rows), dtype=np.int32))
+        return cls(rows, places)
+
+    def find(self, sequences: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each sequence is here, and its ``root`` and ``lift``, or zeros."""
+        places = self.places[_slot_and_bits(hashes, len(self.places))[0]]
+        rows = self.rows.take(pa.array(places, mask=places < 0))
+        found = pc.equal(rows["sequence"], sequences).fill_null(False)
+        root, lift = (pc.if_else(found, rows[name], 0.0).to_numpy() for name in ("root", "lift"))
+        return found.to_numpy(zero_copy_only=False), root, lift
+
+
 def train_model(
     docs: DataFrame, settings: TreeSettings = TreeSettings(), text_column: str = "text"
 ) -> LanguageModel:
     """Learn from every row. A-Z are lower-cased, words end at ASCII white space, and ``END`` follows."""
+    outside = copy_context()
+    with scratch_scope(), _freeing_shuffles(docs.sparkSession):
+        texts = docs.select(utf8_of(docs, text_column).alias("text"))
+        return _trained(texts, settings, lambda table: outside.run(materialize_counted, table))
+
+
+def _trained(
+    texts: DataFrame, settings: TreeSettings, keep: Callable[[DataFrame], tuple[DataFrame, int]]
+) -> LanguageModel:
+    """``keep`` stores and counts the model's own tables, which outlast the intermediate ones."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for piece in in_pieces(batches):
             tokens = _tokens(piece["text"])
             yield {"word": tokens.vocabulary, "count": np.bincount(tokens.ids)}
 
-    texts = docs.select(utf8_of(docs, text_column).alias("text"))
     partial = map_batches(texts, count_words, "word binary, count long")
     vocabulary = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
     n_tokens, n_distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    root_total = n_tokens + n_distinct + 1
+
+    coded = _most_frequent(vocabulary, CODED_WORDS).sort_by([("count", "descending"), ("word", "ascending")])
+    alphabet = Alphabet.of(coded["word"].combine_chunks())
+    shared = texts.sparkSession.sparkContext.broadcast(alphabet)
+    spelled = with_computed(
+        vocabulary, F.col("word"), lambda words: {"sequence": shared.value.spell(words)}, "sequence binary"
+    )
+    words, _ = keep(spelled.select("sequence", "count"))
 
     least = max(settings.min_count, math.ceil(settings.min_share * n_tokens))
-    common = vocabulary.where(F.col("count") >= least).toArrow().sort_by("word")
-    tree = SuffixTree(common["word"].combine_chunks(), common["count"].to_numpy(), n_tokens + n_distinct + 1)
-    n_shards = max(shuffle_tasks(docs.sparkSession), n_tokens // _KEYS_IN_MEMORY)
-    for _ in range(settings.max_depth if len(common) else 0):
-        keys, counts = _frequent_sequences(texts, tree, least, n_shards)
-        if len(keys) == 0:
+    level = words.where(F.col("count") >= least).withColumn("probability", (F.col("count") + 1) / root_total)
+    terms = [words.selectExpr("*", "1 AS length", "log10(count + 1) AS root", "0D AS lift")]
+    counts, n_states = [words], 0
+    for length in range(2, settings.max_depth + 2):
+        frequent, n_frequent = keep(_frequent_sequences(texts, shared, level, length, least))
+        if n_frequent == 0:
             break
-        tree.grow(keys, counts, settings)
-    return LanguageModel(tree, vocabulary.where(F.col("count") < least), n_tokens)
+        followers = _with_inherited(frequent, level, length)
+        states, n_retained = materialize_counted(_retained_contexts(followers, level, settings, root_total))
+        level = _with_probabilities(followers, states, settings)
+        backoffs = states.selectExpr("context AS sequence", "total AS count", "log10(backoff) AS lift")
+        stored = level.where("lift IS NOT NULL").drop("probability")
+        terms += [backoffs.withColumn("length", F.lit(length - 1)), stored.withColumn("length", F.lit(length))]
+        counts.append(frequent)
+        n_states += n_retained
+    shared.unpersist()
+
+    weights = _united(terms).groupBy("length", "sequence").agg(
+        F.max("count").alias("count"),
+        F.coalesce(F.sum("root"), F.lit(0.0)).alias("root"),
+        F.sum("lift").alias("lift"),
+    )
+    tree = SuffixTree(alphabet, keep(weights)[0], root_total, len(counts) - 1, n_states)
+    return LanguageModel(tree, _united(counts), n_tokens)
 
 
 def score_documents(
@@ -185,42 +212,74 @@ def score_documents(
     alone, where all unseen words share one count. ``n_known`` counts tokens seen in training. A
     null or empty text is the end token alone. A model trained on nothing scores every text zero.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model.tree)
-
-    def score_common(texts: pa.Array) -> dict:
-        tree, tokens = shared.value, _tokens(texts)
-        symbols = tree.symbols(tokens)
-        rare = np.flatnonzero(symbols < 0)
-        rare_offsets = np.searchsorted(rare, tokens.offsets)
-        return {
-            "n_tokens": tokens.counts,
-            "n_common": tokens.counts - np.diff(rare_offsets),
-            "common_log": tokens.sum_by_text(np.log10(np.append(tree.counts, 0)[symbols] + 1)),
-            "lift": tokens.sum_by_text(tree.lifts(tokens, symbols)),
-            "rare": pa.ListArray.from_arrays(rare_offsets, tokens.vocabulary.take(tokens.ids[rare])),
-        }
-
+    tree, spark = model.tree, docs.sparkSession
+    tails = {length: f"tail_{length}" for length in range(1, tree.depth + 2)}
+    with _freeing_shuffles(spark):
+        shared = spark.sparkContext.broadcast((tree.alphabet, _filter_of(tree.weights), _Head.of(tree.weights)))
+
+    def score_head(texts: pa.Array) -> dict:
+        alphabet, weighted, head = shared.value
+        tokens = alphabet.tokens(texts)
+        parts = {"n_tokens": tokens.counts, "n_known": 0, "root": 0.0, "lift": 0.0}
+        for length, name in tails.items():
+            hashes = gram_hashes(tokens.hashes, length)
+            starts = np.flatnonzero(_may_hold(weighted, hashes) & (tokens.words_left[: len(hashes)] >= length))
+            spellings, ids, examples = _sequences_at(tokens, starts, length)
+            sequences = Words(spellings, ids, np.searchsorted(starts, tokens.offsets))
+            found, root, lift = head.find(spellings, hashes[examples])
+            if length == 1:
+                parts["n_known"] = sequences.sum_by_text(found[ids]).astype(np.int64)
+                parts["root"] = sequences.sum_by_text(root[ids])
+            parts["lift"] += sequences.sum_by_text(lift[ids])
+            tail = np.flatnonzero(~found[ids])
+            tail_offsets = np.searchsorted(tail, sequences.offsets)
+            parts[name] = pa.ListArray.from_arrays(tail_offsets, spellings.take(ids[tail]))
+        return parts
+
+    schema = ", ".join(
+        ["n_tokens long, n_known long, root double, lift double"]
+        + [f"{name} array<binary>" for name in tails.values()]
+    )
     rows = docs.select(named(docs, id_column).alias("doc_id"), utf8_of(docs, text_column).alias("text"))
-    rows = with_computed(rows, F.col("text"), score_common, _SCORE_PARTS).drop("text")
+    rows = with_computed(rows, F.col("text"), score_head, schema).drop("text")
     rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
 
-    # No state stores a rare word, so its count at the root is all that is still unknown about it.
-    occurrences = rows.select("row_no", F.explode("rare").alias("word"))
-    rare = lookup_join(occurrences, model.rare_words, ["word"], "inner").groupBy("row_no").agg(
-        F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log")
-    )
-    scored = rows.drop("rare").join(rare, "row_no", "left").fillna(0, ["n_rare", "rare_log"])
-    base = F.col("common_log") + F.col("rare_log") - F.col("n_tokens") * math.log10(model.tree.root_total)
-    return scored.select(
+    # One length at a time, so that only its shuffle is on disk.
+    with _freeing_shuffles(spark):
+        joined = [_tail_sums(rows, name, tree.weights, length) for length, name in tails.items()]
+    sums = [F.sum(name).alias(name) for name in ("n_known", "root", "lift")]
+    totals = _united([rows.select("row_no", "n_known", "root", "lift"), *joined]).groupBy("row_no").agg(*sums)
+    base = F.col("root") - F.col("n_tokens") * math.log10(tree.root_total)
+    return rows.select("row_no", "doc_id", "n_tokens").join(totals, "row_no").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_common") + F.col("n_rare")).alias("n_known"),
+        "n_known",
         base.alias("base_score"),
         (base + F.col("lift")).alias("score"),
         F.pow(10, -(base + F.col("lift")) / F.col("n_tokens")).alias("perplexity"),
     )
 
 
+def _tail_sums(rows: DataFrame, tail: str, weights: DataFrame, length: int) -> DataFrame:
+    """For each ``row_no``, what the sequences of ``length`` in its column ``tail`` add to the score."""
+    occurrences = rows.select("row_no", F.explode(tail).alias("sequence"))
+    lookup = weights.where(F.col("length") == length).select("sequence", "root", "lift").hint("shuffle_hash")
+    at_root = [F.count("*").alias("n_known"), F.sum("root").alias("root")] if length == 1 else []
+    joined = lookup_join(occurrences, lookup, ["sequence"], "inner")
+    return materialize(joined.groupBy("row_no").agg(F.sum("lift").alias("lift"), *at_root))
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a step's shuffle files once its result is stored, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _tokens(texts: pa.Array) -> Words:
     words = Words.split(texts, lower=True)
     vocabulary = pa.concat_arrays([words.vocabulary, pa.array([END], pa.binary())])
@@ -228,73 +287,126 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(vocabulary, ids, words.offsets + np.arange(len(words.offsets)))
 
 
-def _contexts(tokens: Words, sequences: np.ndarray) -> np.ndarray:
-    """The sequence that ends just before each token; none for the first of a text."""
-    contexts = np.roll(sequences, 1)
-    contexts[tokens.offsets[:-1]] = -1
-    return contexts
+def _frequent_sequences(
+    texts: DataFrame, alphabet: Broadcast, shorter: DataFrame, length: int, least: int
+) -> DataFrame:
+    """Each ``sequence`` of ``length`` tokens that occurs ``least`` times, and its ``count``."""
+    shared = texts.sparkSession.sparkContext.broadcast(_filter_of(shorter))
 
+    def count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for piece in in_pieces(batches):
+            tokens = alphabet.value.tokens(piece["text"])
+            frequent = _may_hold(shared.value, gram_hashes(tokens.hashes, length - 1))
+            both = frequent[:-1] & frequent[1:]
+            starts = np.flatnonzero(both & (tokens.words_left[: len(both)] >= length))
+            sequences, ids, _ = _sequences_at(tokens, starts, length)
+            yield {"sequence": sequences, "count": np.bincount(ids)}
 
-def _positions(values: pa.Array, among: pa.Array) -> np.ndarray:
-    return pc.index_in(values, among).fill_null(-1).to_numpy().astype(np.int64)
+    partial = map_batches(texts, count_candidates, "sequence binary, count long")
+    return partial.groupBy("sequence").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
 
 
-def _frequent_sequences(texts: DataFrame, tree: SuffixTree, least: int, n_shards: int) -> Counts:
-    """The keys and counts of the next level's sequences that occur ``least`` times.
+def _with_inherited(frequent: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+    """Add each sequence's ``context``, and the probability ``inherited`` from that context's suffix."""
 
-    Most sequences are rare, so a row each would shuffle more than the corpus. Tasks add up their
-    own counts and send each shard one compressed packet; a frequent sequence is one entry in it.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(tree)
+    def part(n_words: int) -> Column:
+        return F.substring_index(F.col("sequence").cast("string"), " ", n_words).cast("binary")
+
+    suffixes = shorter.select(F.col("sequence").alias("suffix"), F.col("probability").alias("inherited"))
+    joined = lookup_join(frequent.withColumn("suffix", part(1 - length)), suffixes, ["suffix"], "inner")
+    return materialize(joined.drop("suffix")).withColumn("context", part(length - 1))
+
+
+def _retained_contexts(
+    followers: DataFrame, shorter: DataFrame, settings: TreeSettings, root_total: int
+) -> DataFrame:
+    """Each ``context`` that passes the divergence test, with its ``total`` count and its ``backoff``."""
+    sums = followers.groupBy("context").agg(
+        F.count("*").alias("n_followers"),
+        F.sum("count").alias("followed"),
+        F.sum("inherited").alias("inherited"),
+        F.sum(F.col("count") * F.log((F.col("count") - settings.discount) / F.col("inherited"))).alias("gain"),
+    )
+    total, followed, n_followers = F.col("total"), F.col("followed"), F.col("n_followers")
+    backoff = (total - followed + settings.discount * n_followers) / total / (1 - F.col("inherited"))
+    divergence = F.col("gain") - followed * F.log(total) + (total - followed) * F.log(backoff)
+    return (
+        sums.join(shorter.selectExpr("sequence AS context", "count AS total"), "context")
+        .where(divergence > settings.penalty * math.log(root_total) * n_followers)
+        .select("context", "total", backoff.alias("backoff"))
+    )
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        counted = (
-            np.unique(shared.value.candidates(_tokens(piece["text"])), return_counts=True)
-            for piece in in_pieces(batches)
+
+def _with_probabilities(followers: DataFrame, states: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Each sequence's ``probability`` in its context, and its ``lift`` if that context is a state."""
+    own = (F.col("count") - settings.discount) / F.col("total")
+    return materialize(
+        lookup_join(followers, states, ["context"], "left").select(
+            "sequence",
+            "count",
+            F.coalesce(own, "inherited").alias("probability"),
+            F.log10(own / F.col("inherited") / F.col("backoff")).alias("lift"),
         )
-        for keys, counts in _in_bounded_sums(counted):
-            shards = (mix(keys.view(np.uint64)) % n_shards).astype(np.min_scalar_type(n_shards))
-            order = np.argsort(shards, kind="stable")
-            used, starts = np.unique(shards[order], return_index=True)
-            packets = [_packet(keys[rows], counts[rows]) for rows in np.split(order, starts)[1:]]
-            yield {"shard": used.astype(np.int64), "packet": packets}
-
-    def receive(shard: pa.Table) -> pa.Table:
-        keys, counts = _summed([_unpacked(packet.as_py()) for packet in shard["packet"]])
-        return pa.table({"key": keys[counts >= least], "count": counts[counts >= least]})
-
-    packets = map_batches(texts, send, "shard long, packet binary")
-    frequent = packets.groupBy("shard").applyInArrow(receive, "key long, count long").toArrow().sort_by("key")
-    shared.unpersist()
-    return frequent["key"].to_numpy(), frequent["count"].to_numpy()
+    )
+
+
+def _united(tables: list[DataFrame]) -> DataFrame:
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
+
 
+def _most_frequent(table: DataFrame, n_rows: int) -> pa.Table:
+    """The rows above the lowest ``count`` that leaves no more than ``n_rows``."""
+    sizes = table.groupBy("count").agg(F.count("*").alias("size")).toArrow().sort_by([("count", "descending")])
+    beyond = sizes["count"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > n_rows]
+    return table.where(F.col("count") > int(beyond.max(initial=0))).toArrow().combine_chunks()
 
-def _in_bounded_sums(counted: Iterable[Counts]) -> Iterator[Counts]:
-    pending = []
-    for part in counted:
-        pending.append(part)
-        if sum(len(keys) for keys, _ in pending) >= _KEYS_IN_MEMORY:
-            yield _summed(pending)
-            pending = []
-    if pending:
-        yield _summed(pending)
 
+def _sequences_at(tokens: Words, starts: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct sequences of ``length`` tokens at ``starts``, which is at each, and a start of each."""
+    ids = np.zeros(len(starts), np.int64)
+    for shift in range(length):
+        ids = ids * len(tokens.vocabulary) + tokens.ids[starts + shift]
+        if shift or length == 1:
+            ids = pa.array(ids).dictionary_encode().indices.to_numpy().astype(np.int64)
+    examples = np.empty(ids.max(initial=-1) + 1, np.int64)
+    examples[ids] = starts
+    words = [tokens.vocabulary.take(tokens.ids[examples + shift]) for shift in range(length)]
+    return pc.binary_join_element_wise(*words, pa.scalar(b" ")), ids, examples
+
+
+def _hashes_of(sequences: pa.Array) -> np.ndarray:
+    """The hash that each spelled sequence has where it stands in a text."""
+    words, hashes = Words.split(sequences, b" "), np.empty(len(sequences), np.uint64)
+    for length in np.unique(words.counts).tolist():
+        chosen = words.counts == length
+        hashes[chosen] = gram_hashes(words.hashes, length)[words.offsets[:-1][chosen]]
+    return hashes
+
+
+def _filter_of(table: DataFrame) -> np.ndarray:
+    """A Bloom filter of every ``sequence``. The fuller it is, the more others it lets through."""
+    n_slots = FILTER_SLOTS
+
+    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        slots = np.zeros(n_slots, np.uint64)
+        for piece in in_pieces(batches):
+            np.bitwise_or.at(slots, *_slot_and_bits(_hashes_of(piece["text"]), n_slots))
+        used = np.flatnonzero(slots)
+        yield {"slot": used, "bits": slots[used].view(np.int64)}
 
-def _summed(parts: list[Counts]) -> Counts:
-    keys, counts = (np.concatenate(arrays) for arrays in zip(*parts))
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    starts = np.flatnonzero(np.diff(keys, prepend=-1))
-    return keys[starts], np.add.reduceat(counts, starts)
+    partial = map_batches(table.select(F.col("sequence").alias("text")), set_bits, "slot long, bits long")
+    merged = partial.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+    slots = np.zeros(n_slots, np.uint64)
+    slots[merged["slot"].to_numpy()] = merged["bits"].to_numpy().view(np.uint64)
+    return slots
 
 
-def _packet(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Gaps between sorted keys and counts are small, so byte by byte they are mostly zeros."""
-    numbers = np.concatenate([np.diff(keys, prepend=0), counts]).astype("<i8")
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+def _may_hold(slots: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot, bits = _slot_and_bits(hashes, len(slots))
+    return (slots[slot] & bits) == bits
 
 
-def _unpacked(packet: bytes) -> Counts:
-    planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(8, -1)
-    gaps, counts = np.frombuffer(planes.T.tobytes(), "<i8").reshape(2, -1)
-    return np.cumsum(gaps), counts
+def _slot_and_bits(hashes: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+    one = np.uint64(1)
+    bits = one << (hashes & 63) | one << (hashes >> 6 & 63) | one << (hashes >> 12 & 63)
+    return (((hashes >> 32) * n_slots) >> 32).view(np.int64), bits

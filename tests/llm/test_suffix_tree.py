@@ -109,6 +109,28 @@ def test_the_query_is_exact_and_beats_its_base_on_held_out_text(spark, corpus_di
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0
 
 
+def test_a_rare_phrase_keeps_its_states_beside_millions_of_copied_tokens(frame):
+    phrase, copy = "quartz heron vexes nimbus", "a b " * 500
+    texts = frame([(phrase, 3), (copy, 6_500)], "text string, copies int")
+    model = suffix_tree.train_model(texts.selectExpr("explode(array_repeat(text, copies)) AS text"))
+    found = suffix_tree.score_documents(frame([(1, phrase)], DOCS), model).first()
+    assert model.n_tokens > 6_000_000
+    assert found.score == pytest.approx(math.log10(4 / model.tree.root_total) + 4 * math.log10(2.5 / 3))
+
+
+def test_scores_do_not_depend_on_what_is_broadcast(frame, monkeypatch):
+    for bound, size in (("CODED_WORDS", 5), ("HEAD_SEQUENCES", 10), ("FILTER_SLOTS", 2)):
+        monkeypatch.setattr(suffix_tree, bound, size)
+    texts = [text for _, text in ODD_ROWS[:-1]] * 3 + [prose(n % 20, 100, 300) for n in range(70)]
+    docs, plain = frame(list(enumerate(texts)), DOCS).repartition(3), PlainTree(texts, TreeSettings())
+    model = suffix_tree.train_model(docs)
+    assert model.tree.n_states == len(plain.states) > 100
+    assert_same_scores(
+        rows_of(suffix_tree.score_documents(docs, model)),
+        [(n, *plain.scores(text)) for n, text in enumerate(texts)],
+    )
+
+
 def test_no_rows_on_either_side(no_docs, odd_docs):
     model = suffix_tree.train_model(no_docs)
     assert suffix_tree.score_documents(no_docs, model).count() == 0
