@@ -6,6 +6,7 @@ import math
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from lakelevel.llm import queries, suffix_tree
@@ -131,6 +132,16 @@ def test_scores_do_not_depend_on_what_is_broadcast(frame, monkeypatch):
     )
 
 
+def test_counts_are_a_table_summed_over_all_tasks(frame):
+    texts = [f"to be or not {prose(n, 20, 30)}" for n in range(12)]
+    model = suffix_tree.train_model(frame(list(enumerate(texts)), DOCS).repartition(6))
+    assert {bytes(sequence): count for sequence, count in rows_of(model.counts)} == {
+        b" ".join(model.tree.alphabet.spell(pa.array(gram)).to_pylist()): count
+        for gram, count in PlainTree(texts, TreeSettings()).counts.items()
+        if len(gram) == 1 or count >= 3
+    }
+
+
 def test_no_rows_on_either_side(no_docs, odd_docs):
     model = suffix_tree.train_model(no_docs)
     assert suffix_tree.score_documents(no_docs, model).count() == 0
