@@ -42,11 +42,12 @@ def scan_licenses(
     ``templates`` has ``license`` and ``text``, and may have many rows per licence. A path has
     slashes and begins with its repository; a null path, or a bare name, is in no directory.
 
-    The notices of a file are its lines and comment blocks that have a cue word; of a licence file,
-    also its paragraphs and its whole text. The best cosine of ``min_similarity`` or more decides, and
-    ties go to the first licence by name. "All rights reserved" usually heads a grant, so it counts
-    only if the file names no other licence. ``inherited_from`` is the directory whose licence file
-    decided, and null for a file's own notice. Where nothing is found, all three results are null.
+    The notices of a file are its lines, comment blocks and paragraphs that have a cue word, and each
+    run of such paragraphs; of a licence file, also its whole text. The best cosine of
+    ``min_similarity`` or more decides, and ties go to the first licence by name. "All rights
+    reserved" usually heads a grant, so it counts only if the file names no other licence.
+    ``inherited_from`` is the directory whose licence file decided, and null for a file's own notice.
+    Where nothing is found, all three results are null.
     """
     path = named(files, path_column).cast("string")
     is_license_file = F.coalesce(path.rlike(LICENSE_FILE_NAME), F.lit(False))
@@ -85,8 +86,12 @@ def scan_licenses(
 
 def _notices(text: Column, is_license_file: Column) -> Column:
     headers = F.concat(F.split(text, _LINE_BREAK), F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0))
-    whole = F.when(is_license_file, F.array_append(F.split(text, _PARAGRAPH_BREAK), text)).otherwise(F.array())
-    with_cue = F.filter(F.concat(headers, whole), lambda passage: passage.rlike(_CUES))
+    paragraphs = F.split(text, _PARAGRAPH_BREAK)
+    # The clauses of one notice may be a paragraph each. The text has no capitals, so X can part the runs.
+    marked = F.transform(paragraphs, lambda paragraph: F.when(paragraph.rlike(_CUES), paragraph).otherwise("X"))
+    runs = F.split(F.array_join(marked, "\n"), r"\n?X\n?")
+    whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
+    with_cue = F.filter(F.concat(headers, paragraphs, runs, whole), lambda passage: passage.rlike(_CUES))
     return F.when(text.rlike(_CUES), F.array_distinct(with_cue))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import textwrap
 from collections import Counter
 
 import pytest
@@ -64,6 +65,29 @@ def test_files_have_their_own_licence_or_the_nearest_above(spark, frame):
     assert bag(found) == bag((path, *result) for path, _, *result in TREE * 2)
 
 
+def test_a_wrapped_header_needs_no_comment_sign_on_its_lines(spark, frame):
+    templates = standard_templates(spark)
+    mit, bsd = (
+        " ".join(max(templates.where(F.col("license") == name).toArrow()["text"].to_pylist(), key=len).split())
+        for name in ("MIT", "BSD-3-Clause")
+    )
+    clauses = bsd.replace(": ", ":\n").replace(". ", ".\n").splitlines()
+    headers = {
+        "MIT": textwrap.fill(mit, 60),
+        "BSD-3-Clause": "\n\n".join(textwrap.fill(clause, 60) for clause in clauses),
+    }
+    forms = {"py": '"""\n{}\n"""\n', "c": "/*\n{}\n*/\n", "txt": "Notes\n\n{}\n\n"}
+    files = [
+        (f"r/{name}.{ending}", form.format(header) + prose(4, 300), name)
+        for name, header in headers.items()
+        for ending, form in forms.items()
+    ] + [("r/LICENSE", APACHE_HEADER, "Apache-2.0")]
+    found = scan_licenses(frame([(1, path, text) for path, text, _ in files], FILES), templates)
+    assert bag(found.select("path", "license", "inherited_from")) == bag(
+        (path, name, None) for path, _, name in files
+    )
+
+
 def test_the_similarity_is_the_cosine_and_ties_go_by_name(frame):
     templates = [
         ("B", "red license red text"),
