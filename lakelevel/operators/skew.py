@@ -20,8 +20,9 @@ HOT_TASK_SHARE = 0.5
 HOT_KEY_ROWS = 20_000
 SALTS = 256
 
-# About 100 MB as a hash table.
+# Either is about 100 MB as a hash table: of single hashes, and of rows of a few numbers.
 MAX_BROADCAST_HASHES = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 _SAMPLE_FRACTION = 0.01
 _HOT_PARTITION_SHARE = 0.1
@@ -89,6 +90,7 @@ def lookup_join(
     *,
     null_safe: bool = False,
     sample_from: DataFrame | None = None,
+    n_lookup: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key, whatever the skew of ``rows``.
 
@@ -99,6 +101,9 @@ def lookup_join(
     to each. Both sides then enter the join as plain shuffles, which lets adaptive execution split
     whatever is still too large. Hot keys are looked for in ``sample_from`` if it is given, which
     saves computing ``rows`` twice.
+
+    ``n_lookup`` is the counted size of a lookup with narrow rows. Up to ``MAX_BROADCAST_ROWS`` it is
+    broadcast, and ``rows`` is neither sampled nor shuffled.
     """
     row_key, lookup_key = _paired_keys(rows, lookup, keys)
     slots = [f"__key{position}" for position in range(len(keys))]
@@ -110,6 +115,8 @@ def lookup_join(
         value.eqNullSafe(F.col(slot)) if null_safe else value == F.col(slot)
         for value, slot in zip(row_key, slots)
     )
+    if n_lookup is not None and n_lookup <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), condition, how).drop(*slots)
 
     hot = hot_key_hashes(rows if sample_from is None else sample_from, row_key)
     if hot:
