@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-import tempfile
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator, Mapping
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-import lakelevel
 from lakelevel.functions.names import column, resolve
 from lakelevel.scratch import unique_name
+from lakelevel.workers import ship_library
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a worker's memory. A
 # longer text is a piece of its own.
@@ -26,22 +21,6 @@ PIECE_BYTES = 2_000_000
 
 Columns = Mapping[str, object]
 
-_supplied = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the Python workers import this library, even where it is not installed."""
-    context, package = spark.sparkContext, Path(lakelevel.__file__).parent
-    if context in _supplied or not package.is_dir():
-        return
-    # Spark sends the archive from its own folder on this machine, and removes both when it stops.
-    archive = Path(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()), f"{unique_name('lakelevel')}.zip")
-    with zipfile.ZipFile(archive, "w") as files:
-        for module in package.rglob("*.py"):
-            files.write(module, module.relative_to(package.parent))
-    context.addPyFile(str(archive))
-    _supplied.add(context)
-
 
 def named(df: DataFrame, name: str) -> Column:
     """The column ``name`` of ``df``, whatever its case."""

@@ -14,9 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelevel.llm import (
+    alignment,
     bpe,
+    byte_tokenizers,
     decontamination,
     html_text,
+    manifest,
+    mixing,
     pseudonyms,
     quality,
     secret_scan,
@@ -25,11 +29,15 @@ from lakelevel.llm import (
     text_encoders,
     token_store,
 )
-from lakelevel.scratch import scratch_folder
+from lakelevel.operators.ordering import OrderedGroups
+from lakelevel.scratch import materialize, scratch_folder
 
 PSEUDONYM_KEY_SETTING = "spark.lakelevel.pseudonyms.secret"
 TRIAL_KEY = "a public key, for trial runs only"
 END_OF_DOCUMENT = 2
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+SOURCE_WEIGHTS = (5, 2, 1)
+MIX = mixing.Recipe(scale=1.5, max_epochs=2)
 
 log = logging.getLogger(__name__)
 
@@ -160,6 +168,46 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer line up on each document, and how usual its links are."""
+    aligned = alignment.align_tokens(
+        read_table(spark, data_dir, "documents"),
+        byte_tokenizers.ByteLevelTokenizer(_tokenizer_file("byte_bpe_50k.json")),
+        byte_tokenizers.PieceTokenizer(_tokenizer_file("piece_bpe_32k.model")),
+    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counts = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    rated = alignment.rate_links(aligned.select(*counts, digest, "links"))
+    return rated.select(*counts, "n_best", "count_sum", "groups_sha256")
+
+
+def audit_manifest(docs: DataFrame, later_text: str) -> DataFrame:
+    """The manifest of ``docs`` by language, and whether each row still belongs with the text in ``later_text``."""
+    later_leaf = manifest.leaf_digest([F.col(later_text if name == "text" else name) for name in MANIFEST_FIELDS])
+    built = manifest.build_manifest(docs, MANIFEST_FIELDS, carry={"later_leaf": later_leaf})
+    siblings = F.array_join(F.transform("witness", lambda step: F.concat(step.before, step.after)), "")
+    return manifest.verify(built, F.col("later_leaf")).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document when the sources, by name and null last, weigh 5, 2, 1, 5, ..."""
+    docs = read_table(spark, data_dir, "documents")
+    sources = materialize(docs.selectExpr("0 AS corpus", "source IS NULL AS unnamed", "source").distinct())
+    by_name = OrderedGroups.of(sources, ["corpus"], ["unnamed", "source"], sample_from=sources)
+    ranked = by_name.with_preceding(rank=(F.sum, F.lit(1))).rows.fillna({"rank": 0})
+    weight = F.get(F.lit(list(SOURCE_WEIGHTS)), (F.col("rank") % len(SOURCE_WEIGHTS)).cast("int"))
+    return mixing.draw_documents(docs, ranked.select("source", weight.alias("weight")), MIX).select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        (F.col("size") * _count("draws")).alias("taken"),
+        _count("draws").alias("copies"),
+    )
+
+
 def _tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
