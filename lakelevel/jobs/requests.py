@@ -14,7 +14,8 @@ from lakelevel.jobs.sync import initial_load, sync_day_sliced, sync_full_table,
 from lakelevel.operators.windows import DaySlices, TimeWindow
 from lakelevel.plans.reads import Source, open_source
 from lakelevel.scratch import local_frame
-from lakelevel.sources.tables import Table, check_absent, ensure_table, sink_create
+from lakelevel.sources.catalog import check_absent, ensure_table
+from lakelevel.sources.tables import Table, sink_create
 
 _REPORT_SCHEMA = "request_no long, status string, rows_written long, output_table string, reason string"
 

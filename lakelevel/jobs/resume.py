@@ -12,8 +12,9 @@ from lakelevel.operators.compare import anti_join_keys_null_safe
 from lakelevel.operators.windows import DaySlices, day_of
 from lakelevel.plans.reads import Source, open_source, read_slices
 from lakelevel.scratch import local_frame, scratch_scope
+from lakelevel.sources.catalog import ensure_table
 from lakelevel.sources.publish import replace_partitions
-from lakelevel.sources.tables import Table, ensure_table, sink_append
+from lakelevel.sources.tables import Table, sink_append
 
 _LEDGER_SCHEMA = "slice_id int, slice_start date, slice_end date"
 

@@ -14,7 +14,8 @@ from lakelevel.operators.versions import loaded_by
 from lakelevel.plans.reads import Source, open_source, read_whole
 from lakelevel.scratch import materialize, materialize_counted, scratch_scope
 from lakelevel.sources import publish
-from lakelevel.sources.tables import append_delta, check_append, ensure_table
+from lakelevel.sources.catalog import check_append, ensure_table
+from lakelevel.sources.tables import append_delta
 
 
 def superseded_rows(

@@ -29,16 +29,9 @@ from lakelevel.plans.reads import (
 )
 from lakelevel.plans.sizing import MAX_SPLITS, Sizing
 from lakelevel.scratch import scratch_scope
+from lakelevel.sources.catalog import check_absent, check_append
 from lakelevel.sources.jdbc import JdbcSource, scan_jdbc_where
-from lakelevel.sources.tables import (
-    Table,
-    append_delta,
-    check_absent,
-    check_append,
-    scan_lake,
-    scan_lake_window_keys,
-    sink_create,
-)
+from lakelevel.sources.tables import Table, append_delta, scan_lake, scan_lake_window_keys, sink_create
 
 Preview = Callable[[DataFrame], None]
 

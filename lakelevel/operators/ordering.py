@@ -115,10 +115,14 @@ class OrderedGroups:
         cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], sample_from: DataFrame
     ) -> OrderedGroups:
         """Order ``rows``; ``sample_from`` is the cheaper frame in which to look for hot groups."""
-        in_blocks = bool(hot_key_hashes(sample_from, columns(group)))
-        if in_blocks:
-            rows = into_blocks(rows, [*group, *order])
-        return cls(rows, list(group), list(order), in_blocks)
+        if hot_key_hashes(sample_from, columns(group)):
+            return cls.spread(rows, group, order)
+        return cls(rows, list(group), list(order), in_blocks=False)
+
+    @classmethod
+    def spread(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Order ``rows`` in blocks without looking first, for groups that are few and large by nature."""
+        return cls(into_blocks(rows, [*group, *order]), list(group), list(order), in_blocks=True)
 
     @property
     def rows(self) -> DataFrame:

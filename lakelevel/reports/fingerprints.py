@@ -23,6 +23,12 @@ _GAPS = [f"gap{number}" for number in range(8)]
 _SUMS = ["source_rows", "lake_rows", *_GAPS]
 
 
+def fingerprint_table(df: DataFrame) -> tuple[int | None, ...]:
+    """A few numbers that two tables of the same types share only if they hold the same rows, each as often."""
+    sums = [F.count("*"), *[F.sum(term) for term in fingerprint_terms()]]
+    return tuple(df.withColumns(fingerprint_digests(df)).agg(*sums).first())
+
+
 def fingerprint_days(df: DataFrame, date_column: str) -> DataFrame:
     """One table on its own: per ``op_day``, its ``n_rows`` and a 32-digit ``fingerprint``."""
     sums = [F.count("*"), *[F.sum(term) for term in fingerprint_terms()]]

@@ -72,6 +72,24 @@ def scratch_scope() -> Iterator[None]:
             remove_own_folder(spark, folder)
 
 
+def freeing_shuffles(df: DataFrame) -> DataFrame:
+    """``df`` in a session of its own, in which a step's shuffle files go as soon as the step has ended.
+
+    Spark otherwise keeps them until some later garbage collection. Frames derived from the result share
+    that session; the caller's is left as it was.
+    """
+    spark, view = df.sparkSession, unique_name("frame")
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    df.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create an empty folder on whatever file system its path names."""
     file_system, path = _locate(spark, folder)

@@ -4,11 +4,12 @@ New rows are written to a fresh folder beside the table, and only then is the ca
 them. A job that fails leaves the table as it was, readers in flight keep their files, and a job
 may read the very table that it replaces. Earlier versions stay until :func:`expire_versions` removes
 those that this run wrote; :func:`superseded_files` lists the rest for whoever enforces retention.
+
+For a table with snapshots each replacement is one commit, over all its partitions.
 """
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
@@ -17,13 +18,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakelevel.functions.names import column, quoted, type_of
-from lakelevel.operators.compare import with_types_of
 from lakelevel.operators.skew import clustered
 from lakelevel.scratch import local_frame, make_folder, remove_own_folder, unique_name
-from lakelevel.sources.tables import check_append
+from lakelevel.sources import catalog
+from lakelevel.sources.catalog import NULL_PARTITION, sql_text
+from lakelevel.sources.deletion_vectors import WRITE
+from lakelevel.sources.snapshots import Snapshots
+from lakelevel.sources.tables import Buckets
 
 _VERSIONS = ".versions/"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # By table: the folder that this run last published for each partition, and those it has replaced since.
 _published: dict[str, dict[str | None, str]] = defaultdict(dict)
@@ -36,6 +39,7 @@ class _Layout:
     location: str
     file_format: str
     partition_columns: dict[str, str]
+    snapshots: Snapshots | None
 
     def partition_column(self) -> str:
         if list(self.partition_columns.values()) not in (["date"], ["int"], ["bigint"]):
@@ -47,8 +51,8 @@ class _Layout:
         """Where the table was created; versions of it lie beside that folder."""
         return self.location.rstrip("/").partition(_VERSIONS)[0]
 
-    def new_version(self, label: str = "v") -> str:
-        return self.root + _VERSIONS + unique_name(label)
+    def new_version(self) -> str:
+        return self.root + _VERSIONS + unique_name("v")
 
     def record(self, folders: Mapping[str | None, str]) -> None:
         earlier = _published[self.root]
@@ -56,26 +60,29 @@ class _Layout:
         earlier.update(folders)
 
 
-def replace_table(df: DataFrame, table: str, label: str = "v") -> None:
-    """Make ``df`` the whole content of an unpartitioned table, in one step.
-
-    ``label``, of letters and digits, becomes the table's :func:`version_label` in that same step.
-    """
+def replace_table(df: DataFrame, table: str) -> None:
+    """Make ``df`` the whole content of an unpartitioned table, in one step. Buckets are kept."""
     spark = df.sparkSession
-    layout = _layout(spark, table)
+    layout, rows = _layout(spark, table), _as_table_rows(df, table)
     if layout.partition_columns:
         raise ValueError(f"table {table} is partitioned; replace its partitions instead")
-    folder = layout.new_version(label)
-    _as_table_rows(df, table).write.format(layout.file_format).save(folder)
+    if layout.snapshots:
+        commit = layout.snapshots.begin(f"replace {table}")
+        commit.replace(table, rows)
+        commit.publish()
+        return
+    folder = layout.new_version()
+    if buckets := Buckets.of(spark, table):
+        # Spark writes buckets only for a table. Dropping an external one leaves its files.
+        stand_in = unique_name(catalog.full_name(spark, table))
+        buckets.writer(buckets.gather(rows)).saveAsTable(stand_in, layout.file_format, path=folder)
+        spark.sql(f"DROP TABLE {stand_in}")
+    else:
+        rows.write.format(layout.file_format).save(folder)
     spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_text(folder)}")
     layout.record({None: folder})
 
 
-def version_label(spark: SparkSession, table: str) -> str:
-    """The label under which the table's content was published; empty if it was never replaced."""
-    return _layout(spark, table).location.partition(_VERSIONS)[2].rpartition("_")[0]
-
-
 def clear_table(spark: SparkSession, table: str) -> None:
     """Make a table empty."""
     nothing = spark.table(table).limit(0)
@@ -103,9 +110,16 @@ def replace_partitions(
     layout = _layout(spark, table)
     rows = _as_table_rows(df, table)
     name, folder = layout.partition_column(), layout.new_version()
+    if layout.snapshots:
+        commit = layout.snapshots.begin(f"replace partitions of {table}")
+        written = commit.replace(table, rows, also_replace, sample_from)
+        if verify is not None:
+            verify(written)
+        commit.publish()
+        return
 
     seen = Observation()
-    value = F.coalesce(column(name).cast("string"), F.lit(_NULL_PARTITION))
+    value = F.coalesce(column(name).cast("string"), F.lit(NULL_PARTITION))
     observed = clustered(rows, [name], sample_from).observe(seen, F.collect_set(value).alias("values"))
     observed.write.format(layout.file_format).partitionBy(name).save(folder)
     if verify is not None:
@@ -162,11 +176,17 @@ def superseded_files(spark: SparkSession, table: str) -> DataFrame:
     """The ``path``, ``length`` and ``modificationTime`` of the data files that ``table`` has left.
 
     The files of a replacement that is still being written are among them, so expire only old ones.
+    Files that a snapshot still needs are not.
     """
     spark.catalog.refreshTable(table)
-    root_and_versions = _layout(spark, table).root + "{," + _VERSIONS.rstrip("/") + "}"
+    layout = _layout(spark, table)
+    root_and_versions = layout.root + "{," + _VERSIONS.rstrip("/") + "}"
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     stored = reader.load(root_and_versions).drop("content")
+    if layout.snapshots:
+        live = local_frame(spark, [(folder,) for folder in layout.snapshots.folders_in_use(table)], "live string")
+        folder = F.regexp_extract("path", f"/({WRITE}=.*)/", 1)
+        return stored.join(live, folder == F.col("live"), "left_anti")
     live_files = spark.table(table).inputFiles()
     if not set(live_files) <= set(stored.inputFiles()):
         raise ValueError(f"cannot tell which files {table} uses: some lie outside its folders")
@@ -188,17 +208,21 @@ def partition_column(spark: SparkSession, table: str) -> str:
 
 def partition_values(spark: SparkSession, table: str) -> list[str | None]:
     """The value of each partition of ``table``, as text."""
-    values = [row[0].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
-    return [None if value == _NULL_PARTITION else value for value in values]
+    snapshots = Snapshots.of(spark, table)
+    return snapshots.begin("").partitions(table) if snapshots else catalog.listed_partitions(spark, table)
+
+
+def in_partitions(rows: DataFrame, name: str, values: Collection[object]) -> DataFrame:
+    """The rows whose partition column ``name`` has one of ``values``, which may be None or text."""
+    data_type = type_of(rows, name).simpleString()
+    constants = [f"CAST({sql_text(str(value))} AS {data_type})" for value in values if value is not None]
+    listed = F.expr(f"{quoted(name)} IN ({', '.join(constants)})" if constants else "false")
+    return rows.where(listed | column(name).isNull() if None in values else listed)
 
 
 def in_partitions_of(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
     """The rows in those partitions, by the column ``name``, for which ``other`` has any."""
-    values = [row[0] for row in other.select(column(name).cast("string")).distinct().collect()]
-    listed = column(name).isin(
-        [F.lit(value).cast(type_of(rows, name)) for value in values if value is not None]
-    )
-    return rows.where(listed | column(name).isNull() if None in values else listed)
+    return in_partitions(rows, name, [row[0] for row in other.select(column(name).cast("string")).distinct().collect()])
 
 
 def has_partition(spark: SparkSession, table: str, name: str, value: int) -> bool:
@@ -206,21 +230,6 @@ def has_partition(spark: SparkSession, table: str, name: str, value: int) -> boo
     return bool(spark.sql(f"SHOW PARTITIONS {table} PARTITION ({quoted(name)} = {int(value)})").collect())
 
 
-def table_property(spark: SparkSession, table: str, name: str) -> str | None:
-    """A note kept with the table in the catalog, or None."""
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect()).get(name)
-
-
-def set_property(spark: SparkSession, table: str, name: str, value: str) -> None:
-    """Keep a note with the table in the catalog, in one step."""
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({sql_text(name)} = {sql_text(value)})")
-
-
-def sql_text(text: str) -> str:
-    """``text`` as a Spark SQL constant."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _point_partitions(
     spark: SparkSession, table: str, name: str, locations: Mapping[str, str], existing: Collection
 ) -> None:
@@ -236,22 +245,20 @@ def _point_partitions(
 
 
 def _partition_text(value: object) -> str:
-    return _NULL_PARTITION if value is None else str(value)
+    return NULL_PARTITION if value is None else str(value)
 
 
 def _as_table_rows(df: DataFrame, table: str) -> DataFrame:
     """``df`` under the table's own names and types, as its files must hold them."""
-    check_append(df, table)
-    target = df.sparkSession.table(table)
-    return with_types_of(df, target).toDF(*target.columns)
+    return catalog.as_rows_of(df, table, df.sparkSession.table(table))
 
 
 def _layout(spark: SparkSession, table: str) -> _Layout:
-    described = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()[0][0])
-    stored_as = f"{described.get('provider')} {described.get('serde_library')}".lower()
-    formats = [name for name in ("parquet", "orc") if name in stored_as]
-    if not formats or described.get("num_buckets"):
-        raise ValueError(f"table {table} must be an unbucketed Parquet or ORC table")
+    snapshots = Snapshots.of(spark, table)
+    described = catalog.describe(spark, snapshots.storage(table).rows_table if snapshots else table)
     types = {field["name"]: field["type"]["name"] for field in described["columns"]}
-    partitions = {name: types[name] for name in described.get("partition_columns", [])}
-    return _Layout(table, described["location"], formats[0], partitions)
+    partitions = {name: types[name] for name in described.get("partition_columns", []) if name != WRITE}
+    file_format = catalog.file_format(described)
+    if file_format is None or (partitions and described.get("num_buckets")):
+        raise ValueError(f"table {table} must be a Parquet or ORC table, and not both partitioned and bucketed")
+    return _Layout(table, described["location"], file_format, partitions, snapshots)

@@ -4,23 +4,47 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakelevel.functions.names import Keys, columns, resolve_keys
 from lakelevel.functions.times import Moment
-from lakelevel.functions.types import fits
-from lakelevel.operators.compare import warn_if_reordered
 from lakelevel.operators.skew import clustered
 from lakelevel.operators.windows import filter_window
+from lakelevel.sources.catalog import as_rows_of, check_absent, check_append, describe
+from lakelevel.sources.snapshots import Snapshots
 
 Table = DataFrame | str
 
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A table's rows, dealt out by a hash of the columns ``names`` and sorted by them.
+
+    A join on just those columns reads such a table where it lies, without a shuffle.
+    """
+
+    count: int
+    names: Sequence[str]
+
+    @classmethod
+    def of(cls, spark: SparkSession, table: str) -> Buckets | None:
+        """The buckets of a catalog table, if it has any."""
+        described = describe(spark, table)
+        return cls(described["num_buckets"], described["bucket_columns"]) if "num_buckets" in described else None
+
+    def gather(self, df: DataFrame) -> DataFrame:
+        """One task per bucket, or every task would write a file to each of them."""
+        return df.repartitionById(self.count, F.pmod(F.hash(*columns(self.names)), F.lit(self.count)))
+
+    def writer(self, df: DataFrame) -> DataFrameWriter:
+        return df.write.bucketBy(self.count, *self.names).sortBy(*self.names)
+
+
 def scan_lake(spark: SparkSession, table: Table) -> DataFrame:
     """Every row and column of a catalog table; a DataFrame stands for itself."""
     return spark.table(table) if isinstance(table, str) else table
@@ -34,28 +58,20 @@ def scan_lake_window_keys(
     return filter_window(lake, name, start, end).select(*columns(resolve_keys(lake, keys)))
 
 
-def check_append(df: DataFrame, table: str) -> None:
-    """Raise ``ValueError`` unless ``table`` exists and can store the columns of ``df`` by position."""
-    spark = df.sparkSession
-    if not spark.catalog.tableExists(table):
-        raise ValueError(f"table {table} does not exist")
-    target = spark.table(table).schema
-    if len(target) != len(df.schema):
-        raise ValueError(f"table {table} has {len(target)} columns, the rows have {len(df.schema)}")
-    misfits = [
-        f"{value.name} ({value.dataType.simpleString()}) into "
-        f"{slot.name} ({slot.dataType.simpleString()})"
-        for value, slot in zip(df.schema, target)
-        if not fits(value.dataType, slot.dataType)
-    ]
-    if misfits:
-        raise ValueError(f"table {table} cannot store: " + "; ".join(misfits))
-    warn_if_reordered(df.columns, target.names)
-
-
 def sink_append(df: DataFrame, table: str) -> int:
-    """Append to an existing table by column position, and return the number of rows written."""
+    """Append to an existing table by column position, and return the number of rows written.
+
+    To a table with snapshots, this is one commit.
+    """
+    spark = df.sparkSession
     check_append(df, table)
+    if snapshots := Snapshots.of(spark, table):
+        commit = snapshots.begin(f"append to {table}")
+        if n_rows := commit.append(table, df):
+            commit.publish()
+        return n_rows
+    if buckets := Buckets.of(spark, table):
+        df = buckets.gather(as_rows_of(df, table, spark.table(table)))
     return _write_counted(df, table, lambda rows: rows.write.insertInto(table))
 
 
@@ -67,34 +83,28 @@ def append_delta(df: DataFrame, table: str) -> int:
     return sink_append(df.hint("rebalance"), table)
 
 
-def check_absent(spark: SparkSession, table: str) -> None:
-    """Raise ``ValueError`` if ``table`` exists."""
-    if spark.catalog.tableExists(table):
-        raise ValueError(f"table {table} already exists")
+def append_by_partition(df: DataFrame, table: str, partition_by: Sequence[str]) -> int:
+    """:func:`sink_append` that gives each partition few files."""
+    return sink_append(clustered(df, partition_by), table)
 
 
 def sink_create(
-    df: DataFrame, table: str, partition_by: Sequence[str] = (), sample_from: DataFrame | None = None
+    df: DataFrame,
+    table: str,
+    partition_by: Sequence[str] = (),
+    sample_from: DataFrame | None = None,
+    buckets: Buckets | None = None,
 ) -> int:
     """Create a table of these rows and return their number. An existing table is left untouched.
 
     If ``df`` is costly, ``sample_from`` names a cheaper frame in which to look for heavy partitions.
     """
     check_absent(df.sparkSession, table)
-    return _write_counted(
-        clustered(df, partition_by, sample_from),
-        table,
-        lambda rows: rows.write.partitionBy(*partition_by).saveAsTable(table),
-    )
-
-
-def ensure_table(
-    spark: SparkSession, table: str, schema: StructType | str, partition_by: str | None = None
-) -> None:
-    """Create ``table``, empty and in Parquet, unless it exists."""
-    fields = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-    partitioning = "" if partition_by is None else f"PARTITIONED BY (`{partition_by}`)"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({fields}) USING parquet {partitioning}")
+
+    def write(rows: DataFrame) -> None:
+        (buckets.writer(rows) if buckets else rows.write).partitionBy(*partition_by).saveAsTable(table)
+
+    return _write_counted(buckets.gather(df) if buckets else clustered(df, partition_by, sample_from), table, write)
 
 
 def _write_counted(df: DataFrame, table: str, write: Callable[[DataFrame], None]) -> int:

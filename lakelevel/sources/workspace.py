@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakelevel.scratch import scratch_folder, unique_name
-from lakelevel.sources.publish import sql_text
-from lakelevel.sources.tables import ensure_table, sink_create
+from lakelevel.sources.catalog import ensure_table, sql_text
+from lakelevel.sources.snapshots import Snapshots
+from lakelevel.sources.tables import sink_append, sink_create
 
 
 class Workspace:
@@ -34,6 +35,12 @@ class Workspace:
         sink_create(df, self.table(name), partition_by)
         return self.table(name)
 
+    def with_snapshots(self, df: DataFrame, name: str, partition_by: str | None = None) -> str:
+        """:meth:`copy_of`, as the first snapshot of a table in a set of its own."""
+        Snapshots.own(self.spark, self.table(name)).create_table(self.table(name), df.schema, partition_by)
+        sink_append(df, self.table(name))
+        return self.table(name)
+
     def view_of(self, df: DataFrame, name: str) -> str:
         """Give ``df`` a name in the session's catalog without copying it, and return that name."""
         view = f"{self.database}_{name}"

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from lakelevel.functions.names import columns
 from lakelevel.operators.versions import latest_versions
 from lakelevel.scratch import materialize, scratch_scope
+from lakelevel.sources.catalog import ensure_table, set_property, table_property
 from lakelevel.sources.publish import (
     expire_partitions,
     expire_versions,
@@ -24,10 +25,7 @@ from lakelevel.sources.publish import (
     partition_column,
     replace_partition,
     replace_table,
-    set_property,
-    table_property,
 )
-from lakelevel.sources.tables import ensure_table
 
 BATCH_NO = "batch_no"
 IS_REMOVED = "is_removed"

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame
 
+from lakelevel.sources.workspace import Workspace
 from lakelevel.transit.tables import SCHEMAS
 
 few_examples = settings(
@@ -49,6 +51,29 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def files_read(df: DataFrame, table: str) -> int:
+    """How many files of the table with this unqualified name Spark opens to compute ``df``."""
+    df.collect()
+    nodes, n_files = [df._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        elif kind == "FileSourceScanExec" and node.nodeName().strip().endswith(f".{table}"):
+            n_files += node.metrics().apply("numFiles").value()
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+    return n_files
+
+
+def stored_files(workspace: Workspace, containing: str = "") -> dict[str, int]:
+    """The Parquet files of a workspace whose paths contain a text, and when each was written."""
+    files = Path(workspace.path("").removeprefix("file:")).rglob("part-*.parquet")
+    return {str(path): path.stat().st_mtime_ns for path in files if containing in str(path)}
+
+
 def stop_at_call(monkeypatch, module, name, call_no):
     """Make the given call of a module's function fail, as if the job had been killed there."""
     original, calls = getattr(module, name), []
