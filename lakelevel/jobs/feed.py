@@ -5,21 +5,20 @@ Tables are bags, so a change is a distinct row and the number of copies it gaine
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelevel.functions.equality import none_null
 from lakelevel.functions.names import Keys, columns, resolve_keys
-from lakelevel.operators.compare import align_tables, count_copies, with_types_of
-from lakelevel.operators.skew import flag_matches, grouped_exactly, repeat_rows, split_by_keys_of
-from lakelevel.scratch import materialize, scratch_scope
-from lakelevel.sources.publish import replace_table, set_property, table_property, version_label
-from lakelevel.sources.tables import check_absent, check_append, sink_create
+from lakelevel.jobs.levelling import COPY_CHANGE, apply_net_changes, net_changes
+from lakelevel.operators.compare import align_columns, count_copies
+from lakelevel.operators.skew import flag_matches
+from lakelevel.scratch import materialize, scratch_scope, unique_name
+from lakelevel.sources.catalog import check_absent, check_append
+from lakelevel.sources.snapshots import Snapshots
+from lakelevel.sources.tables import sink_create
 
-_FEED_COLUMNS = ["copy_change", "change_type"]
-_APPLIED = "lakelevel.applied."
+FEED_ID = "feed_id"
 
 
 @scratch_scope()
@@ -28,16 +27,12 @@ def publish_changes(earlier: DataFrame, later: DataFrame, feed: str, keys: Keys)
 
     ``copy_change`` is the later number of copies minus the earlier. A key without nulls that both
     lost and gained rows was updated: ``change_type`` is ``update_before`` or ``update_after``. Any
-    other change is a ``delete`` or an ``insert``.
+    other change is a ``delete`` or an ``insert``. Every row ends with the feed's unique ``feed_id``,
+    so that the feed is known again under any name and in any copy.
     """
     check_absent(earlier.sparkSession, feed)
-    keys, change = resolve_keys(earlier, keys), F.col("copy_change")
-    sides = [
-        df.withColumn("copy_change", F.lit(sign)) for df, sign in zip(align_tables(earlier, later), (-1, 1))
-    ]
-    changes = materialize(
-        _net_copies(sides[0].union(sides[1]), earlier.columns).where(change != 0).hint("rebalance")
-    )
+    keys, change = resolve_keys(earlier, keys), F.col(COPY_CHANGE)
+    changes = materialize(net_changes(earlier, align_columns(later, earlier.columns)))
     both_signs = ((F.min(change) < 0) & (F.max(change) > 0)).alias("__both")
     updated = changes.where(none_null(keys)).groupBy(*columns(keys)).agg(both_signs).where("__both")
     kind = (
@@ -46,34 +41,31 @@ def publish_changes(earlier: DataFrame, later: DataFrame, feed: str, keys: Keys)
         .otherwise("insert")
     )
     typed = flag_matches(changes, updated, keys, "__updated").withColumn("change_type", kind)
-    return sink_create(typed.drop("__updated"), feed)
+    return sink_create(typed.drop("__updated").withColumn(FEED_ID, F.lit(unique_name("feed"))), feed)
+
+
+def read_feed(spark: SparkSession, feed: str) -> DataFrame:
+    """The changes of a feed, without its id."""
+    return spark.table(feed).drop(FEED_ID)
 
 
-@scratch_scope()
 def apply_changes(spark: SparkSession, feed: str, replica: str) -> bool:
-    """Bring ``replica`` forward by a feed, in one step; False if it has had that feed before.
+    """Bring ``replica`` forward by a feed; False if it has had that feed before, or the feed is empty.
 
-    A feed is known by its table's name, which is published together with the new rows. One that
-    removes copies that the replica lacks is refused, and nothing changes.
+    Removed copies become deletion vectors, and are published in one step with the added rows and the
+    feed's id. A feed that removes copies that the replica lacks is refused, and nothing changes. An
+    ordinary table is adopted by :meth:`Snapshots.around`.
     """
-    label, current = (
-        "feed" + hashlib.sha256(feed.lower().encode()).hexdigest()[:32], version_label(spark, replica)
-    )
-    if label == current or table_property(spark, replica, _APPLIED + label):
+    changes = read_feed(spark, feed).drop("change_type")
+    commit = Snapshots.around(spark, replica).begin(f"apply {feed}")
+    check_append(changes.drop(COPY_CHANGE), replica)
+    feed_id, last_id = spark.table(feed).agg(F.min(FEED_ID), F.max(FEED_ID)).first()
+    if feed_id != last_id:
+        raise ValueError(f"{feed} holds several feeds; apply them one by one, in order")
+    if feed_id is None or not commit.sign_for(replica, feed_id):
         return False
-    stored, changes = spark.table(replica), spark.table(feed).drop("change_type")
-    check_append(changes.drop(*_FEED_COLUMNS), replica)
-    changes = with_types_of(changes, stored).toDF(*stored.columns, "copy_change")
-
-    touched, untouched = split_by_keys_of(stored, changes, stored.columns)
-    copies = materialize(
-        _net_copies(touched.withColumn("copy_change", F.lit(1)).union(changes), stored.columns)
-    )
-    if n_lacking := copies.where("copy_change < 0").count():
-        raise ValueError(f"feed {feed} removes copies of {n_lacking} rows that {replica} lacks")
-    if current.startswith("feed"):
-        set_property(spark, replica, _APPLIED + current, "true")
-    replace_table(untouched.union(repeat_rows(copies.where("copy_change > 0"), "copy_change")), replica, label)
+    apply_net_changes(commit, replica, changes)
+    commit.publish()
     return True
 
 
@@ -81,7 +73,3 @@ def check_level(replica: DataFrame, state: DataFrame) -> None:
     """Raise ``RuntimeError`` unless both hold the same rows, each as often."""
     if n_differing := count_copies(__ours=replica, __theirs=state).where("__ours != __theirs").count():
         raise RuntimeError(f"the replica differs from its source in {n_differing} distinct rows")
-
-
-def _net_copies(signed: DataFrame, names: list[str]) -> DataFrame:
-    return grouped_exactly(signed, names, F.sum("copy_change").alias("copy_change"))

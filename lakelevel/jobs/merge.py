@@ -11,22 +11,20 @@ from lakelevel.functions.equality import differs
 from lakelevel.functions.names import Keys, column, columns, other_columns, resolve, resolve_keys, type_of
 from lakelevel.functions.times import month_of
 from lakelevel.functions.types import TIME_TYPES
-from lakelevel.operators.compare import align_columns, distinct_new_rows, with_types_of
+from lakelevel.operators.compare import align_columns, distinct_new_rows, union_all, with_types_of
+from lakelevel.operators.skew import possible_matches
 from lakelevel.operators.versions import latest_versions, winning_rows
 from lakelevel.operators.windows import day_of
-from lakelevel.sources.publish import (
-    clear_table,
-    in_partitions_of,
-    partition_column,
-    replace_partitions,
-    replace_table,
-)
-from lakelevel.sources.tables import append_delta, check_append, sink_create
-
-ROWS_FOR_DAILY_PARTS = 100_000_000
+from lakelevel.scratch import materialize_counted, scratch_scope
+from lakelevel.sources.catalog import as_rows_of, check_append
+from lakelevel.sources.deletion_vectors import ADDRESS
+from lakelevel.sources.publish import clear_table, replace_table
+from lakelevel.sources.snapshots import Snapshots
+from lakelevel.sources.tables import append_delta, sink_create
+
+GRAINS = ("day", "month", "hash")
 HASH_PARTS = 256
 
-_BY_DAY, _BY_MONTH, _BY_HASH = "key_day", "key_month", "key_hash"
 _MIRROR_COLUMNS = ["last_action", "is_deleted"]
 
 
@@ -44,47 +42,59 @@ def promote_staging(
     return appended
 
 
-def create_current_state(lake: DataFrame, table: str, keys: Keys, change_column: str) -> int:
-    """Create a table with the latest row of each key in ``lake``, and a trailing ``origin``.
+def create_current_state(lake: DataFrame, table: str, keys: Keys, change_column: str, grain: str = "month") -> int:
+    """Create a table with snapshots that has the latest row of each key in ``lake``, and its ``origin``.
 
-    It is partitioned by the day of its first date key, or by the month below ``ROWS_FOR_DAILY_PARTS``,
-    where days would be tiny files. Without a date key it is partitioned by a hash of the keys.
+    ``grain`` says what it is partitioned by: the ``day`` or ``month`` of its first date key, or a ``hash``
+    of all keys. Without a date key it is always the last.
     """
+    if grain not in GRAINS:
+        raise ValueError(f"the grain must be one of {', '.join(GRAINS)}")
     keys = resolve_keys(lake, keys)
-    if not _dated_keys(lake, keys):
-        part = _BY_HASH
-    else:
-        part = _BY_DAY if lake.count() >= ROWS_FOR_DAILY_PARTS else _BY_MONTH
+    part = f"key_{grain if _dated_keys(lake, keys) else 'hash'}"
     rows = lake.withColumns({"origin": F.lit("lake"), part: _part_of(lake, keys, part)})
-    return sink_create(winning_rows(rows, keys, change_column, "origin"), table, [part], sample_from=rows)
+    snapshots = Snapshots.own(lake.sparkSession, table)
+    snapshots.create_table(table, rows.schema, part)
+    commit = snapshots.begin("current state of the lake")
+    n_rows = commit.append(table, winning_rows(rows, keys, change_column, "origin"), sample_from=rows)
+    commit.publish()
+    return n_rows
 
 
 def read_current_state(spark: SparkSession, table: str) -> DataFrame:
     """A current-state table without its partition column."""
-    return spark.table(table).drop(_BY_DAY, _BY_MONTH, _BY_HASH)
+    stored = Snapshots.around(spark, table).read(table)
+    return stored.drop(stored.columns[-1])
 
 
-def upsert_staging(staging: DataFrame, table: str, keys: Keys, change_column: str) -> None:
-    """Merge staged rows into a current-state table; the row with the latest change wins.
+@scratch_scope()
+def upsert_staging(staging: DataFrame, table: str, keys: Keys, change_column: str) -> int:
+    """Merge staged rows into a current-state table, and return how many won: those with the latest change.
 
     On a tie staging beats the lake, and then the greater values win, so the outcome does not
     depend on row order. Rows with a null in their key are not merged, only kept once each.
 
-    Only partitions with a staged row are read and rewritten. All are written before the first is
-    swapped in, so the table stays readable whenever a merge fails, and a rerun completes it.
+    Only partitions with a staged row are scanned, and only their rows with a staged key are shuffled.
+    The winners and the deletion vectors of the rows they beat are all that is written, as one commit.
     """
-    spark = staging.sparkSession
-    current, part = read_current_state(spark, table), partition_column(spark, table)
-    keys = resolve_keys(current, keys)
+    commit = Snapshots.around(staging.sparkSession, table).begin("merge staging")
+    addressed = commit.read(table, addresses=True)
+    *names, part = other_columns(addressed, ADDRESS)
+    keys = resolve_keys(addressed, keys)
     # "staging" sorts after "lake", which is what makes it win a tie.
-    staged = staging.withColumn("origin", F.lit("staging"))
-    check_append(staged.withColumn(part, F.lit(None)), table)
-    staged = with_types_of(staged, current).toDF(*current.columns)
+    staged = as_rows_of(staging.withColumn("origin", F.lit("staging")), table, addressed.select(*columns(names)))
     staged = staged.withColumn(part, _part_of(staged, keys, part))
-    stored = in_partitions_of(spark.table(table), staged, part)
-    replace_partitions(
-        winning_rows(stored.unionByName(staged), keys, change_column, "origin"), table, sample_from=stored
-    )
+
+    rivals = possible_matches(addressed, staged, [*keys, part])
+    pooled = union_all([rivals.select(*columns([*names, part]), F.struct(*ADDRESS).alias("__at")), staged])
+    # A key has one stored row at most. If a row without an address wins, that one has lost.
+    decided = winning_rows(pooled, keys, change_column, "origin", tag="__at")
+    winners, n_winners = materialize_counted(decided.where(F.col("__at").isNull()).drop("__at"))
+    if n_winners:
+        commit.withdraw(table, winners.where("greatest_tag IS NOT NULL").select("greatest_tag.*"))
+        commit.append(table, winners.drop("greatest_tag"))
+        commit.publish()
+    return n_winners
 
 
 def create_mirror(loads: DataFrame, table: str, keys: Keys, load_column: str) -> int:
@@ -130,10 +140,10 @@ def mirror_source(source: DataFrame, table: str, keys: Keys) -> None:
 
 def _part_of(rows: DataFrame, keys: list[str], name: str) -> Column:
     """The partition of each row. It depends on the key alone, so a key never moves to another."""
-    if name == _BY_HASH:
+    if name == "key_hash":
         return F.pmod(F.xxhash64(*columns(keys)), F.lit(HASH_PARTS))
     day = day_of(rows, _dated_keys(rows, keys)[0])
-    return day if name == _BY_DAY else month_of(day)
+    return day if name == "key_day" else month_of(day)
 
 
 def _dated_keys(rows: DataFrame, keys: list[str]) -> list[str]:

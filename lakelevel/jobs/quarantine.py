@@ -10,18 +10,13 @@ from pyspark.sql import functions as F
 
 from lakelevel.functions.equality import comparable, none_null
 from lakelevel.functions.names import Keys, column, columns, resolve, resolve_keys
+from lakelevel.jobs.levelling import COPY_CHANGE, net_changes
 from lakelevel.operators.compare import anti_join_full_row
-from lakelevel.operators.skew import flag_matches, possible_matches
+from lakelevel.operators.skew import flag_matches, possible_matches, repeat_rows
 from lakelevel.scratch import materialize, scratch_scope
+from lakelevel.sources.catalog import check_absent, check_append, ensure_table
 from lakelevel.sources.dumps import DumpFormat
-from lakelevel.sources.tables import (
-    append_delta,
-    check_absent,
-    check_append,
-    ensure_table,
-    sink_append,
-    sink_create,
-)
+from lakelevel.sources.tables import append_delta, sink_append, sink_create
 
 OK = "ok"
 
@@ -74,8 +69,8 @@ def sync_with_quarantine(
     """Stage the valid new and changed rows and quarantine the others; returns both counts.
 
     The verdicts are stored before either table is written, so each row lands in exactly one. The
-    quarantine table is created on first use, is written first, and takes no row that it already
-    holds, so a rerun after a stop between the two writes doubles nothing.
+    quarantine table is created on first use, is written first, and takes only the copies that it
+    lacks, so a rerun after a stop between the two writes doubles nothing.
     """
     check_append(source, staging)
     changed = materialize(anti_join_full_row(source, lake).hint("rebalance"))
@@ -95,7 +90,8 @@ def load_dump(lines: DataFrame, layout: DumpFormat, target: str, quarantine: str
 
 
 def _set_aside(rows: DataFrame, quarantine: str) -> int:
-    """Append the rows that the quarantine lacks; an append brings all copies of a row or none."""
+    """Append as many copies of each row as the quarantine has fewer than ``rows``."""
     spark = rows.sparkSession
     ensure_table(spark, quarantine, rows.schema)
-    return append_delta(anti_join_full_row(rows, spark.table(quarantine)), quarantine)
+    lacking = net_changes(spark.table(quarantine), rows).where(F.col(COPY_CHANGE) > 0)
+    return append_delta(repeat_rows(lacking, COPY_CHANGE), quarantine)

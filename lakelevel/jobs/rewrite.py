@@ -14,8 +14,9 @@ from lakelevel.operators.skew import grouped_exactly, lookup_join
 from lakelevel.operators.windows import day_of, on_days
 from lakelevel.reports.fingerprints import day_fingerprints
 from lakelevel.scratch import scratch_scope
+from lakelevel.sources.catalog import check_absent, check_append, ensure_table
 from lakelevel.sources.publish import partition_column, partition_values, replace_partitions
-from lakelevel.sources.tables import check_absent, check_append, ensure_table, sink_create
+from lakelevel.sources.tables import sink_create
 
 
 def compact_lake(
@@ -78,7 +79,7 @@ def backfill_added_columns(source: DataFrame, lake: DataFrame, target: str, keys
     A lake row takes the one non-null value that the source rows with its keys agree on.
     ``fill_status`` is ``ambiguous`` if they disagree in a column, which then stays null, ``absent``
     if they offer nothing, and otherwise ``filled``. The source's columns come first and in its
-    order, so that whole rows can still be compared by position; the lake's own come last.
+    order, so that whole rows can still be compared by position; then the lake's own, and the status.
     """
     check_absent(source.sparkSession, target)
     held = {name.lower() for name in lake.columns}
@@ -102,5 +103,5 @@ def backfill_added_columns(source: DataFrame, lake: DataFrame, target: str, keys
     )
     filled = lookup_join(lake, offers, keys, "left").fillna({"fill_status": "absent"})
     order = [resolve(filled, name) for name in source.columns]
-    sink_create(filled.select(*columns([*order, "fill_status", *other_columns(lake, kept)])), target)
+    sink_create(filled.select(*columns([*order, *other_columns(lake, kept), "fill_status"])), target)
     return added

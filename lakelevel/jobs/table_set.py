@@ -1,32 +1,32 @@
-"""Syncing all tables of a database in one run, and publishing them together.
+"""Changing many lake tables in one run, and publishing them together as one snapshot.
 
-A catalog commits one table at a time, so readers go through a release: a small table that lists
-which writes to each lake are visible. Rows are appended unseen, and one replacement of the release
-then shows the new rows of all tables at once.
+Each finished table is saved in the unpublished commit, so a run that stops is finished by the next
+without writing that table again. Until then, readers of the lakes see none of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakelevel.functions.equality import paired_types
 from lakelevel.functions.names import Keys
-from lakelevel.operators.compare import anti_join_full_row, union_all
+from lakelevel.functions.times import Moment, to_day
+from lakelevel.operators.compare import anti_join_full_row
+from lakelevel.operators.windows import day_of, on_days
 from lakelevel.plans.reads import Source, check_split, open_source, read_whole
 from lakelevel.plans.sizing import MAX_SPLITS
 from lakelevel.scratch import local_frame, materialize_counted, scratch_scope
-from lakelevel.sources.publish import replace_table
-from lakelevel.sources.tables import append_delta, check_append, ensure_table, sink_append, sink_create
+from lakelevel.sources.catalog import check_append, ensure_table
+from lakelevel.sources.publish import partition_column
+from lakelevel.sources.snapshots import Commit, Snapshots
+from lakelevel.sources.tables import sink_append
 
 REPORT_SCHEMA = "table_name string, job string, source_rows long, rows_appended long"
 
-# Every lake has one row without a write, which says whether it existed when this was published.
-_RELEASE_SCHEMA = "lake string, existed boolean, write_id string"
-
 
 @dataclass(frozen=True)
 class TablePair:
@@ -38,70 +38,91 @@ class TablePair:
     split_column: Keys
 
 
-def read_published(spark: SparkSession, release: str, lake: str) -> DataFrame | None:
-    """The rows of ``lake`` that the release shows, or None if it has no such table yet.
+@dataclass(frozen=True)
+class DatedPair:
+    """A source, and its lake table, which is partitioned by the day of the source's ``date_column``."""
 
-    A lake that no run has taken into the release is shown as it is.
-    """
-    if not spark.catalog.tableExists(lake):
-        return None
-    rows = spark.table(lake)
-    if not spark.catalog.tableExists(release):
-        return rows
-    entries = spark.table(release).where(F.col("lake") == lake)
-    marker = entries.where("write_id IS NULL").first()
-    if marker is None:
-        return rows
-    shown = rows.withColumn("__write", _write_id()).join(
-        entries, F.col("__write") == entries.write_id, "left_semi"
-    )
-    return shown.drop("__write") if marker.existed else None
-
-
-def count_published(spark: SparkSession, release: str, lake: str) -> int:
-    """The number of rows that :func:`read_published` shows."""
-    rows = read_published(spark, release, lake)
-    return 0 if rows is None else rows.count()
+    source: Source
+    lake: str
+    date_column: str
 
 
 @scratch_scope()
 def sync_table_set(
     spark: SparkSession,
     pairs: Sequence[TablePair],
-    release: str,
+    log: str,
     report: str,
     stamp: Mapping[str, Column] | None = None,
     max_writes: int | None = None,
 ) -> bool:
     """Append each source's unmatched rows to its lake, create missing lakes, and publish them all.
 
-    Every pair is checked before anything is written. ``stamp`` fills the trailing columns of the
-    lakes that have them. Nothing is published until every source row has an equal lake row; then
-    ``report`` gets a row per table. A run that stops, or reaches ``max_writes`` and returns False, is
-    finished by the next, which writes no table that is already level.
+    ``log`` names the lakes' :class:`Snapshots`, which adopt those that are still ordinary tables. Every
+    pair is checked before anything is written. ``stamp`` fills the trailing columns of the lakes that
+    have them. Nothing is published until every source row has an equal lake row; then ``report`` gets a
+    row per table. A run that reaches ``max_writes`` stops there and returns False.
     """
     stamps = [_checked_stamp(spark, pair, dict(stamp or {})) for pair in pairs]
-    ensure_table(spark, release, _RELEASE_SCHEMA)
-    listed = {row.lake for row in spark.table(release).select("lake").distinct().collect()}
-    _publish(spark, release, [pair.lake for pair in pairs if pair.lake not in listed])
+    snapshots = Snapshots(spark, log)
+    for pair in pairs:
+        snapshots.ensure_table(pair.lake, open_source(spark, pair.source).schema)
 
-    entries, n_written = [], 0
+    commit, entries, n_written = snapshots.resume("sync table set"), [], 0
     for pair, trailing in zip(pairs, stamps):
         if n_written == max_writes:
             return False
-        held = spark.table(pair.lake) if spark.catalog.tableExists(pair.lake) else None
-        rows = read_whole(spark, pair.source, pair.split_column, held)
-        n_written += _level(rows, pair.lake, held, trailing)
-        shown = read_published(spark, release, pair.lake)
-        n_unseen = spark.table(pair.lake).count() - (0 if shown is None else shown.count())
-        entries.append((pair.name, "initial" if shown is None else "full", rows.count(), n_unseen))
-
-    _publish(spark, release, [pair.lake for pair in pairs])
+        is_new = commit.introduces(pair.lake)
+        rows = read_whole(spark, pair.source, pair.split_column, None if is_new else commit.read(pair.lake))
+        n_written += _level(commit, rows, pair.lake, trailing)
+        n_unseen = commit.read(pair.lake).count() - snapshots.read(pair.lake).count()
+        entries.append((pair.name, "initial" if is_new else "full", rows.count(), n_unseen))
+
+    if any(commit.changes(pair.lake) for pair in pairs):
+        commit.publish()
     ensure_table(spark, report, REPORT_SCHEMA)
     sink_append(local_frame(spark, entries, REPORT_SCHEMA), report)
     return True
 
 
+@scratch_scope()
+def reload_days(
+    snapshots: Snapshots,
+    pairs: Sequence[DatedPair],
+    first_day: Moment,
+    last_day: Moment,
+    run_id: str,
+    stamp: Mapping[str, Column] | None = None,
+    max_writes: int | None = None,
+) -> int | None:
+    """Replace a closed range of days in all lakes by their sources' rows; returns the snapshot's number.
+
+    Other days and undated rows are not written. ``stamp`` fills the columns between a source's and the
+    day. A run that reaches ``max_writes`` returns None. It takes no number, and like any other that
+    stops, it is finished by the next with the same ``run_id``.
+    """
+    spark, first, last = snapshots.spark, to_day(first_day), to_day(last_day)
+    if last < first:
+        raise ValueError(f"the days from {first} to {last} are in the wrong order")
+    days = [first + timedelta(offset) for offset in range((last - first).days + 1)]
+
+    def as_stored(rows: DataFrame, pair: DatedPair) -> DataFrame:
+        return rows.withColumns({**(stamp or {}), "__day": day_of(rows, pair.date_column)})
+
+    for pair in pairs:
+        partition_column(spark, pair.lake)
+        check_append(as_stored(open_source(spark, pair.source), pair), pair.lake)
+    commit = snapshots.resume(f"reload {first} to {last}, run {run_id}")
+    for n_written, pair in enumerate([pair for pair in pairs if not commit.changes(pair.lake)]):
+        if n_written == max_writes:
+            return None
+        dated = pair.date_column
+        rows = read_whole(spark, pair.source, dated, narrow=lambda every: every.where(on_days(every, dated, days)))
+        commit.replace(pair.lake, as_stored(rows, pair), days)
+        commit.save()
+    return commit.publish()
+
+
 def _checked_stamp(spark: SparkSession, pair: TablePair, stamp: dict[str, Column]) -> dict[str, Column]:
     shape = open_source(spark, pair.source)
     check_split(shape, pair.split_column, MAX_SPLITS)
@@ -114,37 +135,16 @@ def _checked_stamp(spark: SparkSession, pair: TablePair, stamp: dict[str, Column
     return stamp
 
 
-def _level(rows: DataFrame, lake: str, held: DataFrame | None, stamp: dict[str, Column]) -> bool:
-    """Write what the lake lacks and check the outcome; False if it lacked nothing."""
-    if held is None:
-        sink_create(rows, lake)
+def _level(commit: Commit, rows: DataFrame, lake: str, stamp: dict[str, Column]) -> bool:
+    """Write what the lake lacks, check the outcome and save it; False if it lacked nothing."""
+    if commit.introduces(lake) and not commit.changes(lake):
+        commit.append(lake, rows.withColumns(stamp))
     else:
-        unmatched, n_unmatched = materialize_counted(anti_join_full_row(rows, held))
+        unmatched, n_unmatched = materialize_counted(anti_join_full_row(rows, commit.read(lake)))
         if not n_unmatched:
             return False
-        append_delta(unmatched.withColumns(stamp), lake)
-    if not anti_join_full_row(rows, rows.sparkSession.table(lake)).isEmpty():
+        commit.append(lake, unmatched.hint("rebalance").withColumns(stamp))
+    if not anti_join_full_row(rows, commit.read(lake)).isEmpty():
         raise RuntimeError(f"{lake} still lacks source rows; nothing was published")
+    commit.save()
     return True
-
-
-def _publish(spark: SparkSession, release: str, lakes: list[str]) -> None:
-    """Show everything that these lakes hold now, in one step."""
-    if not lakes:
-        return
-    exists = {lake: spark.catalog.tableExists(lake) for lake in lakes}
-    markers = local_frame(spark, [(lake, exists[lake], None) for lake in lakes], _RELEASE_SCHEMA)
-    writes = [
-        spark.table(lake).select(F.lit(lake).alias("lake"), _write_id().alias("write_id"))
-        for lake in lakes
-        if exists[lake]
-    ]
-    replace_table(
-        union_all([markers, spark.table(release).where(~F.col("lake").isin(lakes)), *writes]).distinct(),
-        release,
-    )
-
-
-def _write_id() -> Column:
-    """Spark names all files of one write alike, but for a leading task and a trailing file number."""
-    return F.regexp_replace("_metadata.file_name", r"^part-\d+-|[.-]c\d+\..*$", "")

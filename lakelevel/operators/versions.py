@@ -29,20 +29,25 @@ def latest_versions(loads: DataFrame, keys: Keys, load_column: str) -> DataFrame
     )
 
 
-def winning_rows(rows: DataFrame, keys: Keys, change_column: str, tie_column: str) -> DataFrame:
+def winning_rows(
+    rows: DataFrame, keys: Keys, change_column: str, tie_column: str, tag: str | None = None
+) -> DataFrame:
     """The greatest row of each key: by change time, then ``tie_column``, then the other values.
 
     Null is lowest. Rows with a null in their key are not merged; each distinct one is kept once,
-    with its greatest ``tie_column``.
+    with its greatest ``tie_column``. A ``tag`` column is no part of a row and only decides between
+    identical ones; each winner then also gets the ``greatest_tag`` among all that it competed with.
     """
     keys, changed, tie = resolve_keys(rows, keys), resolve(rows, change_column), resolve(rows, tie_column)
-    values = other_columns(rows, [*keys, changed, tie])
+    tags, added = ([tag], ["greatest_tag"]) if tag else ([], [])
+    values = other_columns(rows, [*keys, changed, tie, *tags])
     unkeyed_row = F.when(~none_null(keys), F.struct(*columns([changed, *values])))
+    winner = F.max(F.struct(*columns([changed, tie, *values, *tags]))).alias("__winner")
     return (
         rows.groupBy(*columns(keys), unkeyed_row.alias("__unkeyed"))
-        .agg(F.max(F.struct(*columns([changed, tie, *values]))).alias("__winner"))
-        .select(*columns(keys), "__winner.*")
-        .select(*columns(rows.columns))
+        .agg(winner, *[F.max(column(tag)).alias(name) for name in added])
+        .select(*columns([*keys, *added]), "__winner.*")
+        .select(*columns([*rows.columns, *added]))
     )
 
 

@@ -183,15 +183,14 @@ EXPIRE_LAKE_HISTORY_SQL = f"""
 
 def replicate_by_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three days of changes to the stop events, after they brought a replica level; sent twice."""
-    earlier, later, workspace = load(spark, data_dir, "veh_stop"), load(
-        spark, data_dir, "veh_stop_next"
-    ), Workspace(spark)
-    changes, replica = workspace.table("feed"), workspace.copy_of(earlier, "replica")
+    earlier, later = (load(spark, data_dir, name) for name in ("veh_stop", "veh_stop_next"))
+    workspace = Workspace(spark)
+    changes, replica = workspace.table("feed"), workspace.with_snapshots(earlier, "replica")
     feed.publish_changes(earlier, later, changes, STOP_KEY)
     for _ in range(2):
         feed.apply_changes(spark, changes, replica)
     feed.check_level(spark.table(replica), later)
-    return spark.table(changes)
+    return feed.read_feed(spark, changes)
 
 
 REPLICATE_BY_CHANGE_FEED_SQL = f"""
@@ -218,16 +217,16 @@ def sync_table_set(spark: SparkSession, data_dir: str) -> DataFrame:
         table_set.TablePair(name, load(spark, data_dir, name), workspace.table(name), column_names(name)[0])
         for name in _WITH_LAKE + _WITHOUT_LAKE
     ]
-    release, report = workspace.table("release"), workspace.table("report")
+    log, report = workspace.table("snapshots"), workspace.table("report")
 
     def visible() -> list[int]:
-        return [table_set.count_published(spark, release, pair.lake) for pair in pairs]
+        return [spark.table(pair.lake).count() if spark.catalog.tableExists(pair.lake) else 0 for pair in pairs]
 
     before = visible()
-    finished = table_set.sync_table_set(spark, pairs, release, report, load_stamp(), max_writes=2)
+    finished = table_set.sync_table_set(spark, pairs, log, report, load_stamp(), max_writes=2)
     at_stop = visible()
     if not finished:
-        table_set.sync_table_set(spark, pairs, release, report, load_stamp())
+        table_set.sync_table_set(spark, pairs, log, report, load_stamp())
     seen = list(zip([pair.name for pair in pairs], before, at_stop, visible()))
     return spark.table(report).join(
         local_frame(spark, seen, "table_name string, rows_before long, rows_at_stop long, rows_after long"),

@@ -57,7 +57,7 @@ STOP_KEY = ("event_no", "opd_date")
 WINDOW_START, WINDOW_END = "2018-10-01", "2019-01-13"
 DAYS_PER_SLICE = 2
 CUTOFF = "2019-01-13 00:30:00"
-LOAD_TIME = "2019-03-01 06:00:00"
+LOAD_TIME, NEXT_LOAD_TIME = "2019-03-01 06:00:00", "2019-03-04 06:00:00"
 
 
 def column_names(table: str) -> list[str]:
@@ -80,6 +80,6 @@ def trips_and_lake(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return load(spark, data_dir, "veh_trip"), load(spark, data_dir, "veh_trip_raw")
 
 
-def load_stamp() -> dict[str, Column]:
+def load_stamp(load_time: str = LOAD_TIME) -> dict[str, Column]:
     """The trailing column of the rows that these jobs add to a lake."""
-    return {"loaded_at": wall_clock(LOAD_TIME)}
+    return {"loaded_at": wall_clock(load_time)}

@@ -10,7 +10,8 @@ from lakelevel.jobs import merge, quarantine, rewrite
 from lakelevel.jobs.quarantine import ForeignKey, sync_with_quarantine
 from lakelevel.sources import publish
 from lakelevel.sources.dumps import LINE_SCHEMA, DumpFormat
-from tests.support import at, bag, stop_at_call
+from lakelevel.sources.snapshots import Commit
+from tests.support import at, bag, files_read, stop_at_call, stored_files
 
 MONDAY, TUESDAY, WEDNESDAY = (at(f"2018-10-0{n} 08:00") for n in (1, 2, 3))
 DATED = "v string, t timestamp_ntz"
@@ -49,19 +50,32 @@ def test_the_latest_change_wins_and_merging_twice_changes_nothing(spark, frame,
         )
 
 
-def test_a_merge_rewrites_only_its_days_and_a_failed_one_nothing(spark, frame, workspace, monkeypatch):
-    monkeypatch.setattr(merge, "ROWS_FOR_DAILY_PARTS", 1)
+@pytest.mark.parametrize("grain", merge.GRAINS)
+def test_a_merge_keeps_every_file_and_shows_in_all_partitions_or_none(spark, frame, workspace, monkeypatch, grain):
     schema, table = "k int, t timestamp_ntz, changed int", workspace.table("current")
-    held = [(1, MONDAY, 1), (2, MONDAY, 1), (1, TUESDAY, 1), (1, None, 1)]
-    merge.create_current_state(frame(held, schema), table, "k,t", "changed")
-    others = {path for path in spark.table(table).inputFiles() if "10-01" not in path}
-    stop_at_call(monkeypatch, publish, "_point_partitions", 1)
+    held = [(1, MONDAY, 1), (1, None, 1), (2, MONDAY, 1), (1, TUESDAY, 1)]
+    staged = [(1, MONDAY, 2), (1, None, 1), (1, WEDNESDAY, 1)]
+    merge.create_current_state(frame(held, schema), table, "k,t", "changed", grain)
+    files = stored_files(workspace)
+    stop_at_call(monkeypatch, Commit, "append", 1)
     with pytest.raises(InterruptedError):
-        merge.upsert_staging(frame([(1, MONDAY, 2)], schema), table, "k,t", "changed")
+        merge.upsert_staging(frame(staged, schema), table, "k,t", "changed")
     assert bag(spark.table(table).select("k", "t", "changed")) == bag(held)
-    merge.upsert_staging(frame([(1, MONDAY, 2)], schema), table, "k,t", "changed")
-    assert bag(spark.table(table).select("k", "t", "changed")) == bag([(1, MONDAY, 2), *held[1:]])
-    assert len(others) == 2 and others < set(spark.table(table).inputFiles())
+    assert [merge.upsert_staging(frame(staged, schema), table, "k,t", "changed") for _ in range(2)] == [3, 0]
+    assert bag(spark.table(table).select("k", "t", "changed")) == bag([*staged, *held[2:]])
+    assert files.items() <= stored_files(workspace).items() and spark.table(table).columns[-1] == f"key_{grain}"
+
+
+def test_a_merge_reads_and_writes_in_proportion_to_its_batch(spark, workspace, monkeypatch):
+    lake = spark.range(100_000).selectExpr("id AS k", "date'2018-10-01' + int(id % 20) AS t", "1 AS changed")
+    table, scans, stored = workspace.table("current"), [], merge.materialize_counted
+    merge.create_current_state(lake, table, "k,t", "changed", grain="day")
+    monkeypatch.setattr(
+        merge, "materialize_counted", lambda rows: scans.append(files_read(rows, "current__rows")) or stored(rows)
+    )
+    assert merge.upsert_staging(lake.where("k % 10000 = 0").withColumn("changed", F.lit(2)), table, "k,t", "changed")
+    assert scans == [1]
+    assert [spark.table(name).count() for name in (table, f"{table}__rows", f"{table}__vectors")] == [100_000, 100_010, 10]
 
 
 def test_negative_zeros_survive_promotion_and_compaction(spark, frame, workspace):
@@ -136,7 +150,7 @@ def test_an_added_column_is_filled_only_where_the_source_is_of_one_mind(spark, f
     lake = frame([("x", k, 0) for k in (1, 1, 2, 3, 4, None)], "v string, K int, loaded int")
     target = workspace.table("widened")
     assert rewrite.backfill_added_columns(source, lake, target, "k") == ["added"]
-    assert spark.table(target).columns == ["K", "added", "v", "fill_status", "loaded"]
+    assert spark.table(target).columns == ["K", "added", "v", "loaded", "fill_status"]
     assert bag(spark.table(target).select("K", "added", "fill_status")) == bag(
         [(1, 5, "filled")] * 2 + [(2, None, "ambiguous")] + [(k, None, "absent") for k in (3, 4, None)]
     )
@@ -175,3 +189,10 @@ def test_a_stop_between_the_quarantine_and_the_good_rows_doubles_nothing(spark,
             job()
         job()
     assert [spark.table(table).count() for table in (staging, aside, loaded, bad_lines)] == [1, 2, 1, 1]
+
+
+def test_further_copies_of_a_quarantined_row_are_quarantined_too(spark, frame, workspace):
+    nothing, aside = frame([], "k int"), workspace.table("aside")
+    staging = workspace.empty(nothing.schema, "staging")
+    runs = [sync_with_quarantine(frame([(None,)] * n, "k int"), nothing, staging, aside, "k") for n in (1, 3, 2)]
+    assert runs == [(0, 1), (0, 2), (0, 0)] and bag(spark.table(aside)) == bag([(None, "null_key")] * 3)

@@ -10,7 +10,8 @@ from lakelevel.jobs.sync import sync_window_snapshot
 from lakelevel.jobs.table_set import TablePair
 from lakelevel.operators.versions import state_as_of
 from lakelevel.sources import publish
-from tests.support import at, bag, stop_at_call
+from lakelevel.sources.snapshots import Commit, Snapshots
+from tests.support import at, bag, stop_at_call, stored_files
 
 EARLY, CUTOFF, LATE = (at(f"2019-01-{day}") for day in (12, 13, 14))
 ROWS, LOADS = "k int, v string, changed int", "k int, v string, changed int, loaded_at timestamp_ntz"
@@ -80,14 +81,15 @@ def test_a_feed_is_typed_applied_once_and_refused_where_it_does_not_fit(spark, f
     replica, feeds = workspace.copy_of(states[0], "replica"), [workspace.table(f"feed{n}") for n in range(3)]
     for name, (earlier, later) in zip(feeds, [states[:2], states[1:], states[:2]]):
         feed.publish_changes(earlier, later, name, "k")
-    assert bag(spark.table(feeds[0])) == bag(
+    assert bag(feed.read_feed(spark, feeds[0])) == bag(
         [
             (1, 1.0, -1, "update_before"),
             (1, 2.0, 1, "update_after"),
             (2, 1.0, -1, "delete"),
             (4, -0.0, 2, "insert"),
+            (None, 1.0, -1, "delete"),
+            (None, 2.0, 1, "insert"),
         ]
-        + [(None, 1.0, -1, "delete"), (None, 2.0, 1, "insert")]
     )
     assert [feed.apply_changes(spark, feeds[n], replica) for n in (0, 0, 1, 0)] == [True, False, True, False]
     with pytest.raises(ValueError, match="lacks"):
@@ -97,33 +99,43 @@ def test_a_feed_is_typed_applied_once_and_refused_where_it_does_not_fit(spark, f
         feed.check_level(spark.table(replica), states[1])
 
 
+def test_a_feed_is_known_by_its_id_and_not_by_its_name(spark, frame, workspace):
+    states, name = [frame([(1,)] * n, "k int") for n in (1, 2, 3)], workspace.table("feed")
+    replica = workspace.with_snapshots(states[0], "replica")
+    files = stored_files(workspace, "replica")
+    feed.publish_changes(*states[:2], name, "k")
+    deliveries = [name, f"spark_catalog.{name}", workspace.copy_of(spark.table(name), "resent")]
+    assert [feed.apply_changes(spark, each, replica) for each in deliveries] == [True, False, False]
+
+    spark.sql(f"DROP TABLE {name}")
+    feed.publish_changes(*states[1:], name, "k")
+    assert feed.apply_changes(spark, name, replica) and spark.table(replica).count() == 3
+    Snapshots.of(spark, replica).roll_back(2)
+    assert feed.apply_changes(spark, name, replica) and spark.table(replica).count() == 3
+    assert files.items() <= stored_files(workspace).items()
+
+
 def test_readers_see_the_new_rows_of_all_tables_or_of_none(spark, frame, workspace, monkeypatch):
     source = frame([(1, "a"), (2, "b"), (2, "b")], "k int, v string")
-    lakes = [
-        workspace.table("new"), workspace.copy_of(frame([(1, "a", 0)], "id long, v string, run int"), "old")
-    ]
-    pairs, release, report = (
-        [TablePair(lake[-3:], source, lake, "k") for lake in lakes],
-        workspace.table("release"),
-        workspace.table("report"),
-    )
+    lakes = [workspace.table("new"), workspace.copy_of(frame([(1, "a", 0)], "id long, v string, run int"), "old")]
+    pairs, report = [TablePair(lake[-3:], source, lake, "k") for lake in lakes], workspace.table("report")
 
     def run(chosen):
-        table_set.sync_table_set(spark, chosen, release, report, {"run": F.lit(1)})
+        table_set.sync_table_set(spark, chosen, workspace.table("log"), report, {"run": F.lit(1)})
 
     def visible():
-        return [table_set.count_published(spark, release, lake) for lake in lakes]
+        return [spark.table(lake).count() for lake in lakes]
 
     with pytest.raises(ValueError):
         run([pairs[0], TablePair("bad", source.select("v", "k"), lakes[1], "k")])
     assert not spark.catalog.tableExists(lakes[0])
-    stop_at_call(monkeypatch, table_set, "_publish", 2)
+    stop_at_call(monkeypatch, Commit, "publish", 2)
     with pytest.raises(InterruptedError):
         run(pairs)
-    files = [set(spark.table(lake).inputFiles()) for lake in lakes]
+    files = stored_files(workspace, "__rows")
     assert visible() == [0, 1]
     run(pairs)
-    assert visible() == [3, 3] and files == [set(spark.table(lake).inputFiles()) for lake in lakes]
+    assert visible() == [3, 3] and files == stored_files(workspace, "__rows")
     run(pairs)
     assert bag(spark.table(report)) == bag(
         [("new", "initial", 3, 3), ("old", "full", 3, 2), ("new", "full", 3, 0), ("old", "full", 3, 0)]
@@ -134,9 +146,8 @@ def test_a_snapshot_is_not_touched_by_changes_after_its_preview(
     spark, frame, workspace, in_database, run_in_database
 ):
     rows, schema = [(1, EARLY), (2, CUTOFF), (3, LATE)], "k int, t timestamp_ntz"
-    source, staging, shown = in_database("k INT, t TIMESTAMP", rows), workspace.empty(
-        frame([], schema).schema, "staging"
-    ), []
+    source, shown = in_database("k INT, t TIMESTAMP", rows), []
+    staging = workspace.empty(frame([], schema).schema, "staging")
 
     def preview(first_rows):
         shown.append(bag(first_rows))
