@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakelevel.functions.names import Keys, column, columns, other_columns, resolve, resolve_keys, select_as
 from lakelevel.operators.compare import anti_join_keys_null_safe, distinct_new_rows
 from lakelevel.operators.skew import possible_matches
-from lakelevel.scratch import scratch_scope
+from lakelevel.scratch import materialize, scratch_scope
 from lakelevel.sources.dumps import BAD_SHAPE, BAD_VALUE, HEADER, OK, DumpFormat
 from lakelevel.sources.tables import Table, scan_lake
+from lakelevel.streaming.memory import SeenRows
 from lakelevel.streaming.sinks import BATCH_NO, AppendSink, SummarySink, UpsertSink
 
 _TALLIES = {"header_lines": [HEADER], "good_lines": [OK], "bad_lines": [BAD_SHAPE, BAD_VALUE]}
@@ -40,15 +41,17 @@ def drop_repeats(staged: DataFrame, output: str) -> DataStreamWriter:
     """Append each distinct row to ``output`` once, however far apart its copies arrive.
 
     ``dropDuplicates`` would send all copies of a row to one task and keep every row in a state store
-    for ever. Here copies are merged where they are read, and the output is its own memory: a batch
-    is compared with what earlier batches wrote on its days.
+    for ever. Here copies are merged where they are read, and a batch is compared only with its own
+    partitions of the :class:`SeenRows`, a table beside the output whose name ends in ``_seen``.
     """
     sink = AppendSink(staged.sparkSession, output, staged.schema)
+    seen = SeenRows(f"{output}_seen", staged.sparkSession.table(output))
 
     @scratch_scope()
     def pass_on(batch: DataFrame, batch_no: int) -> None:
-        earlier = batch.sparkSession.table(output).where(F.col(BATCH_NO) < batch_no)
-        sink.write(distinct_new_rows(batch, earlier), batch_no)
+        first_copies = materialize(distinct_new_rows(batch, seen.before(batch, batch_no)))
+        sink.write(first_copies, batch_no)
+        seen.add(first_copies, batch_no)
 
     return staged.writeStream.foreachBatch(pass_on)
 
