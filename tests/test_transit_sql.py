@@ -7,12 +7,22 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from lakelevel.transit import extracts, key_checks, maintenance, reconciliation, splits, streams, syncs
+from lakelevel.transit import (
+    extracts,
+    key_checks,
+    maintenance,
+    matching,
+    reconciliation,
+    splits,
+    streams,
+    syncs,
+    upkeep,
+)
 from tests.support import bag, rows_of, run_sql
 
 STATED = {
     name: (query, getattr(module, f"{name.upper()}_SQL"))
-    for module in (extracts, key_checks, maintenance, reconciliation, splits, streams, syncs)
+    for module in (extracts, key_checks, maintenance, matching, reconciliation, splits, streams, syncs, upkeep)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if hasattr(module, f"{name.upper()}_SQL")
 }
