@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from lakelevel.functions.times import wall_clock
 from lakelevel.models import staleness, volume
 from lakelevel.operators import key_filter, sketches
+from lakelevel.operators.priority_sample import PrioritySample
 from lakelevel.reports.estimates import estimate_drift
 from lakelevel.scratch import materialize
 from lakelevel.sources.workspace import Workspace
-from lakelevel.transit.tables import STOP_KEY, stops_and_lake
+from lakelevel.transit.tables import STOP_KEY, load, stops_and_lake
 
 FIRST_DAY, FIRST_UNSEEN_DAY, END_OF_DATA = "2018-09-01", "2019-01-13", "2019-03-01"
 
@@ -49,3 +50,9 @@ def predict_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     model, is_earlier = Workspace(spark).path("model"), F.col("opd_date") < wall_clock(FIRST_UNSEEN_DAY)
     staleness.train_staleness_model(examples.where(is_earlier), STOP_KEY, model)
     return staleness.score_staleness(examples.where(~is_earlier), model).drop(*staleness.VERSION_COLUMNS)
+
+
+def sample_by_row_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2,000 stop events, drawn by their size, from which the bytes in any range can be estimated."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name in ("stop_code", "remark")]
+    return PrioritySample.of(load(spark, data_dir, "veh_stop"), sum(texts, F.lit(80)), 2_000).rows()
