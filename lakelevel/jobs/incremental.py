@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelevel.functions.names import Keys, column, columns, resolve, resolve_keys, select_as, type_of
@@ -16,16 +17,9 @@ from lakelevel.operators.windows import day_of, on_days
 from lakelevel.plans.reads import Source, open_source, read_after, read_distinct, read_whole
 from lakelevel.reports.fingerprints import fingerprint_days
 from lakelevel.scratch import local_frame, materialize, materialize_counted, scratch_scope
-from lakelevel.sources.publish import replace_table, set_property, table_property
-from lakelevel.sources.tables import (
-    Table,
-    append_delta,
-    check_append,
-    ensure_table,
-    scan_lake,
-    sink_append,
-    sink_create,
-)
+from lakelevel.sources.catalog import check_append, ensure_table, set_property, table_property
+from lakelevel.sources.publish import replace_table
+from lakelevel.sources.tables import Table, append_delta, scan_lake, sink_append, sink_create
 
 _ROUND_UNDER_WAY = "lakelevel.round_under_way"
 _LOG_SCHEMA = (
@@ -76,25 +70,32 @@ def sync_from_high_water_mark(
 
 @scratch_scope()
 def sync_changed_days(
-    spark: SparkSession, source: Source, lake: Table, staging: str, fingerprints: str, date_column: str
+    spark: SparkSession,
+    source: Source,
+    lake: Table,
+    staging: str,
+    fingerprints: str,
+    date_column: str,
+    stamp: Mapping[str, Column] | None = None,
 ) -> int:
     """The full-table sync, for just the days on which the source has changed since the last run.
 
-    The table ``fingerprints`` remembers each source day; the first run fills it from the lake. Days
-    that still have their fingerprint cost a scan of the source, but no shuffle and no look at the
-    lake. The table is renewed only after the append, so a stop in between loses nothing.
+    The table ``fingerprints`` remembers each source day, and forgets those that vanish. Days that still
+    have their fingerprint cost a scan of the source, but no shuffle and no look at the lake. The first
+    run skips only the days that equal the lake's, on which nothing could be staged. The table is renewed
+    only after the append, so a stop in between loses nothing. ``stamp`` gives staging's trailing columns.
     """
-    check_append(open_source(spark, source), staging)
+    trailing = dict(stamp or {})
+    check_append(open_source(spark, source).withColumns(trailing), staging)
     rows, lake_rows = read_whole(spark, source, date_column), scan_lake(spark, lake)
     wide_source, wide_lake = align_tables(rows, lake_rows)
-    if not spark.catalog.tableExists(fingerprints):
-        sink_create(fingerprint_days(wide_lake, date_column), fingerprints)
+    is_first_run = not spark.catalog.tableExists(fingerprints)
+    settled = fingerprint_days(wide_lake, date_column) if is_first_run else spark.table(fingerprints)
     current = materialize(fingerprint_days(wide_source, date_column))
-    days = [row.op_day for row in current.subtract(spark.table(fingerprints)).collect()]
-    if not days:
-        return 0
+    days = [row.op_day for row in current.subtract(settled).collect()]
     sides = [df.where(on_days(df, date_column, days)) for df in (rows, wide_lake)]
-    staged = append_delta(anti_join_full_row(*sides), staging)
+    staged = append_delta(anti_join_full_row(*sides).withColumns(trailing), staging) if days else 0
+    ensure_table(spark, fingerprints, current.schema)
     replace_table(current, fingerprints)
     return staged
 

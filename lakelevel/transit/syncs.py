@@ -256,6 +256,27 @@ def sync_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
 SYNC_CHANGED_DAYS_SQL = UNMATCHED_STOPS
 
 
+def sync_changed_days_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging, with each row's ``run_no``, after a sync and a second one of the days that changed since."""
+    (stops, lake), workspace = stops_and_lake(spark, data_dir), Workspace(spark)
+    staging = workspace.empty(stops.withColumn("run_no", F.lit(0)).schema, "staging")
+    prints = workspace.table("fingerprints")
+    for run_no, source in enumerate([stops, load(spark, data_dir, "veh_stop_next")], start=1):
+        incremental.sync_changed_days(spark, source, lake, staging, prints, "opd_date", {"run_no": F.lit(run_no)})
+    return spark.table(staging)
+
+
+SYNC_CHANGED_DAYS_RERUN_SQL = f"""
+    SELECT *, 1 AS run_no FROM ({UNMATCHED_STOPS})
+    UNION ALL
+    SELECT *, 2 FROM veh_stop_next s
+    SEMI JOIN (SELECT opd_date::DATE AS day
+               FROM ((FROM veh_stop EXCEPT ALL FROM veh_stop_next)
+                     UNION ALL (FROM veh_stop_next EXCEPT ALL FROM veh_stop)))
+        ON day IS NOT DISTINCT FROM s.opd_date::DATE
+    WHERE NOT {ROW_IN_LAKE}"""
+
+
 def catch_up_in_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of bringing the lake level fourteen days at a time."""
     stops, lake = stops_and_lake(spark, data_dir)
