@@ -3,72 +3,102 @@
 Blocks start new lines, paragraphs and headings are set off by an empty one, list items get bullets
 or numbers with hanging indents, and table cells are padded into columns. Nothing is judged to be
 boilerplate: navigation and footers are text too. Pages are independent, so nothing is shuffled.
+
+Items and cells are measured as nested boxes, which are painted once at the end. Each layout step yields
+the steps that it needs done first, instead of calling them, so a page may be nested to any depth.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lakelevel.llm.batches import as_bytes, utf8_of, with_computed
-from lakelevel.llm.html_tree import (
-    BLOCKS,
-    CELLS,
-    HEADINGS,
-    LISTS,
-    PREFORMATTED,
-    ROW_GROUPS,
-    Element,
-    build_tree,
-)
-
-# Nothing is padded beyond these widths, or one long cell would inflate every row. No text is cut.
-MAX_COLUMN_WIDTH = 60
-MAX_ALIGNED_COLUMNS = 64
+from lakelevel.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, PREFORMATTED, ROW_GROUPS, Element, build_tree
 
 _GUTTER = 2
 _SPACED = HEADINGS | PREFORMATTED | {"p", "blockquote", "figure", "dl", "table", "hr"}
 _LINES = BLOCKS | ROW_GROUPS | {"tr", "caption", "option"}
 _INDENTED = {"blockquote", "dd"}
+_TABLE_WRAPPERS = ROW_GROUPS | {"form", "colgroup"}
 _WHITE_SPACE = re.compile(r"[ \t\n\f]+")
 _WHOLE_NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
+_BEYOND_LATIN = re.compile("[̀-\U0010ffff]")
+
+type _Step = Iterator[_Step]
 
 
-def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
+def extract_text(pages: DataFrame, html_column: str = "html", max_column_width: int | None = None) -> DataFrame:
     """Add ``text`` and ``title`` to each row.
 
     Left out are the head, comments, scripts, styles, templates, folded details, and whatever the
     ``hidden`` attribute or an inline style hides; style sheets are not applied. Any markup is
     accepted. Null and empty pages give empty text, and a page without a title a null one.
+
+    Tables are aligned exactly, so one long cell pads every row. ``max_column_width`` gives that up:
+    a wider cell then pushes aside only the rest of its own row. No text is ever cut.
     """
 
     def rendered(pieces: pa.Array) -> dict:
-        results = [render(page.decode(errors="replace")) for page in as_bytes(pieces)]
+        results = [render(page.decode(errors="replace"), max_column_width) for page in as_bytes(pieces)]
         return {"text": [text for text, _ in results], "title": [title for _, title in results]}
 
     return with_computed(pages, utf8_of(pages, html_column), rendered, "text string, title string")
 
 
-def render(html: str) -> tuple[str, str | None]:
+def render(html: str, max_column_width: int | None = None) -> tuple[str, str | None]:
     """The visible text and the title of one page."""
-    root, title = build_tree(html.removeprefix("\ufeff"))
-    return "\n".join(_lines_of(root)), title
+    root, title = build_tree(html.removeprefix("﻿"))
+    page = _Flow(max_column_width)
+    steps = [_lay_out(root, page, verbatim=False)]
+    while steps:
+        if needed := next(steps[-1], None):
+            steps.append(needed)
+        else:
+            steps.pop()
+    return page.box.painted(), title
 
 
-class _Flow:
-    """Lines of text in the making. Breaks are owed, not written, so those of nested blocks collapse."""
+@dataclass(slots=True)
+class _Box:
+    """Texts and inner boxes, each at a line and a column; those on one line come from left to right."""
+
+    width: int = 0
+    height: int = 0
+    contents: list[tuple[int, int, _Box | str]] = field(default_factory=list)
+
+    def put(self, line: int, column: int, content: _Box | str) -> None:
+        width, height = (_width(content), 1) if isinstance(content, str) else (content.width, content.height)
+        self.height = max(self.height, line + height)
+        if content != "":
+            self.width = max(self.width, column + width)
+            self.contents.append((line, column, content))
+
+    def painted(self) -> str:
+        lines, used, pending = [[] for _ in range(self.height)], [0] * self.height, [(0, 0, self)]
+        while pending:
+            line, column, content = pending.pop()
+            if isinstance(content, str):
+                lines[line] += " " * (column - used[line]), content
+                used[line] = column + _width(content)
+            else:
+                pending += [(line + down, column + right, inner) for down, right, inner in content.contents[::-1]]
+        return "\n".join(map("".join, lines))
+
 
-    def __init__(self):
-        self._lines: list[list[str]] = []
-        self._breaks, self._space = 1, False
+class _Flow:
+    """A box in the making. Breaks are owed, not written, so those of nested blocks collapse."""
 
-    def lines(self) -> list[str]:
-        return ["".join(parts).rstrip(" ") for parts in self._lines]
+    def __init__(self, max_column_width: int | None):
+        self.box, self.max_column_width = _Box(), max_column_width
+        self._column, self._breaks, self._space = 0, 1, False
 
     def end_line(self, breaks: int = 1) -> None:
         self._breaks = max(self._breaks, breaks)
@@ -87,117 +117,132 @@ class _Flow:
             self._append(collapsed.strip(" "))
             self._space |= collapsed.endswith(" ")
 
-    def write_lines(self, lines: list[str], marker: str = "") -> None:
-        """A block of finished lines; ``marker`` leads the first, and as many spaces the others."""
-        self.end_line()
-        self.write(
-            "\n".join((" " * len(marker) if number else marker) + line for number, line in enumerate(lines)),
-            True,
-        )
+    def write_box(self, box: _Box, marker: str = "") -> None:
+        """A finished block on lines of its own; ``marker`` leads the first, and indents the others."""
         self.end_line()
+        if box.height:
+            line = self._advance()
+            self.box.put(line, 0, marker.rstrip(" "))
+            self.box.put(line, len(marker), box)
+            self.end_line()
 
     def _append(self, text: str) -> None:
-        if not text:
-            return
-        if self._breaks:
-            self._lines += [[] for _ in range(self._breaks if self._lines else 1)]
-        elif self._space:
-            self._lines[-1].append(" ")
-        self._lines[-1].append(text.replace("\xa0", " "))
+        if text:
+            line = self._advance()
+            self.box.put(line, self._column, text.replace("\xa0", " ").rstrip(" "))
+            self._column += _width(text)
+
+    def _advance(self) -> int:
+        """Pay the breaks or the space that is owed, and return the line to write on."""
+        line = self.box.height - 1 + self._breaks if self.box.height else 0
+        self._column = 0 if self._breaks else self._column + self._space
         self._breaks, self._space = 0, False
+        return line
 
 
-def _lines_of(element: Element, verbatim: bool = False) -> list[str]:
-    flow = _Flow()
-    for child in element.children:
-        _lay_out(child, flow, verbatim, in_item=element.tag == "li")
-    return flow.lines()
+class _Cell(NamedTuple):
+    first: int
+    end: int
+    box: _Box
 
 
-def _lay_out(node: Element | str, flow: _Flow, verbatim: bool, in_item: bool = False) -> None:
-    if isinstance(node, str):
-        flow.write(node, verbatim)
-        return
+def _lay_out(node: Element, flow: _Flow, verbatim: bool, in_item: bool = False) -> _Step:
     tag, verbatim = node.tag, verbatim or node.tag in PREFORMATTED
     breaks = 2 if tag in _SPACED or (tag in LISTS and not in_item) else int(tag in _LINES)
     flow.end_line(breaks)
     if tag == "br":
         flow.add_break()
     elif tag == "table":
-        _lay_out_table(node, flow, verbatim)
+        yield _lay_out_table(node, flow, verbatim)
     elif tag in LISTS:
-        _lay_out_list(node, flow, verbatim)
+        yield _lay_out_list(node, flow, verbatim)
     elif tag == "li" or tag in _INDENTED:
-        flow.write_lines(_lines_of(node, verbatim), "* " if tag == "li" else "  ")
+        yield _lay_out_indented(node, flow, verbatim, "* " if tag == "li" else "  ")
     else:
-        for child in node.children:
-            _lay_out(child, flow, verbatim, in_item)
-        flow.write(" " if tag in CELLS or tag == "button" else "")
+        yield from _lay_out_all(node.children, flow, verbatim, in_item)
+        if tag in CELLS or tag == "button":
+            flow.write(" ")
     flow.end_line(breaks)
 
 
-def _lay_out_list(element: Element, flow: _Flow, verbatim: bool) -> None:
+def _lay_out_all(nodes: list[Element | str], flow: _Flow, verbatim: bool, in_item: bool = False) -> _Step:
+    for node in nodes:
+        if isinstance(node, str):
+            flow.write(node, verbatim)
+        else:
+            yield _lay_out(node, flow, verbatim, in_item)
+
+
+def _lay_out_indented(element: Element, flow: _Flow, verbatim: bool, marker: str) -> _Step:
+    inner = _Flow(flow.max_column_width)
+    yield from _lay_out_all(element.children, inner, verbatim, in_item=element.tag == "li")
+    flow.write_box(inner.box, marker)
+
+
+def _lay_out_list(element: Element, flow: _Flow, verbatim: bool) -> _Step:
     step = -1 if "reversed" in element.attributes else 1
-    number = _number(
-        element, "start", 1 if step == 1 else sum(_is(child, {"li"}) for child in element.children)
-    )
+    number = _number(element, "start", 1 if step == 1 else sum(_is(child, {"li"}) for child in element.children))
     for child in element.children:
         if _is(child, {"li"}):
             number = _number(child, "value", number)
-            flow.write_lines(_lines_of(child, verbatim), f"{number}. " if element.tag == "ol" else "* ")
+            yield _lay_out_indented(child, flow, verbatim, f"{number}. " if element.tag == "ol" else "* ")
             number += step
         else:
-            _lay_out(child, flow, verbatim, in_item=True)
+            yield from _lay_out_all([child], flow, verbatim, in_item=True)
 
 
-def _lay_out_table(table: Element, flow: _Flow, verbatim: bool) -> None:
+def _lay_out_table(table: Element, flow: _Flow, verbatim: bool) -> _Step:
     """Captions, and anything that strayed between the cells, come first."""
-    rows, taken_until = [], {}
-    for row_no, row in enumerate(_parts(table, {"tr"}, flow, verbatim)):
-        cells, column = [], 0
-        for cell in _parts(row, CELLS, flow, verbatim):
-            while taken_until.get(column, 0) > row_no:
-                column += 1
-            end = column + max(_number(cell, "colspan", 1), 1)
-            reach = row_no + _number(cell, "rowspan", 1)
-            taken_until.update(dict.fromkeys(range(column, min(end, MAX_ALIGNED_COLUMNS)), reach))
-            cells.append(
-                (min(column, MAX_ALIGNED_COLUMNS), min(end, MAX_ALIGNED_COLUMNS), _lines_of(cell, verbatim))
-            )
+    strays, rows, reaching_down = [], [], []
+    for row_no, row in enumerate(_parts(table, {"tr"}, strays)):
+        reaching_down = [(first, end, until) for first, end, until in reaching_down if until > row_no]
+        taken, cells, column = sorted(reaching_down, reverse=True), [], 0
+        for cell in _parts(row, CELLS, strays):
+            while taken and taken[-1][0] <= column:
+                column = max(column, taken.pop()[1])
+            inner, end = _Flow(flow.max_column_width), column + max(_number(cell, "colspan", 1), 1)
+            yield from _lay_out_all(cell.children, inner, verbatim)
+            reaching_down.append((column, end, row_no + _number(cell, "rowspan", 1)))
+            cells.append(_Cell(column, end, inner.box))
             column = end
-        rows.append(cells)
-
-    widths = [0] * MAX_ALIGNED_COLUMNS
-    for first, end, lines in sorted(
-        (cell for cells in rows for cell in cells), key=lambda cell: cell[1] - cell[0]
-    ):
-        if lines and end > first:
-            needed = min(max(map(_width, lines)), MAX_COLUMN_WIDTH) + _GUTTER
-            widths[end - 1] += max(needed - sum(widths[first:end]), 0)
-    starts = [0, *accumulate(widths)]
-    flow.write_lines([line for cells in rows for line in _row_lines(cells, starts)])
-
-
-def _row_lines(cells: list[tuple[int, int, list[str]]], starts: list[int]) -> list[str]:
-    height = max((len(lines) for _, _, lines in cells), default=0)
-    parts, used = [[] for _ in range(height)], [0] * height
-    for column, _, lines in cells:
-        for line_no, line in enumerate(lines):
-            padding = max(starts[column] - used[line_no], _GUTTER if used[line_no] else 0)
-            parts[line_no].append(" " * padding + line)
-            used[line_no] += padding + _width(line)
-    return ["".join(line) for line in parts]
-
-
-def _parts(element: Element, tags: set[str], flow: _Flow, verbatim: bool) -> Iterator[Element]:
-    """A table's rows or a row's cells; other content is laid out on the way."""
-    for child in element.children:
+        rows.append([cell for cell in cells if cell.box.height])
+    yield from _lay_out_all(strays, flow, verbatim)
+
+    grid, starts = _Box(), _column_starts([cell for cells in rows for cell in cells], flow.max_column_width)
+    for cells in rows:
+        line, column = grid.height, 0
+        for cell in cells:
+            column = max(column, starts[cell.first])
+            grid.put(line, column, cell.box)
+            column += cell.box.width + _GUTTER
+    flow.write_box(grid)
+
+
+def _column_starts(cells: list[_Cell], max_width: int | None) -> dict[int, int]:
+    """Where each column that begins or follows a cell starts: as far left as the cells before it allow."""
+    ending_at = defaultdict(list, {cell.first: [] for cell in cells})
+    for cell in cells:
+        ending_at[cell.end].append(cell)
+    starts, reached = {}, 0
+    for edge in sorted(ending_at):
+        for cell in ending_at[edge]:
+            width = cell.box.width if max_width is None else min(cell.box.width, max_width)
+            reached = max(reached, starts[cell.first] + width + _GUTTER)
+        starts[edge] = reached
+    return starts
+
+
+def _parts(element: Element, tags: set[str], strays: list[Element | str]) -> Iterator[Element]:
+    """A table's rows or a row's cells; other content is added to ``strays`` on the way."""
+    pending = element.children[::-1]
+    while pending:
+        child = pending.pop()
         if _is(child, tags):
             yield child
-        elif _is(child, ROW_GROUPS | {"form", "colgroup"}):
-            yield from _parts(child, tags, flow, verbatim)
+        elif _is(child, _TABLE_WRAPPERS):
+            pending += child.children[::-1]
         else:
-            _lay_out(child, flow, verbatim)
+            strays.append(child)
 
 
 def _is(node: Element | str, tags: set[str]) -> bool:
@@ -209,8 +254,9 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(match[1]) if match else default
 
 
-def _width(line: str) -> int:
+def _width(text: str) -> int:
     """In terminal columns: East Asian characters take two, and combining marks none."""
-    if line.isascii():
-        return len(line)
-    return sum(0 if unicodedata.combining(c) else 1 + (unicodedata.east_asian_width(c) in "WF") for c in line)
+    if text.isascii():
+        return len(text)
+    others = _BEYOND_LATIN.findall(text)
+    return len(text) + sum(-1 if unicodedata.combining(c) else unicodedata.east_asian_width(c) in "WF" for c in others)

@@ -7,9 +7,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
-# Deeper elements become siblings, as in browsers; their text is kept.
-MAX_DEPTH = 128
-
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("ul ol menu dir".split())
 PREFORMATTED = frozenset("pre listing xmp plaintext textarea".split())
@@ -78,9 +75,10 @@ def build_tree(html: str) -> tuple[Element, str | None]:
             builder.end(name)
         else:
             builder.text(content)
-            if name == "title" and title is None:
+            if name == "title" and title is None and builder.nearest({"svg", "template"}) == 0:
                 title = " ".join(content.split())
-    return builder.open[0], title
+    root = builder.open[0]
+    return root if root.displayed else Element("body", {}), title
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
@@ -104,8 +102,15 @@ def _unescaped(text: str) -> str:
 
 
 class _Builder:
+    """The open elements, and for each tag the depths at which it is open, so that no step walks them all."""
+
     def __init__(self):
         self.open = [Element("body", {})]
+        self._depths: dict[str, list[int]] = {}
+
+    def nearest(self, tags: set[str]) -> int:
+        """The depth of the innermost open element with one of these tags, or 0."""
+        return max((self._depths[tag][-1] for tag in self._depths.keys() & tags), default=0)
 
     def text(self, content: str) -> None:
         parent = self.open[-1]
@@ -114,6 +119,9 @@ class _Builder:
 
     def start(self, tag: str, attribute_text: str) -> None:
         if tag in _WRAPPERS:
+            if tag != "head":
+                root, wrapper = self.open[0], _element(tag, attribute_text, self.open[0])
+                root.displayed, root.visible = wrapper.displayed, wrapper.visible
             return
         if tag in BLOCKS:
             self._close({"p"}, _SCOPES)
@@ -123,27 +131,13 @@ class _Builder:
             self.start("tr", "")
         if tag == "tr" and self.open[-1].tag == "table":
             self.start("tbody", "")
-        if len(self.open) > MAX_DEPTH and self.open[-1].displayed:
-            self.open.pop()
-
-        found = _ATTRIBUTE.findall(attribute_text)
-        attributes = {name.lower(): "".join(value) for name, *value in reversed(found)}
-        parent, style = self.open[-1], attributes.get("style", "")
-        hidden = tag in _NEVER_SHOWN or "hidden" in attributes or _NOT_DISPLAYED.search(style)
-        hidden = (
-            hidden or (
-                tag == "dialog" and "open" not in attributes
-            ) or (_is_folded(parent) and tag != "summary")
-        )
-        visibility = _VISIBILITY.search(style)
-        visible = visibility[1].lower() == "visible" if visibility else parent.visible
-        element = Element(tag, attributes, parent.displayed and not hidden, visible)
+
+        element = _element(tag, attribute_text, self.open[-1])
         if element.displayed:
-            parent.children.append(element)
-        empty = tag in _VOID or (
-            attribute_text.endswith("/") and any(above.tag == "svg" for above in (element, *self.open))
-        )
-        if not empty and len(self.open) <= MAX_DEPTH:
+            self.open[-1].children.append(element)
+        closes_itself = attribute_text.endswith("/") and (tag == "svg" or "svg" in self._depths)
+        if tag not in _VOID and not closes_itself:
+            self._depths.setdefault(tag, []).append(len(self.open))
             self.open.append(element)
 
     def end(self, tag: str) -> None:
@@ -152,9 +146,8 @@ class _Builder:
         elif tag in CELLS or tag in ROW_GROUPS or tag in ("table", "tr", "caption", "template"):
             self._close({tag}, {"table", "template"})
         elif tag in BLOCKS or tag in _SCOPES:
-            closed = self._close(
-                HEADINGS if tag in HEADINGS else {tag}, _SCOPES | LISTS if tag == "li" else _SCOPES
-            )
+            barriers = _SCOPES | LISTS if tag == "li" else _SCOPES
+            closed = self._close(HEADINGS if tag in HEADINGS else {tag}, barriers)
             if tag == "p" and not closed:
                 self.start("p", "")
                 self.end("p")
@@ -162,13 +155,30 @@ class _Builder:
             self._close({tag}, _SCOPES if tag in _NEVER_SHOWN else _INLINE_BARRIERS)
 
     def _close(self, tags: set[str], barriers: set[str]) -> bool:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                del self.open[depth:]
-                return True
-            if self.open[depth].tag in barriers:
-                break
-        return False
+        depth = self.nearest(tags)
+        if depth == 0 or (depth < len(self.open) - 1 and depth < self.nearest(barriers)):
+            return False
+        while len(self.open) > depth:
+            tag = self.open.pop().tag
+            self._depths[tag].pop()
+            if not self._depths[tag]:
+                del self._depths[tag]
+        return True
+
+
+def _element(tag: str, attribute_text: str, parent: Element) -> Element:
+    attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attribute_text))}
+    style = attributes.get("style", "")
+    hidden = (
+        tag in _NEVER_SHOWN
+        or "hidden" in attributes
+        or _NOT_DISPLAYED.search(style)
+        or (tag == "dialog" and "open" not in attributes)
+        or (_is_folded(parent) and tag != "summary")
+    )
+    visibility = _VISIBILITY.search(style)
+    visible = visibility[1].lower() == "visible" if visibility else parent.visible
+    return Element(tag, attributes, parent.displayed and not hidden, visible)
 
 
 def _is_folded(element: Element) -> bool:

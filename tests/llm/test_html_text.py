@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+from itertools import count, zip_longest
 
 import pytest
 from hypothesis import given, settings
@@ -45,6 +47,8 @@ LAYOUTS = {
     "details": (
         "<details>x<summary>a</summary><p>x</details><details open><summary>b</summary>c</details>", "a\nb\nc"
     ),
+    "hidden body": ("<body hidden>x<p>x", ""),
+    "invisible body": ("<html style='visibility:hidden'>x<b style='visibility:visible'>a</b>", "a"),
     "broken": ('<a title="x>y">a</a></div></span><b>b<p>c</b>d<i href="', "ab\n\ncd"),
 }
 
@@ -55,18 +59,46 @@ def test_layout(name):
     assert render(html)[0] == text
 
 
+TAGS = [f"<{end}{tag}>" for end in ("", "/") for tag in "p b li ul ol table tr td pre h1 dd br tbody caption".split()]
+
+
+def random_block(draw, words, depth):
+    """Markup that leaves out optional end tags at random, and its lines, built together from the inside out."""
+
+    def inner(tag):
+        html, lines = random_block(draw, words, depth - 1)
+        return f"<{tag}>{html}" + draw.choice(["", f"</{tag}>"]), lines
+
+    kind = draw.choice(["text", "div", "ul", "ol", "table"]) if depth else "text"
+    if kind == "text":
+        first, second = f"w{next(words)}", "x" * draw.choice([1, 5, 70])
+        return f" {first}<i hidden>no<b>no</b></i>\n<b>{second}</b> ", [f"{first} {second}"]
+    if kind == "table":
+        n_columns = draw.randint(1, 3)
+        rows = [[inner("td") for _ in range(n_columns)] for _ in range(draw.randint(1, 3))]
+        widths = [max(len(line) for _, lines in cells for line in lines) for cells in zip(*rows)]
+        html = "".join("<tr>" + "".join(markup for markup, _ in cells) for cells in rows)
+        sides = (side for cells in rows for side in zip_longest(*(lines for _, lines in cells), fillvalue=""))
+        return f"<table>{html}</table>", ["  ".join(map(str.ljust, side, widths)).rstrip() for side in sides]
+    if kind == "div":
+        html, lines = random_block(draw, words, depth - 1)
+        return f"<div><div style='display:none'><p>no</div>{html}</div>", lines
+    items, lines = [inner("li") for _ in range(draw.randint(1, 3))], []
+    for number, (_, (first, *others)) in enumerate(items, start=9):
+        marker = f"{number}. " if kind == "ol" else "* "
+        lines += [marker + first, *(" " * len(marker) + line for line in others)]
+    return f"<{kind} start=9>{''.join(markup for markup, _ in items)}</{kind}>", lines
+
+
+def test_random_nestings_equal_a_layout_by_plain_recursion():
+    draw = random.Random(0)
+    for _ in range(300):
+        html, lines = random_block(draw, count(), depth=4)
+        assert render(html)[0].split("\n") == lines
+
+
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(
-    st.lists(
-        st.sampled_from(
-            [
-                f"<{end}{tag}>"
-                for end in ("", "/")
-                for tag in "p b li ul ol table tr td pre h1 dd br tbody caption".split()
-            ] + [None] * 9
-        )
-    )
-)
+@given(st.lists(st.sampled_from(TAGS + [None] * 9)))
 def test_no_visible_word_is_lost_however_tags_are_mixed(parts):
     html = "".join(part or f" w{number} " for number, part in enumerate(parts))
     assert sorted(re.findall(r"w\d+", render(html)[0])) == sorted(re.findall(r"w\d+", html))
@@ -78,6 +110,24 @@ def test_very_deep_nesting_keeps_its_text(opening):
     assert text.count("w") == 3000 and "x" not in text
 
 
+@pytest.mark.parametrize("name", [name for name in LAYOUTS if "body" not in name and name != "broken"])
+@pytest.mark.parametrize("opening", ["<div>", "<font>"])
+def test_layout_and_hiding_are_the_same_at_any_depth(opening, name):
+    html, text = LAYOUTS[name]
+    assert render(opening * 3000 + "<div hidden><div>x</div>x</div>" + html)[0] == text
+
+
+def test_wide_tables_are_aligned_unless_the_caller_limits_the_padding():
+    wide = f"<table><tr><td>{'x' * 70}<td>a<tr><td>y<td>b</table>"
+    assert render(wide)[0] == f"{'x' * 70}  a\n{'y':72}b" and render(wide, 5)[0] == f"{'x' * 70}  a\n{'y':7}b"
+    many = render("<table>" + "<td>abc" * 200 + "<tr>" + "<td>d" * 200)[0]
+    assert many.split("\n") == ["  ".join(["abc"] * 200), "    ".join("d" * 200)]
+
+
+def test_the_title_of_a_picture_is_not_that_of_the_page():
+    assert render("<svg><title>icon</title><path/></svg><title> The\npage </title>a") == ("a", "The page")
+
+
 def test_one_huge_cell_does_not_pad_every_row():
     text = render(f"<table><tr><td colspan=999999999>{'x' * 50_000}" + "<tr><td>a<td>b" * 2000)[0]
     assert len(text) < 200_000 and text.count("b") == 2000
@@ -85,7 +135,8 @@ def test_one_huge_cell_does_not_pad_every_row():
 
 def test_odd_rows(odd_docs, no_docs):
     found = extract_text(odd_docs, "text").select("doc_id", "text", "title")
-    assert bag(found) == bag((doc_id, render(text or "")[0], None) for doc_id, text in ODD_ROWS)
+    plain = (re.sub("[ \t\n\f\r]+", " ", (text or "").replace("\0", "")).strip(" ") for _, text in ODD_ROWS)
+    assert bag(found) == bag((row[0], text.replace("\xa0", " "), None) for row, text in zip(ODD_ROWS, plain))
     assert extract_text(no_docs, "text").count() == 0
 
 
