@@ -7,6 +7,8 @@ never merge, and no table of values is kept or shuffled. The key's holder can re
 
 from __future__ import annotations
 
+import hashlib
+import ipaddress
 import re
 import unicodedata
 from collections.abc import Callable, Sequence
@@ -22,18 +24,24 @@ from pyspark.sql import functions as F
 from lakelevel.functions.names import resolve
 from lakelevel.llm.batches import as_bytes, named, utf8_of, with_computed
 from lakelevel.llm.feistel import FeistelPermutation
+from lakelevel.scratch import unique_name
 
 MONTHS = "January February March April May June July August September October November December".split()
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
-# The values of an address's octet, by its number of digits.
-_OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# A longer value is permuted in chained blocks of this many symbols, which keeps the work linear.
+_BLOCK_SYMBOLS = 256
+
+# The country calling codes of one and two digits; all others have three.
+_CALLING_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3}"
 
 # A number is not part of a word, of a decimal fraction or of a longer dotted number.
 _BEFORE, _AFTER = r"(?<![0-9A-Za-z])(?<![0-9]\.)", r"(?![0-9A-Za-z]|\.[0-9])"
-_YEAR, _MONTH_NAME = "(?P<year>(?:19|20)[0-9]{2})", f"(?P<name>{'|'.join(MONTHS)})"
-_MONTH, _DAY = "(?P<month>[0-9]{1,2})", "(?P<day>[0-9]{1,2})"
-_MAY_HOLD_DATA = re.compile(rb"[0-9@]")
+_YEAR, _MONTH, _DAY = "(?P<year>(?:19|20)[0-9]{2})", "(?P<month>[0-9]{1,2})", "(?P<day>[0-9]{1,2})"
+_SHORT_MONTHS = [name[:3] for name in MONTHS]
+_MONTH_NAME = f"(?=[A-Za-z]{{3,9}}+\\.?,? \\d)(?P<name>(?i:{'|'.join([*MONTHS, 'Sept', *_SHORT_MONTHS])}))\\.?"
+_ORDINAL_DAY = f"{_DAY}(?P<ending>st|nd|rd|th)?"
+_MAY_HOLD_DATA = re.compile(rb"[0-9@]|::")
 
 
 @dataclass(frozen=True)
@@ -66,7 +74,17 @@ class Pseudonymiser:
         return "".join([*parts, text[done:]]), spans
 
     def _move(self, tweak: str, values: Sequence, alphabets: Sequence[Sequence]) -> list:
-        """Permute a tuple of values, one from each alphabet, as a single mixed-radix number."""
+        """Permute a tuple of values, one from each alphabet."""
+        moved = []
+        for first in range(0, len(values), _BLOCK_SYMBOLS):
+            block = slice(first, first + _BLOCK_SYMBOLS)
+            moved += self._move_block(tweak, values[block], alphabets[block])
+            hidden = (moved if self.direction == 1 else values)[block]
+            tweak = hashlib.sha256("".join(map(str, [tweak, *hidden])).encode()).hexdigest()
+        return moved
+
+    def _move_block(self, tweak: str, values: Sequence, alphabets: Sequence[Sequence]) -> list:
+        """The values are the digits of a single mixed-radix number."""
         number = 0
         for value, alphabet in zip(values, alphabets):
             number = number * len(alphabet) + alphabet.index(value)
@@ -120,11 +138,26 @@ class Pseudonymiser:
 
     def _ip_address(self, match: re.Match) -> str | None:
         octets = match[0].split(".")
-        if not all(int(octet) in _OCTETS[len(octet)] for octet in octets):
+        return ".".join(self._move_fields("ip", octets, 10, 256)) if max(map(int, octets)) < 256 else None
+
+    def _ip6_address(self, match: re.Match) -> str | None:
+        """The first group, which says what kind of network it is, stays; so do zeros, which may be left out."""
+        try:
+            ipaddress.IPv6Address(match[0])
+        except ValueError:
             return None
-        return ".".join(
-            map(str, self._move("ip", list(map(int, octets)), [_OCTETS[len(octet)] for octet in octets]))
-        )
+        groups = match[0].split(":")
+        places = [place for place, group in enumerate(groups) if place and group.strip("0")]
+        for place, moved in zip(places, self._move_fields("ip6", [groups[at] for at in places], 16, 1 << 16, 1)):
+            groups[place] = moved.upper() if match[0].isupper() else moved
+        return ":".join(groups) if places else None
+
+    def _move_fields(self, tweak: str, fields: list[str], base: int, end: int, least: int = 0) -> list[str]:
+        """Each number keeps its count of significant digits, and any leading zeros."""
+        sizes = [len(field.lstrip("0")) or 1 for field in fields]
+        alphabets = [range(base ** (size - 1) if size > 1 else least, min(base**size, end)) for size in sizes]
+        moved = self._move(tweak, [int(field, base) for field in fields], alphabets)
+        return [format(number, "x" if base == 16 else "d").zfill(len(old)) for number, old in zip(moved, fields)]
 
     def _phone(self, match: re.Match) -> str | None:
         if not 7 <= sum(map(str.isdigit, match["number"])) <= 14:
@@ -133,22 +166,21 @@ class Pseudonymiser:
 
     def _date(self, match: re.Match) -> str | None:
         """The day is permuted, not its spelling, so it stays linked across formats."""
-        fields = match.groupdict()
-        month = MONTHS.index(fields["name"]) + 1 if "name" in fields else int(fields["month"])
+        fields = {name: value for name, value in match.groupdict().items() if value}
+        spelled = fields.get("name", "")
+        month = _SHORT_MONTHS.index(spelled[:3].title()) + 1 if spelled else int(fields["month"])
         try:
-            day = date(int(fields["year"]), month, int(fields["day"]))
+            day = self._move_day(date(int(fields["year"]), month, int(fields["day"])))
         except ValueError:
             return None
-        (ordinal,) = self._move(
-            "date", [day.toordinal()], [range(FIRST_DAY.toordinal(), LAST_DAY.toordinal() + 1)]
-        )
-        day = date.fromordinal(ordinal)
-        width = 1 if "name" in fields else min(len(fields["day"]), len(fields["month"]))
+        width = 1 if spelled else min(len(fields["day"]), len(fields["month"]))
+        name = (MONTHS if spelled.title() in MONTHS else _SHORT_MONTHS)[day.month - 1]
         new = {
             "year": day.year,
-            "name": MONTHS[day.month - 1],
+            "name": name.lower() if spelled.islower() else name.upper() if spelled.isupper() else name,
             "month": f"{day.month:0{width}}",
             "day": f"{day.day:0{width}}",
+            "ending": "th" if day.day in (11, 12, 13) else {1: "st", 2: "nd", 3: "rd"}.get(day.day % 10, "th"),
         }
         text = match[0]
         for name in sorted(fields, key=match.start, reverse=True):
@@ -156,6 +188,17 @@ class Pseudonymiser:
             text = f"{text[:start]}{new[name]}{text[end:]}"
         return text
 
+    def _move_day(self, day: date) -> date:
+        """A day that could be read as a month moves to another such day, and any other to one that could not.
+
+        So a pseudonym is read in the same order as its original, and no two dates meet in one spelling.
+        """
+        calendar, moved = range(FIRST_DAY.toordinal(), LAST_DAY.toordinal() + 1), day
+        while True:
+            moved = date.fromordinal(*self._move("date", [moved.toordinal()], [calendar]))
+            if (moved.day > 12) == (day.day > 12):
+                return moved
+
 
 def _number(pattern: str) -> re.Pattern:
     return re.compile(f"{_BEFORE}(?:{pattern}){_AFTER}", re.ASCII)
@@ -167,15 +210,13 @@ _KINDS: list[tuple[str, re.Pattern, Callable[[Pseudonymiser, re.Match], str | No
         "credential",
         re.compile(
             r"""(?P<label>(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?)"""
-            r"(?P<digits>[0-9a-f]{24,256}+|[0-9A-F]{24,256}+)(?![0-9A-Za-z])"
+            r"(?P<digits>[0-9a-f]{24,}+|[0-9A-F]{24,}+)(?![0-9A-Za-z])"
         ),
         Pseudonymiser._credential,
     ),
     (
         "email",
-        re.compile(
-            r"(?<![\w.%+-])(?P<box>[\w.%+-]{1,256}+)@(?P<host>\w[\w.-]{0,252})(?P<top>\.[^\W\d_]{2,24})"
-        ),
+        re.compile(r"(?<![\w.%+-])(?P<box>[\w.%+-]++)@(?P<host>\w[\w.-]*)(?P<top>\.[^\W\d_]{2,})"),
         Pseudonymiser._email,
     ),
     ("iban", _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"), Pseudonymiser._iban),
@@ -186,11 +227,17 @@ _KINDS: list[tuple[str, re.Pattern, Callable[[Pseudonymiser, re.Match], str | No
     ),
     ("ssn", _number(r"\d{3}-\d\d-\d{4}"), Pseudonymiser._social_security),
     ("ip", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), Pseudonymiser._ip_address),
+    (
+        "ip",
+        _number(r"(?i:(?:[23][\da-f]{3}|f[cd][\da-f]{2}|fe80)(?:::?[\da-f]{1,4}){1,7}(?:::)?)"),
+        Pseudonymiser._ip6_address,
+    ),
     ("date", _number(f"{_YEAR}[-/]{_MONTH}[-/]{_DAY}(?:T\\d\\d(?=:))?"), Pseudonymiser._date),
     ("date", _number(f"{_MONTH}/{_DAY}/{_YEAR}"), Pseudonymiser._date),
     ("date", _number(f"{_DAY}[./-]{_MONTH}[./-]{_YEAR}"), Pseudonymiser._date),
-    ("date", _number(f"{_MONTH_NAME} {_DAY},? {_YEAR}"), Pseudonymiser._date),
-    ("date", _number(f"{_DAY} {_MONTH_NAME},? {_YEAR}"), Pseudonymiser._date),
+    ("date", _number(f"{_MONTH}[.-]{_DAY}[.-]{_YEAR}"), Pseudonymiser._date),
+    ("date", _number(f"{_MONTH_NAME} {_ORDINAL_DAY},? {_YEAR}"), Pseudonymiser._date),
+    ("date", _number(f"{_ORDINAL_DAY} (?:of )?{_MONTH_NAME},? {_YEAR}"), Pseudonymiser._date),
     (
         "phone",
         _number(r"(?P<country>(?:\+?1[ .-]?)?)(?P<number>(?:\(\d{3}\)[ -]?|\d{3}[.-])\d{3}[ .-]\d{4})"),
@@ -198,7 +245,7 @@ _KINDS: list[tuple[str, re.Pattern, Callable[[Pseudonymiser, re.Match], str | No
     ),
     (
         "phone",
-        _number(r"(?P<country>\+(?:\d{1,3}[ .-]|\d))(?P<number>(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){5,12})"),
+        _number(rf"(?P<country>\+(?>{_CALLING_CODE})[ .-]?)(?P<number>(?:\(\d{{1,4}}\) ?)?\d(?:[ .-]?\d){{5,12}})"),
         Pseudonymiser._phone,
     ),
 ]
@@ -208,8 +255,8 @@ def pseudonymise(docs: DataFrame, key: bytes, text_column: str = "text") -> Data
     """Rewrite the text column in place, and add ``pii``: the kind, start and end of each pseudonym.
 
     The kinds are ``credential`` (a labelled hexadecimal key), ``email``, ``iban``, ``card``, ``ssn``,
-    ``ip``, ``date`` (1900 to 2099; with slashes the month is first where it can be) and ``phone``.
-    Offsets count code points of the new text.
+    ``ip`` (both versions), ``date`` (1900 to 2099; where either can come first, that is the month with
+    slashes and otherwise the day) and ``phone``. Values may have any length. Offsets count code points of the new text.
 
     Everything else stays as it is, and null stays null. Malformed UTF-8 in a text that has a
     pseudonym becomes U+FFFD. Whoever has ``key`` can :func:`reidentify`, so keep it secret.
@@ -218,7 +265,7 @@ def pseudonymise(docs: DataFrame, key: bytes, text_column: str = "text") -> Data
 
 
 def reidentify(docs: DataFrame, key: bytes, text_column: str = "text") -> DataFrame:
-    """Undo :func:`pseudonymise`. A date may come back padded, or misread if it was day-first with slashes."""
+    """Undo :func:`pseudonymise`. A date may come back padded, or with its month written out."""
     return _rewritten(docs, Pseudonymiser(key, direction=-1), text_column)
 
 
@@ -226,20 +273,19 @@ def _rewritten(docs: DataFrame, pseudonymiser: Pseudonymiser, text_column: str)
     if not pseudonymiser.key:
         raise ValueError("pseudonyms need a key")
 
+    new_text = unique_name("text")
+
     def rewrite(texts: pa.Array) -> dict:
         results = [
             pseudonymiser.rewrite(text.decode(errors="replace")) if _MAY_HOLD_DATA.search(text) else (None, [])
             for text in as_bytes(texts)
         ]
-        return {
-            "__new_text": [text if spans else None for text, spans in results],
-            "pii": [spans for _, spans in results],
-        }
+        return {new_text: [text if spans else None for text, spans in results], "pii": [spans for _, spans in results]}
 
-    schema = "__new_text string, pii array<struct<kind string, start long, end long>>"
+    schema = f"{new_text} string, pii array<struct<kind string, start long, end long>>"
     rewritten = with_computed(docs, utf8_of(docs, text_column), rewrite, schema)
-    text = F.coalesce("__new_text", named(docs, text_column))
-    return rewritten.withColumn(resolve(docs, text_column), text).drop("__new_text")
+    text = F.coalesce(new_text, named(docs, text_column))
+    return rewritten.withColumn(resolve(docs, text_column), text).drop(new_text)
 
 
 _permutation = lru_cache(maxsize=4096)(FeistelPermutation)

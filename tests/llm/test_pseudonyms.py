@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from datetime import date, datetime
+from ipaddress import IPv6Address
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakelevel.llm import pseudonyms, queries
 from lakelevel.llm.feistel import FeistelPermutation
@@ -19,6 +21,7 @@ FORWARD, BACK = Pseudonymiser(KEY), Pseudonymiser(KEY, -1)
 VALUES = [
     ("email", "Jo.Doe+tag7@mail4.example.com"),
     ("email", "zoë@example.org"),
+    ("email", "x" * 600 + "@" + "sub." * 100 + "example.org"),
     ("iban", "GB82 WEST 1234 5698 7654 32"),
     ("iban", "DE89370400440532013000"),
     ("card", "4111 1111 1111 1111"),
@@ -26,7 +29,10 @@ VALUES = [
     ("card", "0759539412582376"),
     ("ssn", "078-05-1120"),
     ("ip", "192.0.2.17"),
+    ("ip", "192.168.001.010"),
     ("date", "1984-02-29"),
+    ("date", "17/03/1990"),
+    ("date", "04-16-1992"),
     ("date", "31.12.2020"),
     ("date", "12/31/2020"),
     ("phone", "+1 (017) 555-0113"),
@@ -48,7 +54,7 @@ def test_the_permutation_is_one_cycle_and_can_be_walked_back(size):
     assert sorted(visited[1:]) == list(range(size))
 
 
-@pytest.mark.parametrize("kind, value", VALUES)
+@pytest.mark.parametrize("kind, value", VALUES, ids=lambda text: text[:24])
 def test_a_value_changes_within_its_format_and_comes_back(kind, value):
     text = f"😀 see ({value}), or {value}."
     rewritten, spans = FORWARD.rewrite(text)
@@ -58,11 +64,13 @@ def test_a_value_changes_within_its_format_and_comes_back(kind, value):
     assert BACK.rewrite(rewritten) == (text, spans) and Pseudonymiser(b"another").rewrite(text)[0] != rewritten
 
 
-def test_an_assigned_key_stays_hexadecimal_and_a_bare_digest_is_left_alone():
-    digits = "0f3a9c1be27d" * 3
+@pytest.mark.parametrize("n_digits", [36, 324, 120_000])
+def test_an_assigned_key_stays_hexadecimal_and_a_bare_digest_is_left_alone(n_digits):
+    digits = "0f3a9c1be27d" * (n_digits // 12)
     text = f'API_KEY = "{digits}", commit {digits}'
     rewritten, spans = FORWARD.rewrite(text)
-    assert re.fullmatch(f'API_KEY = "(?!{digits})[0-9a-f]{{36}}", commit {digits}', rewritten)
+    hidden, bare = re.fullmatch('API_KEY = "([0-9a-f]+)", commit (.*)', rewritten).groups()
+    assert len(hidden) == n_digits and digits[:12] not in hidden and bare == digits
     assert [span["kind"] for span in spans] == ["credential"] and BACK.rewrite(rewritten)[0] == text
 
 
@@ -75,6 +83,7 @@ def test_check_digits_stay_valid():
 
 def test_one_day_stays_one_day_in_every_spelling():
     spellings = ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y", "%d %B %Y", "%Y-%m-%dT08:30:00"]
+    spellings += ["%d/%m/%Y", "%b %d, %Y"]
     days = {
         datetime.strptime(FORWARD.rewrite(date(1999, 7, 14).strftime(form))[0], form).date()
         for form in spellings
@@ -82,6 +91,35 @@ def test_one_day_stays_one_day_in_every_spelling():
     assert len(days) == 1 and date(1999, 7, 14) not in days
 
 
+def test_every_day_moves_to_the_next_of_its_kind_on_the_secret_cycle_and_no_spellings_merge():
+    first, size = pseudonyms.FIRST_DAY.toordinal(), (pseudonyms.LAST_DAY - pseudonyms.FIRST_DAY).days + 1
+    permutation, cycle, expected = FeistelPermutation(KEY, "date", size), [0], {}
+    while len(cycle) < size:
+        cycle.append(permutation.step(cycle[-1]))
+    days = [date.fromordinal(first + number) for number in cycle]
+    for form, late in (("%m/%d/%Y", False), ("%m/%d/%Y", True), ("%d/%m/%Y", True)):
+        spelled = [day.strftime(form) for day in days if (day.day > 12) == late]
+        expected |= dict(zip(spelled, spelled[1:] + spelled[:1]))
+    assert FORWARD.rewrite(" ".join(expected))[0].split() == list(expected.values())
+    assert len(set(days)) == size and sorted(expected.values()) == sorted(expected)
+
+
+def test_a_value_stays_linked_across_its_spellings():
+    def hidden(*spellings):
+        results = [FORWARD.rewrite(text)[0] for text in spellings]
+        assert not set(results) & set(spellings)
+        return results
+
+    (phone,) = {re.sub(r"\D", "", text) for text in hidden("+442079460958", "+44 20 7946 0958", "+44-2079-460958")}
+    assert phone.startswith("44")
+    assert len({tuple(map(int, text.split("."))) for text in hidden("192.168.001.010", "192.168.1.10")}) == 1
+    long_and_short = hidden("2001:0DB8:0000:0000:0000:8A2E:0370:7334", "2001:db8::8a2e:370:7334")
+    assert len(set(map(IPv6Address, long_and_short))) == 1
+    assert BACK.rewrite(long_and_short[1])[0] == "2001:db8::8a2e:370:7334"
+    lower, title, ordinal = hidden("5 march 1990", "5 March 1990", "5th of March 1990")
+    assert lower == title.lower() and re.sub("(st|nd|rd|th) of", "", ordinal) == title
+
+
 def test_neighbouring_values_are_told_apart():
     text = "+1 (826) 555-0181 190.137.223.204 7536784127813050 4845168114407329 a.b@example.com###"
     assert [span["kind"] for span in FORWARD.rewrite(text)[1]] == ["phone", "ip", "card", "card", "email"]
@@ -93,6 +131,7 @@ def test_neighbouring_values_are_told_apart():
         "2021-02-30 and 1789-07-14",
         "999.1.1.1 v1.2.3.4.5",
         "666-12-3456",
+        "at 2020:10:30 in feed::add",
         "1700000000001 ms",
         "3.1415926535897932",
         "DE00370400440532013000",
@@ -105,8 +144,8 @@ def test_what_fails_validation_is_left_alone(text):
 
 
 def test_odd_rows(odd_docs, no_docs):
-    result = pseudonyms.pseudonymise(odd_docs, KEY)
-    assert result.columns == [name for name in odd_docs.columns if name != "pii"] + ["pii"]
+    result = pseudonyms.pseudonymise(odd_docs.withColumn("__new_text", F.lit(1)), KEY)
+    assert result.columns == [name for name in odd_docs.columns if name != "pii"] + ["__new_text", "pii"]
     assert bag(result.select("doc_id", "text", "pii")) == bag((*row, []) for row in ODD_ROWS)
     assert pseudonyms.pseudonymise(no_docs, KEY).count() == 0 and KEY.decode() not in repr(FORWARD)
 
