@@ -11,6 +11,7 @@ them into memory.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -29,6 +30,17 @@ from lakelevel.llm.words import Memo, Words
 # Contractions, then runs of letters, digits or signs with their leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode has added since 16.0. They count as unassigned, as they do for
+# tiktoken, so that ids do not depend on how new the regex package is.
+_ADDED_AFTER_UNICODE_16 = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_ADDED = "".join(re.sub(r"\w+", lambda code: chr(int(code[0], 16)), _ADDED_AFTER_UNICODE_16).split())
+_TOO_NEW = re.compile(f"[{_ADDED[0]}-{_ADDED[-1]}](?<=[{_ADDED}])")
+
 # Bounds what is sent to every worker; the largest public vocabularies have a quarter of this.
 MAX_TOKEN_ID = 1_000_000
 
@@ -61,11 +73,17 @@ class BytePairCodec:
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text, by the character classes of Unicode 16.0."""
+        if text.isascii() or not _TOO_NEW.search(text):
+            return self._pattern.findall(text)
+        return [text[slice(*match.span())] for match in self._pattern.finditer(_TOO_NEW.sub("\uffff", text))]
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each binary text."""
         found, offsets = [], [0]
         for text in as_bytes(texts):
-            found += self._pattern.findall(text.decode(errors="replace"))
+            found += self.split(text.decode(errors="replace"))
             offsets.append(len(found))
         pre_tokens = Words.of(pa.array(found, pa.binary()), np.array(offsets))
         places = self._whole.find(pre_tokens.vocabulary)

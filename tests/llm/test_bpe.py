@@ -42,6 +42,16 @@ def test_the_hash_is_minimal_and_perfect():
         PerfectHash([b"twice", b"twice"])
 
 
+def test_every_code_point_is_split_as_the_library_splits_it(codec, expected_ids):
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    for kind, neighbour in ((r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", "\t")):
+        library = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+        of_that_kind = [character for character in characters if len(codec.split(neighbour + character)) == 1]
+        assert "".join(of_that_kind) == library.decode(library.encode_ordinary("".join(characters)))
+    assert codec.encode(pa.array(["a\u088f's".encode()])).to_pylist() == [expected_ids("a\u088f's")]
+
+
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(
     st.lists(
