@@ -2,8 +2,9 @@
 
 Of the k-gram hashes in every span of ``window_words`` words only the least is kept. A document
 and an item that share such a span pick the same k-gram in it, so joining their picks misses
-nothing. Each pick carries the words around it; a joined pair is extended over them in both
-directions, and counts only if the real words agree for a whole window.
+nothing. Each pick carries the words around it. A joined pick is extended over them to every window that
+holds it, and counts where an item has the same real words. Both joins meet one row per key, so a passage
+that many items share costs a document no more than any other.
 
 A bit filter of bounded size drops nearly all of the corpus's picks before the join, so the
 benchmark may be of any size and the texts are not shuffled.
@@ -30,7 +31,7 @@ SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # 16 MB. A larger benchmark only lets more picks through to the join.
 MAX_FILTER_BITS = 1 << 27
 
-_FILTER_BITS_PER_PICK = 4096
+_FILTER_BITS_PER_WINDOW = 1024
 _PICKS = "n_words long, picks array<struct<window int, hash long, position long, words array<binary>>>"
 
 Wanted = Callable[[Words, int, np.ndarray, np.ndarray], np.ndarray]
@@ -83,14 +84,16 @@ def find_contamination(
     ``end``) and ``item_ids`` the distinct items, both ascending. Null texts have no words. Rows of
     the benchmark that share an id are one item; one with a null id hits but is not listed.
     """
-    rows, hits = _hits(docs, benchmark, winnowing, id_column, text_column, item_column, item_text_column)
+    items = _item_windows(benchmark, winnowing, named(benchmark, item_column), item_text_column)
+    rows, hits = _hits(docs, items, winnowing, id_column, text_column)
+    hits = materialize(hits)
     covered = F.flatten(
         F.transform(F.collect_set(F.struct("first", "last")), lambda hit: F.sequence(hit.first, hit.last))
     )
-    found = hits.groupBy("key").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.sort_array(F.array_distinct(covered)).alias("hit"),
-    )
+    owners = items.select("owners", "item_ids").dropDuplicates(["owners"])
+    listed = lookup_join(hits.select("key", "owners").distinct(), owners, ["owners"], "inner").groupBy("key")
+    found = hits.groupBy("key").agg(_ascending_set(covered).alias("hit"))
+    found = found.join(listed.agg(_ascending_set(F.flatten(F.collect_list("item_ids"))).alias("item_ids")), "key")
     hit = F.col("hit")
     starts = F.filter(hit, lambda word, place: ~F.get(hit, place - 1).eqNullSafe(word - 1))
     lasts = F.filter(hit, lambda word, place: ~F.get(hit, place + 1).eqNullSafe(word + 1))
@@ -116,28 +119,18 @@ def drop_contaminated(
     text_column: str = "text",
     item_text_column: str = "text",
 ) -> DataFrame:
-    """The rows in which :func:`find_contamination` hits no word, with all their columns.
-
-    The benchmark counts as one item here, so a passage that many items share is joined only once.
-    """
-    unnamed = benchmark.select(F.lit(0).alias("item_id"), named(benchmark, item_text_column).alias("text"))
-    rows, hits = _hits(docs, unnamed, winnowing, id_column, text_column, "item_id", "text")
+    """The rows in which :func:`find_contamination` hits no word, with all their columns."""
+    items = _item_windows(benchmark, winnowing, F.lit(0), item_text_column)
+    rows, hits = _hits(docs, items, winnowing, id_column, text_column)
     packed = docs.select(row_key(docs, id_column, text_column).alias("key"), F.struct("*").alias("row"))
     contaminated = materialize(hits.select("key").distinct())
     return lookup_join(packed, contaminated, ["key"], "left_anti", sample_from=rows).select("row.*")
 
 
 def _hits(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    winnowing: Winnowing,
-    id_column: str,
-    text_column: str,
-    item_column: str,
-    item_text_column: str,
+    docs: DataFrame, items: DataFrame, winnowing: Winnowing, id_column: str, text_column: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The documents' picks, and the ``first`` and ``last`` word of every span shared with an item."""
-    items = _item_picks(benchmark, winnowing, item_column, item_text_column)
+    """The documents' picks, and the ``first`` and ``last`` word and the ``owners`` of every shared window."""
     per_window = dict(items.groupBy("window").count().collect())
     bits = docs.sparkSession.sparkContext.broadcast(_bit_filter(items, sum(per_window.values())))
 
@@ -148,29 +141,35 @@ def _hits(
     rows = docs.select(named(docs, id_column).alias("doc_id"), key, utf8_of(docs, text_column).alias("text"))
     rows = materialize(_with_picks(rows, winnowing, sorted(per_window), may_be_in_an_item))
 
-    pairs = lookup_join(rows.select("key", F.inline("picks")), items, ["window", "hash"], "inner")
-    same = F.zip_with("words", "item_words", lambda word, other: F.coalesce(word == other, F.lit(False)))
-    before = _leading_trues(F.reverse(F.slice(same, 1, winnowing.reach)))
-    onward = _leading_trues(F.slice(same, winnowing.reach + 1, winnowing.window_words))
-    extended = pairs.withColumns({"first": F.col("position") - before, "last": F.col("position") + onward - 1})
-    hits = extended.where(F.col("last") - F.col("first") + 1 >= F.col("window"))
-    return rows, hits.select("key", "item_id", "first", "last")
+    picks = rows.select("key", F.inline("picks"))
+    joined = lookup_join(picks, items.select("window", "hash").distinct(), ["window", "hash"], "left_semi")
+    windows = materialize(_extended(joined, winnowing))
+    hits = lookup_join(windows, items.select("hash", "passage", "owners"), ["hash", "passage"], "inner")
+    return rows, hits.selectExpr("key", "owners", "first", "first + window - 1 AS last")
 
 
-def _item_picks(benchmark: DataFrame, winnowing: Winnowing, item_column: str, text_column: str) -> DataFrame:
+def _item_windows(benchmark: DataFrame, winnowing: Winnowing, item_id: Column, text_column: str) -> DataFrame:
+    """Each distinct ``passage`` around a picked ``hash``, its ``item_ids``, and their digest as ``owners``."""
+
     def of_the_items_own_window(
         words: Words, window: int, positions: np.ndarray, hashes: np.ndarray
     ) -> np.ndarray:
         return np.minimum(words.counts, winnowing.window_words)[words.text_no[positions]] == window
 
-    items = benchmark.select(
-        named(benchmark, item_column).alias("item_id"), utf8_of(benchmark, text_column).alias("text")
-    )
+    items = benchmark.select(item_id.alias("item_id"), utf8_of(benchmark, text_column).alias("text"))
     picked = _with_picks(items, winnowing, range(1, winnowing.window_words + 1), of_the_items_own_window)
-    picks = (
-        picked.select("item_id", F.inline("picks")).drop("position").withColumnRenamed("words", "item_words")
-    )
-    return materialize(picks.distinct())
+    windows = _extended(picked.select("item_id", F.inline("picks")), winnowing).groupBy("window", "hash", "passage")
+    listed = windows.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return materialize(listed.withColumn("owners", F.unhex(F.sha2(F.to_json("item_ids"), 256))))
+
+
+def _extended(picks: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """Each whole window that holds a pick: its ``first`` word's position, and its words as one ``passage``."""
+    shifts = F.sequence(F.lit(0), F.greatest(F.col("window") - winnowing.gram_words, F.lit(0)))
+    words = F.array_compact(F.slice("words", winnowing.reach + 1 - F.col("shift"), F.col("window")))
+    windows = picks.withColumn("shift", F.explode(shifts)).where(F.size(words) == F.col("window"))
+    placed = {"first": F.col("position") - F.col("shift"), "passage": F.array_join(words.cast("array<string>"), " ")}
+    return windows.withColumns(placed).drop("position", "shift", "words")
 
 
 def _with_picks(rows: DataFrame, winnowing: Winnowing, windows: Sequence[int], wanted: Wanted) -> DataFrame:
@@ -205,9 +204,9 @@ def _with_picks(rows: DataFrame, winnowing: Winnowing, windows: Sequence[int], w
     return with_computed(rows, F.col("text"), picks, _PICKS).drop("text")
 
 
-def _bit_filter(items: DataFrame, n_picks: int) -> np.ndarray:
+def _bit_filter(items: DataFrame, n_windows: int) -> np.ndarray:
     """A bit for each hash of the items, in a power of two of 64-bit words."""
-    n_words = min(1 << (n_picks * _FILTER_BITS_PER_PICK).bit_length(), MAX_FILTER_BITS) // 64 or 1
+    n_words = min(1 << (n_windows * _FILTER_BITS_PER_WINDOW).bit_length(), MAX_FILTER_BITS) // 64 or 1
     word_no = F.shiftright("hash", 6).bitwiseAND(n_words - 1)
     filled = items.groupBy(word_no).agg(F.expr("bit_or(shiftleft(1L, int(hash & 63)))")).toArrow()
     bits = np.zeros(n_words, np.int64)
@@ -215,5 +214,5 @@ def _bit_filter(items: DataFrame, n_picks: int) -> np.ndarray:
     return bits
 
 
-def _leading_trues(flags: Column) -> Column:
-    return F.array_position(F.array_append(flags, False), False) - 1
+def _ascending_set(values: Column) -> Column:
+    return F.sort_array(F.array_distinct(values))

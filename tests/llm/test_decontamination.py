@@ -95,3 +95,17 @@ def test_the_query_equals_looking_up_every_window(spark, corpus_dir):
     assert any(row[-1] for row in expected) and bag(
         queries.benchmark_overlap(spark, corpus_dir)
     ) == bag(expected)
+
+
+def test_no_join_grows_with_the_items_that_share_a_passage(frame, monkeypatch):
+    preamble, sizes, join = prose(0, 30), [], decontamination.lookup_join
+
+    def counted_join(*arguments):
+        sizes.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(decontamination, "lookup_join", counted_join)
+    docs = [(n, f"{prose(1000 + n, 20)} {preamble} {prose(n + 1, n % 3)}") for n in range(200)]
+    items = [(n, f"{preamble} {prose(n + 1, 15)}") for n in range(100)]
+    found = decontamination.find_contamination(frame(docs, DOCS), frame(items, ITEMS))
+    assert bag(found_hits(found)) == bag(plain_hits(docs, items)) and max(sizes) < 200 * 60
