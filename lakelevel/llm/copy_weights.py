@@ -50,8 +50,11 @@ class CopyWeights:
         return weights
 
 
+EQUAL_WEIGHTS = CopyWeights(np.empty(0, np.int64), np.empty(0, np.int64))
+
+
 @scratch_scope()
-def fit_copy_weights(docs: DataFrame, share: float = 1e-4, text_column: str = "text") -> CopyWeights:
+def fit_copy_weights(docs: DataFrame, share: float, text_column: str = "text") -> CopyWeights:
     """Find the heavy families among all rows. A null text, or one shorter than a window, is in none."""
     if not LEAST_SHARE <= share <= 1:
         raise ValueError(f"share must be from {LEAST_SHARE} to 1")

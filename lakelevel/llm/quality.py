@@ -5,8 +5,7 @@ the whole raw corpus. A document's score is the mean log ratio of its features,
 matter: text like the trusted sample scores about zero, and junk far below. See Xie and others,
 "Data selection for language models via importance resampling" (2023).
 
-Fitting is two scans: one weighs down much-copied texts, which would otherwise look like junk for
-being common, and one shuffles a histogram per task. Judging is a third that shuffles nothing.
+Fitting is one scan that shuffles a histogram per task. Judging is another that shuffles nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakelevel.llm.batches import as_bytes, in_pieces, map_batches, named, unpack_binary, utf8_of, with_computed
-from lakelevel.llm.copy_weights import FULL_WEIGHT, fit_copy_weights
+from lakelevel.llm.copy_weights import EQUAL_WEIGHTS, FULL_WEIGHT, fit_copy_weights
 from lakelevel.llm.words import WHITE_SPACE, Words, gram_hashes, mix
 
 SYMBOLS = b"#*$%&|<>"
@@ -48,7 +47,7 @@ def fit_log_ratios(
     n_buckets: int = 16_384,
     max_trusted: int = 500_000,
     prior: float = 2.0,
-    copy_share: float = 1e-4,
+    copy_share: float | None = None,
 ) -> np.ndarray:
     """For each feature bucket, ln(trusted probability / raw probability).
 
@@ -57,10 +56,12 @@ def fit_log_ratios(
     which bounds their broadcast. Both multinomials are smoothed by ``prior`` trusted occurrences
     per bucket, so a rare feature is weak evidence. Without trusted words all ratios are zero.
 
-    In both, the exact and near copies of a text together weigh as ``copy_share`` of the corpus at
-    most, or as one of them if that is more; 1 gives every row the same weight.
+    Every row weighs the same, so whatever is copied far more than it is trusted scores low. Where copies are
+    removed afterwards anyway, ``copy_share`` judges such a text nearly as if it occurred once: at the cost
+    of another scan, its exact and near copies then weigh as that share of the corpus, or as one of them.
     """
-    copies = docs.sparkSession.sparkContext.broadcast(fit_copy_weights(docs, copy_share, text_column))
+    weighting = EQUAL_WEIGHTS if copy_share is None else fit_copy_weights(docs, copy_share, text_column)
+    copies = docs.sparkSession.sparkContext.broadcast(weighting)
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         counts = np.zeros(2 * n_buckets, np.int64)
