@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -123,3 +123,9 @@ def pack_binary(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
 def as_bytes(values: pa.Array) -> list[bytes]:
     """The values of a binary array; several times faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def structs_by_row(row_no: np.ndarray, n_rows: int, fields: Columns) -> pa.Array:
+    """One list of structs per row, from entries that are in the order of their rows."""
+    entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.ListArray.from_arrays(np.searchsorted(row_no, np.arange(n_rows + 1)), entries)

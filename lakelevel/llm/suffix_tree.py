@@ -5,46 +5,39 @@ becomes a state only if the tokens that follow it diverge from what its suffix p
 than storing them costs. A state discounts its frequent followers and leaves the remaining mass to
 its suffix, so every distribution sums to one. A token is scored from the longest matching state.
 
-Every level grows with the corpus, so all are tables. Counts are exact and cover all training text:
-each level is one scan that counts the sequences whose two shorter parts may be frequent.
+Every level grows with the corpus, so all are tables, and all counts cover all training text. The root
+knows words by their spelling; states and followers are known by the 64-bit keys of :mod:`sequences`.
 
 In logarithms a text's score is a sum of weights over the sequences in it. A state weighs its
 backoff, and a stored follower whatever turns that backoff into its own probability. The most
-frequent sequences are broadcast and all others are joined; no result depends on which are which.
+frequent words and sequences are broadcast and all others are joined; no result depends on which.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
-import string
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
 from contextvars import copy_context
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelevel.llm.batches import in_pieces, map_batches, named, utf8_of, with_computed
-from lakelevel.llm.words import Words, gram_hashes
+from lakelevel.llm.batches import PIECE_BYTES, in_pieces, map_batches, named, structs_by_row, utf8_of, with_computed
+from lakelevel.llm.sequences import KeyFilter, Tokens, frequent_sequences, joined_keys, range_of
+from lakelevel.llm.words import Words
+from lakelevel.operators.compare import union_all
 from lakelevel.operators.skew import lookup_join
-from lakelevel.scratch import materialize, materialize_counted, scratch_scope
+from lakelevel.scratch import freeing_shuffles, materialize, materialize_counted, scratch_scope
 
-# Ends every text; no word can be white space.
-END = b"\n"
-
-# These bound what is broadcast, to some 50 MB. They decide how much is shuffled, never a score.
-CODED_WORDS = 100_000
+# These bound what is broadcast. They decide how much is shuffled, never a score.
+HEAD_WORDS = 300_000
 HEAD_SEQUENCES = 500_000
-FILTER_SLOTS = 1 << 21
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SCORED_BY_HEADS = "n_tokens long, n_known long, root double, lift double, words array<struct<word binary, n long>>"
 
 
 @dataclass(frozen=True)
@@ -68,139 +61,81 @@ class TreeSettings:
 
 
 @dataclass(frozen=True)
-class Alphabet:
-    """Short codes for frequent words. Each begins with one of A-Z, so it is never a word itself.
-
-    A ``sequence`` is spelled as the codes of its words, or the words that have none, with spaces between.
-    """
-
-    words: pa.Array
-    codes: pa.Array
-
-    @classmethod
-    def of(cls, words: pa.Array) -> Alphabet:
-        """The earlier a word, the shorter its code."""
-        signs = [string.digits + string.ascii_letters + string.punctuation]
-        spellings = (itertools.product(string.ascii_uppercase, *signs * more) for more in itertools.count())
-        codes = itertools.islice(itertools.chain.from_iterable(spellings), len(words))
-        return cls(words, pa.array(["".join(code).encode() for code in codes], pa.binary()))
-
-    def spell(self, words: pa.Array) -> pa.Array:
-        return pc.coalesce(self.codes.take(pc.index_in(words, self.words)), words)
-
-    def tokens(self, texts: pa.Array) -> Words:
-        tokens = _tokens(texts)
-        return Words(self.spell(tokens.vocabulary), tokens.ids, tokens.offsets)
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """The ``weights`` of every word, state and stored follower, as log10 terms of a score.
+class LanguageModel:
+    """The ``count`` of every ``word``, and the weight of every state and stored follower.
 
-    A row has a ``sequence``, its ``length`` and ``count``, its term at the ``root`` (zero unless it is
-    one word) and its ``lift`` over the root.
+    A weight has its sequence's ``key``, ``length`` and ``count``, and its ``lift``: the log10 term that it adds
+    to the root's score. ``root_total`` is the root's denominator, and ``depth`` the longest context tested.
     """
 
-    alphabet: Alphabet
+    words: DataFrame
     weights: DataFrame
+    n_tokens: int
     root_total: int
     depth: int
     n_states: int
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """A tree, the ``count`` of every word and frequent ``sequence``, and the tokens trained on."""
-
-    tree: SuffixTree
-    counts: DataFrame
-    n_tokens: int
-
-
 @dataclass(frozen=True)
 class _Head:
-    """Frequent weights, found by hash and confirmed by spelling. One that loses its slot is joined instead."""
+    """The most frequent rows of a table, by ``key``. One that loses its slot to another is joined instead."""
 
     rows: pa.RecordBatch
     places: np.ndarray
 
     @classmethod
-    def of(cls, weights: DataFrame) -> _Head:
-        table = _most_frequent(weights, HEAD_SEQUENCES).sort_by("count")
-        rows = pa.record_batch({name: table[name].combine_chunks() for name in ("sequence", "root", "lift")})
-        places = np.full(8 * len(rows) + 1, -1, np.int32)
-        if len(rows):
-            slots, _ = _slot_and_bits(_hashes_of(rows["sequence"]), len(places))
-            np.maximum.at(places, slots, np.arange(len(rows), dtype=np.int32))
-        return cls(rows, places)
-
-    def find(self, sequences: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Whether each sequence is here, and its ``root`` and ``lift``, or zeros."""
-        places = self.places[_slot_and_bits(hashes, len(self.places))[0]]
-        rows = self.rows.take(pa.array(places, mask=places < 0))
-        found = pc.equal(rows["sequence"], sequences).fill_null(False)
-        root, lift = (pc.if_else(found, rows[name], 0.0).to_numpy() for name in ("root", "lift"))
-        return found.to_numpy(zero_copy_only=False), root, lift
+    def of(cls, table: DataFrame, n_rows: int) -> _Head:
+        """Takes the rows above the lowest ``count`` that leaves no more than ``n_rows``."""
+        sizes = table.groupBy("count").agg(F.count("*").alias("size")).toArrow().sort_by([("count", "descending")])
+        beyond = sizes["count"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > n_rows]
+        rows = table.where(F.col("count") > int(beyond.max(initial=0))).toArrow().sort_by([("count", "descending")])
+        places = np.full(8 * len(rows) + 1, len(rows) - 1, np.int32)
+        slots = range_of(rows["key"].to_numpy().view(np.uint64), len(places))
+        np.minimum.at(places, slots, np.arange(len(rows), dtype=np.int32))
+        return cls(pa.record_batch({name: rows[name].combine_chunks() for name in rows.column_names}), places)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are here, and in which rows."""
+        if len(self.rows) == 0:
+            return np.empty((2, 0), np.int64)
+        places = self.places.take(range_of(keys, len(self.places)))
+        found = np.flatnonzero(self.rows["key"].to_numpy().take(places) == keys.view(np.int64))
+        return found, places[found]
 
 
 def train_model(
     docs: DataFrame, settings: TreeSettings = TreeSettings(), text_column: str = "text"
 ) -> LanguageModel:
-    """Learn from every row. A-Z are lower-cased, words end at ASCII white space, and ``END`` follows."""
+    """Learn from every row. A-Z are lower-cased, words end at ASCII white space, and an end token follows."""
     outside = copy_context()
-    with scratch_scope(), _freeing_shuffles(docs.sparkSession):
-        texts = docs.select(utf8_of(docs, text_column).alias("text"))
-        return _trained(texts, settings, lambda table: outside.run(materialize_counted, table))
-
-
-def _trained(
-    texts: DataFrame, settings: TreeSettings, keep: Callable[[DataFrame], tuple[DataFrame, int]]
-) -> LanguageModel:
-    """``keep`` stores and counts the model's own tables, which outlast the intermediate ones."""
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for piece in in_pieces(batches):
-            tokens = _tokens(piece["text"])
-            yield {"word": tokens.vocabulary, "count": np.bincount(tokens.ids)}
-
-    partial = map_batches(texts, count_words, "word binary, count long")
-    vocabulary = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
-    n_tokens, n_distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    root_total = n_tokens + n_distinct + 1
-
-    coded = _most_frequent(vocabulary, CODED_WORDS).sort_by([("count", "descending"), ("word", "ascending")])
-    alphabet = Alphabet.of(coded["word"].combine_chunks())
-    shared = texts.sparkSession.sparkContext.broadcast(alphabet)
-    spelled = with_computed(
-        vocabulary, F.col("word"), lambda words: {"sequence": shared.value.spell(words)}, "sequence binary"
-    )
-    words, _ = keep(spelled.select("sequence", "count"))
-
-    least = max(settings.min_count, math.ceil(settings.min_share * n_tokens))
-    level = words.where(F.col("count") >= least).withColumn("probability", (F.col("count") + 1) / root_total)
-    terms = [words.selectExpr("*", "1 AS length", "log10(count + 1) AS root", "0D AS lift")]
-    counts, n_states = [words], 0
-    for length in range(2, settings.max_depth + 2):
-        frequent, n_frequent = keep(_frequent_sequences(texts, shared, level, length, least))
-        if n_frequent == 0:
-            break
-        followers = _with_inherited(frequent, level, length)
-        states, n_retained = materialize_counted(_retained_contexts(followers, level, settings, root_total))
-        level = _with_probabilities(followers, states, settings)
-        backoffs = states.selectExpr("context AS sequence", "total AS count", "log10(backoff) AS lift")
-        stored = level.where("lift IS NOT NULL").drop("probability")
-        terms += [backoffs.withColumn("length", F.lit(length - 1)), stored.withColumn("length", F.lit(length))]
-        counts.append(frequent)
-        n_states += n_retained
-    shared.unpersist()
-
-    weights = _united(terms).groupBy("length", "sequence").agg(
-        F.max("count").alias("count"),
-        F.coalesce(F.sum("root"), F.lit(0.0)).alias("root"),
-        F.sum("lift").alias("lift"),
-    )
-    tree = SuffixTree(alphabet, keep(weights)[0], root_total, len(counts) - 1, n_states)
-    return LanguageModel(tree, _united(counts), n_tokens)
+    def keep(table: DataFrame) -> DataFrame:
+        return outside.run(materialize, table, docs.sparkSession)
+
+    with scratch_scope():
+        texts = _in_own_session(docs.select(utf8_of(docs, text_column).alias("text")))
+        words = keep(_counted_words(texts))
+        n_tokens, n_distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        root_total, least = n_tokens + n_distinct + 1, max(settings.min_count, settings.min_share * n_tokens)
+
+        level = words.where(F.col("count") >= least).withColumn("probability", (F.col("count") + 1) / root_total)
+        terms = [texts.selectExpr("0L AS key", "0 AS length", "0L AS count", "0D AS lift").limit(0)]
+        depth, n_states = 0, 0
+        while depth < settings.max_depth:
+            frequent, n_frequent = materialize_counted(frequent_sequences(texts, level, depth + 2, least, n_tokens))
+            if n_frequent == 0:
+                break
+            suffixes = level.selectExpr("key AS suffix", "probability AS inherited")
+            followers = materialize(lookup_join(frequent, suffixes, ["suffix"], "inner").drop("suffix"))
+            states, n_retained = materialize_counted(_retained_contexts(followers, level, settings, root_total))
+            level = _with_probabilities(followers, states, settings)
+            depth, n_states = depth + 1, n_states + n_retained
+            backoffs = states.selectExpr("context AS key", "total AS count", "log10(backoff) AS lift")
+            stored = level.where("lift IS NOT NULL").drop("probability")
+            terms += [backoffs.withColumn("length", F.lit(depth)), stored.withColumn("length", F.lit(depth + 1))]
+
+        weights = union_all(terms).groupBy("key", "length").agg(F.expr("max(count) count"), F.expr("sum(lift) lift"))
+        return LanguageModel(words, keep(weights), n_tokens, root_total, depth, n_states)
 
 
 def score_documents(
@@ -212,45 +147,35 @@ def score_documents(
     alone, where all unseen words share one count. ``n_known`` counts tokens seen in training. A
     null or empty text is the end token alone. A model trained on nothing scores every text zero.
     """
-    tree, spark = model.tree, docs.sparkSession
-    tails = {length: f"tail_{length}" for length in range(1, tree.depth + 2)}
-    with _freeing_shuffles(spark):
-        shared = spark.sparkContext.broadcast((tree.alphabet, _filter_of(tree.weights), _Head.of(tree.weights)))
-
-    def score_head(texts: pa.Array) -> dict:
-        alphabet, weighted, head = shared.value
-        tokens = alphabet.tokens(texts)
-        parts = {"n_tokens": tokens.counts, "n_known": 0, "root": 0.0, "lift": 0.0}
-        for length, name in tails.items():
-            hashes = gram_hashes(tokens.hashes, length)
-            starts = np.flatnonzero(_may_hold(weighted, hashes) & (tokens.words_left[: len(hashes)] >= length))
-            spellings, ids, examples = _sequences_at(tokens, starts, length)
-            sequences = Words(spellings, ids, np.searchsorted(starts, tokens.offsets))
-            found, root, lift = head.find(spellings, hashes[examples])
-            if length == 1:
-                parts["n_known"] = sequences.sum_by_text(found[ids]).astype(np.int64)
-                parts["root"] = sequences.sum_by_text(root[ids])
-            parts["lift"] += sequences.sum_by_text(lift[ids])
-            tail = np.flatnonzero(~found[ids])
-            tail_offsets = np.searchsorted(tail, sequences.offsets)
-            parts[name] = pa.ListArray.from_arrays(tail_offsets, spellings.take(ids[tail]))
-        return parts
-
-    schema = ", ".join(
-        ["n_tokens long, n_known long, root double, lift double"]
-        + [f"{name} array<binary>" for name in tails.values()]
-    )
-    rows = docs.select(named(docs, id_column).alias("doc_id"), utf8_of(docs, text_column).alias("text"))
-    rows = with_computed(rows, F.col("text"), score_head, schema).drop("text")
-    rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+    heads = _Head.of(model.words, HEAD_WORDS), _Head.of(model.weights.drop("length"), HEAD_SEQUENCES)
+    shared, depth = docs.sparkSession.sparkContext.broadcast((*heads, KeyFilter.of(model.weights))), model.depth
 
+    def score_by_heads(texts: pa.Array) -> dict:
+        tokens, (word_head, weight_head, weighted) = Tokens.of(texts), shared.value
+        keys = tokens.keys()
+        return _root_terms(tokens.words(), keys, word_head) | _lifts(tokens, keys, weight_head, weighted, depth)
+
+    rows = docs.select(named(docs, id_column).alias("doc_id"), utf8_of(docs, text_column).alias("text"))
+    lengths = range(1, depth + 2)
+    schema = _SCORED_BY_HEADS + "".join(f", keys{length} array<long>" for length in lengths)
+    rows = with_computed(_in_own_session(rows), F.col("text"), score_by_heads, schema).drop("text")
+    rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()), docs.sparkSession)
+    stored = _in_own_session(rows)
+
+    def joined(others: Column, table: DataFrame, key: str, *sums: str) -> DataFrame:
+        found = lookup_join(stored.select("row_no", others), table, [key], "inner")
+        return materialize(found.groupBy("row_no").agg(*map(F.expr, sums)), docs.sparkSession)
+
+    terms = [rows.select("row_no", "n_known", "root", "lift")]
+    terms.append(joined(F.inline("words"), model.words, "word", "sum(n) n_known", "sum(n * log10(count + 1)) root"))
     # One length at a time, so that only its shuffle is on disk.
-    with _freeing_shuffles(spark):
-        joined = [_tail_sums(rows, name, tree.weights, length) for length, name in tails.items()]
-    sums = [F.sum(name).alias(name) for name in ("n_known", "root", "lift")]
-    totals = _united([rows.select("row_no", "n_known", "root", "lift"), *joined]).groupBy("row_no").agg(*sums)
-    base = F.col("root") - F.col("n_tokens") * math.log10(tree.root_total)
-    return rows.select("row_no", "doc_id", "n_tokens").join(totals, "row_no").select(
+    for length in lengths:
+        weights = model.weights.where(F.col("length") == length)
+        terms.append(joined(F.explode(f"keys{length}").alias("key"), weights, "key", "sum(lift) lift"))
+    totals = union_all(terms).groupBy("row_no").agg(*[F.sum(name).alias(name) for name in terms[0].columns[1:]])
+    base = F.col("root") - F.col("n_tokens") * math.log10(model.root_total)
+    scored = rows.select("row_no", "doc_id", "n_tokens").join(totals, "row_no")
+    return scored.select(
         "doc_id",
         "n_tokens",
         "n_known",
@@ -260,61 +185,24 @@ def score_documents(
     )
 
 
-def _tail_sums(rows: DataFrame, tail: str, weights: DataFrame, length: int) -> DataFrame:
-    """For each ``row_no``, what the sequences of ``length`` in its column ``tail`` add to the score."""
-    occurrences = rows.select("row_no", F.explode(tail).alias("sequence"))
-    lookup = weights.where(F.col("length") == length).select("sequence", "root", "lift").hint("shuffle_hash")
-    at_root = [F.count("*").alias("n_known"), F.sum("root").alias("root")] if length == 1 else []
-    joined = lookup_join(occurrences, lookup, ["sequence"], "inner")
-    return materialize(joined.groupBy("row_no").agg(F.sum("lift").alias("lift"), *at_root))
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a step's shuffle files once its result is stored, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
-def _tokens(texts: pa.Array) -> Words:
-    words = Words.split(texts, lower=True)
-    vocabulary = pa.concat_arrays([words.vocabulary, pa.array([END], pa.binary())])
-    ids = np.insert(words.ids, words.offsets[1:], len(words.vocabulary))
-    return Words(vocabulary, ids, words.offsets + np.arange(len(words.offsets)))
-
+def _in_own_session(df: DataFrame) -> DataFrame:
+    """The steps are many and heavy, so each frees its shuffle files, and texts reach Python in small batches."""
+    moved = freeing_shuffles(df)
+    moved.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 * PIECE_BYTES)
+    return moved
 
-def _frequent_sequences(
-    texts: DataFrame, alphabet: Broadcast, shorter: DataFrame, length: int, least: int
-) -> DataFrame:
-    """Each ``sequence`` of ``length`` tokens that occurs ``least`` times, and its ``count``."""
-    shared = texts.sparkSession.sparkContext.broadcast(_filter_of(shorter))
 
-    def count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _counted_words(texts: DataFrame) -> DataFrame:
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for piece in in_pieces(batches):
-            tokens = alphabet.value.tokens(piece["text"])
-            frequent = _may_hold(shared.value, gram_hashes(tokens.hashes, length - 1))
-            both = frequent[:-1] & frequent[1:]
-            starts = np.flatnonzero(both & (tokens.words_left[: len(both)] >= length))
-            sequences, ids, _ = _sequences_at(tokens, starts, length)
-            yield {"sequence": sequences, "count": np.bincount(ids)}
-
-    partial = map_batches(texts, count_candidates, "sequence binary, count long")
-    return partial.groupBy("sequence").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
-
+            words = Tokens.of(piece["text"]).words()
+            yield {"word": words.vocabulary, "count": np.bincount(words.ids)}
 
-def _with_inherited(frequent: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
-    """Add each sequence's ``context``, and the probability ``inherited`` from that context's suffix."""
+    def keys(words: pa.Array) -> dict:
+        return {"key": Tokens.each(words).keys().view(np.int64)}
 
-    def part(n_words: int) -> Column:
-        return F.substring_index(F.col("sequence").cast("string"), " ", n_words).cast("binary")
-
-    suffixes = shorter.select(F.col("sequence").alias("suffix"), F.col("probability").alias("inherited"))
-    joined = lookup_join(frequent.withColumn("suffix", part(1 - length)), suffixes, ["suffix"], "inner")
-    return materialize(joined.drop("suffix")).withColumn("context", part(length - 1))
+    counts = map_batches(texts, count_words, "word binary, count long").groupBy("word").agg(F.sum("count"))
+    return with_computed(counts.toDF("word", "count"), F.col("word"), keys, "key long")
 
 
 def _retained_contexts(
@@ -331,7 +219,7 @@ def _retained_contexts(
     backoff = (total - followed + settings.discount * n_followers) / total / (1 - F.col("inherited"))
     divergence = F.col("gain") - followed * F.log(total) + (total - followed) * F.log(backoff)
     return (
-        sums.join(shorter.selectExpr("sequence AS context", "count AS total"), "context")
+        sums.join(shorter.selectExpr("key AS context", "count AS total"), "context")
         .where(divergence > settings.penalty * math.log(root_total) * n_followers)
         .select("context", "total", backoff.alias("backoff"))
     )
@@ -342,7 +230,7 @@ def _with_probabilities(followers: DataFrame, states: DataFrame, settings: TreeS
     own = (F.col("count") - settings.discount) / F.col("total")
     return materialize(
         lookup_join(followers, states, ["context"], "left").select(
-            "sequence",
+            "key",
             "count",
             F.coalesce(own, "inherited").alias("probability"),
             F.log10(own / F.col("inherited") / F.col("backoff")).alias("lift"),
@@ -350,63 +238,34 @@ def _with_probabilities(followers: DataFrame, states: DataFrame, settings: TreeS
     )
 
 
-def _united(tables: list[DataFrame]) -> DataFrame:
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
-
-
-def _most_frequent(table: DataFrame, n_rows: int) -> pa.Table:
-    """The rows above the lowest ``count`` that leaves no more than ``n_rows``."""
-    sizes = table.groupBy("count").agg(F.count("*").alias("size")).toArrow().sort_by([("count", "descending")])
-    beyond = sizes["count"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > n_rows]
-    return table.where(F.col("count") > int(beyond.max(initial=0))).toArrow().combine_chunks()
-
-
-def _sequences_at(tokens: Words, starts: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct sequences of ``length`` tokens at ``starts``, which is at each, and a start of each."""
-    ids = np.zeros(len(starts), np.int64)
-    for shift in range(length):
-        ids = ids * len(tokens.vocabulary) + tokens.ids[starts + shift]
-        if shift or length == 1:
-            ids = pa.array(ids).dictionary_encode().indices.to_numpy().astype(np.int64)
-    examples = np.empty(ids.max(initial=-1) + 1, np.int64)
-    examples[ids] = starts
-    words = [tokens.vocabulary.take(tokens.ids[examples + shift]) for shift in range(length)]
-    return pc.binary_join_element_wise(*words, pa.scalar(b" ")), ids, examples
-
-
-def _hashes_of(sequences: pa.Array) -> np.ndarray:
-    """The hash that each spelled sequence has where it stands in a text."""
-    words, hashes = Words.split(sequences, b" "), np.empty(len(sequences), np.uint64)
-    for length in np.unique(words.counts).tolist():
-        chosen = words.counts == length
-        hashes[chosen] = gram_hashes(words.hashes, length)[words.offsets[:-1][chosen]]
-    return hashes
-
-
-def _filter_of(table: DataFrame) -> np.ndarray:
-    """A Bloom filter of every ``sequence``. The fuller it is, the more others it lets through."""
-    n_slots = FILTER_SLOTS
-
-    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        slots = np.zeros(n_slots, np.uint64)
-        for piece in in_pieces(batches):
-            np.bitwise_or.at(slots, *_slot_and_bits(_hashes_of(piece["text"]), n_slots))
-        used = np.flatnonzero(slots)
-        yield {"slot": used, "bits": slots[used].view(np.int64)}
-
-    partial = map_batches(table.select(F.col("sequence").alias("text")), set_bits, "slot long, bits long")
-    merged = partial.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-    slots = np.zeros(n_slots, np.uint64)
-    slots[merged["slot"].to_numpy()] = merged["bits"].to_numpy().view(np.uint64)
-    return slots
-
-
-def _may_hold(slots: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot, bits = _slot_and_bits(hashes, len(slots))
-    return (slots[slot] & bits) == bits
-
-
-def _slot_and_bits(hashes: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
-    one = np.uint64(1)
-    bits = one << (hashes & 63) | one << (hashes >> 6 & 63) | one << (hashes >> 12 & 63)
-    return (((hashes >> 32) * n_slots) >> 32).view(np.int64), bits
+def _root_terms(words: Words, keys: np.ndarray, head: _Head) -> dict:
+    """What the head knows of each text's words, and the others, each once with its number ``n``."""
+    distinct_keys, counts = np.zeros((2, len(words.vocabulary)), np.uint64)
+    distinct_keys[words.ids] = keys
+    found, places = head.find(distinct_keys)
+    is_spelled_alike = np.asarray(pc.equal(head.rows["word"].take(places), words.vocabulary.take(found)))
+    counts[found] = head.rows["count"].to_numpy()[places] * is_spelled_alike
+    others = np.flatnonzero((counts == 0)[words.ids])
+    pairs, repeats = np.unique(words.text_no[others] << 32 | words.ids[others], return_counts=True)
+    tallies = {"word": words.vocabulary.take(pairs & 0xFFFFFFFF), "n": repeats}
+    return {
+        "n_tokens": words.counts,
+        "n_known": words.counts - np.diff(np.searchsorted(others, words.offsets)),
+        "root": np.add.reduceat(np.log10(counts + 1)[words.ids], words.offsets[:-1]),
+        "words": structs_by_row(pairs >> 32, len(words.counts), tallies),
+    }
+
+
+def _lifts(tokens: Tokens, keys: np.ndarray, head: _Head, weighted: KeyFilter, depth: int) -> dict:
+    """What the head adds to each text, and by length the keys of its other sequences that may have a weight."""
+    by_start, others = np.zeros(len(keys)), {}
+    for length in range(1, depth + 2):
+        keys = joined_keys(keys[:-1], keys[1:]) if length > 1 else keys
+        starts = tokens.within_texts(weighted.may_hold(keys), length)
+        found, places = head.find(keys[starts])
+        by_start[starts[found]] += head.rows["lift"].to_numpy().take(places)
+        missed = np.delete(starts, found)
+        others[f"keys{length}"] = pa.ListArray.from_arrays(
+            np.searchsorted(missed, tokens.offsets), keys[missed].view(np.int64)
+        )
+    return {"lift": np.add.reduceat(by_start, tokens.offsets[:-1]), **others}

@@ -9,14 +9,14 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
-from lakelevel.llm import queries, suffix_tree
+from lakelevel.llm import queries, sequences, suffix_tree
 from lakelevel.llm.suffix_tree import TreeSettings
 from tests.llm.conftest import DOCS, ODD_ROWS, prose
 from tests.support import rows_of
 
 
 def tokens_of(text):
-    return (*(text or "").encode().lower().split(), b"\n")
+    return (*(text or "").encode().lower().split(), sequences.END)
 
 
 class PlainTree:
@@ -40,9 +40,8 @@ class PlainTree:
             above = {token: self.probability(context[1:], token) for token in seen}
             backoff = (1 - sum(own.values())) / (1 - sum(above.values()))
             gain = sum(seen[token] * math.log(own[token] / above[token]) for token in seen)
-            if gain + (
-                size - sum(seen.values())
-            ) * math.log(backoff) > settings.penalty * math.log(self.total) * len(seen):
+            divergence = gain + (size - sum(seen.values())) * math.log(backoff)
+            if divergence > settings.penalty * math.log(self.total) * len(seen):
                 self.states[context] = own, backoff
 
     def probability(self, context, token):
@@ -82,7 +81,7 @@ def test_odd_rows_score_as_in_the_plain_tree(frame, odd_docs, settings):
         suffix_tree.train_model(frame(list(enumerate(texts)), DOCS).repartition(3), settings),
         PlainTree(texts, settings),
     )
-    assert (model.n_tokens, model.tree.n_states) == (plain.n_tokens, len(plain.states))
+    assert (model.n_tokens, model.n_states) == (plain.n_tokens, len(plain.states))
     assert max(map(len, plain.states)) > 1
     assert_same_scores(
         rows_of(suffix_tree.score_documents(odd_docs, model)),
@@ -98,11 +97,8 @@ def test_the_query_is_exact_and_beats_its_base_on_held_out_text(spark, corpus_di
     held_out = {doc_id for doc_id, _ in docs if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     plain = PlainTree([text for doc_id, text in docs if doc_id not in held_out], TreeSettings())
     found = queries.language_model_scores(spark, corpus_dir).collect()
-    assert (
-        {
-            row.doc_id for row in found if row.held_out
-        } == held_out and {row.train_tokens for row in found} == {plain.n_tokens}
-    )
+    assert {row.doc_id for row in found if row.held_out} == held_out
+    assert {row.train_tokens for row in found} == {plain.n_tokens}
     assert_same_scores(
         [(row.doc_id, row.n_tokens, row.n_known, row.base_score, row.score) for row in found],
         [(doc_id, *plain.scores(text)) for doc_id, text in docs],
@@ -116,16 +112,18 @@ def test_a_rare_phrase_keeps_its_states_beside_millions_of_copied_tokens(frame):
     model = suffix_tree.train_model(texts.selectExpr("explode(array_repeat(text, copies)) AS text"))
     found = suffix_tree.score_documents(frame([(1, phrase)], DOCS), model).first()
     assert model.n_tokens > 6_000_000
-    assert found.score == pytest.approx(math.log10(4 / model.tree.root_total) + 4 * math.log10(2.5 / 3))
+    assert found.score == pytest.approx(math.log10(4 / model.root_total) + 4 * math.log10(2.5 / 3))
 
 
 def test_scores_do_not_depend_on_what_is_broadcast(frame, monkeypatch):
-    for bound, size in (("CODED_WORDS", 5), ("HEAD_SEQUENCES", 10), ("FILTER_SLOTS", 2)):
-        monkeypatch.setattr(suffix_tree, bound, size)
+    monkeypatch.setattr(suffix_tree, "HEAD_WORDS", 5)
+    monkeypatch.setattr(suffix_tree, "HEAD_SEQUENCES", 10)
+    monkeypatch.setattr(sequences, "MAX_FILTER_SLOTS", 2)
+    monkeypatch.setattr(sequences, "KEYS_AT_ONCE", 2_000)
     texts = [text for _, text in ODD_ROWS[:-1]] * 3 + [prose(n % 20, 100, 300) for n in range(70)]
     docs, plain = frame(list(enumerate(texts)), DOCS).repartition(3), PlainTree(texts, TreeSettings())
     model = suffix_tree.train_model(docs)
-    assert model.tree.n_states == len(plain.states) > 100
+    assert model.n_states == len(plain.states) > 100
     assert_same_scores(
         rows_of(suffix_tree.score_documents(docs, model)),
         [(n, *plain.scores(text)) for n, text in enumerate(texts)],
@@ -134,17 +132,18 @@ def test_scores_do_not_depend_on_what_is_broadcast(frame, monkeypatch):
 
 def test_counts_are_a_table_summed_over_all_tasks(frame):
     texts = [f"to be or not {prose(n, 20, 30)}" for n in range(12)]
-    model = suffix_tree.train_model(frame(list(enumerate(texts)), DOCS).repartition(6))
-    assert {bytes(sequence): count for sequence, count in rows_of(model.counts)} == {
-        b" ".join(model.tree.alphabet.spell(pa.array(gram)).to_pylist()): count
-        for gram, count in PlainTree(texts, TreeSettings()).counts.items()
-        if len(gram) == 1 or count >= 3
+    docs, plain = frame(list(enumerate(texts)), DOCS).repartition(6), PlainTree(texts, TreeSettings()).counts
+    words = suffix_tree.train_model(docs).words
+    assert dict(rows_of(words.select("word", "count"))) == {gram[0]: n for gram, n in plain.items() if len(gram) == 1}
+    pairs = sequences.frequent_sequences(docs.selectExpr("binary(text) AS text"), words, 2, 3, n_tokens=10**7)
+    assert {(context, suffix): n for _, context, suffix, n in rows_of(pairs)} == {
+        tuple(sequences.Tokens.each(pa.array(gram)).keys().view("int64")): n for gram, n in plain.items() if len(gram) == 2 and n >= 3
     }
 
 
-def test_no_rows_on_either_side(no_docs, odd_docs):
-    model = suffix_tree.train_model(no_docs)
+def test_no_rows_on_either_side_and_the_session_is_left_as_it_was(spark, no_docs, odd_docs):
+    settings, model = spark.conf.getAll, suffix_tree.train_model(no_docs)
     assert suffix_tree.score_documents(no_docs, model).count() == 0
-    assert {
-        (row.n_known, row.score) for row in suffix_tree.score_documents(odd_docs, model).collect()
-    } == {(0, 0.0)}
+    scored = suffix_tree.score_documents(odd_docs, model)
+    assert {(row.n_known, row.score) for row in scored.collect()} == {(0, 0.0)}
+    assert scored.sparkSession is spark and spark.conf.getAll == settings
