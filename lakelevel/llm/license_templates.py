@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakelevel.scratch import local_frame
 
 PROPRIETARY = "LicenseRef-All-Rights-Reserved"
+UNKNOWN = "NOASSERTION"
 
 # Identifier, full name and short name.
 _NAMES = [
@@ -15,12 +17,15 @@ _NAMES = [
     ("Apache-2.0", "Apache License, Version 2.0", "Apache 2.0"),
     ("BSD-2-Clause", "BSD 2-Clause License", "Simplified BSD"),
     ("BSD-3-Clause", "BSD 3-Clause License", "New BSD"),
+    ("GPL-1.0", "GNU General Public License, version 1", "GPLv1"),
     ("GPL-2.0", "GNU General Public License, version 2", "GPLv2"),
     ("GPL-3.0", "GNU General Public License, version 3", "GPLv3"),
+    ("LGPL-2.0", "GNU Library General Public License, version 2", "LGPLv2"),
     ("LGPL-2.1", "GNU Lesser General Public License, version 2.1", "LGPLv2.1"),
     ("LGPL-3.0", "GNU Lesser General Public License, version 3", "LGPLv3"),
     ("AGPL-3.0", "GNU Affero General Public License, version 3", "AGPLv3"),
-    ("MPL-2.0", "Mozilla Public License, v. 2.0", "MPL 2.0"),
+    ("MPL-1.1", "Mozilla Public License, Version 1.1", "MPL 1.1"),
+    ("MPL-2.0", "Mozilla Public License, Version 2.0", "MPL 2.0"),
     ("EPL-2.0", "Eclipse Public License v. 2.0", "EPL 2.0"),
     ("Unlicense", "Unlicense", "The Unlicense"),
     ("CC0-1.0", "Creative Commons CC0 1.0 Universal", "CC0 1.0"),
@@ -29,6 +34,7 @@ _NAMES = [
     ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0"),
     ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0"),
     ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License", "CC BY-NC-SA 4.0"),
+    ("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License", "CC BY-NC-ND 4.0"),
 ]
 
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of
@@ -83,7 +89,7 @@ _TEXTS = [
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """Rows of ``license`` and ``text``. Add whole licence texts, or your own notices, with a union."""
+    """Rows of ``license`` and ``text``. Add :func:`templates_in`, or your own notices, with a union."""
     notices = [
         (identifier, notice)
         for identifier, name, short_name in _NAMES
@@ -95,3 +101,9 @@ def standard_templates(spark: SparkSession) -> DataFrame:
         )
     ]
     return local_frame(spark, notices + _TEXTS, "license string, text string")
+
+
+def templates_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole licence texts as templates, from files named by their identifiers, such as ``MIT.txt``."""
+    identifier = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return spark.read.text(folder, wholetext=True).select(identifier.alias("license"), F.col("value").alias("text"))

@@ -1,9 +1,9 @@
 """Which licence each file of a tree is under: by its own notice, or by the nearest licence file.
 
-Notices are looked for in the whole text. Each distinct one becomes a sparse TF-IDF vector of its
-words and word pairs, and meets the templates through a join on those terms. A file without a notice
-inherits from the nearest directory above it that has a recognised licence file; that is a join of
-the distinct directories' ancestors. Everything here is a DataFrame expression.
+Notices are looked for in the whole text, and each distinct one is compared with the templates once.
+A file without a notice inherits from the nearest directory above it that has a licence file; that is
+a join of the distinct directories' ancestors. In doubt the answer is ``NOASSERTION``, never the licence
+of a directory further up. Everything here is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -12,21 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakelevel.llm.batches import named, text_of
-from lakelevel.llm.license_templates import PROPRIETARY
+from lakelevel.llm.license_matching import LAST_RESORT, TemplateIndex, normalised
+from lakelevel.llm.license_templates import UNKNOWN
 from lakelevel.operators.skew import lookup_join
-from lakelevel.scratch import materialize
+from lakelevel.scratch import materialize, materialize_counted
 
 MIN_SIMILARITY = 0.5
 
-LICENSE_FILE_NAME = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[._-][^/]*)?$"
+# Named like LICENSE or COPYING, unless it is program code.
+LICENSE_FILE_NAME = (
+    r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[._-][^/]*)?$(?<!\.(?:c|cc|cpp|cs|go|h|java|js|php|py|rb|rs|sh|ts))"
+)
 
-# Every notice has one of these, in lower case.
-_CUES = "licen|rights reserved|permission|redistribut|public domain|creative commons"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%|<!--).*+(?:\r?\n)?)++"
 # A title stays with the version below it, without which it would match every version alike.
 _LINE_BREAK = r"(?:\r\n?+|\n)(?![^\w\n]*+version\b)"
-_PARAGRAPH_BREAK = r"\n\W*?\n"
-_WORD = r"[\p{L}\p{N}]++(?:\.\p{N}++)*+"
+_BEFORE_PARAGRAPH_BREAK = r"(?=\n[^\w\n]*+\n)"
 
 
 def scan_licenses(
@@ -42,114 +43,84 @@ def scan_licenses(
     ``templates`` has ``license`` and ``text``, and may have many rows per licence. A path has
     slashes and begins with its repository; a null path, or a bare name, is in no directory.
 
-    The notices of a file are its lines, comment blocks and paragraphs that have a cue word, and each
-    run of such paragraphs; of a licence file, also its whole text. The best cosine of
-    ``min_similarity`` or more decides, and ties go to the first licence by name. "All rights
-    reserved" usually heads a grant, so it counts only if the file names no other licence.
-    ``inherited_from`` is the directory whose licence file decided, and null for a file's own notice.
-    Where nothing is found, all three results are null.
+    - The passages of a file are its lines, comment blocks and paragraphs, and each run of paragraphs
+      that are mostly in the templates' words; of a licence file, also its whole text.
+    - The best cosine of ``min_similarity`` or more decides, and ties go to the first licence by name.
+      A passage with another version or restriction than its template's is ``NOASSERTION``, which counts
+      only if no passage names a licence. "All rights reserved" usually heads a grant, so it comes last.
+    - Licences quote each other, so in a licence file only the first match and the passages around it count.
+      Without any it is ``NOASSERTION``, with a null similarity, and still ends the inheritance.
+    - Different licence files in one directory all apply: ``Apache-2.0 AND MIT``, with the least similarity.
+
+    ``inherited_from`` is the directory whose licence files decided, and null for a file's own notice.
+    Where nothing is found, all three results are null. Repeated rows each get the same result.
     """
     path = named(files, path_column).cast("string")
-    is_license_file = F.coalesce(path.rlike(LICENSE_FILE_NAME), F.lit(False))
     rows = files.select(
         named(files, id_column).alias("doc_id"),
         path.alias("path"),
         F.nullif(F.regexp_extract(path, r"(?s)^(.*)/", 1), F.lit("")).alias("directory"),
-        is_license_file.alias("is_license_file"),
-        _notices(F.lower(text_of(files, text_column)), is_license_file).alias("notices"),
+        F.coalesce(path.rlike(LICENSE_FILE_NAME), F.lit(False)).alias("is_license_file"),
+        normalised(text_of(files, text_column)).alias("text"),
     )
-    rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
-
-    notices = rows.select("row_no", "directory", "is_license_file", F.explode("notices").alias("notice"))
-    notices = notices.withColumn("notice_id", F.sha2("notice", 256))
-    matches = _best_templates(notices.select("notice_id", "notice").distinct(), templates, min_similarity)
-    matched = materialize(lookup_join(notices.drop("notice"), matches, ["notice_id"], "inner"))
-    own = matched.groupBy("row_no").agg(F.min("match").alias("own"))
-    declared = (
-        matched.where("is_license_file")
-        .groupBy(F.col("directory").alias("ancestor"))
-        .agg(F.min("match").alias("match"))
+    index = TemplateIndex(templates, min_similarity, typical=rows.sample(0.01, seed=0))
+    rows = rows.withColumns({"notices": _notices(index), "row_no": F.monotonically_increasing_id()})
+    rows = materialize(rows.drop("text"))
+
+    notices = rows.select("row_no", F.inline("notices")).withColumn("notice_id", F.sha2("notice", 256))
+    matches, n_matches = materialize_counted(index.best_matches(notices.select("notice_id", "notice").distinct()))
+    matched = lookup_join(notices.drop("notice"), matches, ["notice_id"], "inner", n_lookup=n_matches)
+    own = materialize(_deciding_matches(matched))
+
+    unrecognised = F.when(F.col("is_license_file"), UNKNOWN)
+    judged = rows.drop("notices").join(own, "row_no", "left").withColumn("license", F.coalesce("license", unrecognised))
+    together = F.struct(
+        F.array_join(F.sort_array(F.collect_set("license")), " AND ").alias("license"),
+        F.min("similarity").alias("similarity"),
     )
+    declared = judged.where("is_license_file").groupBy(F.col("directory").alias("ancestor")).agg(together.alias("above"))
+    inherited = _nearest_ancestors(rows.select("directory").dropna().distinct(), declared)
 
-    inherited = _nearest_ancestors(rows.select("directory").where("directory IS NOT NULL").distinct(), declared)
-    located = rows.select("row_no", "doc_id", "path", "directory")
-    joined = lookup_join(located, inherited, ["directory"], "left").join(own, "row_no", "left")
-    match = F.coalesce("own", "match")
-    return joined.select(
+    inherits = F.col("license").isNull()
+    return lookup_join(judged, inherited, ["directory"], "left", sample_from=rows).select(
         "doc_id",
         "path",
-        match["license"].alias("license"),
-        (1 - match["distance"]).alias("similarity"),
-        F.when(F.col("own").isNull(), F.col("ancestor")).alias("inherited_from"),
+        *[F.when(inherits, F.col("above")[name]).otherwise(F.col(name)).alias(name) for name in ("license", "similarity")],
+        F.when(inherits, F.col("ancestor")).alias("inherited_from"),
     )
 
 
-def _notices(text: Column, is_license_file: Column) -> Column:
-    headers = F.concat(F.split(text, _LINE_BREAK), F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0))
-    paragraphs = F.split(text, _PARAGRAPH_BREAK)
+def _notices(index: TemplateIndex) -> Column:
+    """The passages of ``text`` that may match, each a ``notice`` with its ``start``; 0 unless in a licence file."""
+    text, is_license_file = F.col("text"), F.col("is_license_file")
+    paragraphs = F.split(text, _BEFORE_PARAGRAPH_BREAK)
     # The clauses of one notice may be a paragraph each. The text has no capitals, so X can part the runs.
-    marked = F.transform(paragraphs, lambda paragraph: F.when(paragraph.rlike(_CUES), paragraph).otherwise("X"))
-    runs = F.split(F.array_join(marked, "\n"), r"\n?X\n?")
-    whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
-    with_cue = F.filter(F.concat(headers, paragraphs, runs, whole), lambda passage: passage.rlike(_CUES))
-    return F.when(text.rlike(_CUES), F.array_distinct(with_cue))
-
-
-def _term_frequencies(texts: DataFrame, key: list[str], text: Column) -> DataFrame:
-    """The damped frequency ``tf`` of each word and each pair of adjacent words."""
-    words = F.col("words")
-    pairs = F.zip_with(
-        words, F.slice(words, 2, F.size(words)), lambda word, following: F.concat(word, F.lit(" "), following)
+    marked = F.transform(paragraphs, lambda each: F.when(index.is_mostly_known(each), each).otherwise("X"))
+    passages = F.concat(
+        F.split(text, _LINE_BREAK),
+        F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0),
+        paragraphs,
+        F.split(F.array_join(marked, ""), "X+"),
+        F.when(is_license_file, F.array(text)).otherwise(F.array()),
     )
-    spelled_alike = F.replace(text, F.lit("licence"), F.lit("license"))
-    terms = texts.select(*key, F.regexp_extract_all(spelled_alike, F.lit(_WORD), 0).alias("words"))
-    terms = terms.select(*key, F.explode(F.concat(words, pairs)).alias("term")).where("term IS NOT NULL")
-    return terms.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
+    def placed(notice: Column) -> Column:
+        start = F.when(is_license_file, F.instr(text, notice)).otherwise(0)
+        return F.struct(notice.alias("notice"), start.alias("start"), (start + F.length(notice)).alias("end"))
 
-def _best_templates(notices: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """For each ``notice_id`` its ``match``, a struct that sorts the better one first.
+    possible = F.filter(F.array_distinct(passages), index.may_match)
+    return F.when(index.has_cue(text), F.transform(possible, placed))
 
-    A term's rarity is measured over licences, so that many wordings of one do not cheapen its name.
-    Terms that no template has weigh as the rarest and lengthen only the notice's vector.
-    """
-    templates = templates.where(named(templates, "license").isNotNull())
-    templates = templates.select(
-        named(templates, "license").alias("license"), F.lower(text_of(templates, "text")).alias("text")
-    )
-    n_licenses = templates.select("license").distinct().count()
-
-    def idf(holders: Column) -> Column:
-        return F.log((1 + n_licenses) / (1 + holders)) + 1
-
-    key = ["license", "template_id"]
-    terms = _term_frequencies(
-        templates.distinct().withColumn("template_id", F.sha2("text", 256)), key, F.col("text")
-    )
-    rarity = materialize(terms.groupBy("term").agg(idf(F.count_distinct("license")).alias("idf")))
-    weighted = terms.join(rarity, "term").select(*key, "term", (F.col("tf") * F.col("idf")).alias("weight"))
-    lengths = weighted.groupBy(*key).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    postings = materialize(
-        weighted.join(lengths, key).select(*key, "term", (F.col("weight") / F.col("length")).alias("unit"))
-    )
 
-    vectors = _term_frequencies(notices, ["notice_id"], F.col("notice")).join(rarity, "term", "left")
-    vectors = materialize(
-        vectors.select("notice_id", "term", (F.col("tf") * F.coalesce("idf", idf(F.lit(1)))).alias("weight"))
-    )
-    norms = vectors.groupBy("notice_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    products = vectors.join(postings, "term").groupBy("notice_id", *key).agg(
-        F.sum(F.col("weight") * F.col("unit")).alias("dot")
+def _deciding_matches(matched: DataFrame) -> DataFrame:
+    """For each ``row_no``, the best of the matches that start before its first grant ends."""
+    first_end = F.min(F.when(F.col("match.tier") < LAST_RESORT, F.col("end"))).alias("first_end")
+    by_row = matched.groupBy("row_no").agg(F.collect_set(F.struct("match", "start")).alias("found"), first_end)
+    best = F.array_min(F.filter("found", lambda each: F.coalesce(each.start < F.col("first_end"), F.lit(True))))
+    return by_row.select("row_no", best["match"].alias("best")).selectExpr(
+        "row_no", "best.license", "1 - best.distance AS similarity"
     )
 
-    # Rounding keeps ties from depending on the order in which the sums were added up.
-    cosine = F.round(F.col("dot") / F.col("norm"), 9)
-    match = F.struct(
-        (F.col("license") == PROPRIETARY).alias("last_resort"), (1 - cosine).alias("distance"), "license"
-    )
-    similar = products.join(norms, "notice_id").where(cosine >= min_similarity)
-    return similar.groupBy("notice_id").agg(F.min(match).alias("match"))
-
 
 def _nearest_ancestors(directories: DataFrame, declared: DataFrame) -> DataFrame:
     """For each ``directory`` the deepest ``ancestor``, itself included, that ``declared`` has."""
@@ -157,7 +128,5 @@ def _nearest_ancestors(directories: DataFrame, declared: DataFrame) -> DataFrame
     ancestors = directories.withColumn("depth", F.explode(depths))
     ancestors = ancestors.withColumn("ancestor", F.expr("substring_index(directory, '/', depth)"))
     licensed = lookup_join(ancestors, declared, ["ancestor"], "inner")
-    nearest = licensed.groupBy("directory").agg(
-        F.max_by(F.struct("ancestor", "match"), "depth").alias("nearest")
-    )
+    nearest = licensed.groupBy("directory").agg(F.max_by(F.struct("ancestor", "above"), "depth").alias("nearest"))
     return nearest.select("directory", "nearest.*")

@@ -1,13 +1,16 @@
 """The operators applied with their production settings to the tables in a folder.
 
 Each function takes ``(spark, data_dir)``. The folder holds ``documents``, and for some also
-``labels``, ``benchmark`` or ``pages``, as Parquet. Long outputs are reported by their digests.
+``labels``, ``benchmark`` or ``pages``, as Parquet. The two that need more than those tables have, paths
+and a later state of the texts, take a DataFrame instead. Long outputs are reported by their digests.
 """
 
 from __future__ import annotations
 
 import logging
 import os
+import secrets
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +22,8 @@ from lakelevel.llm import (
     byte_tokenizers,
     decontamination,
     html_text,
+    license_templates,
+    licenses,
     manifest,
     mixing,
     pseudonyms,
@@ -33,7 +38,6 @@ from lakelevel.operators.ordering import OrderedGroups
 from lakelevel.scratch import materialize, scratch_folder
 
 PSEUDONYM_KEY_SETTING = "spark.lakelevel.pseudonyms.secret"
-TRIAL_KEY = "a public key, for trial runs only"
 END_OF_DOCUMENT = 2
 MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -53,17 +57,15 @@ def byte_pair_codec(tokenizer_dir: str | None = None) -> bpe.BytePairCodec:
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The session's secret; without one, a public key that links values but protects nothing."""
+    """The session's secret; without one, a random key that lasts as long as the application."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
-    if not key:
-        log.warning("%s is not set, so anyone can reverse these pseudonyms", PSEUDONYM_KEY_SETTING)
-    return (key or TRIAL_KEY).encode()
+    return key.encode() if key else _random_key(spark.conf.get("spark.app.id"))
 
 
-def fit_to_labels(spark: SparkSession, docs: DataFrame, data_dir: str) -> np.ndarray:
+def fit_to_labels(spark: SparkSession, docs: DataFrame, data_dir: str, copy_share: float | None = None) -> np.ndarray:
     """The quality model of ``docs``, trusting those that ``labels`` calls good."""
     trusted = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    return quality.fit_log_ratios(docs, trusted)
+    return quality.fit_log_ratios(docs, trusted, copy_share=copy_share)
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +155,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(docs, fit_to_labels(spark, docs, data_dir)).drop("text")
 
 
+def file_licenses(files: DataFrame) -> DataFrame:
+    """The licence of every document that has a ``path``, its own or an inherited one, by the standard templates."""
+    return licenses.scan_licenses(files, license_templates.standard_templates(files.sparkSession))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and its group."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -208,6 +215,12 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@cache
+def _random_key(application: str) -> bytes:
+    log.warning("%s is not set, so pseudonyms are linked only within %s", PSEUDONYM_KEY_SETTING, application)
+    return secrets.token_bytes(32)
+
+
 def _tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
+import random
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from lakelevel.llm.license_templates import PROPRIETARY, standard_templates
+from lakelevel.llm import queries
+from lakelevel.llm.license_templates import PROPRIETARY, UNKNOWN, standard_templates, templates_in
 from lakelevel.llm.licenses import scan_licenses
 from tests.llm.conftest import ODD_ROWS, prose
-from tests.support import bag
+from tests.support import bag, final_plan, rows_of
 
 FILES = "doc_id long, path string, text string"
 
@@ -42,7 +45,15 @@ TREE = [
     ),
     ("a/vendor/lib/y.c", "", "GPL-2.0", "a/vendor"),
     ("a/vendors/z.c", "", "MIT", "a"),
-    ("a/docs/LICENSE.md", "Ask us about a licence.", "MIT", "a"),
+    ("a/docs/LICENSE.md", "Proprietary and confidential. No copying is allowed.", UNKNOWN, None),
+    ("a/docs/guide/index.md", "Read me.", UNKNOWN, "a/docs"),
+    ("a/tools/license.py", "import os", "MIT", "a"),
+    ("a/both/LICENSE-MIT", MIT_FILE, "MIT", None),
+    ("a/both/LICENSE-APACHE", APACHE_HEADER, "Apache-2.0", None),
+    ("a/both/lib.rs", "fn main() {}", "Apache-2.0 AND MIT", "a/both"),
+    ("a/art.txt", "SPDX-License-Identifier: CC-BY-NC-ND-4.0", "CC-BY-NC-ND-4.0", None),
+    ("a/old.txt", "Licensed under the Apache License, Version 1.1", UNKNOWN, None),
+    ("a/strict.txt", "Licensed under the MIT License, non-commercial", UNKNOWN, None),
     ("b/main.c", "He lost his driving licence under odd circumstances.", None, None),
     (
         "b/1.txt",
@@ -88,36 +99,108 @@ def test_a_wrapped_header_needs_no_comment_sign_on_its_lines(spark, frame):
     )
 
 
-def test_the_similarity_is_the_cosine_and_ties_go_by_name(frame):
-    templates = [
-        ("B", "red license red text"),
-        ("A", "red license red text"),
-        ("C", "blue license"),
-        (None, "x"),
-        ("C", None),
-    ]
+def plain_scan(files, templates, threshold):
+    """Every file is one line, and no word is a version or a restriction."""
 
-    def vector(text):
+    def terms(text):
         words = text.split()
-        terms = Counter(words + [" ".join(pair) for pair in zip(words, words[1:])])
-        holders = {
-            term: sum(f" {term} " in f" {body} " for name, body in templates if name) or 1 for term in terms
-        }
-        return {
-            term: (1 + math.log(count)) * (math.log(4 / (1 + holders[term])) + 1)
-            for term, count in terms.items()
-        }
-
-    notice, best = vector("the red license red"), vector(templates[0][1])
-    cosine = (
-        sum(
-            weight * best.get(term, 0) for term, weight in notice.items()
-        ) / math.hypot(*notice.values()) / math.hypot(*best.values())
-    )
+        return Counter(words + [" ".join(pair) for pair in zip(words, words[1:])])
+
+    def vector(text):
+        n_licenses = len({name for name, _ in templates})
+        holders = {term: len({name for name, body in templates if term in terms(body)}) or 1 for term in terms(text)}
+        rarity = {term: math.log((1 + n_licenses) / (1 + n)) + 1 for term, n in holders.items()}
+        weights = {term: (1 + math.log(count)) * rarity[term] for term, count in terms(text).items()}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    own, vectors = {}, [(name, vector(body)) for name, body in templates]
+    for path, text in files.items():
+        ours, found = vector(text), []
+        for name, theirs in vectors:
+            cosine = round(sum(weight * theirs.get(term, 0) for term, weight in ours.items()), 9)
+            if cosine >= threshold and (len(theirs) == 1 or any(" " in term for term in ours.keys() & theirs.keys())):
+                found.append((-cosine, name))
+        if found or "LICENSE" in path:
+            own[path] = (min(found)[1], -min(found)[0]) if found else (UNKNOWN, None)
+    for path in files:
+        directory, above = path, []
+        while path not in own and not above and (directory := directory.rpartition("/")[0]):
+            above = [own[other] for other in own if other.startswith(f"{directory}/LICENSE")]
+        if above:
+            similarity = min((value for _, value in above if value), default=None)
+            yield path, (" AND ".join(sorted({name for name, _ in above})), pytest.approx(similarity), directory)
+        else:
+            name, similarity = own.get(path, (None, None))
+            yield path, (name, pytest.approx(similarity), None)
+
+
+@pytest.mark.parametrize("threshold", [0.2, 0.5])
+def test_a_random_tree_equals_comparing_every_file_with_every_template(frame, threshold):
+    draw = random.Random(0)
+    templates = [(name, prose(number, 1 + number, 40)) for number, name in enumerate("ABCDEFAB")]
+    templates += [("Tied", templates[3][1]), ("Own", "proprietary and confidential")]
+    files = {}
+    for number in range(500):
+        words = [word for word in draw.choice(templates)[1].split() if draw.random() < 0.7] * draw.choice([1, 1, 3])
+        path = "/".join([*draw.choices("abc", k=draw.randint(1, 4)), draw.choice(["LICENSE", *"f" * 14])])
+        files[f"{path}.{number}"] = " ".join([*words, prose(number, draw.choice([0, 1, 3, 9, 30]), 79)]).strip()
     found = scan_licenses(
-        frame([(1, "r/f", "The red Licence: red")], FILES), frame(templates, "license string, text string")
-    ).first()
-    assert (found.license, found.similarity) == ("A", pytest.approx(cosine))
+        frame([(1, *file) for file in files.items()], FILES),
+        frame([*templates, (None, "x"), ("C", None)], "license string, text string"),
+        threshold,
+    )
+    assert {row[1]: row[2:] for row in rows_of(found)} == dict(plain_scan(files, templates, threshold))
+    assert "Python" not in final_plan(found)
+
+
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": UNKNOWN,
+    "BSD": "BSD-3-Clause",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": UNKNOWN,
+    "GFDL-1.3": UNKNOWN,
+    "GPL-1": "GPL-1.0",
+    "GPL-2": "GPL-2.0",
+    "GPL-3": "GPL-3.0",
+    "LGPL-2": "LGPL-2.0",
+    "LGPL-2.1": "LGPL-2.1",
+    "LGPL-3": "LGPL-3.0",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="this system has no folder of licence texts")
+def test_real_licence_files_are_named_rightly_or_not_at_all(spark, frame, tmp_path):
+    files = frame([(1, f"{name}/LICENSE", (SYSTEM_TEXTS / name).read_text()) for name in WHOLE_TEXTS], FILES)
+
+    def named_by(templates):
+        return {row.path.partition("/")[0]: row.license for row in scan_licenses(files, templates).collect()}
+
+    assert named_by(standard_templates(spark)) == WHOLE_TEXTS
+    (tmp_path / "GFDL-1.3.txt").write_text((SYSTEM_TEXTS / "GFDL-1.3").read_text())
+    fewer = standard_templates(spark).where("license NOT IN ('GPL-1.0', 'LGPL-2.0', 'MPL-1.1')")
+    changed = dict.fromkeys(["GPL-1", "LGPL-2", "MPL-1.1"], UNKNOWN) | {"GFDL-1.3": "GFDL-1.3"}
+    assert named_by(fewer.union(templates_in(spark, str(tmp_path)))) == WHOLE_TEXTS | changed
+
+
+def test_every_licence_line_of_the_documents_is_recognised_and_nothing_else(spark, data_dirs):
+    notices = {
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Released under the MIT License.": "MIT",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "All rights reserved.": PROPRIETARY,
+    }
+    docs = queries.read_table(spark, data_dirs["large"], "documents")
+    texts = dict(rows_of(docs.select("doc_id", "text")))
+    for row in queries.file_licenses(docs.withColumn("path", F.concat_ws("/", "source", "doc_id"))).collect():
+        text = texts.pop(row.doc_id)
+        stated = {name for notice, name in notices.items() if notice in text}
+        assert row.license in stated if stated else row.license is None or "icense" in text.lower()
+    assert not texts
 
 
 def test_odd_rows_and_no_rows(spark, frame, odd_docs):
