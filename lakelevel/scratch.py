@@ -83,6 +83,8 @@ def freeing_shuffles(df: DataFrame) -> DataFrame:
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
         session.conf.set(name, value)
     session.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    # Each isolated session would keep Python workers of its own.
+    session.conf.set("spark.sql.artifact.isolation.enabled", "false")
     df.createGlobalTempView(view)
     try:
         return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
