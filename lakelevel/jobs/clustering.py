@@ -72,7 +72,7 @@ def cluster_table(
 
 
 def record_statistics(spark: SparkSession, table: str, statistics: str, names: Keys) -> None:
-    """Make ``statistics`` hold each ``file_name`` of a table, its ``n_rows``, and its ``least`` and ``greatest`` values."""
+    """Make ``statistics`` hold each file's ``file_name``, ``n_rows``, and ``least`` and ``greatest`` values."""
     stored = spark.table(table)
     extremes = [
         F.struct(*[extreme(column(name)).alias(name) for name in resolve_keys(stored, names)]).alias(label)

@@ -56,6 +56,7 @@ def erase(spark: SparkSession, holder: Holder, barred: str) -> int:
 
     Only partitions that have any are rewritten, so a rerun does just what is left. The replaced files are
     removed if this run wrote them; ``publish.superseded_files`` lists the others, for whoever may.
+    Earlier snapshots of a table still show the rows, until ``Snapshots.expire`` gives them up.
     """
     table = holder.table
     flagged = _flagged(spark.table(table), barred, holder.renamed)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from lakelevel.sources import publish
 from lakelevel.sources.catalog import check_append, ensure_table
 from lakelevel.sources.tables import append_delta
 
+_log = logging.getLogger(__name__)
+
 
 def superseded_rows(
     lake: DataFrame, keys: Keys, change_column: str, load_column: str, cutoff: Moment
@@ -53,7 +57,8 @@ def expire_lake_history(
     A row that the source still has stays, or the next sync would fetch it again. The archive is
     written first and takes no row twice, and the lake is then swapped, so it is readable throughout
     and a rerun after a stop loses and doubles nothing. Of a partitioned lake only the affected
-    partitions are rewritten. Replaced files are freed by :func:`publish.expire_versions`.
+    partitions are rewritten. Replaced files are freed by :func:`publish.expire_versions`, as far as this
+    run wrote them; the bytes of the others are logged. Snapshots keep theirs until they are expired.
     """
     rows, shape = spark.table(lake), open_source(spark, source)
     keys, paired = resolve_keys(rows, keys), rows.columns[: len(shape.columns)]
@@ -84,4 +89,15 @@ def expire_lake_history(
     else:
         publish.replace_table(without_moving(rows), lake)
     publish.expire_versions(spark, lake)
+    _report_bytes_left(spark, lake)
     return n_moving
+
+
+def _report_bytes_left(spark: SparkSession, lake: str) -> None:
+    try:
+        n_bytes = publish.superseded_files(spark, lake).agg(F.sum("length")).first()[0]
+    except ValueError as unknown:
+        _log.warning("%s", unknown)
+    else:
+        if n_bytes:
+            _log.warning("%d bytes that %s no longer uses are left for whoever enforces retention", n_bytes, lake)

@@ -50,8 +50,8 @@ def with_hilbert_index(df: DataFrame, axes: Sequence[str], bits: int, result: st
             # Where the bit is set the first axis is mirrored below it; otherwise the two axes swap there.
             is_set = F.getbit(axis, F.lit(bit)) == 1
             swap = F.when(is_set, 0).otherwise(first.bitwiseXOR(F.col(axis)).bitwiseAND(lower))
-            turned = {axis: F.col(axis).bitwiseXOR(swap), axes[0]: first.bitwiseXOR(F.when(is_set, lower).otherwise(swap))}
-            df = df.withColumns(turned)
+            turned = first.bitwiseXOR(F.when(is_set, lower).otherwise(swap))
+            df = df.withColumns({axis: F.col(axis).bitwiseXOR(swap), axes[0]: turned})
 
     woven = [
         F.shiftleft(F.getbit(axis, F.lit(bit)).cast("long"), bit * len(axes) + place)

@@ -13,7 +13,7 @@ from lakelevel.scratch import materialize, scratch_scope
 from lakelevel.sources.dumps import BAD_SHAPE, BAD_VALUE, HEADER, OK, DumpFormat
 from lakelevel.sources.tables import Table, scan_lake
 from lakelevel.streaming.memory import SeenRows
-from lakelevel.streaming.sinks import BATCH_NO, AppendSink, SummarySink, UpsertSink
+from lakelevel.streaming.sinks import AppendSink, SummarySink, UpsertSink
 
 _TALLIES = {"header_lines": [HEADER], "good_lines": [OK], "bad_lines": [BAD_SHAPE, BAD_VALUE]}
 
@@ -37,15 +37,15 @@ def stage_missing(source: DataFrame, lake: Table, staging: str, keys: Keys) -> D
     return source.writeStream.foreachBatch(stage)
 
 
-def drop_repeats(staged: DataFrame, output: str) -> DataStreamWriter:
+def drop_repeats(staged: DataFrame, output: str, parts_per_day: int = 1) -> DataStreamWriter:
     """Append each distinct row to ``output`` once, however far apart its copies arrive.
 
     ``dropDuplicates`` would send all copies of a row to one task and keep every row in a state store
     for ever. Here copies are merged where they are read, and a batch is compared only with its own
-    partitions of the :class:`SeenRows`, a table beside the output whose name ends in ``_seen``.
+    partitions of the :class:`SeenRows`, a table beside the output. Raise ``parts_per_day`` where days are large.
     """
     sink = AppendSink(staged.sparkSession, output, staged.schema)
-    seen = SeenRows(f"{output}_seen", staged.sparkSession.table(output))
+    seen = SeenRows(f"{output}_seen", staged.sparkSession.table(output), parts_per_day)
 
     @scratch_scope()
     def pass_on(batch: DataFrame, batch_no: int) -> None:

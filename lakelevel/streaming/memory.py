@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +13,11 @@ from lakelevel.sources.publish import expire_versions, in_partitions, in_partiti
 from lakelevel.sources.tables import append_by_partition, sink_create
 from lakelevel.streaming.sinks import BATCH_NO
 
-# A row's partition depends on these, so they hold for the life of a table.
-PARTS_PER_DAY, UNDATED_PARTS = 2, 256
-
 FILES_PER_COMPACTION = 16
+_SMALL_FILE_BYTES = 8_000_000
+
+# Rows without a day are dealt out over as many parts as this many days have.
+_UNDATED_DAYS = 32
 
 _PART = "seen_part"
 
@@ -30,32 +29,43 @@ class SeenRows:
     ``FILES_PER_COMPACTION`` small files is rewritten, so the files opened do not grow with the batches.
     """
 
-    def __init__(self, table: str, so_far: DataFrame):
-        """``so_far``, with a trailing batch number, fills ``table`` if that does not exist yet."""
-        self._table, self._names = table, other_columns(so_far, [BATCH_NO])
+    def __init__(self, name: str, so_far: DataFrame, parts_per_day: int = 1):
+        """The table is ``name`` followed by ``parts_per_day``, so another number starts a new one.
+
+        ``so_far``, with a trailing batch number, fills it if it does not exist yet.
+        """
+        if parts_per_day < 1:
+            raise ValueError(f"a day needs at least one part, got {parts_per_day}")
+        self._table, self._parts_per_day = f"{name}{parts_per_day}", parts_per_day
+        self._names = other_columns(so_far, [BATCH_NO])
         self._dated = [field.name for field in so_far.schema if isinstance(field.dataType, TIME_TYPES)][:1]
-        if not so_far.sparkSession.catalog.tableExists(table):
-            sink_create(self._placed(so_far), table, [_PART])
+        if not so_far.sparkSession.catalog.tableExists(self._table):
+            sink_create(self._placed(so_far), self._table, [_PART])
 
     def before(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """The rows of earlier batches that may equal one of ``batch``; a repeated batch does not see itself."""
-        stored = in_partitions_of(batch.sparkSession.table(self._table), self._placed(batch), _PART)
-        return stored.where(F.col(BATCH_NO) < batch_no)
+        return self._around(batch).where(F.col(BATCH_NO) < batch_no)
 
     def add(self, rows: DataFrame, batch_no: int) -> None:
         """Remember stored rows. Adding them again is harmless."""
-        spark, placed = rows.sparkSession, self._placed(rows.withColumn(BATCH_NO, F.lit(batch_no)))
-        append_by_partition(placed, self._table, [_PART])
-        touched = in_partitions_of(spark.table(self._table), placed, _PART)
-        files = touched.select(_PART, "_metadata.file_name").where("_metadata.file_size < 8e6").distinct()
-        n_files = Counter(row[0] for row in files.collect())
-        if crowded := [part for part, count in n_files.items() if count >= FILES_PER_COMPACTION]:
-            replace_partitions(in_partitions(spark.table(self._table), _PART, crowded), self._table)
-            expire_versions(spark, self._table)
+        append_by_partition(self._placed(rows.withColumn(BATCH_NO, F.lit(batch_no))), self._table, [_PART])
+        if batch_no + 1 >= FILES_PER_COMPACTION:
+            self._compact(self._around(rows))
+
+    def _compact(self, stored: DataFrame) -> None:
+        small = stored.where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
+        n_files = small.groupBy(_PART).agg(F.count_distinct("_metadata.file_name")).collect()
+        if crowded := [part for part, count in n_files if count >= FILES_PER_COMPACTION]:
+            replace_partitions(in_partitions(stored, _PART, crowded), self._table)
+            expire_versions(stored.sparkSession, self._table)
+
+    def _around(self, rows: DataFrame) -> DataFrame:
+        return in_partitions_of(rows.sparkSession.table(self._table), self._placed(rows), _PART)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        def hashed(n_parts: int) -> Column:
-            return F.pmod(digest(rows, self._names), F.lit(n_parts))
+        def hashed(n_days: int) -> Column:
+            return F.pmod(digest(rows, self._names), F.lit(n_days * self._parts_per_day))
 
-        by_day = [F.unix_date(day_of(rows, name)) * PARTS_PER_DAY + hashed(PARTS_PER_DAY) for name in self._dated]
-        return rows.withColumn(_PART, F.coalesce(*by_day, -1 - hashed(UNDATED_PARTS)))
+        days = [F.unix_date(day_of(rows, name)).cast("long") for name in self._dated]
+        by_day = [day * self._parts_per_day + hashed(1) for day in days]
+        return rows.withColumn(_PART, F.coalesce(*by_day, -1 - hashed(_UNDATED_DAYS)))

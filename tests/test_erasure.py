@@ -25,7 +25,8 @@ def test_the_list_only_grows(spark, frame, barred):
 
 def test_only_partitions_with_barred_rows_are_rewritten(spark, frame, workspace, barred):
     kept = [(2, 20, 1), (2, 20, 1), (None, None, 3)]
-    table = workspace.copy_of(frame([*kept, (1, 20, 1), (2, 10, 2), (1, None, None)], f"{STOPS}, day int"), "t", ["day"])
+    rows = frame([*kept, (1, 20, 1), (2, 10, 2), (1, None, None)], f"{STOPS}, day int")
+    table = workspace.copy_of(rows, "stops", ["day"])
     untouched = [path for path in spark.table(table).inputFiles() if "day=3" in path]
     assert [erase(spark, Holder(table), barred) for _ in range(2)] == [3, 0]
     assert bag(spark.table(table)) == bag(kept) and set(untouched) < set(spark.table(table).inputFiles())

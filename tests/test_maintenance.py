@@ -75,7 +75,7 @@ def test_a_merge_reads_and_writes_in_proportion_to_its_batch(spark, workspace, m
     )
     assert merge.upsert_staging(lake.where("k % 10000 = 0").withColumn("changed", F.lit(2)), table, "k,t", "changed")
     assert scans == [1]
-    assert [spark.table(name).count() for name in (table, f"{table}__rows", f"{table}__vectors")] == [100_000, 100_010, 10]
+    assert [spark.table(table + ending).count() for ending in ("", "__rows", "__vectors")] == [100_000, 100_010, 10]
 
 
 def test_negative_zeros_survive_promotion_and_compaction(spark, frame, workspace):

@@ -26,7 +26,9 @@ def test_layouts_merged_parts_and_the_form_without_a_shuffle_agree(rows):
     assert whole.total() == 200 and sum(row[1] == 100_000 for row in whole) == 3
     scrambled = rows.observe(seen, F.count("*").alias("rows")).repartition(7, F.rand(1))
     assert bag(PrioritySample.of(scrambled, F.col("weight"), 200).rows()) == whole and seen.get["rows"] == 30_000
-    first, *others = (PrioritySample.of(rows.where(f"id % 3 = {n}"), F.col("weight"), 200 + n, has_copies=False) for n in range(3))
+    first, *others = (
+        PrioritySample.of(rows.where(f"id % 3 = {n}"), F.col("weight"), 200 + n, has_copies=False) for n in range(3)
+    )
     assert bag(first.merge(*others).rows()) == whole
 
 

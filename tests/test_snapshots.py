@@ -184,8 +184,8 @@ def test_the_bytes_written_follow_the_change(spark, workspace):
 
 
 def test_the_latest_copies_of_a_hot_row_are_withdrawn(spark, workspace):
-    loads = spark.range(90_000, numPartitions=3).selectExpr("1 AS k", "timestamp_ntz'2019-01-01' + id * INTERVAL 1 SECOND")
-    lake = workspace.with_snapshots(loads.toDF("k", "loaded_at"), "lake")
+    loaded = "timestamp_ntz'2019-01-01' + id * INTERVAL 1 SECOND AS loaded_at"
+    lake = workspace.with_snapshots(spark.range(90_000, numPartitions=3).selectExpr("1 AS k", loaded), "lake")
     assert level_lake(spark, spark.range(3_601).selectExpr("1 AS k"), lake, LATE) == (86_399, 0)
     assert bag(spark.table(lake).agg(F.count("*"), F.max("loaded_at"))) == bag([(3_601, at("2019-01-01 01:00"))])
 
