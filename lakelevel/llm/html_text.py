@@ -30,7 +30,7 @@ _INDENTED = {"blockquote", "dd"}
 _TABLE_WRAPPERS = ROW_GROUPS | {"form", "colgroup"}
 _WHITE_SPACE = re.compile(r"[ \t\n\f]+")
 _WHOLE_NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
-_BEYOND_LATIN = re.compile("[̀-\U0010ffff]")
+_BEYOND_LATIN = re.compile("[\u0300-\U0010ffff]")
 
 type _Step = Iterator[_Step]
 
@@ -55,7 +55,7 @@ def extract_text(pages: DataFrame, html_column: str = "html", max_column_width:
 
 def render(html: str, max_column_width: int | None = None) -> tuple[str, str | None]:
     """The visible text and the title of one page."""
-    root, title = build_tree(html.removeprefix("﻿"))
+    root, title = build_tree(html.removeprefix("\ufeff"))
     page = _Flow(max_column_width)
     steps = [_lay_out(root, page, verbatim=False)]
     while steps:

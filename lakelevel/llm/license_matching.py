@@ -128,7 +128,8 @@ class TemplateIndex:
         shared = lookup_join(measured.select("notice_id", F.inline("known")), self._terms, ["term"], "inner")
 
         rarest = self._idf(F.lit(1))
-        lighter = shared.groupBy("notice_id").agg(F.sum(F.col("tf") ** 2 * (rarest**2 - F.col("idf") ** 2)).alias("less"))
+        overstated = F.col("tf") ** 2 * (rarest**2 - F.col("idf") ** 2)
+        lighter = shared.groupBy("notice_id").agg(F.sum(overstated).alias("less"))
         products = shared.select("*", F.inline("postings")).groupBy("notice_id", "template").agg(
             F.expr("sum(tf * idf * unit) AS dot"), F.bool_or(F.col("term").contains(" ")).alias("shares_pair")
         )

@@ -77,15 +77,16 @@ def scan_licenses(
     together = F.struct(
         F.array_join(F.sort_array(F.collect_set("license")), " AND ").alias("license"),
         F.min("similarity").alias("similarity"),
-    )
-    declared = judged.where("is_license_file").groupBy(F.col("directory").alias("ancestor")).agg(together.alias("above"))
+    ).alias("above")
+    declared = judged.where("is_license_file").groupBy(F.col("directory").alias("ancestor")).agg(together)
     inherited = _nearest_ancestors(rows.select("directory").dropna().distinct(), declared)
 
     inherits = F.col("license").isNull()
     return lookup_join(judged, inherited, ["directory"], "left", sample_from=rows).select(
         "doc_id",
         "path",
-        *[F.when(inherits, F.col("above")[name]).otherwise(F.col(name)).alias(name) for name in ("license", "similarity")],
+        F.coalesce("license", "above.license").alias("license"),
+        F.when(inherits, F.col("above.similarity")).otherwise(F.col("similarity")).alias("similarity"),
         F.when(inherits, F.col("ancestor")).alias("inherited_from"),
     )
 

@@ -137,7 +137,9 @@ def test_counts_are_a_table_summed_over_all_tasks(frame):
     assert dict(rows_of(words.select("word", "count"))) == {gram[0]: n for gram, n in plain.items() if len(gram) == 1}
     pairs = sequences.frequent_sequences(docs.selectExpr("binary(text) AS text"), words, 2, 3, n_tokens=10**7)
     assert {(context, suffix): n for _, context, suffix, n in rows_of(pairs)} == {
-        tuple(sequences.Tokens.each(pa.array(gram)).keys().view("int64")): n for gram, n in plain.items() if len(gram) == 2 and n >= 3
+        tuple(sequences.Tokens.each(pa.array(gram)).keys().view("int64")): n
+        for gram, n in plain.items()
+        if len(gram) == 2 and n >= 3
     }
 
 
