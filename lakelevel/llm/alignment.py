@@ -10,6 +10,7 @@ and are bounded by the product of the two vocabularies.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -20,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelevel.llm.batches import byte_offsets, pack_binary, unpack_binary, utf8_of, with_computed
-from lakelevel.llm.byte_tokenizers import ByteTokenizer, split_phrases
+from lakelevel.llm.batches import byte_offsets, pack_binary, structs_by_row, unpack_binary, utf8_of, with_computed
+from lakelevel.llm.byte_tokenizers import ByteTokenizer, TokenizerPair
 from lakelevel.llm.words import Words
 from lakelevel.operators.skew import lookup_join
 from lakelevel.scratch import materialize, materialize_counted
@@ -73,10 +74,10 @@ def align_tokens(
     A text that is null or empty, or that either side's bytes do not spell, has no tokens: its numbers
     are zero and the rest is empty. That includes malformed UTF-8.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((a, b))
+    shared = docs.sparkSession.sparkContext.broadcast(TokenizerPair(a, b))
 
     def aligned(texts: pa.Array) -> dict:
-        a_tokens, b_tokens = _faithful_tokens(texts, *shared.value)
+        a_tokens, b_tokens = _faithful_tokens(texts, shared.value)
         pairs = _overlapping(a_tokens, b_tokens)
         last = pairs[pairs["a_end"] == pairs["b_end"]]
         sides = [
@@ -129,10 +130,9 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     return rows.join(sums, "row_no", "left").select(row.alias("row")).select("row.*").drop("links")
 
 
-def _faithful_tokens(texts: pa.Array, a: ByteTokenizer, b: ByteTokenizer) -> list[Words]:
+def _faithful_tokens(texts: pa.Array, tokenizers: TokenizerPair) -> Sequence[Words]:
     """Both sides' tokens, without those of the texts that either side does not spell."""
-    phrases = split_phrases(texts)
-    sides = [tokenizer.encode(phrases) for tokenizer in (a, b)]
+    sides = tokenizers.encode(texts)
     wanted = pc.binary_replace_slice(texts.cast(pa.binary()), 0, 0, b" ")
     faithful = np.logical_and(*(pc.equal(side.joined(side.vocabulary), wanted) for side in sides))
     if faithful.all():
@@ -164,7 +164,7 @@ def _byte_ranges(tokens: Words, side: str) -> pd.DataFrame:
 def _listed_overlaps(pairs: pd.DataFrame, a_tokens: Words, b_tokens: Words) -> pa.Array:
     text_no, a, b = pairs.sort_values(["a", "b"])[["text_no", "a", "b"]].to_numpy().T
     fields = {"a": a - a_tokens.offsets[text_no], "b": b - b_tokens.offsets[text_no]}
-    return _by_text(text_no, len(a_tokens.counts), {name: v.astype(np.int32) for name, v in fields.items()})
+    return structs_by_row(text_no, len(a_tokens.counts), {name: v.astype(np.int32) for name, v in fields.items()})
 
 
 def _links(a: _Side, b: _Side) -> dict:
@@ -183,7 +183,7 @@ def _links(a: _Side, b: _Side) -> dict:
     fields = {"a_id": a_ids.astype(np.int32), "b_id": b_ids.astype(np.int32), "n": repeats}
     return {
         "n_links": np.bincount(text_no, repeats, shape[0]).astype(np.int64),
-        "links": _by_text(text_no, shape[0], fields),
+        "links": structs_by_row(text_no, shape[0], fields),
     }
 
 
@@ -205,9 +205,3 @@ def _spelled_groups(a: _Side, b: _Side) -> pa.Array:
 @cache
 def _numerals(n_ids: int, signs: tuple[str, ...]) -> pa.Array:
     return pa.array([f"{number}{sign}" for number in range(n_ids) for sign in signs], pa.binary())
-
-
-def _by_text(text_no: np.ndarray, n_texts: int, fields: dict[str, np.ndarray]) -> pa.Array:
-    """One list of structs per text, from entries that are in the order of their texts."""
-    entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return pa.ListArray.from_arrays(np.searchsorted(text_no, np.arange(n_texts + 1)), entries)

@@ -10,6 +10,8 @@ import os
 from abc import ABC, abstractmethod
 from array import array
 from functools import cached_property
+from itertools import batched
+from operator import invert
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +23,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from lakelevel.llm.batches import as_bytes, pack_binary, unpack_binary
 from lakelevel.llm.words import Memo, Words
 
-_PHRASES_REMEMBERED = 120_000
+_PHRASES_REMEMBERED = 200_000
+_PHRASES_PER_CALL = 256
 
 # The bytes that a byte-level vocabulary writes as themselves; the others follow from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -32,14 +35,6 @@ class ByteTokenizer(ABC):
 
     def __init__(self, path: str):
         self._definition = Path(path).read_bytes()
-        self._known = Memo(_PHRASES_REMEMBERED)
-
-    def encode(self, phrases: Words) -> Words:
-        """The tokens of each text of :func:`split_phrases`; their vocabulary is ``token_bytes``."""
-        packed = self._known.lookup(as_bytes(phrases.vocabulary), self._packed_ids)
-        data, offsets = unpack_binary(phrases.joined(packed))
-        ids = np.frombuffer(data, np.intc)
-        return Words(self.token_bytes, ids, offsets // ids.itemsize)
 
     @cached_property
     def token_bytes(self) -> pa.Array:
@@ -49,15 +44,12 @@ class ByteTokenizer(ABC):
             raise ValueError("this vocabulary has tokens that span several words")
         return pa.array(tokens, pa.binary())
 
-    def _packed_ids(self, phrases: list[bytes]) -> list[bytes]:
-        texts = [phrase.decode(errors="replace") for phrase in phrases]
-        return [array("i", ids).tobytes() for ids in self._ids(texts)]
-
     @abstractmethod
-    def _tokens(self) -> list[bytes]: ...
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """The ids of a space followed by each text, without special tokens."""
 
     @abstractmethod
-    def _ids(self, texts: list[str]) -> list[list[int]]: ...
+    def _tokens(self) -> list[bytes]: ...
 
 
 class ByteLevelTokenizer(ByteTokenizer):
@@ -81,7 +73,7 @@ class ByteLevelTokenizer(ByteTokenizer):
         entries = map(self._library.id_to_token, range(self._library.get_vocab_size()))
         return [(entry or "").translate(restore).encode("latin-1", "replace") for entry in entries]
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[list[int]]:
         encoded = self._library.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)
         return [encoding.ids for encoding in encoded]
 
@@ -101,11 +93,38 @@ class PieceTokenizer(ByteTokenizer):
             for number, piece in pieces
         ]
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[list[int]]:
         return self._library.encode(texts, num_threads=1)
 
 
-def split_phrases(texts: pa.Array) -> Words:
+class TokenizerPair:
+    """Two tokenizers with one memory of recent phrases, in which the second one's ids are complemented."""
+
+    def __init__(self, first: ByteTokenizer, second: ByteTokenizer):
+        self._first, self._second, self._known = first, second, Memo(_PHRASES_REMEMBERED)
+
+    def encode(self, texts: pa.Array) -> tuple[Words, Words]:
+        """Each tokenizer's tokens of the binary texts; their vocabulary is its ``token_bytes``."""
+        phrases = _split_phrases(texts)
+        packed = self._known.lookup(as_bytes(phrases.vocabulary), self._packed_ids)
+        data, offsets = unpack_binary(phrases.joined(packed))
+        ids = np.frombuffer(data, np.intc)
+        ours, theirs, offsets = np.flatnonzero(ids >= 0), np.flatnonzero(ids < 0), offsets // ids.itemsize
+        return (
+            Words(self._first.token_bytes, ids[ours], np.searchsorted(ours, offsets)),
+            Words(self._second.token_bytes, ~ids[theirs], np.searchsorted(theirs, offsets)),
+        )
+
+    def _packed_ids(self, phrases: list[bytes]) -> list[bytes]:
+        packed = []
+        for some in batched(phrases, _PHRASES_PER_CALL):
+            texts = [phrase.decode(errors="replace") for phrase in some]
+            both = zip(self._first.encode(texts), self._second.encode(texts))
+            packed += [array("i", [*ours, *map(invert, theirs)]).tobytes() for ours, theirs in both]
+        return packed
+
+
+def _split_phrases(texts: pa.Array) -> Words:
     """Split binary texts at each space that has a visible character before it and anything after it.
 
     A cut left out only costs time, so none is made after the UTF-8 blocks that hold white space.

@@ -99,8 +99,8 @@ def align(tokenizer_dir):
 
 def tangled_texts(count):
     """Made up for the test: every kind of white space beside words, special tokens and other scripts."""
-    parts = [*" " * 9, *"\n\t\r\x1c\x7f\x85\xa0  　.'é1ß中😀\x00", "the", "'s", "Привет", "́"]
-    parts += ["<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>", "�"]
+    parts = [*" " * 9, *"\n\t\r\x1c\x7f\x85\xa0\u1680\u2003\u3000.'é1ß中😀\x00", "the", "'s", "Привет", "\u0301"]
+    parts += ["<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>", "\ufffd"]
     draw = random.Random(0)
     return ["".join(draw.choices(parts, k=draw.randrange(1, 14))) for _ in range(count)] + ["a ▁ b", "▁"]
 
