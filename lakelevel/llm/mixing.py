@@ -5,8 +5,8 @@ the source, one random offset is added, and the document is drawn once for each
 stretch crosses. So it gets its expectation rounded up or down, never more or less.
 
 Documents are laid out by size, which makes the roundings cancel: a source misses its target by less
-than its largest document. Sources stay a table, a large one is summed in blocks, and everything here
-is a DataFrame expression.
+than its largest document. Sources stay a table, the sums are taken in blocks of equal size whatever
+the sources are, and everything here is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -129,7 +129,7 @@ def _drawn(measured: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame
             "lot": F.xxhash64(F.lit(recipe.seed), "content"),
         }
     )
-    ordered = OrderedGroups.of(rows, ["source"], ["size", "lot", "row_no"], sample_from=measured)
+    ordered = OrderedGroups.spread(rows, ["source"], ["size", "lot", "row_no"])
     summed = ordered.with_preceding(before=(F.sum, F.col("expected"))).rows
 
     random_digits = F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), F.lit(10**_DIGITS))
