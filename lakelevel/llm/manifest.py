@@ -112,7 +112,7 @@ def verify(manifest: DataFrame, leaf: Column) -> DataFrame:
 def _numbered(nodes: DataFrame) -> DataFrame:
     """Add each node's ``position`` in its ``tree``. The row number lets even equal nodes part ways."""
     stored = materialize(nodes.withColumn("row_no", F.monotonically_increasing_id()))
-    ordered = OrderedGroups.of(stored, ["tree"], ["id", "digest", "row_no"], sample_from=stored)
+    ordered = OrderedGroups.spread(stored, ["tree"], ["id", "digest", "row_no"])
     counted = ordered.with_preceding(position=(F.sum, F.lit(1))).rows
     return materialize(counted.fillna({"position": 0}).drop("row_no"))
 
