@@ -95,19 +95,25 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each of the :func:`near_duplicate_groups`.
 
-    It is the one with the smallest id, null last; ties are settled by the rows' contents.
+    It is the one with the smallest id, null last; ties are settled by the rows' contents. The rows that go
+    are found without their texts. Those are shuffled only if too many go for their keys to be broadcast.
     """
     key = row_key(docs, id_column, text_column).alias("key")
     rows = docs.select(named(docs, id_column).alias("doc_id"), key, named(docs, text_column).alias("text"))
+    rows = materialize(with_fingerprints(rows, "text", shingle_words).drop("text"))
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
-    classes = _classes(with_fingerprints(rows, "text", shingle_words), precedence, max_distance)
-    keepers = classes.groupBy("component").agg(F.min("first")["key"].alias("key")).select("key")
+    keepers = _classes(rows, precedence, max_distance).groupBy("component").agg(F.min("first")["key"].alias("key"))
+    verdicts = rows.groupBy("key").count().join(keepers, "key", "left").where("component IS NULL OR count > 1")
+    exceptions, n_exceptions = materialize_counted(verdicts.selectExpr("key", "component IS NOT NULL AS repeated"))
 
-    # Repeated rows are merged within each task, and the join reuses that shuffle.
     packed = docs.select(key, F.struct("*").alias("row"))
-    rest = F.to_json(F.col("row").withField(f"`{text_column}`", F.lit("")))
-    distinct = packed.groupBy("key").agg(F.min_by("row", rest).alias("row"))
-    return distinct.join(keepers, "key", "left_semi").select("row.*")
+    join = partial(lookup_join, packed, keys=["key"], sample_from=rows, n_lookup=n_exceptions)
+    kept = join(exceptions, how="left_anti")
+    if not exceptions.where("repeated").isEmpty():
+        rest = F.to_json(F.col("row").withField(f"`{text_column}`", F.lit("")))
+        repeated = join(exceptions.where("repeated"), how="left_semi")
+        kept = kept.union(repeated.groupBy("key").agg(F.min_by("row", rest)))
+    return kept.select("row.*")
 
 
 def fingerprint_links(

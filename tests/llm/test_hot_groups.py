@@ -30,11 +30,9 @@ def tally(result, *values):
 
 def test_copies_are_one_group(docs):
     groups = simhash.near_duplicate_groups(docs)
-    assert (
-        tally(
-            groups, F.col("component_id") == F.col("doc_id")
-        ) == bag([(True, True, N // 2), (False, True, N // 2)])
-    )
+    own_group = F.col("component_id") == F.col("doc_id")
+    assert tally(groups, own_group) == bag([(True, True, N // 2), (False, True, N // 2)])
+    assert tally(simhash.drop_near_duplicates(docs)) == bag([(True, 1), (False, N // 2)])
 
 
 def test_copies_are_all_contaminated(frame, docs):
@@ -61,8 +59,5 @@ def test_copies_all_declare_the_licence_of_their_directory(frame, docs):
 
 def test_copies_all_know_a_word_that_was_rare_in_training(frame, docs):
     model = suffix_tree.train_model(frame([("sample",)], "text string"))
-    assert (
-        tally(
-            suffix_tree.score_documents(docs, model), "n_known"
-        ) == bag([(True, 2, N // 2), (False, 1, N // 2)])
-    )
+    scored = suffix_tree.score_documents(docs, model)
+    assert tally(scored, "n_known") == bag([(True, 2, N // 2), (False, 1, N // 2)])
