@@ -9,14 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from lakelevel.llm import bpe, decontamination, pseudonyms, quality, queries, simhash
-from lakelevel.scratch import materialize
+from lakelevel.scratch import remove_own_folder, scratch_folder, scratch_scope
+
+COPY_SHARE = 1e-4
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what breaks the rules or is unlike the trusted documents; null and empty texts go."""
-    return quality.drop_low_quality(docs, queries.fit_to_labels(spark, docs, sf_dir))
+    """Drop what breaks the rules or is unlike the trusted documents; null and empty texts go.
+
+    Copies are the next stage's matter, so they weigh less here: a clean text does not go for being copied.
+    """
+    return quality.drop_low_quality(docs, queries.fit_to_labels(spark, docs, sf_dir, COPY_SHARE))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,15 +36,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in every text; ``n_chars`` follows the texts whose length changes."""
+    """Replace personal data in every text; a numeric ``n_chars`` follows the texts whose length changes."""
     rewritten = pseudonyms.pseudonymise(
         docs.select(F.struct("*").alias("row"), "text"), queries.pseudonym_key(spark)
     )
     row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        row = row.withField(
-            "n_chars", F.col("row.n_chars") + F.coalesce(F.length("text") - F.length("row.text"), F.lit(0))
-        )
+    if "n_chars" in docs.columns and isinstance(count_type := docs.schema["n_chars"].dataType, NumericType):
+        growth = F.coalesce(F.length("text") - F.length("row.text"), F.lit(0))
+        row = row.withField("n_chars", F.try_add("row.n_chars", growth).try_cast(count_type))
     return rewritten.select(row.alias("row")).select("row.*")
 
 
@@ -59,8 +64,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is written to the shared folder and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to ``documents``; each result is written to the shared folder and read again.
+
+    A stage's intermediates, and the result of the one before it, are removed once it is written.
+    """
+    docs, previous = queries.read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder)
+        if previous is not None:
+            remove_own_folder(spark, previous)
+        docs, previous = spark.read.schema(result.schema).parquet(folder), folder
     return docs
