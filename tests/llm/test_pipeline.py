@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakelevel.llm import queries
-from lakelevel.scratch import materialize
+from lakelevel.scratch import materialize, scratch_folder
 from tests.llm.conftest import DOCS, prose
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 # The junk and the address are made up for the test.
 PLANTED = [
@@ -28,9 +30,8 @@ def folder(frame, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     docs = frame([(number, prose(number, 400)) for number in range(20)] + PLANTED, DOCS)
     docs.withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
-    frame(
-        [(number, 1) for number in range(10)], "doc_id long, quality int"
-    ).write.parquet(f"{folder}/labels.parquet")
+    labels = frame([(number, 1) for number in range(10)], "doc_id long, quality int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     frame([(1, prose(999, 30))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -48,9 +49,29 @@ def test_each_stage_removes_or_changes_only_its_own_cases(spark, folder):
     assert docs.where(F.length("text") != F.col("n_chars")).count() == 0
 
     result = corpus_pipeline.run(spark, folder).collect()
-    assert {row.doc_id for row in result} == set(after) and all(
-        row.decodes_to_text and row.n_tokens for row in result
-    )
+    assert {row.doc_id for row in result} == set(after)
+    assert all(row.decodes_to_text and row.n_tokens for row in result)
+
+
+def test_an_empty_corpus_leaves_only_its_empty_result_behind(spark, folder, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        queries.read_table(spark, folder, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    scratch = Path(scratch_folder(spark, "any").removeprefix("file:")).parent
+    before = set(scratch.glob("*"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert [path.name.partition("_")[0] for path in set(scratch.glob("*")) - before] == ["bpe"]
+
+
+def test_deduplication_shuffles_no_text(spark, folder):
+    kept = corpus_pipeline.deduplicate(spark, queries.read_table(spark, folder, "documents"), folder)
+    assert "Exchange hashpartitioning" not in final_plan(kept)
+
+
+def test_pseudonyms_need_no_numeric_length_and_never_use_a_public_key(spark, frame, folder):
+    docs = frame([(1, "jo@example.com", "many")], f"{DOCS}, n_chars string")
+    first, second = (corpus_pipeline.pseudonymise(spark, docs, folder).first() for _ in range(2))
+    assert first == second and first.n_chars == "many" and first.text != "jo@example.com"
+    assert queries.pseudonym_key(spark) != queries._random_key("another application")
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
