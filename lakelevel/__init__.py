@@ -1,17 +1,21 @@
 """Keep data-lake tables level with the relational tables they are copied from."""
 
+from lakelevel.jobs.levelling import level_lake
 from lakelevel.jobs.sync import initial_load, sync_day_sliced, sync_full_table, sync_window
 from lakelevel.operators.compare import anti_join_full_row, anti_join_keys, anti_join_keys_null_safe
 from lakelevel.plans.sizing import Sizing
 from lakelevel.sources.jdbc import JdbcSource
+from lakelevel.sources.snapshots import Snapshots
 
 __all__ = [
     "JdbcSource",
     "Sizing",
+    "Snapshots",
     "anti_join_full_row",
     "anti_join_keys",
     "anti_join_keys_null_safe",
     "initial_load",
+    "level_lake",
     "sync_day_sliced",
     "sync_full_table",
     "sync_window",
