@@ -20,7 +20,8 @@ from lakelevel.operators.skew import clustered
 from lakelevel.scratch import unique_name
 from lakelevel.sources.catalog import NULL_PARTITION, as_rows_of, ensure_table, sql_text
 
-WRITE, PART, FILE, ROW = ADDRESS = "__write", "__part", "__file", "__row"
+# A Hive metastore cannot filter on a partition column whose name begins with an underscore.
+WRITE, PART, FILE, ROW = ADDRESS = "lakelevel_write", "__part", "__file", "__row"
 
 # What a piece holds: rows that are all shown, rows of which some are withdrawn, or deletion vectors.
 WHOLE, THINNED, VECTORS = PIECE_KINDS = "whole", "thinned", "vectors"
