@@ -7,7 +7,7 @@ follows the change, not the table; :func:`compact_table` later folds the vectors
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,13 +56,15 @@ def level_lake(
     split_column: Keys | None = None,
     load_column: str = "loaded_at",
     derived: Mapping[str, Column] | None = None,
+    find_changes: Callable[[DataFrame, DataFrame], DataFrame] = net_changes,
 ) -> Levelled:
     """Make ``lake`` show exactly the source's rows, repeats included, without touching its files.
 
     Of surplus copies the latest loaded go. Added ones get ``load_time``, and ``derived`` gives any
     columns after that, such as a partition's day. Readers see all of a run or nothing, and a run that
     finds no difference commits nothing. An ordinary table is adopted by :meth:`Snapshots.around`.
-    ``split_column`` divides the read of a database.
+    ``split_column`` divides the read of a database. By default both sides are shuffled once; where they
+    differ little, ``find_changes=summaries.net_changes_from_summaries`` shuffles only what differs.
     """
     rows, stamp = open_source(spark, source), {load_column: wall_clock(load_time), **(derived or {})}
     commit = Snapshots.around(spark, lake).begin(f"level {lake} at {load_time}")
@@ -70,7 +72,7 @@ def level_lake(
     held = commit.read(lake)
     if split_column is not None:
         rows = read_whole(spark, source, split_column, held)
-    changes, n_changes = materialize_counted(net_changes(held, rows))
+    changes, n_changes = materialize_counted(find_changes(held, rows))
     if not n_changes:
         return Levelled()
     levelled = apply_net_changes(commit, lake, changes, stamp, [resolve(held, load_column)])
@@ -106,10 +108,11 @@ def compact_table(spark: SparkSession, table: str) -> int:
     """Rewrite the partitions that have withdrawn rows, so that no deletion vector is needed any more.
 
     The files are read back, and published only if they have the fingerprint of what they replace.
-    Returns the number of partitions, of which a table without a partition column has one.
+    Rows may be appended meanwhile. Returns the number of partitions, of which a table without a partition
+    column has one.
     """
     snapshots = Snapshots.around(spark, table)
-    commit = snapshots.begin(f"compact {table}")
+    commit = snapshots.begin(f"compact {table}", rearranges=True)
     thinned, rows = commit.partitions(table, thinned_only=True), commit.read(table)
     if not thinned:
         return 0

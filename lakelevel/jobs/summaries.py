@@ -6,12 +6,14 @@ and to hand over the rows that the summaries name. Only those rows are compared,
 
 from __future__ import annotations
 
+import logging
 import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakelevel.jobs.levelling import net_changes
 from lakelevel.operators import invertible
 from lakelevel.operators.compare import align_tables, anti_join_full_row, count_copies, union_all, with_types_of
 from lakelevel.operators.invertible import ID, PART
@@ -20,6 +22,8 @@ from lakelevel.scratch import local_frame, materialize, materialize_counted, scr
 from lakelevel.sources.catalog import check_absent, check_append, ensure_table
 from lakelevel.sources.tables import append_delta, sink_append, sink_create
 
+_log = logging.getLogger(__name__)
+
 
 class Traffic(NamedTuple):
     """What both sides handed over. The bytes are those of the summaries' numbers, uncompressed."""
@@ -67,6 +71,19 @@ def fetch_differing_rows(
     return from_source, from_lake, Traffic(expected_differences, summary_bytes, n_source + n_lake, n_parts, n_stuck)
 
 
+def net_changes_from_summaries(
+    earlier: DataFrame, later: DataFrame, expected_differences: int | None = None
+) -> DataFrame:
+    """:func:`levelling.net_changes` of just the rows that :func:`fetch_differing_rows` hands over.
+
+    Neither table is shuffled, but each is scanned up to three times. As the ``find_changes`` of
+    :func:`levelling.level_lake`, give a database a ``split_column``, so that it is read once and stored.
+    """
+    from_later, from_earlier, traffic = fetch_differing_rows(later, earlier, expected_differences)
+    _log.info("changes found from summaries: %s", traffic)
+    return net_changes(from_earlier, from_later)
+
+
 @scratch_scope()
 def reconcile_from_summaries(
     source: DataFrame,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +20,11 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def in_texts(expression: str, texts: Collection[str]) -> str:
+    """The SQL for ``expression`` being one of ``texts``; unlike ``isin``, it costs no call to the JVM for each."""
+    return f"{expression} IN ({', '.join(map(sql_text, texts))})" if texts else "false"
+
+
 def full_name(spark: SparkSession, table: str) -> str:
     """``database.table``, the same however a table of the session's catalog is spelled."""
     *path, name = table.replace("`", "").lower().split(".")

@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StructType
 from lakelevel.functions.names import columns, quoted
 from lakelevel.operators.skew import clustered
 from lakelevel.scratch import unique_name
-from lakelevel.sources.catalog import NULL_PARTITION, as_rows_of, ensure_table, sql_text
+from lakelevel.sources.catalog import NULL_PARTITION, as_rows_of, ensure_table, in_texts, sql_text
 
 # A Hive metastore cannot filter on a partition column whose name begins with an underscore.
 WRITE, PART, FILE, ROW = ADDRESS = "lakelevel_write", "__part", "__file", "__row"
@@ -27,6 +27,8 @@ WRITE, PART, FILE, ROW = ADDRESS = "lakelevel_write", "__part", "__file", "__row
 WHOLE, THINNED, VECTORS = PIECE_KINDS = "whole", "thinned", "vectors"
 
 _VECTOR_SCHEMA = f"{PART} long, {FILE} string, word_no long, bits long, {WRITE} string"
+_IS_MARKED = f"""v.{PART} = r.{PART} AND v.{FILE} = r.{FILE} AND v.word_no = shiftright(r.{ROW}, 6)
+    AND getbit(v.bits, int(r.{ROW} & 63)) = 1"""
 _NO_PART = -(2**63)
 _EPOCH = date(1970, 1, 1)
 
@@ -92,9 +94,14 @@ class Storage:
             SELECT {names} FROM {stored} r WHERE {among(WHOLE)}
             UNION ALL
             SELECT {names} FROM (SELECT * FROM {stored} WHERE {among(THINNED)}) r
-            LEFT ANTI JOIN (SELECT * FROM {self.vectors_table} WHERE {among(VECTORS)}) v
-            ON v.{PART} = r.{PART} AND v.{FILE} = r.{FILE} AND v.word_no = shiftright(r.{ROW}, 6)
-                AND getbit(v.bits, int(r.{ROW} & 63)) = 1"""
+            LEFT ANTI JOIN (SELECT * FROM {self.vectors_table} WHERE {among(VECTORS)}) v ON {_IS_MARKED}"""
+
+    def marked(self, addressed: DataFrame, among_vectors: str) -> DataFrame:
+        """The rows that the vectors with this condition mark. Only the files that they name are opened."""
+        vectors = addressed.sparkSession.table(self.vectors_table).where(among_vectors)
+        files = [name for (name,) in vectors.select(FILE).distinct().collect()]
+        rows = addressed.where(in_texts(FILE, files))
+        return rows.alias("r").join(vectors.alias("v"), F.expr(_IS_MARKED), "left_semi").drop(*ADDRESS)
 
     def part_of(self, value: object) -> int:
         """The number of the partition with this value, which may be given as text."""

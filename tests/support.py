@@ -9,8 +9,9 @@ from pathlib import Path
 
 import duckdb
 from hypothesis import HealthCheck, settings
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from lakelevel.sources.snapshots import Snapshots
 from lakelevel.sources.workspace import Workspace
 from lakelevel.transit.tables import SCHEMAS
 
@@ -74,6 +75,13 @@ def stored_files(workspace: Workspace, containing: str = "") -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in files if containing in str(path)}
 
 
+def withdraw_where(spark: SparkSession, table: str, condition: str) -> None:
+    """Withdraw the rows of a table with snapshots that meet a condition, as one commit."""
+    commit = Snapshots.of(spark, table).begin(f"withdraw where {condition}")
+    commit.withdraw(table, commit.read(table, addresses=True).where(condition))
+    commit.publish()
+
+
 def stop_at_call(monkeypatch, module, name, call_no):
     """Make the given call of a module's function fail, as if the job had been killed there."""
     original, calls = getattr(module, name), []

@@ -13,11 +13,12 @@ from pyspark.sql.types import StructType
 
 from lakelevel.jobs import levelling, merge, retention, rewrite, table_set
 from lakelevel.jobs.levelling import compact_table, level_lake
+from lakelevel.jobs.summaries import net_changes_from_summaries
 from lakelevel.jobs.table_set import DatedPair, TablePair
 from lakelevel.sources import publish
 from lakelevel.sources.deletion_vectors import Storage
 from lakelevel.sources.snapshots import Commit, ConcurrentCommitError, Snapshots
-from tests.support import at, bag, files_read, final_plan, stop_at_call, stored_files
+from tests.support import at, bag, files_read, final_plan, stop_at_call, stored_files, withdraw_where
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2018, 10, day) for day in (1, 2, 3))
 EARLY, LATE, FIRST_RUN, SECOND_RUN = (at(f"2019-03-0{day} 06:00") for day in (1, 2, 3, 4))
@@ -73,6 +74,52 @@ def test_of_two_writers_the_later_is_refused(spark, frame, pair):
     assert bag(spark.table(a)) == bag([*WEEK, (8, MONDAY)])
 
 
+def test_independent_writers_all_get_through_without_writing_twice(spark, frame, workspace, pair):
+    snapshots, (a, b) = pair
+    load, correction, deletion = (Snapshots(spark, snapshots.log).begin(note) for note in ("load", "fix", "delete"))
+    load.append(a, frame([(7, MONDAY)], DATED))
+    correction.replace(b, frame([(8, MONDAY)], DATED), [])
+    deletion.withdraw(b, deletion.read(b, addresses=True).where("k = 2"))
+    files = stored_files(workspace, "__rows")
+    assert [commit.publish(rebase=True) for commit in (deletion, load, correction)] == [2, 3, 4]
+    assert [bag(spark.table(table)) for table in (a, b)] == [bag([*WEEK, (7, MONDAY)]), bag([(8, MONDAY), *WEEK[2:]])]
+    assert bag(snapshots.history()) == bag(enumerate(["first", "delete", "load", "fix"], start=1))
+    assert stored_files(workspace, "__rows") == files
+
+
+@pytest.mark.parametrize(
+    "first, second",
+    [("withdraw", "withdraw"), ("withdraw", "replace"), ("replace", "withdraw"), ("sign", "sign"), ("move", "move")],
+)
+def test_writers_that_claim_the_same_thing_are_refused_all_the_same(frame, pair, first, second):
+    snapshots, (a, _) = pair
+    changes = {
+        "withdraw": lambda commit: commit.withdraw(a, commit.read(a, addresses=True).where("k = 1")),
+        "replace": lambda commit: commit.replace(a, frame([(1, MONDAY)], DATED), []),
+        "sign": lambda commit: commit.sign_for(a, "one delivery"),
+        "move": lambda commit: commit.advance(a, "one source", 5),
+    }
+    winner, loser = snapshots.begin(first), snapshots.begin(second)
+    changes[first](winner)
+    changes[second](loser)
+    winner.publish()
+    with pytest.raises(ConcurrentCommitError):
+        loser.publish(rebase=True)
+    assert snapshots.current == 2
+
+
+def test_a_compaction_does_not_fail_a_load_and_expiry_then_frees_the_vectors(spark, frame, workspace, pair):
+    snapshots, (a, _) = pair
+    withdraw_where(spark, a, "k = 1")
+    load = snapshots.begin("load")
+    load.append(a, frame([(7, MONDAY)], DATED))
+    assert compact_table(spark, a) == 1 and load.publish() == 4
+    snapshots.expire(keep=3)
+    assert bag(snapshots.read(a, 2)) == bag(WEEK[1:])
+    snapshots.expire()
+    assert bag(spark.table(a)) == bag([(7, MONDAY), *WEEK[1:]]) and not stored_files(workspace, "__vectors")
+
+
 def test_readers_open_only_live_files_of_their_days_and_shuffle_no_row(spark, frame, pair):
     snapshots, (a, _) = pair
     commit = snapshots.begin("second")
@@ -152,7 +199,8 @@ def plainly_levelled(lake, source, load_time):
     return kept + [(*row, load_time) for row in wanted.elements()]
 
 
-def test_levelling_equals_plain_counting_and_compaction_changes_nothing(spark, frame, workspace):
+@pytest.mark.parametrize("find_changes", [levelling.net_changes, net_changes_from_summaries])
+def test_levelling_equals_plain_counting_and_compaction_changes_nothing(spark, frame, workspace, find_changes):
     draw = random.Random(0)
 
     def some_rows():
@@ -162,10 +210,10 @@ def test_levelling_equals_plain_counting_and_compaction_changes_nothing(spark, f
     lake = workspace.copy_of(frame(expected, "id long, text string, loaded_at timestamp_ntz").repartition(2), "lake")
     for load_time in (FIRST_RUN, SECOND_RUN):
         source = some_rows()
-        level_lake(spark, frame(source, ROWS), lake, load_time)
+        level_lake(spark, frame(source, ROWS), lake, load_time, find_changes=find_changes)
         expected = plainly_levelled(expected, source, load_time)
         assert bag(spark.table(lake)) == bag(expected)
-    assert level_lake(spark, frame(source, ROWS), lake, SECOND_RUN) == (0, 0)
+    assert level_lake(spark, frame(source, ROWS), lake, SECOND_RUN, find_changes=find_changes) == (0, 0)
     assert [compact_table(spark, lake), compact_table(spark, lake)] == [1, 0]
     assert bag(spark.table(lake)) == bag(expected) and "Join" not in final_plan(Snapshots.of(spark, lake).read(lake))
 
