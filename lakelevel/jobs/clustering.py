@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,10 @@ from lakelevel.functions.names import Keys, column, resolve, resolve_keys, type_
 from lakelevel.functions.times import literal
 from lakelevel.operators.curves import with_curve_position
 from lakelevel.scratch import scratch_scope
-from lakelevel.sources.catalog import check_absent, ensure_table, sql_text
+from lakelevel.sources.catalog import check_absent, ensure_table, in_texts
+from lakelevel.sources.deletion_vectors import ADDRESS, FILE
 from lakelevel.sources.publish import replace_table
+from lakelevel.sources.snapshots import Snapshots
 from lakelevel.sources.tables import sink_create
 
 ROWS_PER_FILE = 4_000_000
@@ -59,28 +62,37 @@ def cluster_table(
         raise ValueError("a table needs at least one file, and a file at least one row")
     check_absent(rows.sparkSession, table)
     names, n_rows = resolve_keys(rows, names), rows.count()
-    n_files = max(min_files, math.ceil(n_rows / rows_per_file))
+    filed = along_curve(rows, names, n_rows, max(min_files, math.ceil(n_rows / rows_per_file)))
+    sink_create(filed.withColumn("file_no", F.spark_partition_id()), table)
+    record_statistics(rows.sparkSession, table, statistics, names)
+    return n_rows
+
+
+def along_curve(rows: DataFrame, names: Sequence[str], n_rows: int, n_files: int) -> DataFrame:
+    """The ``n_rows`` rows in ``n_files`` tasks, each with an equal stretch of a curve through the columns."""
     bits = math.ceil(math.log2(n_files) / len(names)) + _FINER_BITS
 
     # Content parts the rows of one place, and the task their copies; a retried task computes the same.
     salted = rows.withColumn("__salt", F.xxhash64(digest(rows), F.spark_partition_id()))
     placed = with_curve_position(salted, names, bits, n_rows, "__place")
     filed = placed.repartitionByRange(n_files, "__place", "__salt").sortWithinPartitions("__place")
-    sink_create(filed.drop("__place", "__salt").withColumn("file_no", F.spark_partition_id()), table)
-    record_statistics(rows.sparkSession, table, statistics, names)
-    return n_rows
+    return filed.drop("__place", "__salt")
 
 
-def record_statistics(spark: SparkSession, table: str, statistics: str, names: Keys) -> None:
-    """Make ``statistics`` hold each file's ``file_name``, ``n_rows``, and ``least`` and ``greatest`` values."""
-    stored = spark.table(table)
+def file_figures(names: Sequence[str]) -> list[Column]:
+    """The aggregates that describe a file: ``n_rows``, and the ``least`` and ``greatest`` of the columns."""
     extremes = [
-        F.struct(*[extreme(column(name)).alias(name) for name in resolve_keys(stored, names)]).alias(label)
+        F.struct(*[extreme(column(name)).alias(name) for name in names]).alias(label)
         for label, extreme in (("least", F.min), ("greatest", F.max))
     ]
-    per_file = stored.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(
-        F.count("*").alias("n_rows"), *extremes
-    )
+    return [F.count("*").alias("n_rows"), *extremes]
+
+
+def record_statistics(spark: SparkSession, table: str, statistics: str, names: Keys) -> None:
+    """Make ``statistics`` hold each file's ``file_name``, ``n_rows``, and ``least`` and ``greatest`` values."""
+    stored = spark.table(table)
+    figures = file_figures(resolve_keys(stored, names))
+    per_file = stored.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(*figures)
     ensure_table(spark, statistics, per_file.schema)
     replace_table(per_file, statistics)
 
@@ -89,9 +101,9 @@ def look_up(spark: SparkSession, table: str, statistics: str, **ranges: tuple[ob
     """The rows with ``low <= column <= high`` for every ``column=(low, high)``; null is in no range.
 
     They are those of a full scan, as only files that the statistics rule out are skipped. A file that was
-    added since those were recorded is always opened.
+    added since those were recorded is always opened. Of a table with snapshots, the current one is read.
     """
-    stored, files = spark.table(table), spark.table(statistics)
+    (stored, paths), files = _rows_and_files(spark, table), spark.table(statistics)
     wanted, possible = F.lit(True), F.lit(True)
     for given, bounds in ranges.items():
         name = resolve(stored, given)
@@ -101,9 +113,19 @@ def look_up(spark: SparkSession, table: str, statistics: str, **ranges: tuple[ob
             possible &= (F.col("least")[name] <= high) & (F.col("greatest")[name] >= low)
 
     ruled_out = {row[0] for row in files.where(~possible.eqNullSafe(True)).select("file_name").collect()}
-    every = [path.rpartition("/")[2] for path in stored.inputFiles()]
+    every = [path.rpartition("/")[2] for path in paths]
     opened = [name for name in every if name not in ruled_out]
     if len(opened) < len(every):
-        wanted &= F.expr(f"_metadata.file_name IN ({', '.join(map(sql_text, ['', *opened]))})")
+        wanted &= F.expr(in_texts(FILE, opened))
     _log.info("a lookup in %s opens %d of %d files", table, len(opened), len(every))
-    return Lookup(stored.where(wanted), len(opened), len(every))
+    return Lookup(stored.where(wanted).drop(*ADDRESS), len(opened), len(every))
+
+
+def _rows_and_files(spark: SparkSession, table: str) -> tuple[DataFrame, set[str]]:
+    """A table's rows, each with the name of its file, and the paths of all files that hold rows."""
+    if snapshots := Snapshots.of(spark, table):
+        rows = snapshots.begin("").read(table, addresses=True)
+        vectors = spark.table(snapshots.storage(table).vectors_table)
+        return rows, set(rows.inputFiles()) - set(vectors.inputFiles())
+    rows = spark.table(table)
+    return rows.withColumn(FILE, F.col("_metadata.file_name")), set(rows.inputFiles())
