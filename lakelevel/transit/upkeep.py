@@ -1,18 +1,21 @@
-"""Indexing, levelling, rolling back, clustering and erasing the transit lake, each on a copy of its own."""
+"""Indexing, levelling, following, rolling back, clustering and erasing the transit lake, each on a copy of its own."""
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelevel.functions.times import to_datetime
-from lakelevel.jobs import clustering, erasure, key_index, levelling, table_set
-from lakelevel.operators.compare import union_all
+from lakelevel.jobs import clustering, erasure, following, key_index, levelling, reclustering, summaries, table_set
+from lakelevel.operators.compare import anti_join_keys_null_safe, union_all
 from lakelevel.operators.skew import lookup_join
 from lakelevel.operators.windows import day_of
 from lakelevel.scratch import local_frame, materialize
 from lakelevel.sources.publish import replace_table
 from lakelevel.sources.snapshots import Snapshots
+from lakelevel.sources.tables import append_delta
 from lakelevel.sources.workspace import Workspace
 from lakelevel.transit.fragments import LOADED_NOW, SAME_STOP, STOP_COLUMNS
 from lakelevel.transit.tables import LOAD_TIME, NEXT_LOAD_TIME, STOP_KEY, load, load_stamp
@@ -60,6 +63,69 @@ def _levelled(lake: str, source: str) -> str:
 
 LEVEL_LAKE_WITHOUT_REWRITE_SQL = _levelled(f"({_levelled('veh_stop_raw', 'veh_stop')})", "veh_stop_next")
 
+
+def level_lake_from_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake, levelled twice with changes that were found from summaries, so that neither side is shuffled."""
+    lake = Workspace(spark).with_snapshots(load(spark, data_dir, "veh_stop_raw"), "lake")
+    for source, load_time in _RUNS.items():
+        rows = load(spark, data_dir, source)
+        levelling.level_lake(spark, rows, lake, load_time, find_changes=summaries.net_changes_from_summaries)
+    return spark.table(lake)
+
+
+LEVEL_LAKE_FROM_SUMMARIES_SQL = LEVEL_LAKE_WITHOUT_REWRITE_SQL
+
+
+def changes_between_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copies of each row that the lake gained or lost in each ``step``, read from its snapshots alone.
+
+    Steps 1 and 2 level it with the two states of the source, and step 3 rolls both back.
+    """
+    lake = Workspace(spark).with_snapshots(load(spark, data_dir, "veh_stop_raw"), "lake")
+    snapshots = Snapshots.of(spark, lake)
+    reached = [snapshots.begin("before levelling").publish()]
+    for source, load_time in _RUNS.items():
+        levelling.level_lake(spark, load(spark, data_dir, source), lake, load_time)
+        reached.append(snapshots.current)
+    reached.append(snapshots.roll_back(reached[0]))
+    steps = [following.changes_between(spark, lake, since, until) for since, until in pairwise(reached)]
+    return union_all([changes.withColumn("step", F.lit(step)) for step, changes in enumerate(steps, start=1)])
+
+
+CHANGES_BETWEEN_SNAPSHOTS_SQL = f"""
+    WITH first_run AS ({_levelled("veh_stop_raw", "veh_stop")}),
+    second_run AS ({_levelled("first_run", "veh_stop_next")})
+    SELECT * EXCLUDE (step, sign), sum(sign)::BIGINT AS copy_change, step
+    FROM (SELECT *, unnest([3, 1]) AS step, unnest([1, -1]) AS sign FROM veh_stop_raw
+          UNION ALL SELECT *, unnest([1, 2]), unnest([1, -1]) FROM first_run
+          UNION ALL SELECT *, unnest([2, 3]), unnest([1, -1]) FROM second_run)
+    GROUP BY ALL HAVING sum(sign) <> 0"""
+
+_DAILY_TOTALS = following.Rollup(
+    groups={"op_day": "date(opd_date)", "line_id": "line_id"},
+    sums={"dwell_s": "dwell_s", "doors_opened": "int(door_open)"},
+)
+
+
+def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake's calls, dwell time and opened doors per day and line, kept level through two levelling runs.
+
+    The lake is summed once. After that, only what each run withdrew and added is.
+    """
+    workspace = Workspace(spark)
+    lake, totals = workspace.with_snapshots(load(spark, data_dir, "veh_stop_raw"), "lake"), workspace.table("totals")
+    following.refresh_rollup(spark, lake, totals, _DAILY_TOTALS)
+    for source, load_time in _RUNS.items():
+        levelling.level_lake(spark, load(spark, data_dir, source), lake, load_time)
+        following.refresh_rollup(spark, lake, totals, _DAILY_TOTALS)
+    return spark.table(totals)
+
+
+REFRESH_DAILY_TOTALS_SQL = """
+    SELECT opd_date::DATE AS op_day, line_id, count(*) AS n_rows, coalesce(sum(dwell_s), 0)::BIGINT AS dwell_s,
+           count(*) FILTER (door_open) AS doors_opened
+    FROM veh_stop_next GROUP BY ALL"""
+
 _SOURCE_OF = {"veh_stop_raw": "veh_stop", "veh_trip_raw": "veh_trip"}
 _RELOADED_DAYS, _RELOAD_TIME = ("2018-10-01", "2019-01-12"), "2019-03-02 06:00:00"
 
@@ -133,6 +199,7 @@ ROLL_BACK_BAD_LOAD_SQL = f"""
     GROUP BY ALL"""
 
 _CHANGED_BETWEEN, _LINE = ("2018-12-03 06:30:00", "2018-12-10 06:30:00"), 1007
+_CLUSTERED_ON = ("modified_at", "line_id")
 
 
 def cluster_lake_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,20 +209,58 @@ def cluster_lake_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace(spark)
     lake, statistics = workspace.table("lake"), workspace.table("file_statistics")
-    clustering.cluster_table(load(spark, data_dir, "veh_stop_raw"), lake, statistics, ["modified_at", "line_id"])
+    clustering.cluster_table(load(spark, data_dir, "veh_stop_raw"), lake, statistics, _CLUSTERED_ON)
+    rows = _three_lookups(workspace, lake, statistics)
+    return rows.select(*rows.columns[:-2], "lookup", "file_no")
+
+
+def recluster_appended_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same three lookups, after two syncs have appended their missing keys to the clustered lake.
+
+    Each append is then brought into the layout, which leaves the files that are already in order alone.
+    """
+    workspace = Workspace(spark)
+    lake = workspace.with_snapshots(load(spark, data_dir, "veh_stop_raw"), "lake")
+    statistics = workspace.table("file_statistics")
+    reclustering.recluster(spark, lake, statistics, _CLUSTERED_ON)
+    for source, load_time in _RUNS.items():
+        missing = anti_join_keys_null_safe(load(spark, data_dir, source), spark.table(lake), STOP_KEY)
+        append_delta(missing.withColumns(load_stamp(load_time)), lake)
+        reclustering.recluster(spark, lake, statistics, _CLUSTERED_ON)
+    return _three_lookups(workspace, lake, statistics)
+
+
+def _three_lookups(workspace: Workspace, lake: str, statistics: str) -> DataFrame:
+    spark = workspace.spark
     week = tuple(map(to_datetime, _CHANGED_BETWEEN))
     ranges = {"all": {}, "window": {"modified_at": week}, "line": {"line_id": (_LINE, _LINE)}}
     lookups = {name: clustering.look_up(spark, lake, statistics, **wanted) for name, wanted in ranges.items()}
     opened = [(name, found.files_opened, found.n_files) for name, found in lookups.items()]
     workspace.copy_of(local_frame(spark, opened, "lookup string, files_opened int, n_files int"), "report")
-    rows = union_all([found.rows.withColumn("lookup", F.lit(name)) for name, found in lookups.items()])
-    return rows.select(*rows.columns[:-2], "lookup", "file_no")
+    return union_all([found.rows.withColumn("lookup", F.lit(name)) for name, found in lookups.items()])
+
+
+def _rows_of_lookups(lake: str) -> str:
+    start, end = _CHANGED_BETWEEN
+    return f"""
+        SELECT *, 'all' AS lookup FROM {lake}
+        UNION ALL SELECT *, 'window' FROM {lake} WHERE modified_at BETWEEN TIMESTAMP '{start}' AND TIMESTAMP '{end}'
+        UNION ALL SELECT *, 'line' FROM {lake} WHERE line_id = {_LINE}"""
+
+
+def _with_missing_keys(lake: str, source: str) -> str:
+    return f"""
+        SELECT * FROM {lake}
+        UNION ALL SELECT s.*, TIMESTAMP '{_RUNS[source]}' FROM {source} s ANTI JOIN {lake} l
+                  ON s.event_no IS NOT DISTINCT FROM l.event_no AND s.opd_date IS NOT DISTINCT FROM l.opd_date"""
+
 
+ROWS_OF_LOOKUPS_SQL = _rows_of_lookups("veh_stop_raw")
 
-ROWS_OF_LOOKUPS_SQL = """
-    SELECT *, 'all' AS lookup FROM veh_stop_raw
-    UNION ALL SELECT *, 'window' FROM veh_stop_raw WHERE modified_at BETWEEN TIMESTAMP '{}' AND TIMESTAMP '{}'
-    UNION ALL SELECT *, 'line' FROM veh_stop_raw WHERE line_id = {}""".format(*_CHANGED_BETWEEN, _LINE)
+RECLUSTER_APPENDED_FILES_SQL = f"""
+    WITH first_run AS ({_with_missing_keys("veh_stop_raw", "veh_stop")}),
+    second_run AS ({_with_missing_keys("first_run", "veh_stop_next")})
+    {_rows_of_lookups("second_run")}"""
 
 _CARRIER = "Tarvoshe Rapid"
 
