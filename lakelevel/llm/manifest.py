@@ -75,15 +75,85 @@ def build_manifest(
     node is its own subroot or root, and an empty table has no root. ``carry`` names further columns
     for the result, computed from each row; they are shuffled, so keep them small.
     """
-    ship_library(docs.sparkSession)
-    carried = [value.alias(name) for name, value in (carry or {}).items()]
-    leaves = docs.select(
+    return _tree_over(_leaves(docs, fields, group_column, id_column, carry or {}), shape)
+
+
+def extend_manifest(
+    manifest: DataFrame,
+    docs: DataFrame,
+    fields: Sequence[str],
+    group_column: str = "lang",
+    id_column: str = "doc_id",
+    shape: TreeShape = TreeShape(),
+) -> DataFrame:
+    """What :func:`build_manifest` gives for the rows of a stored ``manifest`` together with further ``docs``.
+
+    Only the new texts are read. The stored leaves are appended again, since a new root changes every witness.
+    A row that is listed already is listed once more. Without new rows the result has the earlier root exactly
+    if the stored leaves are complete.
+    """
+    stored = manifest.selectExpr("`group` AS tree", "doc_id AS id", "leaf AS digest")
+    added = _leaves(docs, fields, group_column, id_column, {})
+    return _tree_over(added.unionByName(stored, allowMissingColumns=True), shape)
+
+
+def verify(manifest: DataFrame, leaf: Column) -> DataFrame:
+    """Add ``folded_root``, from ``leaf`` and each row's witness, and whether it is the root: ``verified``.
+
+    ``leaf`` is the digest of the row as it is now. Null, for a row that is gone, is not verified.
+    """
+    folded = F.aggregate("witness", leaf, lambda node, step: F.sha2(F.concat(step.before, node, step.after), 256))
+    return manifest.withColumn("folded_root", folded).withColumn(
+        "verified", F.col("folded_root").eqNullSafe(F.col("root"))
+    )
+
+
+def audit(
+    manifest: DataFrame, root: str, docs: DataFrame, fields: Sequence[str], id_column: str = "doc_id"
+) -> DataFrame:
+    """Each ``doc_id`` of a stored manifest or of ``docs``, with its ``rows_listed``, ``rows_found`` and ``status``.
+
+    ``root`` is the published one, as the manifest itself may have been altered: an id with a witness that does
+    not lead there is ``forged``. Any other is ``added``, ``missing``, ``changed`` or ``intact``. Null is an id
+    like any other, and a lost or further copy of a row is a change. Only ids and digests are shuffled. A row
+    that was cut from both sides, or repeated in both, shows only in the root of :func:`extend_manifest`.
+    """
+    proven = verify(manifest.withColumn("root", F.lit(root)), F.col("leaf"))
+    listed = proven.selectExpr("doc_id", "leaf", "verified", "true AS is_listed")
+    leaf = leaf_digest([named(docs, name) for name in fields])
+    found = docs.select(named(docs, id_column), leaf, F.lit(True), F.lit(False))
+    by_leaf = listed.union(found).groupBy("doc_id", "leaf").agg(
+        F.count_if("is_listed").alias("n_listed"),
+        F.count_if(~F.col("is_listed")).alias("n_found"),
+        F.bool_and("verified").alias("verified"),
+    )
+    status = (
+        F.when(~F.bool_and("verified"), "forged")
+        .when(F.sum("n_listed") == 0, "added")
+        .when(F.sum("n_found") == 0, "missing")
+        .when(F.bool_or(F.col("n_listed") != F.col("n_found")), "changed")
+        .otherwise("intact")
+    )
+    return by_leaf.groupBy("doc_id").agg(
+        F.sum("n_listed").alias("rows_listed"), F.sum("n_found").alias("rows_found"), status.alias("status")
+    )
+
+
+def _leaves(
+    docs: DataFrame, fields: Sequence[str], group_column: str, id_column: str, carry: Mapping[str, Column]
+) -> DataFrame:
+    carried = [value.alias(name) for name, value in carry.items()]
+    return docs.select(
         named(docs, group_column).alias("tree"),
         named(docs, id_column).alias("id"),
         leaf_digest([named(docs, name) for name in fields]).alias("digest"),
         F.struct(F.lit(0).alias("__nothing"), *carried).alias("carried"),
     )
 
+
+def _tree_over(leaves: DataFrame, shape: TreeShape) -> DataFrame:
+    ship_library(leaves.sparkSession)
+
     def is_the_root(tops: DataFrame) -> DataFrame:
         nothing_above = F.array().cast(_PROOF["witness"].dataType)
         return tops.withColumns({"subroot": F.col("digest"), "root": F.col("digest"), "witness": nothing_above})
@@ -98,17 +168,6 @@ def build_manifest(
     ).drop("__nothing")
 
 
-def verify(manifest: DataFrame, leaf: Column) -> DataFrame:
-    """Add ``folded_root``, from ``leaf`` and each row's witness, and whether it is the root: ``verified``.
-
-    ``leaf`` is the digest of the row as it is now. Null, for a row that is gone, is not verified.
-    """
-    folded = F.aggregate("witness", leaf, lambda node, step: F.sha2(F.concat(step.before, node, step.after), 256))
-    return manifest.withColumn("folded_root", folded).withColumn(
-        "verified", F.col("folded_root").eqNullSafe(F.col("root"))
-    )
-
-
 def _numbered(nodes: DataFrame) -> DataFrame:
     """Add each node's ``position`` in its ``tree``. The row number lets even equal nodes part ways."""
     stored = materialize(nodes.withColumn("row_no", F.monotonically_increasing_id()))

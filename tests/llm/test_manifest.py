@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakelevel.llm import queries
-from lakelevel.llm.manifest import TreeShape, build_manifest, leaf_digest, verify
+from lakelevel.llm.manifest import TreeShape, audit, build_manifest, extend_manifest, leaf_digest, verify
 from lakelevel.llm.witnesses import Appender
+from lakelevel.scratch import materialize
 from tests.llm.conftest import ODD_ROWS
 from tests.support import bag, rows_of
 
@@ -85,6 +86,33 @@ def test_odd_rows_one_row_and_no_rows(odd_docs):
     assert build_manifest(docs.limit(0), ["text"]).count() == 0
 
 
+def test_a_stored_manifest_is_extended_without_its_rows(frame):
+    schema, fields, shape = "doc_id long, lang string", ["doc_id", "lang"], TreeShape(3, 2)
+    earlier = [(2 * number, name) for name in (None, "en") for number in range(9)]
+    later = [(3, "en"), (4, "en"), (None, "en"), (1, "de")]
+    stored = materialize(build_manifest(frame(earlier, schema), fields, shape=shape))
+    expected = plain_manifest([(*row, leaf_of(*row)) for row in earlier + later], shape.arity)
+    assert bag(extend_manifest(stored, frame(later, schema), fields, shape=shape)) == bag(expected)
+    assert bag(extend_manifest(stored, frame([], schema), fields, shape=shape)) == bag(stored)
+
+
+def test_a_later_table_is_audited_against_the_published_root(frame):
+    schema, fields = "doc_id long, text string", ["doc_id", "text"]
+    kept = [(None, None), (1, "long " * 100_000), (2, "twice"), (2, "twice")]
+    earlier = frame([*kept, (3, None), (4, "a"), (4, "a"), (5, "gone"), (7, "true")], schema)
+    later = frame([*kept, (3, ""), (4, "a"), (6, "new"), (7, "false")], schema).withColumn("leaf", F.lit(0))
+    stored = materialize(build_manifest(earlier.withColumn("lang", F.lit("en")), fields))
+    root = stored.first().root
+
+    # A made-up forgery: the row's leaf is replaced, and its root is made to fit.
+    forged = verify(stored.replace(leaf_of(7, "true"), leaf_of(7, "false")), F.col("leaf"))
+    forged = forged.withColumn("root", F.col("folded_root"))
+    intact = [(None, 1, 1, "intact"), (1, 1, 1, "intact"), (2, 2, 2, "intact")]
+    others = [(3, 1, 1, "changed"), (4, 2, 1, "changed"), (5, 1, 0, "missing"), (6, 0, 1, "added"), (7, 1, 1, "forged")]
+    assert bag(audit(forged, root, later, fields)) == bag(intact + others)
+    assert audit(stored.limit(0), root, later.limit(0), fields).isEmpty()
+
+
 def test_the_audit_fails_exactly_the_rows_that_changed(spark, corpus_dir):
     docs = queries.read_table(spark, corpus_dir, "documents")
     docs = docs.withColumn("later", F.when(F.col("doc_id") % 3 > 0, F.col("text")).otherwise(F.upper("text")))
