@@ -76,8 +76,9 @@ def net_changes_from_summaries(
 ) -> DataFrame:
     """:func:`levelling.net_changes` of just the rows that :func:`fetch_differing_rows` hands over.
 
-    Neither table is shuffled, but each is scanned up to three times. As the ``find_changes`` of
-    :func:`levelling.level_lake`, give a database a ``split_column``, so that it is read once and stored.
+    Each table is scanned up to three times, and its rows are not shuffled while the differing ids can be
+    broadcast. As the ``find_changes`` of :func:`levelling.level_lake`, give a database a ``split_column``, so
+    that it is read once and stored.
     """
     from_later, from_earlier, traffic = fetch_differing_rows(later, earlier, expected_differences)
     _log.info("changes found from summaries: %s", traffic)
