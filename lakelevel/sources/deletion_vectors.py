@@ -72,10 +72,13 @@ class Storage:
 
     def write_vectors(self, addressed: DataFrame) -> tuple[set[Piece], set[Piece], int]:
         """Store the vectors of these addresses; returns their pieces, those they thin, and the rows marked."""
+        marks = f"shiftright({ROW}, 6) AS word_no", f"shiftleft(1L, int({ROW} & 63)) AS bits"
+        return self.write_words(addressed.selectExpr(WRITE, PART, FILE, *marks))
+
+    def write_words(self, marks: DataFrame) -> tuple[set[Piece], set[Piece], int]:
+        """:meth:`write_vectors` for the ``bits`` of each ``word_no`` of a file; those of one word are merged."""
         write, seen = unique_name("w"), Observation()
-        words = addressed.groupBy(WRITE, PART, FILE, F.shiftright(ROW, 6).alias("word_no")).agg(
-            F.expr(f"bit_or(shiftleft(1L, int({ROW} & 63)))").alias("bits")
-        )
+        words = marks.groupBy(WRITE, PART, FILE, "word_no").agg(F.bit_or("bits").alias("bits"))
         figures = F.collect_set(F.concat_ws(" ", WRITE, PART)).alias("pieces"), F.sum(F.bit_count("bits")).alias("rows")
         observed = words.observe(seen, *figures).select(PART, FILE, "word_no", "bits", F.lit(write))
         observed.write.insertInto(self.vectors_table)
@@ -101,7 +104,7 @@ class Storage:
         vectors = addressed.sparkSession.table(self.vectors_table).where(among_vectors)
         files = [name for (name,) in vectors.select(FILE).distinct().collect()]
         rows = addressed.where(in_texts(FILE, files))
-        return rows.alias("r").join(vectors.alias("v"), F.expr(_IS_MARKED), "left_semi").drop(*ADDRESS)
+        return rows.alias("r").join(vectors.alias("v"), F.expr(_IS_MARKED), "left_semi")
 
     def part_of(self, value: object) -> int:
         """The number of the partition with this value, which may be given as text."""
