@@ -9,7 +9,7 @@ only brings keys together: their values decide.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,11 +57,17 @@ def unindexed_keys(rows: DataFrame, index: str, run_no: int = 0) -> DataFrame:
     """The entries that ``rows`` would add to the index."""
     stored = rows.sparkSession.table(index)
     keys = stored.select(*columns(other_columns(stored, _OWN_COLUMNS)))
-    key = comparable(F.struct(*columns(keys.columns)), keys.schema)
-    known = stored.select(F.col("key_hash").alias("__hash"), key.alias("__key")).hint("merge")
+    entries = _entries(as_rows_of(select_as(rows, keys.columns), index, keys), run_no)
+    return join_in_buckets(entries, stored.hint("merge"), keys.columns, "key_hash", "left_anti")
+
+
+def join_in_buckets(left: DataFrame, right: DataFrame, keys: Sequence[str], key_hash: str, how: str) -> DataFrame:
+    """A null-safe semi or anti join on ``keys`` that does not move a side which is bucketed by their hash."""
+    key = comparable(F.struct(*columns(keys)), right.select(*columns(keys)).schema)
+    other = right.select(F.col(key_hash).alias("__hash"), key.alias("__key"))
     # Written as a range, the comparison of the values does not become a join key.
-    same = (F.col("key_hash") == F.col("__hash")) & key.between(F.col("__key"), F.col("__key"))
-    return _entries(as_rows_of(select_as(rows, keys.columns), index, keys), run_no).join(known, same, "left_anti")
+    same = (F.col(key_hash) == F.col("__hash")) & key.between(F.col("__key"), F.col("__key"))
+    return left.join(other, same, how)
 
 
 def anti_join_index(source: DataFrame, index: str) -> DataFrame:
@@ -84,7 +90,8 @@ def sync_with_key_index(
 
     A missing index is created first. ``derived`` gives the lake's columns after the load time. Each
     load time is one numbered run. A run is announced before it appends; if it is then stopped, the next
-    first indexes whatever lake rows have that load time. Nothing else may add keys to the lake.
+    first indexes whatever lake rows have that load time. Nothing else may add keys to the lake; one that
+    other jobs change too needs a ``locator.KeyLocator``.
     """
     shape, stamp = open_source(spark, source), {load_column: wall_clock(load_time), **(derived or {})}
     check_append(shape.withColumns(stamp), lake)
