@@ -18,9 +18,9 @@ from lakelevel.operators.windows import day_of
 from lakelevel.scratch import materialize_counted, scratch_scope
 from lakelevel.sources.catalog import as_rows_of, check_append
 from lakelevel.sources.deletion_vectors import ADDRESS
-from lakelevel.sources.publish import clear_table, replace_table
+from lakelevel.sources.publish import clear_table
 from lakelevel.sources.snapshots import Snapshots
-from lakelevel.sources.tables import append_delta, sink_create
+from lakelevel.sources.tables import append_delta, sink_append
 
 GRAINS = ("day", "month", "hash")
 HASH_PARTS = 256
@@ -100,28 +100,31 @@ def upsert_staging(staging: DataFrame, table: str, keys: Keys, change_column: st
 def create_mirror(loads: DataFrame, table: str, keys: Keys, load_column: str) -> int:
     """Create a table for :func:`mirror_source` from the latest load of each key."""
     latest = latest_versions(loads, keys, load_column).drop(column(resolve(loads, load_column)))
-    return sink_create(
-        latest.withColumns({"last_action": F.lit("keep"), "is_deleted": F.lit(False)}), table
-    )
+    rows = latest.withColumns({"last_action": F.lit("keep"), "is_deleted": F.lit(False)})
+    Snapshots.own(loads.sparkSession, table).create_table(table, rows.schema)
+    return sink_append(rows, table)
 
 
-def mirror_source(source: DataFrame, table: str, keys: Keys) -> None:
+@scratch_scope()
+def mirror_source(source: DataFrame, table: str, keys: Keys) -> int:
     """Bring a mirror level with a source that has one row per key, pairing columns by position.
 
     ``keys`` are named as in the mirror. Rows gone from the source stay, marked ``is_deleted``, and
-    ``last_action`` says what this merge did: insert, update, delete or keep. The table changes in
-    one step, or not at all.
+    ``last_action`` says what this merge did: insert, update, delete or keep.
+
+    Only rows whose values or action change are written, with the deletion vectors of their earlier
+    versions and as one commit; returns their number.
     """
-    mirror = source.sparkSession.table(table)
-    names, keys = other_columns(mirror, _MIRROR_COLUMNS), resolve_keys(mirror, keys)
     check_append(source.withColumns({"__action": F.lit(""), "__deleted": F.lit(False)}), table)
+    commit = Snapshots.around(source.sparkSession, table).begin("mirror the source")
+    mirror = commit.read(table, addresses=True)
+    names, keys = other_columns(mirror, [*_MIRROR_COLUMNS, *ADDRESS]), resolve_keys(mirror, keys)
     stored = mirror.select(*columns(names))
     incoming = with_types_of(align_columns(source, names), stored)
 
     key, row = F.struct(*columns(keys)).alias("key"), F.struct(*columns(names))
-    paired = incoming.select(key, row.alias("new")).join(
-        mirror.select(key, row.alias("old"), "is_deleted"), "key", "full"
-    )
+    held = mirror.select(key, row.alias("old"), *_MIRROR_COLUMNS, F.struct(*ADDRESS).alias("address"))
+    paired = incoming.select(key, row.alias("new")).join(held, "key", "full")
     new, old = F.col("new"), F.col("old")
     action = (
         F.when(new.isNull(), "delete")
@@ -129,13 +132,16 @@ def mirror_source(source: DataFrame, table: str, keys: Keys) -> None:
         .when(differs(new, old, stored.schema), "update")
         .otherwise("keep")
     )
-    decided = paired.withColumn("last_action", action)
-    merged = decided.select(
-        F.when(F.col("last_action").isin("insert", "update"), new).otherwise(old).alias("row"),
-        "last_action",
-        new.isNull().alias("is_deleted"),
+    takes_new = F.col("action").isin("insert", "update")
+    altered = paired.withColumn("action", action).where(takes_new | (F.col("action") != F.col("last_action")))
+    changes, n_changes = materialize_counted(
+        altered.select(F.when(takes_new, new).otherwise(old).alias("row"), "action", "address").hint("rebalance")
     )
-    replace_table(merged.select("row.*", *_MIRROR_COLUMNS), table)
+    if n_changes:
+        commit.withdraw(table, changes.where("address IS NOT NULL").select("address.*"))
+        commit.append(table, changes.selectExpr("row.*", "action AS last_action", "action = 'delete' AS is_deleted"))
+        commit.publish()
+    return n_changes
 
 
 def _part_of(rows: DataFrame, keys: list[str], name: str) -> Column:

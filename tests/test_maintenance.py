@@ -109,6 +109,22 @@ def test_a_deleted_row_stays_marked_until_the_source_has_it_again(spark, frame,
         assert bag(spark.table(table)) == bag(expected)
 
 
+def test_a_mirror_writes_only_what_changed_and_survives_a_stop(spark, workspace, monkeypatch):
+    table, rows = workspace.table("mirror"), spark.range(1000).selectExpr("id", "'a' AS action")
+    merge.create_mirror(rows.withColumn("loaded", F.lit(1)), table, "id", "loaded")
+    source = spark.range(1, 1001).selectExpr("id", "if(id = 5, 'b', 'a') AS action")
+    before = bag(spark.table(table))
+    stop_at_call(monkeypatch, Commit, "append", 1)
+    with pytest.raises(InterruptedError):
+        merge.mirror_source(source, table, "id")
+    assert bag(spark.table(table)) == before
+
+    # The second merge turns an insert and an update into keep.
+    assert [merge.mirror_source(source, table, "id") for _ in range(3)] == [3, 2, 0]
+    assert spark.table(f"{table}__rows").count() == 1000 + 3 + 2
+    assert bag(spark.table(table).where("NOT is_deleted").select("id", "action")) == bag(source)
+
+
 def test_a_compaction_that_lost_a_row_is_not_published(spark, frame, workspace, monkeypatch):
     lake = frame([("a", MONDAY, 1), ("a", MONDAY, 2), ("b", None, 1)], f"{DATED}, loaded int")
     table = workspace.table("compact")
