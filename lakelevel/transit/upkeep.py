@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakelevel.functions.times import to_datetime
-from lakelevel.jobs import clustering, erasure, following, key_index, levelling, reclustering, summaries, table_set
+from lakelevel.jobs import (
+    clustering,
+    erasure,
+    following,
+    key_index,
+    levelling,
+    locator,
+    reclaiming,
+    reclustering,
+    summaries,
+    table_set,
+)
 from lakelevel.operators.compare import anti_join_keys_null_safe, union_all
 from lakelevel.operators.skew import lookup_join
 from lakelevel.operators.windows import day_of
@@ -42,6 +53,77 @@ MAINTAIN_KEY_INDEX_SQL = """
     QUALIFY run_no = min(run_no) OVER (PARTITION BY event_no, opd_date)"""
 
 
+def sync_after_other_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake's keys as its locator counts them, after a levelling and then a sync from the locator alone.
+
+    The levelling knows nothing of the index. Keys that it withdrew are missing again, and those it added are not.
+    """
+    workspace = Workspace(spark)
+    lake = workspace.with_snapshots(load(spark, data_dir, "veh_stop_raw"), "lake")
+    keys = locator.KeyLocator(spark, lake, workspace.table("key_locator"), STOP_KEY)
+    keys.refresh()
+    levelling.level_lake(spark, load(spark, data_dir, "veh_stop"), lake, LOAD_TIME)
+    keys.sync(load(spark, data_dir, "veh_stop_next"), load_stamp(NEXT_LOAD_TIME))
+    return keys.counts()
+
+
+SYNC_AFTER_OTHER_COMMITS_SQL = """
+    SELECT event_no, opd_date, count(*) AS lake_rows
+    FROM (SELECT event_no, opd_date, 1 AS run_no FROM veh_stop
+          UNION ALL SELECT event_no, opd_date, 2 FROM veh_stop_next)
+    GROUP BY event_no, opd_date, run_no
+    QUALIFY run_no = min(run_no) OVER (PARTITION BY event_no, opd_date)"""
+
+
+def reload_staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake after all calls of the trips that staging mentions were replaced by the source's.
+
+    The lake is partitioned by day, which says nothing of trip numbers; a locator finds the files that hold them.
+    """
+    workspace = Workspace(spark)
+    lake = workspace.with_snapshots(_with_day(load(spark, data_dir, "veh_stop_raw")), "lake", "op_day")
+    trips = load(spark, data_dir, "veh_stop_stg").select("trip_no").dropna().distinct()
+    calls = lookup_join(load(spark, data_dir, "veh_stop"), trips, ["trip_no"], "left_semi")
+    by_trip = locator.KeyLocator(spark, lake, workspace.table("trip_locator"), "trip_no")
+    by_trip.replace(trips, _with_day(calls.withColumns(load_stamp())))
+    return Snapshots.of(spark, lake).read(lake).drop("op_day")
+
+
+RELOAD_STAGED_TRIPS_SQL = f"""
+    SELECT * FROM veh_stop_raw ANTI JOIN veh_stop_stg USING (trip_no)
+    UNION ALL SELECT *, {LOADED_NOW} FROM veh_stop SEMI JOIN veh_stop_stg USING (trip_no)"""
+
+
+def reclaim_withdrawn_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the rows of the levelled lake, and the withdrawn ones in its files before and after reclaiming."""
+    lake = Workspace(spark).with_snapshots(_with_day(load(spark, data_dir, "veh_stop_raw")), "lake", "op_day")
+    stops = load(spark, data_dir, "veh_stop")
+    levelling.level_lake(spark, stops, lake, LOAD_TIME, derived={"op_day": day_of(stops, "opd_date")})
+    before = reclaiming.withdrawn_rows(spark, lake).selectExpr("op_day", "rows_withdrawn AS withdrawn_before")
+    reclaiming.reclaim(spark, lake)
+    after = reclaiming.withdrawn_rows(spark, lake).selectExpr("op_day", "rows_withdrawn AS withdrawn_after")
+    terms = union_all([Snapshots.of(spark, lake).read(lake).selectExpr("op_day", "1L AS n_rows"), before, after])
+    return terms.groupBy("op_day").agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in terms.columns[1:]])
+
+
+RECLAIM_WITHDRAWN_ROWS_SQL = f"""
+    WITH copies AS (
+        SELECT {STOP_COLUMNS}, count(*) FILTER (held) AS in_lake, count(*) FILTER (NOT held) AS in_source
+        FROM (SELECT {STOP_COLUMNS}, true AS held FROM veh_stop_raw UNION ALL SELECT *, false FROM veh_stop)
+        GROUP BY ALL),
+    days AS (
+        SELECT opd_date::DATE AS op_day, sum(in_source)::BIGINT AS n_rows, sum(in_lake) AS n_stored,
+               sum(greatest(in_lake - in_source, 0))::BIGINT AS withdrawn
+        FROM copies GROUP BY ALL)
+    SELECT op_day, n_rows, withdrawn AS withdrawn_before,
+           if(withdrawn >= {reclaiming.MIN_SHARE} * n_stored, 0, withdrawn) AS withdrawn_after
+    FROM days"""
+
+
+def _with_day(stops: DataFrame) -> DataFrame:
+    return stops.withColumn("op_day", day_of(stops, "opd_date"))
+
+
 def level_lake_without_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake, levelled twice by deletion vectors, as readers saw it before it was compacted."""
     lake = Workspace(spark).with_snapshots(load(spark, data_dir, "veh_stop_raw"), "lake")
