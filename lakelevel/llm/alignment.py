@@ -10,7 +10,7 @@ and are bounded by the product of the two vocabularies.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -21,11 +21,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakelevel.llm.batches import byte_offsets, pack_binary, structs_by_row, unpack_binary, utf8_of, with_computed
+from lakelevel.llm.batches import (
+    byte_offsets,
+    named,
+    pack_binary,
+    pieces,
+    structs_by_row,
+    unpack_binary,
+    utf8_of,
+    with_computed,
+)
 from lakelevel.llm.byte_tokenizers import ByteTokenizer, TokenizerPair
 from lakelevel.llm.words import Words
 from lakelevel.operators.skew import lookup_join
 from lakelevel.scratch import materialize, materialize_counted
+from lakelevel.workers import ship_library
 
 _ALIGNED = """n_a long, n_b long, n_groups long, n_links long, groups string,
     links array<struct<a_id int, b_id int, n long>>"""
@@ -130,6 +140,49 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     return rows.join(sums, "row_no", "left").select(row.alias("row")).select("row.*").drop("links")
 
 
+def transfer_values(
+    docs: DataFrame,
+    a: ByteTokenizer,
+    b: ByteTokenizer,
+    values_column: str,
+    text_column: str = "text",
+    additive: bool = True,
+) -> DataFrame:
+    """Add ``b_values``, one number per token of ``b``, from a list with one number per token of ``a``.
+
+    Values that add up, such as a teacher's log probabilities, are divided among the overlapping tokens by their
+    shared bytes, so every group keeps its sum. Otherwise, as for loss masks, a token gets the mean over its bytes.
+
+    Tokens are those of :func:`align_tokens`, so a null or empty text has none. A row whose list is null or of
+    another length gets null, and so does each token that overlaps a null or NaN. Nothing is shuffled.
+    """
+    ship_library(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(TokenizerPair(a, b))
+
+    @F.arrow_udf("array<double>")
+    def transferred(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, values in batches:
+            for rows in pieces(texts):
+                yield _carried_over(*_faithful_tokens(texts[rows], shared.value), values[rows], additive)
+
+    given = named(docs, values_column).cast("array<double>")
+    return docs.withColumn("b_values", transferred(utf8_of(docs, text_column), given))
+
+
+def _carried_over(a_tokens: Words, b_tokens: Words, values: pa.Array, additive: bool) -> pa.Array:
+    fits = pc.list_value_length(values).fill_null(-1).to_numpy() == a_tokens.counts
+    given = np.zeros(len(a_tokens.ids))
+    given[fits[a_tokens.text_no]] = values.filter(fits).flatten().to_numpy(zero_copy_only=False)
+
+    a, b, a_end, b_end = _overlapping(a_tokens, b_tokens)[["a", "b", "a_end", "b_end"]].to_numpy(np.int64).T
+    a_width = np.diff(byte_offsets(a_tokens.vocabulary))[a_tokens.ids[a]]
+    b_width = np.diff(byte_offsets(b_tokens.vocabulary))[b_tokens.ids[b]]
+    n_shared = np.minimum(a_end, b_end) - np.maximum(a_end - a_width, b_end - b_width)
+    carried = np.bincount(b, given[a] * n_shared / (a_width if additive else b_width), len(b_tokens.ids))
+    kept = pa.array(carried[fits[b_tokens.text_no]], pa.float64(), from_pandas=True)
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(b_tokens.counts * fits)), kept, mask=pa.array(~fits))
+
+
 def _faithful_tokens(texts: pa.Array, tokenizers: TokenizerPair) -> Sequence[Words]:
     """Both sides' tokens, without those of the texts that either side does not spell."""
     sides = tokenizers.encode(texts)

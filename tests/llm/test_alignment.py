@@ -64,6 +64,16 @@ class PlainAligner:
             if a_start < b_end and b_start < a_end
         ]
 
+    def transferred(self, text, values, additive):
+        """By way of one value per byte."""
+        a, b = (list(pairwise([0, *(end for _, end in side)])) for side in self.tokens(text))
+        by_byte = [
+            value / (end - start if additive else 1)
+            for value, (start, end) in zip(values, a, strict=True)
+            for _ in range(start, end)
+        ]
+        return [sum(by_byte[start:end]) / (1 if additive else end - start) for start, end in b]
+
     def report(self, rows):
         grouped = [self.groups(text) for _, text in rows]
         linked = [Counter((x, y) for left, right in groups for x in left for y in right) for groups in grouped]
@@ -91,10 +101,14 @@ def plain(tokenizer_dir):
 
 
 @pytest.fixture(scope="module")
-def align(tokenizer_dir):
+def sides(tokenizer_dir):
     a = ByteLevelTokenizer(f"{tokenizer_dir}/byte_bpe_50k.json")
-    b = PieceTokenizer(f"{tokenizer_dir}/piece_bpe_32k.model")
-    return lambda docs, **options: alignment.align_tokens(docs, a, b, **options)
+    return a, PieceTokenizer(f"{tokenizer_dir}/piece_bpe_32k.model")
+
+
+@pytest.fixture(scope="module")
+def align(sides):
+    return lambda docs, **options: alignment.align_tokens(docs, *sides, **options)
 
 
 def tangled_texts(count):
@@ -135,6 +149,33 @@ def test_no_rows_no_tokens_and_malformed_text(spark, no_docs, align):
     assert bag(alignment.rate_links(align(docs)).select(REPORT)) == bag([(0, 0, 0, 0, 0, 0, 0, "")] * 3)
 
 
+@pytest.mark.parametrize("additive", [True, False])
+def test_values_cross_over_as_they_would_byte_by_byte(frame, plain, sides, additive):
+    draw, texts = random.Random(1), tangled_texts(1000) + [text for _, text in ODD_ROWS]
+    rows = [(text, [-draw.random() for _ in plain.tokens(text)[0]], "replaced") for text in texts]
+    docs = frame(rows, "text string, `log.p` array<double>, b_values string")
+    found = rows_of(alignment.transfer_values(docs, *sides, "LOG.P", additive=additive))
+    assert len(found) == len(rows)
+    for text, given, carried in found:
+        assert carried == pytest.approx(plain.transferred(text, given, additive))
+
+
+def test_values_that_do_not_fit_their_text_give_null(frame, sides):
+    cases = [
+        ("the house", None, None),
+        ("the house", [1], None),
+        ("the house", [1, 0], [1.0, 0.0]),
+        ("the house", [1, 2, 3], None),
+        ("the house", [None, 2], [None, 2.0]),
+        (None, [1], None),
+        ("", [], []),
+    ]
+    docs = frame([case[:2] for case in cases], "text string, mask array<int>")
+    for layout in (docs, docs.coalesce(1)):
+        assert bag(alignment.transfer_values(layout, *sides, "mask")) == bag(cases)
+    assert alignment.transfer_values(docs.limit(0), *sides, "mask").collect() == []
+
+
 def test_the_query(spark, corpus_dir, plain):
     docs = rows_of(queries.read_table(spark, corpus_dir, "documents").select("doc_id", "text"))
     expected = [(*row, groups and sha256(groups.encode()).hexdigest()) for *row, groups in plain.report(docs)]
