@@ -58,6 +58,27 @@ def mix_sources(
     return taken.select(F.col("row").withField("draw_no", F.col("draw")).alias("row")).select("row.*")
 
 
+def write_shards(
+    mixed: DataFrame, folder: str, n_shards: int, seed: int = 0, source_column: str = "source"
+) -> DataFrame:
+    """Write the rows of :func:`mix_sources` to a new folder, one Parquet file per ``shard``, and read them back.
+
+    Each source's draws are dealt out in turn from a random shard, so a shard is itself a systematic sample:
+    it has its share of every source's words to within that source's largest document. The copies of a row
+    go to different shards while there are enough. A file is in a random order that only ``seed`` decides.
+    A column named ``shard`` is replaced, and a shard that gets no rows has no file.
+    """
+    if n_shards < 1:
+        raise ValueError(f"a mix needs at least one shard, got {n_shards}")
+    source, draw_no = named(mixed, source_column), named(mixed, "draw_no")
+    first_shard = F.pmod(F.xxhash64(F.lit("shard"), F.lit(seed), source), F.lit(n_shards))
+    dealt = mixed.drop("shard").withColumn("shard", ((first_shard + draw_no) % n_shards).cast("int"))
+    lot = F.xxhash64(F.lit(seed), source, draw_no)
+    ordered = dealt.repartitionById(n_shards, "shard").sortWithinPartitions("shard", lot)
+    ordered.write.mode("errorifexists").partitionBy("shard").parquet(folder)
+    return mixed.sparkSession.read.schema(dealt.schema).parquet(folder)
+
+
 def draw_documents(
     docs: DataFrame,
     weights: DataFrame,

@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import cycle
+from itertools import cycle, pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lakelevel.llm import queries
-from lakelevel.llm.mixing import Recipe, draw_documents, mix_sources, source_targets
+from lakelevel.llm.mixing import Recipe, draw_documents, mix_sources, source_targets, write_shards
 from tests.llm.conftest import ODD_ROWS, prose
 from tests.support import bag, final_plan, rows_of
 
@@ -82,8 +83,29 @@ def test_a_hot_source_of_equal_rows_is_summed_in_blocks(spark, frame):
     assert_systematic(draw_documents(docs, frame([(None, 9.0), ("1", 1.0)], WEIGHTS), Recipe(0.77)).collect())
 
 
-def test_odd_rows_and_no_rows(frame, odd_docs):
-    docs = odd_docs.withColumns({name: F.lit("s") for name in ("source", "size", "target", "draw_no")})
+def test_every_shard_has_the_proportions_of_the_mix_in_a_repeatable_order(frame, tmp_path):
+    rows = [(number, prose(number, 1 + number % 40), [None, "a", "a", "b"][number % 4]) for number in range(900)]
+    mixed = mix_sources(frame(rows, SOURCED), frame([(None, 5.0), ("a", 2.0), ("b", 1.0)], WEIGHTS), Recipe(1.5, 3))
+    written = write_shards(mixed, str(tmp_path / "first"), 7)
+    assert bag(written.drop("shard")) == bag(mixed)
+    dealt, words, totals = written.collect(), Counter(), Counter()
+    for row in dealt:
+        words[row.source, row.shard] += len(row.text.split())
+        totals[row.source] += len(row.text.split())
+    assert all(abs(words[source, shard] - total / 7) <= 40 for source, total in totals.items() for shard in range(7))
+    assert len({(row.doc_id, row.shard) for row in dealt}) == len(dealt) > len(rows)
+
+    write_shards(written.repartition(3), str(tmp_path / "again"), 7)
+    first, again = (
+        [pq.ParquetFile(path).read().to_pydict() for path in sorted(tmp_path.glob(f"{name}/*/*.parquet"))]
+        for name in ("first", "again")
+    )
+    assert first == again and len(first) == 7
+    assert all(sum(x != y for x, y in pairwise(shard["source"])) > len(shard["source"]) / 3 for shard in first)
+
+
+def test_odd_rows_and_no_rows(frame, odd_docs, tmp_path):
+    docs = odd_docs.withColumns({name: F.lit("s") for name in ("shard", "source", "size", "target", "draw_no")})
     weights = frame([("s", 1.0)], WEIGHTS)
     drawn = draw_documents(docs, weights, Recipe(2))
     sizes = [len((text or "").encode().split()) for _, text in ODD_ROWS]
@@ -94,6 +116,8 @@ def test_odd_rows_and_no_rows(frame, odd_docs):
     assert mixed.columns == docs.columns
     assert bag(mixed.select("doc_id", "text")) == bag(2 * [row for row, size in zip(ODD_ROWS, sizes) if size])
     assert draw_documents(docs.limit(0), weights).count() == mix_sources(docs, weights.limit(0)).count() == 0
+    assert bag(write_shards(mixed, str(tmp_path / "odd"), 30).drop("shard")) == bag(mixed.drop("shard"))
+    assert write_shards(mixed.limit(0), str(tmp_path / "empty"), 2).count() == 0
 
 
 def test_the_query(spark, corpus_dir):
