@@ -17,6 +17,7 @@ from lakelevel.jobs import (
     locator,
     reclaiming,
     reclustering,
+    reverting,
     summaries,
     table_set,
 )
@@ -280,6 +281,29 @@ ROLL_BACK_BAD_LOAD_SQL = f"""
     FROM ({_four_snapshots("veh_stop_raw", "opd_date")} UNION ALL {_four_snapshots("veh_trip_raw", "op_day")})
     GROUP BY ALL"""
 
+
+def revert_bad_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake after all of staging was appended by mistake, the newest days were loaded, and the mistake undone.
+
+    A rollback would lose the good load too.
+    """
+    lake = Workspace(spark).with_snapshots(load(spark, data_dir, "veh_stop_raw"), "lake")
+    snapshots = Snapshots.of(spark, lake)
+    mistake = snapshots.begin("append staging unchecked")
+    mistake.append(lake, load(spark, data_dir, "veh_stop_stg").withColumns(load_stamp()))
+    bad_load = mistake.publish()
+    newest = load(spark, data_dir, "veh_stop_next").where(f"opd_date >= TIMESTAMP_NTZ '{_NEWEST_DAYS_FROM}'")
+    append_delta(newest.withColumns(load_stamp(NEXT_LOAD_TIME)), lake)
+    return snapshots.read(lake, reverting.revert_commit(snapshots, bad_load))
+
+
+_NEWEST_DAYS_FROM = "2019-02-26 00:00:00"
+
+REVERT_BAD_LOAD_SQL = f"""
+    SELECT * FROM veh_stop_raw
+    UNION ALL SELECT *, TIMESTAMP '{NEXT_LOAD_TIME}' FROM veh_stop_next
+              WHERE opd_date >= TIMESTAMP '{_NEWEST_DAYS_FROM}'"""
+
 _CHANGED_BETWEEN, _LINE = ("2018-12-03 06:30:00", "2018-12-10 06:30:00"), 1007
 _CLUSTERED_ON = ("modified_at", "line_id")
 
