@@ -9,6 +9,8 @@ from lakelevel.functions.times import wall_clock
 from lakelevel.models import staleness, volume
 from lakelevel.operators import key_filter, sketches
 from lakelevel.operators.priority_sample import PrioritySample
+from lakelevel.operators.ranges import assign_key_ranges
+from lakelevel.plans import by_size
 from lakelevel.reports.estimates import estimate_drift
 from lakelevel.scratch import materialize
 from lakelevel.sources.workspace import Workspace
@@ -56,3 +58,17 @@ def sample_by_row_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """2,000 stop events, drawn by their size, from which the bytes in any range can be estimated."""
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name in ("stop_code", "remark")]
     return PrioritySample.of(load(spark, data_dir, "veh_stop"), sum(texts, F.lit(80)), 2_000).rows()
+
+
+def plan_ranges_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight ranges of time with about equal bytes of diagnostic messages, as estimated and as they really are."""
+    messages = load(spark, data_dir, "veh_diag")
+    size = 60 + 8 * F.zeroifnull(F.array_size("readings")) + F.zeroifnull(F.octet_length("frame"))
+    sized = messages.select("logged_at", size.alias("size"))
+    sample = PrioritySample.of(sized, F.col("size"), 2_000)
+    boundaries = by_size.boundaries_by_size(sample, "logged_at", 8)
+    measured = assign_key_ranges(sized, "logged_at", boundaries).groupBy("range_id").agg(
+        F.min("logged_at").alias("first_logged_at"), F.count("*").alias("n_rows"), F.sum("size").alias("n_bytes")
+    )
+    estimated = by_size.estimate_range_sizes(sample, "logged_at", boundaries)
+    return measured.join(estimated, "range_id", "left").fillna(0.0, ["est_bytes", "std_error"])
