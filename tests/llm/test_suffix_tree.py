@@ -130,6 +130,26 @@ def test_scores_do_not_depend_on_what_is_broadcast(frame, monkeypatch):
     )
 
 
+def test_sequences_beyond_the_head_are_not_joined_once_per_occurrence(frame, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "HEAD_SEQUENCES", 0)
+    monkeypatch.setattr(sequences, "MAX_FILTER_SLOTS", 1)
+    monkeypatch.setattr(sequences, "KEYS_AT_ONCE", 100)
+    texts = [prose(n % 5, 40, 50) for n in range(600)] + [None, "to be or not " * 2_000]
+    docs, plain = frame(list(enumerate(texts)), DOCS).repartition(2), PlainTree(texts, TreeSettings())
+    model, joined, join = suffix_tree.train_model(docs), [], suffix_tree.lookup_join
+
+    def counted_join(rows, *arguments):
+        joined.append(rows.count())
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(suffix_tree, "lookup_join", counted_join)
+    assert_same_scores(
+        rows_of(suffix_tree.score_documents(docs, model)),
+        [(n, *plain.scores(text)) for n, text in enumerate(texts)],
+    )
+    assert sum(joined) < plain.n_tokens / 10
+
+
 def test_counts_are_a_table_summed_over_all_tasks(frame):
     texts = [f"to be or not {prose(n, 20, 30)}" for n in range(12)]
     docs, plain = frame(list(enumerate(texts)), DOCS).repartition(6), PlainTree(texts, TreeSettings()).counts
