@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from lakelevel.functions.names import Keys, columns, other_columns, resolve
 from lakelevel.functions.numbers import total
 from lakelevel.functions.times import Moment, wall_clock
+from lakelevel.operators import skew
 from lakelevel.operators.compare import align_tables
 from lakelevel.operators.ordering import OrderedGroups
-from lakelevel.operators.skew import grouped_exactly, lookup_join, possible_matches, repeat_rows
+from lakelevel.operators.skew import filtered_by_keys_of, grouped_exactly, lookup_join, possible_matches, repeat_rows
 from lakelevel.plans.reads import Source, open_source, read_whole
 from lakelevel.reports.fingerprints import fingerprint_table
 from lakelevel.scratch import materialize, materialize_counted, scratch_scope
@@ -127,8 +128,12 @@ def compact_table(spark: SparkSession, table: str) -> int:
 def _surplus_copies(addressed: DataFrame, losses: DataFrame, greatest_first: Sequence[str]) -> DataFrame:
     """The addresses of as many copies of each row as it lost. The table is scanned, not shuffled."""
     names = addressed.columns[: len(other_columns(losses, [COPY_CHANGE]))]
-    losses = materialize(losses.toDF(*names, COPY_CHANGE).withColumn("__loss", F.monotonically_increasing_id()))
-    candidates = materialize(possible_matches(addressed, losses, names))
+    numbered = losses.toDF(*names, COPY_CHANGE).withColumn("__loss", F.monotonically_increasing_id())
+    losses, n_losses = materialize_counted(numbered)
+    candidates = possible_matches(addressed, losses, names)
+    if n_losses > skew.MAX_BROADCAST_HASHES:
+        candidates = filtered_by_keys_of(candidates, losses, names)
+    candidates = materialize(candidates)
     order = [*greatest_first, *ADDRESS]
     copies = lookup_join(candidates, losses, names, "inner", null_safe=True)
     copies = copies.select("__loss", COPY_CHANGE, *columns(order))

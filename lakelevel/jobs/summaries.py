@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakelevel.jobs.levelling import net_changes
-from lakelevel.operators import invertible
+from lakelevel.operators import invertible, skew
 from lakelevel.operators.compare import align_tables, anti_join_full_row, count_copies, union_all, with_types_of
 from lakelevel.operators.invertible import ID, PART
-from lakelevel.operators.skew import lookup_join
+from lakelevel.operators.skew import filtered_by_keys_of, lookup_join
 from lakelevel.scratch import local_frame, materialize, materialize_counted, scratch_scope
 from lakelevel.sources.catalog import check_absent, check_append, ensure_table
 from lakelevel.sources.tables import append_delta, sink_append, sink_create
@@ -46,22 +46,24 @@ def fetch_differing_rows(
     """
     sides, summary_bytes = align_tables(source, lake), 0
 
-    def handed_over(summary: DataFrame) -> DataFrame:
+    def handed_over(summary: DataFrame, row_bytes: int | None = None) -> DataFrame:
         nonlocal summary_bytes
-        stored, n_cells = materialize_counted(summary)
-        summary_bytes += 8 * n_cells * len(summary.columns)
+        stored, n_rows = materialize_counted(summary)
+        summary_bytes += n_rows * (row_bytes or 8 * len(summary.columns))
         return stored
 
     if expected_differences is None:
         strata = [handed_over(invertible.stratify(side)) for side in sides]
         expected_differences = invertible.estimate_differences(*strata)
     n_parts = max(1, math.ceil(expected_differences / invertible.DIFFERENCES_PER_PART))
-    named = materialize(invertible.peel(*[handed_over(invertible.summarize(side, n_parts)) for side in sides]))
+    summaries = [handed_over(invertible.summarize(side, n_parts), invertible.PART_BYTES) for side in sides]
+    named = materialize(invertible.peel(*summaries))
     n_ids, n_stuck = named.agg(F.count(ID), F.count_if(F.col(ID).isNull())).first()
 
     def fetched(side: DataFrame) -> tuple[DataFrame, int]:
         rows = side.withColumns(invertible.identity(side, n_parts))
-        chosen = [lookup_join(rows, named, [PART, ID], "left_semi", n_lookup=n_ids)]
+        likely = materialize(filtered_by_keys_of(rows, named, [ID])) if n_ids > skew.MAX_BROADCAST_ROWS else rows
+        chosen = [lookup_join(likely, named, [PART, ID], "left_semi", n_lookup=n_ids)]
         if n_stuck:
             stuck = named.where(F.col(ID).isNull()).select(PART)
             chosen.append(lookup_join(rows, stuck, [PART], "left_semi", n_lookup=n_stuck))
@@ -77,8 +79,8 @@ def net_changes_from_summaries(
     """:func:`levelling.net_changes` of just the rows that :func:`fetch_differing_rows` hands over.
 
     Each table is scanned up to three times, and its rows are not shuffled while the differing ids can be
-    broadcast. As the ``find_changes`` of :func:`levelling.level_lake`, give a database a ``split_column``, so
-    that it is read once and stored.
+    broadcast; beyond that, only those that pass a filter of the ids are. As the ``find_changes`` of
+    :func:`levelling.level_lake`, give a database a ``split_column``, so that it is read once and stored.
     """
     from_later, from_earlier, traffic = fetch_differing_rows(later, earlier, expected_differences)
     _log.info("changes found from summaries: %s", traffic)

@@ -12,7 +12,8 @@ Uyeda and Varghese, "What's the difference?" (2011).
 from __future__ import annotations
 
 import math
-import zlib
+from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,14 @@ _WIDTH = 512
 _ID_PIECES, _CHECK_PIECES = 4, 2
 _SUMS = [f"sum{number}" for number in range(1 + _ID_PIECES + _CHECK_PIECES)]
 
+# A summary has one row per part, with all sums of all its cells as 64-bit integers.
+_SHAPE = _ID_PIECES * _WIDTH, len(_SUMS)
+_SUMMARY = f"{PART} long, cells binary"
+PART_BYTES = 8 * (1 + math.prod(_SHAPE))
+
 # Up to here a task can sum all cells in memory; beyond, ids are first brought to their part.
 _PARTS_PER_TASK = 256
+_IDS_AT_ONCE = 500_000
 
 _MAX_FILL = 0.8
 
@@ -68,19 +75,13 @@ def estimate_differences(first: DataFrame, second: DataFrame) -> int:
 
 
 def summarize(rows: DataFrame, n_parts: int) -> DataFrame:
-    """The cells of all parts. Summaries of separate tables add up to that of their union."""
+    """The ``cells`` of each part that has rows. Summaries of separate tables add up to that of their union."""
+    ship_library(rows.sparkSession)
     ids = rows.select(*[value.alias(name) for name, value in identity(rows, n_parts).items()])
-    if n_parts <= _PARTS_PER_TASK:
-        counted = ids.withColumn("copies", F.lit(1))
-    else:
-        counted = ids.groupBy(PART, ID).agg(F.count("*").alias("copies")).repartition(PART)
-    pieces = _pieces(F.col(ID), _ID_PIECES)
-    cells = F.array(*[row * _WIDTH + piece % _WIDTH for row, piece in enumerate(pieces)])
-    terms = [F.lit(1), *pieces, *_pieces(F.col("check"), _CHECK_PIECES)]
-    spread = counted.withColumn("check", F.crc32(F.col(ID).cast("string"))).withColumn("cell", F.explode(cells))
-    return spread.groupBy(PART, "cell").agg(
-        *[F.sum(term * F.col("copies")).alias(name) for name, term in zip(_SUMS, terms)]
-    )
+    if n_parts > _PARTS_PER_TASK:
+        # Adaptive execution may split the part of a much-copied row, since the sums of its pieces add up.
+        ids = ids.hint("rebalance", PART).sortWithinPartitions(PART)
+    return ids.mapInArrow(_summarize_ids, _SUMMARY).groupBy(PART).applyInArrow(_add_up_part, _SUMMARY)
 
 
 def peel(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -89,8 +90,8 @@ def peel(first: DataFrame, second: DataFrame) -> DataFrame:
     A part with too many differences has a single row instead, whose id is null.
     """
     ship_library(first.sparkSession)
-    difference = _subtract(first, second, [PART, "cell"])
-    return difference.groupBy(PART).applyInArrow(_peel_part, f"{PART} long, {ID} long")
+    signed = first.withColumn("sign", F.lit(1)).unionByName(second.withColumn("sign", F.lit(-1)))
+    return signed.groupBy(PART).applyInArrow(_peel_part, f"{PART} long, {ID} long")
 
 
 def _pieces(value: Column, count: int) -> list[Column]:
@@ -104,26 +105,85 @@ def _subtract(first: DataFrame, second: DataFrame, place: list[str]) -> DataFram
     return summed.where(any_of(F.col(name) != 0 for name in names))
 
 
+def _summarize_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = defaultdict(lambda: np.zeros(_SHAPE, np.int64))
+    for gathered in _gathered(batches):
+        parts, ids = gathered[PART].to_numpy(), gathered[ID].to_numpy()
+        order = np.argsort(parts)
+        numbers, starts = np.unique(parts[order], return_index=True)
+        for part, own in zip(numbers.tolist(), np.split(ids[order], starts[1:])):
+            terms = _terms(own)
+            places = _places(terms).ravel()
+            sums = [np.bincount(places, term.repeat(_ID_PIECES), _SHAPE[0]) for term in terms.T]
+            held[part] += np.column_stack(sums).astype(np.int64)
+            if len(held) > _PARTS_PER_TASK:
+                oldest = next(iter(held))
+                yield _summary_row(oldest, held.pop(oldest))
+    yield from (_summary_row(part, cells) for part, cells in held.items())
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in tables of about ``_IDS_AT_ONCE``."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= _IDS_AT_ONCE:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def _add_up_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cells = np.zeros(_SHAPE, np.int64)
+    for batch in batches:
+        cells += sum(map(_cells_of, batch["cells"]))
+    yield _summary_row(batch[PART][0].as_py(), cells)
+
+
 def _peel_part(part: pa.Table) -> pa.Table:
-    cells, found = np.zeros((_ID_PIECES * _WIDTH, len(_SUMS)), np.int64), []
-    cells[part["cell"].to_numpy()] = np.column_stack([part[name].to_numpy() for name in _SUMS])
-    while len(found) < len(cells) and (lone := _lone_rows(cells)):
-        for row_id, sums in lone.items():
-            pieces = sums[1 : 1 + _ID_PIECES] // sums[0]
-            cells[np.arange(_ID_PIECES) * _WIDTH + pieces % _WIDTH] -= sums
-            found.append(row_id)
+    cells = sum(sign.as_py() * _cells_of(packed) for sign, packed in zip(part["sign"], part["cells"]))
+    found = []
+    while len(found) < len(cells):
+        ids, copies = _lone_rows(cells)
+        if len(ids) == 0:
+            break
+        terms = _terms(ids)
+        np.subtract.at(cells, _places(terms), (terms * copies[:, None])[:, None])
+        found += ids.tolist()
     ids = pa.array([None] if cells.any() else found, pa.int64())
     return pa.table({PART: pa.repeat(part[PART][0], len(ids)), ID: ids})
 
 
-def _lone_rows(cells: np.ndarray) -> dict[int, np.ndarray]:
-    """By id, the sums of the cells that are a whole multiple of one id and its checksum."""
+def _lone_rows(cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of which some cell holds nothing but a whole multiple, checksum included, and those multiples."""
     counted = cells[cells[:, 0] != 0]
-    pieces, rest = np.divmod(counted[:, 1:], counted[:, :1])
-    plausible = ((rest == 0) & (pieces >= 0) & (pieces <= 0xFFFF)).all(axis=1)
-    spelled = np.ascontiguousarray(pieces[plausible], "<u2").view([("id", "<i8"), ("check", "<u4")])
-    return {
-        row_id: sums
-        for (row_id, check), sums in zip(spelled.ravel().tolist(), counted[plausible])
-        if zlib.crc32(b"%d" % row_id) == check
-    }
+    pieces = counted[:, 1 : 1 + _ID_PIECES] // counted[:, :1]
+    ids = np.ascontiguousarray(pieces, "<u2").view("<i8").ravel()
+    is_lone = (_terms(ids) * counted[:, :1] == counted).all(axis=1)
+    ids, firsts = np.unique(ids[is_lone], return_index=True)
+    return ids, counted[is_lone, 0][firsts]
+
+
+def _terms(ids: np.ndarray) -> np.ndarray:
+    """What each id adds to a cell: a count of one, its own pieces, and those of a checksum that is not linear."""
+    check = ids.view(np.uint64) + 0x9E3779B97F4A7C15
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        check = (check ^ check >> 31) * factor
+    pieces = [ids.astype("<i8").view("<u2"), (check >> 32).astype("<u4").view("<u2")]
+    columns = [piece.reshape(-1, count) for piece, count in zip(pieces, (_ID_PIECES, _CHECK_PIECES))]
+    return np.column_stack([np.ones(len(ids), np.int64), *columns])
+
+
+def _places(terms: np.ndarray) -> np.ndarray:
+    """The four cells of each id."""
+    return np.arange(_ID_PIECES) * _WIDTH + terms[:, 1 : 1 + _ID_PIECES] % _WIDTH
+
+
+def _summary_row(part: int, cells: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({PART: [part], "cells": [cells.astype("<i8").tobytes()]})
+
+
+def _cells_of(packed: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), "<i8").reshape(_SHAPE)

@@ -24,6 +24,9 @@ SALTS = 256
 MAX_BROADCAST_HASHES = 2_000_000
 MAX_BROADCAST_ROWS = 1_000_000
 
+# 8 MB of bits. A fuller filter lets more rows through to be joined; no result changes.
+_FILTER_WORDS = 1 << 20
+
 _SAMPLE_FRACTION = 0.01
 _HOT_PARTITION_SHARE = 0.1
 _COPIES_PER_PIECE = 10_000
@@ -169,6 +172,21 @@ def possible_matches(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> Da
     return split_by_keys_of(rows, few, keys)[0]
 
 
+def filtered_by_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that may share their keys with ``other``, which has too many to broadcast; null equals null.
+
+    A Bloom filter of fixed size is broadcast instead, so ``rows`` is not shuffled. Of the rows without a
+    match it lets 1% through at 5 million keys and 9% at 12 million, so an exact comparison must follow.
+    """
+    other_key, row_key = _paired_keys(other, rows, keys)
+    word = F.shiftright("__hash", 18).bitwiseAND(_FILTER_WORDS - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(__hash >> {shift} & 63))" for shift in (0, 6, 12)))
+    words = other.select(F.xxhash64(*other_key).alias("__hash")).groupBy(word.alias("__word"))
+    words = F.broadcast(words.agg(F.bit_or(bits).alias("__bits")))
+    passes = (word == F.col("__word")) & (F.col("__bits").bitwiseAND(bits) == bits)
+    return rows.withColumn("__hash", F.xxhash64(*row_key)).join(words, passes).drop("__hash", "__word", "__bits")
+
+
 def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     """Emit each row as often as its column ``copies`` says (at least once), without that column.
 

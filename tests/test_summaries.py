@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from lakelevel import anti_join_full_row
+from lakelevel.jobs import levelling, summaries
 from lakelevel.jobs.summaries import fetch_differing_rows, reconcile_from_summaries
 from lakelevel.operators import invertible, skew
 from lakelevel.operators.compare import count_copies
@@ -51,6 +52,34 @@ def test_parts_that_cannot_be_peeled_are_compared_in_full(spark, monkeypatch):
     assert bag(anti_join_full_row(from_lake, from_source)) == bag(lake.where("id % 10 = 0"))
 
 
+@pytest.mark.parametrize("parts_per_task", [256, 2])
+def test_a_summary_has_one_row_per_part_however_it_is_summed(spark, monkeypatch, parts_per_task):
+    monkeypatch.setattr(invertible, "_PARTS_PER_TASK", parts_per_task)
+    source, lake = scattered(spark, 20_000, 10)
+    first, second = (invertible.summarize(side, 5) for side in (source.union(source.where("id = 1")), lake))
+    assert first.count() == 5
+    differing = source.where("id % 10 = 0 OR id = 1").union(lake.where("id % 10 = 0"))
+    assert bag(invertible.peel(first, second)) == bag(differing.select(*invertible.identity(differing, 5).values()))
+
+
+def test_whole_tables_are_not_joined_when_the_differences_are_too_many_to_broadcast(spark, workspace, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", 0)
+    joined = []
+
+    def counted_join(rows, *arguments, **options):
+        joined.append(rows.count())
+        return skew.lookup_join(rows, *arguments, **options)
+
+    for module in (summaries, levelling):
+        monkeypatch.setattr(module, "lookup_join", counted_join)
+    source, stale = scattered(spark, 20_000, 100)
+    lake = workspace.with_snapshots(stale.selectExpr("*", "TIMESTAMP_NTZ '2019-01-01' AS loaded_at"), "lake")
+    done = levelling.level_lake(spark, source, lake, "2019-03-01", find_changes=summaries.net_changes_from_summaries)
+    assert done == (200, 200) and bag(spark.table(lake).drop("loaded_at")) == bag(source)
+    assert len(joined) == 3 and max(joined) < 400
+
+
 def test_a_hot_row_is_one_difference_and_equal_sides_have_none(spark):
     source = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS k")
     traffic = fetch_differing_rows(source, source.distinct())[2]
