Stop rereading whole lakes after each append in sync_table_set

Symptom: After each append, sync_table_set compared the whole source with the whole lake again and counted the lake twice, even in a run that stopped and wrote no report.
Evidence: On 0.08 GB it read 22,483,903 rows in 188 stages; repeating the comparison for the largest table alone read 2,439,846 rows and shuffled 129 MB to confirm 127,676 new rows.
Fix: After an append, only the added files are read back. The source rows that the earlier files lacked must all be found there, and the report counts those files once the run finishes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 681 -> 544 s, shuffle 4.71 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.39 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2296 -> 1718 s, shuffle 29.78 -> 20.80 GB, spill 5.32 -> 2.98 GB, read 19.20 -> 14.07 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 778 -> 779 s, shuffle 6.55 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.43 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -68,16 +68,17 @@ def sync_table_set(
     for pair in pairs:
         snapshots.ensure_table(pair.lake, open_source(spark, pair.source).schema)
 
-    commit, entries, n_written = snapshots.resume("sync table set"), [], 0
+    commit, synced, n_written = snapshots.resume("sync table set"), [], 0
     for pair, trailing in zip(pairs, stamps):
         if n_written == max_writes:
             return False
         is_new = commit.introduces(pair.lake)
         rows = read_whole(spark, pair.source, pair.split_column, None if is_new else commit.read(pair.lake))
         n_written += _level(commit, rows, pair.lake, trailing)
-        n_unseen = commit.read(pair.lake).count() - snapshots.read(pair.lake).count()
-        entries.append((pair.name, "initial" if is_new else "full", rows.count(), n_unseen))
+        synced.append((pair.name, "initial" if is_new else "full", rows, commit.read_added(pair.lake)))
 
+    # Counted only now, as a run that stops writes no report.
+    entries = [(name, job, rows.count(), added.count()) for name, job, rows, added in synced]
     if any(commit.changes(pair.lake) for pair in pairs):
         commit.publish()
     ensure_table(spark, report, REPORT_SCHEMA)
@@ -136,15 +137,20 @@ def _checked_stamp(spark: SparkSession, pair: TablePair, stamp: dict[str, Column
 
 
 def _level(commit: Commit, rows: DataFrame, lake: str, stamp: dict[str, Column]) -> bool:
-    """Write what the lake lacks, check the outcome and save it; False if it lacked nothing."""
+    """Write what the lake lacks, check the outcome and save it; False if it lacked nothing.
+
+    Every source row must be found in the lake's files: in the earlier ones, which an append leaves as they
+    are, or else in the new ones, which are read back.
+    """
     if commit.introduces(lake) and not commit.changes(lake):
+        unmatched = rows
         commit.append(lake, rows.withColumns(stamp))
     else:
         unmatched, n_unmatched = materialize_counted(anti_join_full_row(rows, commit.read(lake)))
         if not n_unmatched:
             return False
         commit.append(lake, unmatched.hint("rebalance").withColumns(stamp))
-    if not anti_join_full_row(rows, commit.read(lake)).isEmpty():
+    if not anti_join_full_row(unmatched, commit.read_added(lake)).isEmpty():
         raise RuntimeError(f"{lake} still lacks source rows; nothing was published")
     commit.save()
     return True

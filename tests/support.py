@@ -9,7 +9,9 @@ from pathlib import Path
 
 import duckdb
 from hypothesis import HealthCheck, settings
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakelevel.sources.snapshots import Snapshots
 from lakelevel.sources.workspace import Workspace
@@ -69,6 +71,12 @@ def files_read(df: DataFrame, table: str) -> int:
     return n_files
 
 
+def tallied(df: DataFrame, tally: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``tally`` whenever it is read."""
+    count_row = F.udf(lambda: tally.add(1) or True, "boolean").asNondeterministic()
+    return df.where(count_row())
+
+
 def stored_files(workspace: Workspace, containing: str = "") -> dict[str, int]:
     """The Parquet files of a workspace whose paths contain a text, and when each was written."""
     files = Path(workspace.path("").removeprefix("file:")).rglob("part-*.parquet")

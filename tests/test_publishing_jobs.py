@@ -11,7 +11,7 @@ from lakelevel.jobs.table_set import TablePair
 from lakelevel.operators.versions import state_as_of
 from lakelevel.sources import publish
 from lakelevel.sources.snapshots import Commit, Snapshots
-from tests.support import at, bag, stop_at_call, stored_files
+from tests.support import at, bag, stop_at_call, stored_files, tallied, withdraw_where
 
 EARLY, CUTOFF, LATE = (at(f"2019-01-{day}") for day in (12, 13, 14))
 ROWS, LOADS = "k int, v string, changed int", "k int, v string, changed int, loaded_at timestamp_ntz"
@@ -142,6 +142,45 @@ def test_readers_see_the_new_rows_of_all_tables_or_of_none(spark, frame, workspa
     )
 
 
+def sync_set(workspace, max_writes=None, **sources):
+    """Sync each source into the workspace's table of its name."""
+    pairs = [TablePair(name, source, workspace.table(name), "k") for name, source in sources.items()]
+    log, report = workspace.table("log"), workspace.table("report")
+    return table_set.sync_table_set(workspace.spark, pairs, log, report, max_writes=max_writes)
+
+
+def test_a_table_is_levelled_and_checked_with_one_read_of_its_source(spark, workspace):
+    rows, tally = spark.range(100).toDF("k"), spark.sparkContext.accumulator(0)
+    workspace.copy_of(rows.where("k >= 10"), "first")
+    assert not sync_set(workspace, max_writes=1, first=tallied(rows, tally), second=rows)
+    assert tally.value == 100
+
+
+@pytest.mark.parametrize("has_lake", [True, False])
+def test_a_write_that_loses_a_row_is_neither_published_nor_kept(spark, frame, workspace, monkeypatch, has_lake):
+    source, append = frame([(1,), (2,), (None,)], "k int"), Commit.append
+    if has_lake:
+        workspace.copy_of(source.where("k = 1"), "lake")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="still lacks"):
+        patch.setattr(Commit, "append", lambda commit, table, rows: append(commit, table, rows.fillna(0)))
+        sync_set(workspace, lake=source)
+    assert spark.table(workspace.table("lake")).count() == has_lake
+    assert sync_set(workspace, lake=source) and bag(spark.table(workspace.table("lake"))) == bag(source)
+
+
+def test_a_resumed_set_takes_in_later_changes_and_counts_every_copy(spark, frame, workspace):
+    schema, nan = "k int, x double", float("nan")
+    kept, lacking, later = [(1, 0.0), (1, 0.0), (None, nan)], [(2, None), (None, None), (None, None)], [(3, -0.0)]
+    lake = workspace.copy_of(frame([*kept, (2, None)], schema), "odd")
+    Snapshots(spark, workspace.table("log")).adopt(lake)
+    withdraw_where(spark, lake, "k = 2")
+    source, empty = [(1, -0.0), (None, nan), *lacking], frame([], schema)
+    assert not sync_set(workspace, max_writes=1, odd=frame(source, schema), empty=empty)
+    assert sync_set(workspace, odd=frame(source + later, schema), empty=empty)
+    assert bag(spark.table(lake)) == bag(kept + lacking + later)
+    assert bag(spark.table(workspace.table("report"))) == bag([("odd", "full", 6, 4), ("empty", "initial", 0, 0)])
+
+
 def test_a_snapshot_is_not_touched_by_changes_after_its_preview(
     spark, frame, workspace, in_database, run_in_database
 ):
