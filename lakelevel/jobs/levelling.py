@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakelevel.functions.names import Keys, columns, other_columns, resolve
@@ -21,7 +21,7 @@ from lakelevel.operators.compare import align_tables
 from lakelevel.operators.ordering import OrderedGroups
 from lakelevel.operators.skew import filtered_by_keys_of, grouped_exactly, lookup_join, possible_matches, repeat_rows
 from lakelevel.plans.reads import Source, open_source, read_whole
-from lakelevel.reports.fingerprints import fingerprint_table
+from lakelevel.reports.fingerprints import fingerprint_table, observe_fingerprint
 from lakelevel.scratch import materialize, materialize_counted, scratch_scope
 from lakelevel.sources.catalog import check_append
 from lakelevel.sources.deletion_vectors import ADDRESS
@@ -108,9 +108,9 @@ def apply_net_changes(
 def compact_table(spark: SparkSession, table: str) -> int:
     """Rewrite the partitions that have withdrawn rows, so that no deletion vector is needed any more.
 
-    The files are read back, and published only if they have the fingerprint of what they replace.
-    Rows may be appended meanwhile. Returns the number of partitions, of which a table without a partition
-    column has one.
+    The files are read back, and published only if they have the fingerprint of what they replace, which is
+    taken while it is copied. Rows may be appended meanwhile. Returns the number of partitions, of which a
+    table without a partition column has one.
     """
     snapshots = Snapshots.around(spark, table)
     commit = snapshots.begin(f"compact {table}", rearranges=True)
@@ -119,7 +119,11 @@ def compact_table(spark: SparkSession, table: str) -> int:
         return 0
     for name in snapshots.storage(table).partition_by:
         rows = in_partitions(rows, name, thinned)
-    if fingerprint_table(commit.replace(table, rows, thinned)) != fingerprint_table(rows):
+    copied = Observation()
+    written = fingerprint_table(commit.replace(table, observe_fingerprint(rows, copied), thinned, sample_from=rows))
+    # Spark may observe a retried stage twice and an empty one not at all; in doubt, the old rows are read again.
+    confirmed = any(written) and written == tuple(copied.get.values())
+    if not confirmed and written != fingerprint_table(rows):
         raise RuntimeError(f"the compacted rows differ from those shown; {table} is unchanged")
     commit.publish()
     return len(thinned)

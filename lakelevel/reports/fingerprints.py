@@ -6,7 +6,7 @@ per day or block are ever shuffled. Unequal bags of rows look equal with a chanc
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -29,6 +29,13 @@ def fingerprint_table(df: DataFrame) -> tuple[int | None, ...]:
     return tuple(df.withColumns(fingerprint_digests(df)).agg(*sums).first())
 
 
+def observe_fingerprint(df: DataFrame, observation: Observation) -> DataFrame:
+    """The same rows; the first job that reads them leaves their :func:`fingerprint_table` in ``observation``."""
+    sums = [F.sum(term).alias(f"sum{number}") for number, term in enumerate(fingerprint_terms())]
+    digests = fingerprint_digests(df)
+    return df.withColumns(digests).observe(observation, F.count("*").alias("rows"), *sums).drop(*digests)
+
+
 def fingerprint_days(df: DataFrame, date_column: str) -> DataFrame:
     """One table on its own: per ``op_day``, its ``n_rows`` and a 32-digit ``fingerprint``."""
     sums = [F.count("*"), *[F.sum(term) for term in fingerprint_terms()]]

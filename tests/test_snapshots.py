@@ -15,16 +15,19 @@ from lakelevel.jobs import levelling, merge, retention, rewrite, table_set
 from lakelevel.jobs.levelling import compact_table, level_lake
 from lakelevel.jobs.summaries import net_changes_from_summaries
 from lakelevel.jobs.table_set import DatedPair, TablePair
+from lakelevel.operators import skew
+from lakelevel.reports import fingerprints
 from lakelevel.sources import publish
 from lakelevel.sources.deletion_vectors import Storage
 from lakelevel.sources.snapshots import Commit, ConcurrentCommitError, Snapshots
-from tests.support import at, bag, files_read, final_plan, stop_at_call, stored_files, withdraw_where
+from tests.support import at, bag, files_read, final_plan, stop_at_call, stored_files, tallied, withdraw_where
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2018, 10, day) for day in (1, 2, 3))
 EARLY, LATE, FIRST_RUN, SECOND_RUN = (at(f"2019-03-0{day} 06:00") for day in (1, 2, 3, 4))
 DATED, ROWS = "k int, day date", "k int, v string"
 LOADED = f"{ROWS}, loaded_at timestamp_ntz"
 WEEK = [(1, MONDAY), (2, TUESDAY), (3, WEDNESDAY), (4, None)]
+ODD = [(1, MONDAY), (1, MONDAY), (None, MONDAY), (None, None)]
 
 
 @pytest.fixture
@@ -218,6 +221,43 @@ def test_levelling_equals_plain_counting_and_compaction_changes_nothing(spark, f
     assert bag(spark.table(lake)) == bag(expected) and "Join" not in final_plan(Snapshots.of(spark, lake).read(lake))
 
 
+@pytest.fixture(params=[None, "day"])
+def thinned_lake(request, spark, frame, workspace):
+    """A table, by day or not, that shows ``ODD`` and has a withdrawn row in each partition."""
+    lake = workspace.with_snapshots(frame([*ODD, (0, MONDAY), (0, None)], DATED), "lake", request.param)
+    withdraw_where(spark, lake, "k = 0")
+    return lake
+
+
+def test_a_compaction_reads_the_old_rows_once(spark, thinned_lake, monkeypatch):
+    tally, read = spark.sparkContext.accumulator(0), Commit.read
+    monkeypatch.setattr(Commit, "read", lambda commit, table: tallied(read(commit, table), tally))
+    # The search for heavy partitions, which reads only their column, is left out of the count.
+    monkeypatch.setattr(skew, "hot_key_hashes", lambda *_: [])
+    assert compact_table(spark, thinned_lake) and tally.value == len(ODD)
+    assert bag(spark.table(thinned_lake)) == bag(ODD)
+
+
+def test_a_compaction_that_alters_rows_is_refused_and_one_of_no_rows_is_not(spark, thinned_lake, monkeypatch):
+    write = Storage.write_rows
+    for damage in (lambda rows: rows.fillna(7), lambda rows: rows.where("false")):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="differ"):
+            patch.setattr(Storage, "write_rows", lambda storage, rows, sample: write(storage, damage(rows), sample))
+            compact_table(spark, thinned_lake)
+    assert bag(spark.table(thinned_lake)) == bag(ODD)
+    withdraw_where(spark, thinned_lake, "true")
+    assert compact_table(spark, thinned_lake) and spark.table(thinned_lake).isEmpty()
+
+
+def test_a_compaction_is_not_refused_because_its_rows_were_observed_twice(spark, thinned_lake, monkeypatch):
+    def as_if_retried(rows, observation):
+        fingerprints.observe_fingerprint(rows.union(rows), observation).collect()
+        return rows
+
+    monkeypatch.setattr(levelling, "observe_fingerprint", as_if_retried)
+    assert compact_table(spark, thinned_lake) and bag(spark.table(thinned_lake)) == bag(ODD)
+
+
 def test_the_bytes_written_follow_the_change(spark, workspace):
     source = spark.range(300_000).selectExpr("id", "md5(string(id)) AS v")
     stamp = {"loaded_at": F.lit(str(EARLY)).cast("timestamp_ntz"), "part": F.col("id") % 4}
