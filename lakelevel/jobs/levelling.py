@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakelevel.functions.equality import digest
 from lakelevel.functions.names import Keys, columns, other_columns, resolve
 from lakelevel.functions.numbers import total
 from lakelevel.functions.times import Moment, wall_clock
@@ -73,10 +74,11 @@ def level_lake(
     held = commit.read(lake)
     if split_column is not None:
         rows = read_whole(spark, source, split_column, held)
-    changes, n_changes = materialize_counted(find_changes(held, rows))
+    totals = Observation()
+    changes, n_changes = materialize_counted(find_changes(held, rows).observe(totals, *_copy_totals()))
     if not n_changes:
         return Levelled()
-    levelled = apply_net_changes(commit, lake, changes, stamp, [resolve(held, load_column)])
+    levelled = apply_net_changes(commit, lake, changes, stamp, [resolve(held, load_column)], Levelled(**totals.get))
     commit.publish()
     return levelled
 
@@ -88,13 +90,15 @@ def apply_net_changes(
     changes: DataFrame,
     stamp: Mapping[str, Column] | None = None,
     greatest_first: Sequence[str] = (),
+    totals: Levelled | None = None,
 ) -> Levelled:
     """Make stored :func:`net_changes` part of a commit; ``ValueError`` if the table lacks copies to remove.
 
     ``stamp`` gives the trailing columns of added rows, and ``greatest_first`` decides which copies go.
+    ``totals``, the copies that the changes withdraw and add, saves summing them.
     """
     change = F.col(COPY_CHANGE)
-    wanted = Levelled(*changes.agg(total(-change, change < 0), total(change, change > 0)).first())
+    wanted = Levelled(*changes.agg(*_copy_totals()).first()) if totals is None else totals
     if wanted.withdrawn:
         surplus = _surplus_copies(commit.read(table, addresses=True), changes.where(change < 0), greatest_first)
         if n_lacking := wanted.withdrawn - commit.withdraw(table, surplus):
@@ -129,6 +133,11 @@ def compact_table(spark: SparkSession, table: str) -> int:
     return len(thinned)
 
 
+def _copy_totals() -> list[Column]:
+    change = F.col(COPY_CHANGE)
+    return [total(-change, change < 0).alias("withdrawn"), total(change, change > 0).alias("added")]
+
+
 def _surplus_copies(addressed: DataFrame, losses: DataFrame, greatest_first: Sequence[str]) -> DataFrame:
     """The addresses of as many copies of each row as it lost. The table is scanned, not shuffled."""
     names = addressed.columns[: len(other_columns(losses, [COPY_CHANGE]))]
@@ -141,5 +150,7 @@ def _surplus_copies(addressed: DataFrame, losses: DataFrame, greatest_first: Seq
     order = [*greatest_first, *ADDRESS]
     copies = lookup_join(candidates, losses, names, "inner", null_safe=True)
     copies = copies.select("__loss", COPY_CHANGE, *columns(order))
-    ranked = OrderedGroups.of(copies, ["__loss"], order, copies).with_following(__greater=(F.sum, F.lit(1)))
+    # The copies of one loss are equal rows, so a hot one shows among the candidates, without running the join.
+    by_value = candidates.select(digest(candidates, names).alias("__loss"))
+    ranked = OrderedGroups.of(copies, ["__loss"], order, by_value).with_following(__greater=(F.sum, F.lit(1)))
     return ranked.rows.where(F.coalesce("__greater", F.lit(0)) < -F.col(COPY_CHANGE))

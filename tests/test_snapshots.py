@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from lakelevel.jobs import levelling, merge, retention, rewrite, table_set
 from lakelevel.jobs.levelling import compact_table, level_lake
 from lakelevel.jobs.summaries import net_changes_from_summaries
 from lakelevel.jobs.table_set import DatedPair, TablePair
-from lakelevel.operators import skew
+from lakelevel.operators import ordering, skew
 from lakelevel.reports import fingerprints
 from lakelevel.sources import publish
 from lakelevel.sources.deletion_vectors import Storage
@@ -278,6 +279,30 @@ def test_the_latest_copies_of_a_hot_row_are_withdrawn(spark, workspace):
     assert bag(spark.table(lake).agg(F.count("*"), F.max("loaded_at"))) == bag([(3_601, at("2019-01-01 01:00"))])
 
 
+def test_the_copies_to_withdraw_are_joined_to_their_losses_once(spark, frame, workspace, monkeypatch):
+    tally = spark.sparkContext.accumulator(0)
+
+    def tallied_join(*arguments, **options):
+        return tallied(skew.lookup_join(*arguments, **options), tally)
+
+    monkeypatch.setattr(levelling, "lookup_join", tallied_join)
+    held = [(None, None, EARLY), (None, None, LATE), (1, "", EARLY), (1, "", EARLY), (2, "stays", EARLY)]
+    source = [(None, None), (1, None), (1, None), (2, "stays")]
+    lake = workspace.with_snapshots(frame(held, LOADED), "lake")
+    assert level_lake(spark, frame(source, ROWS), lake, FIRST_RUN) == (3, 2)
+    assert bag(spark.table(lake)) == bag(plainly_levelled(held, source, FIRST_RUN)) and tally.value == 4
+    assert level_lake(spark, frame([], ROWS), lake, SECOND_RUN) == (4, 0) and spark.table(lake).isEmpty()
+    assert level_lake(spark, frame([], ROWS), lake, SECOND_RUN) == (0, 0)
+
+
+def test_the_copies_of_a_hot_row_are_ranked_in_blocks(spark, workspace, monkeypatch):
+    rows = spark.range(150_000, numPartitions=3).selectExpr("if(id % 5 = 0, NULL, id) AS k")
+    lake = workspace.with_snapshots(rows.selectExpr("k", "timestamp_ntz'2019-01-01' AS loaded_at"), "lake")
+    into_blocks = Mock(wraps=ordering.into_blocks)
+    monkeypatch.setattr(ordering, "into_blocks", into_blocks)
+    assert level_lake(spark, rows.distinct(), lake, LATE) == (29_999, 0) and into_blocks.call_count == 1
+
+
 @pytest.mark.parametrize("owner, step", [(Storage, "write_vectors"), (Storage, "write_rows"), (Commit, "publish")])
 def test_a_stop_at_any_step_shows_the_earlier_lake(spark, frame, workspace, monkeypatch, owner, step):
     held = [(1, "gone", EARLY), (2, "stays", EARLY)]
