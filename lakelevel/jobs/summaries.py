@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakelevel.jobs.levelling import net_changes
@@ -57,20 +58,23 @@ def fetch_differing_rows(
         expected_differences = invertible.estimate_differences(*strata)
     n_parts = max(1, math.ceil(expected_differences / invertible.DIFFERENCES_PER_PART))
     summaries = [handed_over(invertible.summarize(side, n_parts), invertible.PART_BYTES) for side in sides]
-    named = materialize(invertible.peel(*summaries))
-    n_ids, n_stuck = named.agg(F.count(ID), F.count_if(F.col(ID).isNull())).first()
+    peeled = Observation()
+    counts = F.count(ID).alias("ids"), F.count_if(F.col(ID).isNull()).alias("stuck")
+    named = materialize(invertible.peel(*summaries).observe(peeled, *counts))
+    n_ids, n_stuck = peeled.get["ids"], peeled.get["stuck"]
 
-    def fetched(side: DataFrame) -> tuple[DataFrame, int]:
-        rows = side.withColumns(invertible.identity(side, n_parts))
-        likely = materialize(filtered_by_keys_of(rows, named, [ID])) if n_ids > skew.MAX_BROADCAST_ROWS else rows
+    def fetched(rows: DataFrame, likely: DataFrame) -> DataFrame:
         chosen = [lookup_join(likely, named, [PART, ID], "left_semi", n_lookup=n_ids)]
         if n_stuck:
             stuck = named.where(F.col(ID).isNull()).select(PART)
             chosen.append(lookup_join(rows, stuck, [PART], "left_semi", n_lookup=n_stuck))
-        return materialize_counted(union_all(chosen).drop(PART, ID))
+        return union_all(chosen).drop(PART, ID)
 
-    (from_source, n_source), (from_lake, n_lake) = map(fetched, sides)
-    return from_source, from_lake, Traffic(expected_differences, summary_bytes, n_source + n_lake, n_parts, n_stuck)
+    identified = candidates = [side.withColumns(invertible.identity(side, n_parts)) for side in sides]
+    if n_ids > skew.MAX_BROADCAST_ROWS:
+        candidates, _ = _materialize_together([filtered_by_keys_of(rows, named, [ID]) for rows in identified])
+    (from_source, from_lake), n_fetched = _materialize_together(list(map(fetched, identified, candidates)))
+    return from_source, from_lake, Traffic(expected_differences, summary_bytes, n_fetched, n_parts, n_stuck)
 
 
 def net_changes_from_summaries(
@@ -107,9 +111,20 @@ def reconcile_from_summaries(
     from_source, from_lake, traffic = fetch_differing_rows(source, lake, expected_differences)
     counted = count_copies(source_copies=from_source, lake_copies=from_lake)
     sink_create(counted.where("source_copies != lake_copies"), differences)
-    append_delta(with_types_of(anti_join_full_row(from_source, from_lake), source), staging)
+    lacking = anti_join_full_row(from_source, from_lake, counted=spark.table(differences))
+    append_delta(with_types_of(lacking, source), staging)
 
     figures = local_frame(spark, [traffic], ", ".join(f"{name} long" for name in Traffic._fields))
     ensure_table(spark, report, figures.schema)
     sink_append(figures, report)
     return traffic
+
+
+def _materialize_together(sides: Sequence[DataFrame]) -> tuple[list[DataFrame], int]:
+    """Store frames of the same columns, and count all their rows.
+
+    It is one query, so a table that all of them are joined to is read, and broadcast or shuffled, only once.
+    """
+    labelled = [rows.withColumn("__side", F.lit(side)) for side, rows in enumerate(sides)]
+    stored, n_rows = materialize_counted(union_all(labelled))
+    return [stored.where(F.col("__side") == side).drop("__side") for side in range(len(sides))], n_rows

@@ -91,18 +91,23 @@ def anti_join_keys_null_safe(source: DataFrame, lake: DataFrame, keys: Keys) ->
     return _anti_join(source, lake, resolve_keys(source, keys), null_safe=True)
 
 
-def anti_join_full_row(source: DataFrame, lake: DataFrame) -> DataFrame:
+def anti_join_full_row(source: DataFrame, lake: DataFrame, *, counted: DataFrame | None = None) -> DataFrame:
     """Source rows that no lake row equals in every column: the new and the changed ones.
 
     Values are compared, never their hashes, so no change can be lost to a collision. Counting
     copies is the cheaper way, as it shuffles each side once and needs no search for hot rows. It
     would rewrite negative zeros and maps, so tables that may hold those are joined instead.
+
+    ``counted`` saves counting again: it is the stored :func:`count_copies` of source and lake, in that
+    order. Rows that the lake has may be left out of it.
     """
     if not all(survives_grouping(field.dataType) for field in source.schema):
         return _join_whole_rows(source, lake)
-    counted = count_copies(__in_source=source, __in_lake=lake)
-    unmatched = counted.where(F.col("__in_lake") == 0).drop("__in_lake")
-    return with_types_of(repeat_rows(unmatched, "__in_source"), source)
+    if counted is None:
+        counted = count_copies(__in_source=source, __in_lake=lake)
+    in_source, in_lake = counted.columns[-2:]
+    unmatched = counted.where(column(in_lake) == 0).drop(in_lake)
+    return with_types_of(repeat_rows(unmatched, in_source), source)
 
 
 def relevant_rows(table: DataFrame, few: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from unittest.mock import Mock
+
 import pytest
 
 from lakelevel import anti_join_full_row
@@ -10,7 +13,7 @@ from lakelevel.jobs.summaries import fetch_differing_rows, reconcile_from_summar
 from lakelevel.operators import invertible, skew
 from lakelevel.operators.compare import count_copies
 from lakelevel.transit.tables import load
-from tests.support import bag
+from tests.support import bag, final_plan
 
 
 def scattered(spark, n_rows, every):
@@ -80,6 +83,37 @@ def test_whole_tables_are_not_joined_when_the_differences_are_too_many_to_broadc
     assert len(joined) == 3 and max(joined) < 400
 
 
+@pytest.mark.parametrize("max_broadcast, n_uses", [(1_000, 1), (0, 2)])
+def test_both_sides_share_each_read_of_the_differing_ids(spark, monkeypatch, max_broadcast, n_uses):
+    store = Mock(wraps=summaries.materialize_counted)
+    monkeypatch.setattr(summaries, "materialize_counted", store)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast)
+    assert fetch_differing_rows(*scattered(spark, 2_000, 100))[2].rows_fetched == 40
+    for call in store.call_args_list[-n_uses:]:
+        plan = final_plan(call.args[0])
+        scans_of_ids = re.findall(r"FileScan parquet \[(?:__part#\w+,)?__id#\w+\]", plan)
+        assert len(scans_of_ids) == 1 and plan.count("ReusedExchange") == 1
+
+
+@pytest.mark.parametrize(
+    "in_source, in_lake",
+    [
+        ([(None, None)] * 3 + [(1, ""), (2, "a"), (2, "a"), (3, "b")], [(1, None), (2, "a"), (3, "b"), (None, "")]),
+        ([(1, None), (1, None)], []),
+        ([], [(1, None)]),
+        ([], []),
+    ],
+)
+def test_odd_rows_are_staged_without_being_counted_again(spark, frame, workspace, monkeypatch, in_source, in_lake):
+    stage = Mock(wraps=summaries.append_delta)
+    monkeypatch.setattr(summaries, "append_delta", stage)
+    source, lake = frame(in_source, "k int, v string"), frame(in_lake, "id long, text string")
+    staging = workspace.empty(source.schema, "staging")
+    reconcile_from_summaries(source, lake, workspace.table("differences"), staging, workspace.table("report"))
+    assert bag(spark.table(staging)) == bag(row for row in in_source if row not in in_lake)
+    assert "Aggregate" not in final_plan(stage.call_args.args[0])
+
+
 def test_a_hot_row_is_one_difference_and_equal_sides_have_none(spark):
     source = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS k")
     traffic = fetch_differing_rows(source, source.distinct())[2]
